@@ -11,36 +11,37 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import trim
-
 INTEGER = "int"
 AMOUNT = "decimal(10,2)"
 COORDINATE = "decimal(12,8)"
 TIME = "timestamp_ntz"
 
 _DIGITS = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_EXPONENT = r"[eE][+-]?+[0-9]++"
+_NUMBER = rf"{_DIGITS}(?:[eE][+-]?+[0-9]++)?+"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# Zeros that the decimal cast can't take: it refuses 0e99, and for 1e-999999999 it would build a
+# huge power of ten.
+_EXTREME_ZERO = rf"(?=[+-]?+[0.]++[eE]){_NUMBER}|{_DIGITS}[eE]-0*+[0-9]{{6,}}"
+
 _MAX_PRECISION = 38
-_ROUNDS_TO_ZERO = 1e-39
 
 
-def _is_padded(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z")
+def _padded(pattern: str) -> str:
+    return rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
+
+
+def _matching(text: Column, pattern: str) -> Column:
+    """The trimmed text if it matches the pattern as a whole; else empty text."""
+    return F.regexp_extract(text, _padded(pattern), 1)
 
 
 def to_decimal(text: Column, decimal_type: str) -> Column:
     """The number rounded to the type, halves away from zero; null if malformed or too large."""
-    trimmed = trim(text)
-    value = trimmed.try_cast(decimal_type)
-    # An exponent such as e-999999999 would make the decimal cast build a huge power of ten.
-    vanishes = F.abs(trimmed.try_cast("double")) < _ROUNDS_TO_ZERO
-    return F.when(_is_padded(text, _DIGITS), value).when(
-        _is_padded(text, _DIGITS + _EXPONENT),
-        F.when(vanishes, F.lit(0).cast(decimal_type)).otherwise(value),
-    )
+    has_exponent = text.contains("e") | text.contains("E")
+    is_extreme_zero = has_exponent & text.rlike(_padded(_EXTREME_ZERO))
+    return F.when(is_extreme_zero, "0").otherwise(_matching(text, _NUMBER)).try_cast(decimal_type)
 
 
 def to_integer(text: Column) -> Column:
@@ -50,7 +51,7 @@ def to_integer(text: Column) -> Column:
 
 def to_time(text: Column) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` as a time without zone."""
-    return F.when(_is_padded(text, f"{_DAY}(?: {_CLOCK})?"), trim(text).try_cast(TIME))
+    return _matching(text, f"{_DAY}(?: {_CLOCK})?").try_cast(TIME)
 
 
 def coerce(text: Column, target_type: str) -> Column:
@@ -67,18 +68,15 @@ def compare_number(text: Column, bound: float) -> Column:
 
     Doubles cover any magnitude. Where they can't tell the two apart, the digits decide.
     """
-    trimmed = trim(text)
+    number = _matching(text, _NUMBER)
     if bound == 0:
-        close_call = F.when(trimmed.rlike(r"\A-[0.]*+[1-9]"), -1).otherwise(
-            trimmed.rlike(r"\A\+?[0.]*+[1-9]").cast("int")
+        close_call = F.when(number.rlike(r"\A-[0.]*+[1-9]"), -1).otherwise(
+            number.rlike(r"\A\+?[0.]*+[1-9]").cast("int")
         )
     else:
         scale = max(0, _MAX_PRECISION - 1 - len(str(int(abs(bound)))))
         exact_type = f"decimal({_MAX_PRECISION - 1},{scale})"
         exact_bound = F.lit(Decimal(str(bound))).cast(exact_type)
-        close_call = F.signum(trimmed.try_cast(exact_type) - exact_bound)
-    gap = trimmed.try_cast("double") - float(bound)
-    return F.when(
-        _is_padded(text, f"{_DIGITS}(?:{_EXPONENT})?"),
-        F.when(gap != 0, F.signum(gap)).otherwise(close_call),
-    )
+        close_call = F.signum(number.try_cast(exact_type) - exact_bound)
+    sign = F.signum(number.try_cast("double") - float(bound))
+    return F.when(sign == 0, close_call).otherwise(sign)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -45,8 +45,8 @@ def _word_pairs(words: Column) -> Column:
 def predict_negative_reviews(reviews: DataFrame, learn_before: date) -> DataFrame:
     """From its text alone, the chance that a review from ``learn_before`` on scores 1 or 2.
 
-    A logistic regression on hashed words and word pairs, so the model's size is fixed whatever
-    the vocabulary. Each text is scaled to unit length, so a long one isn't more certain.
+    Naive Bayes learns in a single pass, and hashing the words and word pairs fixes its size
+    whatever the vocabulary. Each text is scaled to unit length, so a long one isn't more certain.
     """
     created = F.col("review_creation_date").cast("date")
     usable = F.col("review_score_valid_flag") & (F.col("review_comment_message") != "")
@@ -61,14 +61,15 @@ def predict_negative_reviews(reviews: DataFrame, learn_before: date) -> DataFram
     )
     terms = texts.withColumn("terms", F.concat("words", _word_pairs(F.col("words"))))
     hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=2**16, binary=True)
-    features = Normalizer(inputCol="hashed", outputCol="features").transform(hashed.transform(terms))
+    scaled = Normalizer(inputCol="hashed", outputCol="features")
+    features = scaled.transform(hashed.transform(terms))
     known, unseen = features.where("is_known"), features.where(~F.col("is_known"))
-    chance = F.lit(0.5)
-    if not known.isEmpty():
-        learner = LogisticRegression(regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
-        model = learner.fit(known.withColumn("label", F.col("is_negative").cast("double")))
-        unseen = model.transform(unseen)
-        chance = 1 - vector_to_array(F.col("probability"))[0]
+    examples, negatives = known.agg(F.count("*"), F.count_if("is_negative")).first()
+    chance = F.lit((negatives + 1) / (examples + 2))
+    if 0 < negatives < examples:
+        labelled = known.withColumn("label", F.col("is_negative").cast("double"))
+        unseen = NaiveBayes(smoothing=0.01).fit(labelled).transform(unseen)
+        chance = vector_to_array(F.col("probability"))[1]
     rounded = F.round(chance, PREDICTION_DECIMALS).alias("negative_probability")
     return unseen.select(ROW_NO, "review_id", "is_negative", rounded)
 
@@ -110,7 +111,7 @@ def complaint_topics(reviews: DataFrame, min_share: float = 0.005, min_lift: flo
         .where((complaints >= max(2, min_share * negatives)) & (lift >= min_lift))
     )
     mentions = lookup(phrases.where("is_negative"), topics, ["topic"], "inner")
-    per_clause = keep_first(mentions, [ROW_NO, "clause_no"], F.struct(-complaints, "topic"))
+    per_clause = keep_first(mentions, [ROW_NO, "clause_no"], [complaints.desc(), "topic"])
     per_review = per_clause.groupBy(ROW_NO).agg(F.collect_set("topic").alias("topics"))
     return (
         commented.where(_is_negative())

@@ -115,7 +115,7 @@ def summarize_runs(reports: DataFrame) -> DataFrame:
     """Score the last report that each run wrote under each file name."""
     # Scoring comes first so that a few numbers are shuffled instead of the JSON text.
     scored = score_reports(reports.select("run_id", "file_name", "report_no", "report_json"))
-    return keep_last(scored, ["run_id", "file_name"], "report_no")
+    return keep_last(scored, ["run_id", "file_name"], ["report_no"])
 
 
 def write_summary(draft: Draft, summary: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def spelling_suggestions(
     nearby = join_within_edits(
         typed, "customer_city", known, "suggested_city", ["customer_state"], max_edits
     )
-    preference = F.struct(-F.col("support"), "edits", "suggested_city")
+    preference = [F.desc("support"), "edits", "suggested_city"]
     spelling = ["customer_state", "customer_city"]
     return (
         keep_first(nearby, spelling, preference)

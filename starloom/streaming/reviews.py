@@ -58,7 +58,7 @@ def track_review_windows(
     sums = [F.sum(name).alias(name) for name in _COUNTS]
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        earliest = keep_first(batch, _KEY, ARRIVED_AT)
+        earliest = keep_first(batch, _KEY, [ARRIVED_AT])
         winners = improvements(draft, list(tables), earliest, _KEY, ARRIVED_AT).select(
             *reviews.columns, F.col("stored.is_late").alias("was_late")
         )
