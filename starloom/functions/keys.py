@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_number
 
 
-def surrogate_key(natural_key: Column, *qualifiers: Column) -> Column:
+def surrogate_key(natural_key: Column | str, *qualifiers: Column | str) -> Column:
     """A 128-bit hash of a natural key and of the numbers or dates that narrow it down."""
-    return F.md5(F.concat_ws("|", natural_key, *[part.cast("string") for part in qualifiers]))
+    return F.md5(F.concat_ws("|", natural_key, *qualifiers))
 
 
 def date_key(day: Column | str) -> Column:

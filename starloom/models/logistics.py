@@ -16,7 +16,7 @@ from starloom.operators.joins import lookup
 from starloom.reports.places import ZIP_PREFIX, with_distance
 from starloom.sources.scratch import materialize
 from starloom.warehouse.dimensions import NATURAL_KEY
-from starloom.warehouse.facts import is_late, with_order_id
+from starloom.warehouse.facts import is_late
 
 Point = tuple[float, float]
 
@@ -79,8 +79,24 @@ def _seller_slowness(shipments: DataFrame, residual: Column) -> DataFrame:
     return lookup(measured, records, ["seller_natural_key"]).withColumn("slowness", slowness)
 
 
+def _route_features() -> list[Column]:
+    """The distance, and one flag per half month for the seasons."""
+    distance = F.col("distance")
+    half_month = 2 * F.month("purchase_date") - (F.dayofmonth("purchase_date") <= 15).cast("int")
+    return [*with_gap_flag(distance), F.log1p(distance), *[half_month == n for n in range(2, 25)]]
+
+
+def _mean_per_item(name: str) -> Column:
+    weight = F.when(F.isnotnull(name), F.col("items"))
+    return (F.sum(F.col(name) * weight) / F.sum(weight)).alias(name)
+
+
 def predict_late_deliveries(
-    orders: DataFrame, items: DataFrame, sellers: DataFrame, centroids: DataFrame, learn_before: date
+    orders: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    centroids: DataFrame,
+    learn_before: date,
 ) -> DataFrame:
     """The chance of missing the promised day, for delivered orders from ``learn_before`` on.
 
@@ -88,38 +104,34 @@ def predict_late_deliveries(
     ones, by distance, season and the sellers' record. The chance is the tail of its error beyond
     the promise. Only what is known at the time of purchase enters a prediction.
     """
-    is_known = F.col("purchase_date") < learn_before
-    taught = is_known & (F.col("delivery_days") >= 0)
+    is_known, log_days = F.col("purchase_date") < learn_before, F.col("log_days")
+    teaches = is_known & (F.col("delivery_days") >= 0)
     promised_days = F.greatest(F.datediff("estimated_delivery_date", "purchase_date"), F.lit(0))
-    of_order = {
-        "is_late": is_late(),
-        "log_days": F.when(taught, F.log1p("delivery_days")),
-        "log_promise": F.log1p(promised_days + 0.5),
-    }
-    dated = orders.where(F.isnotnull("purchase_date") & is_late().isNotNull()).withColumns(of_order)
-    senders = with_order_id(items).groupBy("order_id", F.col("seller_id").alias("seller_natural_key"))
-    sent = dated.join(senders.count(), "order_id", "left")
-    order = ["order_id", "purchase_date", *of_order]
-    shipments = materialize(
-        with_distance(sent, sellers, centroids).select(
-            *order, "seller_natural_key", "count", (F.col("distance_km") / 1000).alias("distance")
+    dated = materialize(
+        orders.where(F.isnotnull("purchase_date") & is_late().isNotNull()).select(
+            "order_id",
+            "purchase_date",
+            "customer_zip_code_prefix",
+            is_late().alias("is_late"),
+            F.when(teaches, F.log1p("delivery_days")).alias("log_days"),
+            F.log1p(promised_days + 0.5).alias("log_promise"),
         )
     )
-
-    log_days, distance = F.col("log_days"), F.col("distance")
-    half_month = 2 * F.month("purchase_date") - (F.dayofmonth("purchase_date") <= 15).cast("int")
-    route = [*with_gap_flag(distance), F.log1p(distance), *[half_month == n for n in range(2, 25)]]
+    senders = items.groupBy("order_id", F.col("seller_id").alias("seller_natural_key"))
+    sent = lookup(senders.agg(F.count("*").alias("items")), dated, ["order_id"], "inner")
+    shipments = materialize(
+        with_distance(sent, sellers, centroids)
+        .withColumn("distance", F.col("distance_km") / 1000)
+        .select("order_id", "purchase_date", log_days, "seller_natural_key", "items", "distance")
+    )
+    route = _route_features()
     usual = fit_linear(shipments.where(log_days.isNotNull()), route, log_days).prediction
-
-    def by_items(name: str) -> Column:
-        weight = F.when(F.isnotnull(name), F.col("count"))
-        return (F.sum(F.col(name) * weight) / F.sum(weight)).alias(name)
-
-    features = materialize(
+    per_order = (
         _seller_slowness(shipments, log_days - usual)
-        .groupBy(*order)
-        .agg(by_items("distance"), by_items("slowness"))
+        .groupBy("order_id")
+        .agg(_mean_per_item("distance"), _mean_per_item("slowness"))
     )
+    features = materialize(dated.join(per_order, "order_id", "left"))
     fit = fit_linear(features.where(log_days.isNotNull()), [*route, F.col("slowness")], log_days)
     # The logistic distribution with the spread of the fit's errors.
     spread = max(fit.root_mean_squared_error, 0.01) * math.sqrt(3) / math.pi

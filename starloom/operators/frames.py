@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,13 +30,17 @@ def constant_rows(spark: SparkSession, records: Iterable[Column]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(one_row_each(records))
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def constant_map(entries: Mapping[str, object]) -> Column:
+    """A few literal entries as a map, for lookups that need no join."""
+    return F.create_map(*[F.lit(part) for entry in entries.items() for part in entry])
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
 def differs(names: Sequence[str], other: str) -> Column:
     """True if any named column differs from that field of the struct ``other``; nulls are equal."""
-    same = [F.col(name).eqNullSafe(F.col(other)[name]) for name in names]
-    return ~reduce(lambda left, right: left & right, same)
+    return F.struct(*names) != F.struct(*[f"{other}.{name}" for name in names])

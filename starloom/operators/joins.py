@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     Null therefore matches null: leave null keys out of ``table`` if they must match nothing.
     """
     theirs = {name: f"_lookup_{name}" for name in key}
-    condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    condition = [F.equal_null(name, other) for name, other in theirs.items()]
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 

@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.incremental.schedule import scheduled_loads
 from starloom.plans.full_run import run_full_load
 from starloom.plans.nightly_run import RUN_LOG, run_nightly_load
-from starloom.sources.deliveries import DeliveryTable
+from starloom.sources.deliveries import DELIVERIES, DeliveryTable
 from starloom.sources.store import Store
 from starloom.sources.tables import read_table
-from starloom.staging.queries import DELIVERIES, read_deliveries
 from starloom.warehouse.star import DEFAULT_LOAD_DATE
 
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything from the deliveries and return the quality scores of the six tables."""
-    scores = run_full_load(Store.temporary(spark), read_deliveries(spark, data_dir))
+    scores = run_full_load(Store.temporary(spark), DeliveryTable.read(spark, data_dir))
     return scores.drop("file_name")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ class Recipe:
     text: Mapping[str, Callable[[Column], Column]]
     types: Mapping[str, str] = field(default_factory=dict)
     renames: Mapping[str, str] = field(default_factory=dict)
-    derived: Callable[[], dict[str, Column]] | None = None
+    derived: Callable[[], dict[str, Column]] = dict
     unique_by: str | None = None
 
     def cleaned(self, name: str) -> Column:
@@ -133,17 +133,24 @@ RECIPES = {
 }
 
 
+@cache
+def _expressions(source_name: str) -> tuple[list[Column], dict[str, Column]]:
+    """A source's cleaned and derived columns. Building them takes hundreds of calls to the JVM."""
+    recipe = RECIPES[source_name]
+    return [recipe.cleaned(name) for name in SOURCES[source_name].columns], recipe.derived()
+
+
 def clean(source_name: str, staged: DataFrame) -> DataFrame:
     """Clean every staged row, in a batch or a stream. ``row_no`` and ``arrived_at`` are kept."""
-    source, recipe = SOURCES[source_name], RECIPES[source_name]
+    source = SOURCES[source_name]
     present = staged.columns
     for spelling, name in source.spellings.items():
         if spelling in present and name not in present:
             staged = staged.withColumnRenamed(spelling, name)
     require_columns(staged, source.columns, source.staging_table)
     lineage = [name for name in (ROW_NO, ARRIVED_AT) if name in present]
-    cleaned = staged.select(*lineage, *[recipe.cleaned(name) for name in source.columns])
-    return cleaned.withColumns(recipe.derived()) if recipe.derived else cleaned
+    cleaned, derived = _expressions(source_name)
+    return staged.select(*lineage, *cleaned).withColumns(derived)
 
 
 def remove_repeats(source_name: str, cleaned: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ For batch jobs the root of a store serves as a data folder too.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.sources.filesystem import Folder
 from starloom.sources.store import Store
@@ -21,20 +22,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Store(spark, data_dir).read(name)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader whose batches take ``files_per_batch``, or else as much as keeps all cores busy."""
+    if files_per_batch is None:
+        cores = spark.sparkContext.defaultParallelism
+        return spark.readStream.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    if files_per_batch <= 0:
+        raise ValueError("files_per_batch must be positive")
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The table as a stream of its files, those added later included.
-
-    Unless ``files_per_batch`` is given, a batch takes as much as keeps the cluster's cores busy.
-    """
+    """The table as a stream of its files, those added later included."""
     path = f"{data_dir}/{name}.parquet"
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    reader = file_stream(spark, files_per_batch).schema(spark.read.parquet(path).schema)
     if Folder(spark, path).is_file():
         # A file stream wants a folder or a pattern, so the one file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"

@@ -5,47 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.deliveries import DeliveryTable
-from starloom.sources.registry import SOURCES
 from starloom.sources.store import Store
 from starloom.sources.tables import read_table
-from starloom.staging.checkpoints import apply_log, invalid_moves, resume_plan
+from starloom.staging.checkpoints import apply_log, invalid_moves, latest_entries, resume_plan
 from starloom.staging.inspection import inspect_files
-from starloom.staging.phase import CHECKPOINT_LOG, reload_report, run_staging
-
-DELIVERIES = "csv_files"
-
-
-def read_deliveries(spark: SparkSession, data_dir: str) -> DeliveryTable:
-    """The deliveries of a data folder."""
-    return DeliveryTable(read_table(spark, data_dir, DELIVERIES))
-
-
-def staged_records(store: Store, source_name: str) -> DataFrame:
-    """A staging table's text, each record with its delivery and its position in it."""
-    source = SOURCES[source_name]
-    return store.read(source.staging_table).select("file_no", "record_no", *source.columns)
+from starloom.staging.phase import CHECKPOINT_LOG, reload_report, run_staging, staged_records
 
 
 def csv_file_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered header and count the records, without loading anything."""
-    return inspect_files(read_deliveries(spark, data_dir).files())
+    return inspect_files(DeliveryTable.read(spark, data_dir).files())
 
 
 def staging_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all nine sources, going on after a failed file, and report each delivery's outcome."""
-    return run_staging(Store.temporary(spark), read_deliveries(spark, data_dir), fail_fast=False)
+    return run_staging(Store.temporary(spark), DeliveryTable.read(spark, data_dir), fail_fast=False)
+
+
+def staging_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all deliveries and return each file name's checkpoint, with the error if it failed."""
+    store = Store.temporary(spark)
+    run_staging(store, DeliveryTable.read(spark, data_dir), fail_fast=False)
+    latest = latest_entries(store.read(CHECKPOINT_LOG))
+    return latest.select("source_file", "status", "last_row_extracted", "error_message")
 
 
 def stage_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the review files and return their records, free text intact."""
     store = Store.temporary(spark)
-    run_staging(store, read_deliveries(spark, data_dir), ["order_reviews"], fail_fast=False)
-    return staged_records(store, "order_reviews")
+    run_staging(store, DeliveryTable.read(spark, data_dir), ["order_reviews"], fail_fast=False)
+    return staged_records(store.snapshot(), "order_reviews")
 
 
 def staging_forced_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all deliveries, then let corrected deliveries replace the completed files."""
-    store, deliveries = Store.temporary(spark), read_deliveries(spark, data_dir)
+    store, deliveries = Store.temporary(spark), DeliveryTable.read(spark, data_dir)
     run_staging(store, deliveries, fail_fast=False)
     run_staging(store, deliveries, fail_fast=False, reload=True)
     return reload_report(deliveries, store.snapshot())

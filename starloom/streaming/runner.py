@@ -44,14 +44,10 @@ def drain(
 ) -> None:
     """Hand everything that has arrived since the job last ran to ``handle``, batch by batch.
 
-    After a crash the last batch is handed over again under the same number. Each batch is written
-    down first: its state is then updated once however often ``handle`` reads it, and its joins
-    run in the store's session with adaptive execution, which a stateful stream's session lacks.
+    After a crash the last batch is handed over again under the same number.
     """
     writer = (
-        stream.writeStream.foreachBatch(
-            lambda batch, batch_no: handle(materialize(batch, store.spark), batch_no)
-        )
+        stream.writeStream.foreachBatch(handle)
         .outputMode("update")
         .option("checkpointLocation", f"{store.root}/streams/{job_name}")
         .trigger(availableNow=True)
@@ -66,14 +62,16 @@ def publish_batches(
 ) -> None:
     """Drain a stream, publishing what ``apply`` makes of each batch exactly once.
 
-    The batch's number is published with its changes, so a replayed batch is recognised.
+    The batch's number is published with its changes, so a replayed batch is recognised. Each batch
+    is written down first: its state is then updated once however often ``apply`` reads it, and its
+    joins run in the store's session with adaptive execution, which a stateful stream's lacks.
     """
     mark = f"{job_name}_batch"
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         with store.publish() as draft:
             if batch_no > draft.marks.get(mark, -1):
-                apply(draft, batch)
+                apply(draft, materialize(batch, store.spark))
                 draft.marks[mark] = batch_no
 
     drain(stream, store, job_name, handle)

@@ -64,7 +64,7 @@ PARTIES = (CUSTOMER, SELLER)
 
 def order_days() -> list[Column]:
     """The days of an order's purchase, delivery and promised delivery."""
-    return [F.col(time).cast("date").alias(day) for day, time in ORDER_DAYS.items()]
+    return [F.to_date(time).alias(day) for day, time in ORDER_DAYS.items()]
 
 
 def with_natural_key(rows: DataFrame, id_column: str) -> DataFrame:
@@ -75,7 +75,7 @@ def with_natural_key(rows: DataFrame, id_column: str) -> DataFrame:
 def open_versions(rows: DataFrame, party: Party, valid_from: Column) -> DataFrame:
     """Shape keyed addresses as current dimension rows that start on ``valid_from``."""
     return rows.select(
-        surrogate_key(F.col(NATURAL_KEY), valid_from).alias("surrogate_key"),
+        surrogate_key(NATURAL_KEY, valid_from).alias("surrogate_key"),
         NATURAL_KEY,
         *party.address,
         valid_from.alias("valid_from"),
@@ -99,7 +99,7 @@ def product_entries(products: DataFrame) -> DataFrame:
 def listed_products(products: DataFrame) -> DataFrame:
     """The first catalogue entry of each product, with its surrogate key."""
     first_entries = keep_first(product_entries(products), [NATURAL_KEY])
-    return first_entries.withColumn("surrogate_key", surrogate_key(F.col(NATURAL_KEY)))
+    return first_entries.withColumn("surrogate_key", surrogate_key(NATURAL_KEY))
 
 
 def translate_products(entries: DataFrame, translation: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def translate_products(entries: DataFrame, translation: DataFrame) -> DataFrame:
     english = "product_category_name_english"
     names = translation.where(F.col(english) != "").select("product_category_name", english)
     return lookup(entries, names, ["product_category_name"]).select(
-        surrogate_key(F.col(NATURAL_KEY)).alias("surrogate_key"),
+        surrogate_key(NATURAL_KEY).alias("surrogate_key"),
         NATURAL_KEY,
         F.coalesce(english, F.lit(UNKNOWN)).alias("category_name_en"),
         *PRODUCT_MEASURES,
@@ -122,7 +122,7 @@ def product_dimension(products: DataFrame, translation: DataFrame) -> DataFrame:
 def referenced_days(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each ``full_date`` that a fact can refer to, and one null if any such time is missing."""
     of_orders = orders.select(F.explode(F.array(*order_days())).alias("full_date"))
-    of_items = items.select(F.col("shipping_limit_date").cast("date").alias("full_date"))
+    of_items = items.select(F.to_date("shipping_limit_date").alias("full_date"))
     return of_orders.union(of_items).distinct()
 
 
@@ -147,5 +147,4 @@ def payment_dimension(payments: DataFrame) -> DataFrame:
     """One row per combination of payment type and number of installments that occurs."""
     installments = installment_count("payment_installments").alias("payment_installments")
     pairs = payments.select("payment_type", installments).distinct()
-    key = surrogate_key(*[F.col(name) for name in PAYMENT_PAIR])
-    return pairs.select(key.alias("surrogate_key"), *PAYMENT_PAIR)
+    return pairs.select(surrogate_key(*PAYMENT_PAIR).alias("surrogate_key"), *PAYMENT_PAIR)

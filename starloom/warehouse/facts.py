@@ -199,7 +199,7 @@ def first_items(items: DataFrame, headers: DataFrame) -> DataFrame:
     joined = lookup(usable, headers, ["order_id"], "inner").withColumn(NATURAL_KEY, sale_key())
     return keep_first(joined, [NATURAL_KEY]).withColumns(
         {
-            "surrogate_key": surrogate_key(F.col(NATURAL_KEY)),
+            "surrogate_key": surrogate_key(NATURAL_KEY),
             "item_count": F.lit(1),
             **{f"{role}_key": date_key(role) for role in DATE_ROLES},
         }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ LOAD_NO = "warehouse_load_no"
 def load_warehouse(
     store: Store, tables: CleanTables, load_date: date = DEFAULT_LOAD_DATE, strict: bool = False
 ) -> list[TableLoad]:
-    """Write the five dimensions, then the sales fact, then a quality report for each of the six.
+    """Write the five dimensions, then the sales fact, each followed by its quality report.
 
     All of it replaces the previous version at once. If anything fails, or ``strict`` meets a sale
     that would be quarantined, readers keep the previous version. Quality warnings never block.
@@ -41,12 +42,18 @@ def load_warehouse(
     tables.require(INPUTS[SALES])
     with store.publish() as draft:
         derived = Star(tables, load_date)
-        loads = run_concurrently(spark, lambda name: load_table(draft, derived, name), DIMENSIONS)
-        star = Star(tables, load_date, stored={load.table: load.loaded for load in loads})
-        loads.append(load_sales(draft, star, strict))
-        run_concurrently(spark, lambda load: report_on_load(draft, star, load), reversed(loads))
+        written = run_concurrently(spark, partial(load_table, draft, derived), DIMENSIONS)
+        loads = {load.table: load for load in written}
+        star = Star(tables, load_date, stored={load.table: load.loaded for load in written})
+
+        def finish(table: str) -> None:
+            if table == SALES:
+                loads[SALES] = load_sales(draft, star, strict)
+            report_on_load(draft, star, loads[table])
+
+        run_concurrently(spark, finish, [SALES, *DIMENSIONS])
         draft.marks[LOAD_NO] = draft.marks.get(LOAD_NO, 0) + 1
-    return loads
+    return list(loads.values())
 
 
 def row_counts(published: Snapshot) -> DataFrame:
