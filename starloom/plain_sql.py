@@ -35,6 +35,11 @@ def _needs(name: str) -> dict[str, list[str]]:
     return graph
 
 
+def has_statement(name: str) -> bool:
+    """Whether a result of this name is stated in SQL."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """A self-contained statement over views that are named after the input tables."""
     steps = TopologicalSorter(_needs(name)).static_order()

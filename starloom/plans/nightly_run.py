@@ -152,14 +152,12 @@ def report_on_merge(store: Store) -> None:
         draft.marks[REPORTED_IN] = draft.version
 
 
-def run_nightly_load(store: Store, deliveries: Deliveries, load_date: date) -> DataFrame:
-    """Take in the deliveries that aren't completed yet, and return the log of all nightly loads.
+def merge_staged(store: Store, load_date: date) -> DataFrame:
+    """Carry the newly staged rows through all layers, and return the log of all nightly loads.
 
     Customers and sellers get a new version when they move, products are overwritten, and sales
     are recomputed only for the orders that the new rows touch.
     """
-    log.info("staging new deliveries")
-    run_staging(store, deliveries, fail_fast=False)
     log.info("merging into the reconciled tables")
     merge_reconciled(store)
     log.info("merging into the warehouse")
@@ -167,3 +165,10 @@ def run_nightly_load(store: Store, deliveries: Deliveries, load_date: date) -> D
     log.info("checking the merged rows")
     report_on_merge(store)
     return store.read(RUN_LOG)
+
+
+def run_nightly_load(store: Store, deliveries: Deliveries, load_date: date) -> DataFrame:
+    """Stage the deliveries that aren't completed yet, going on after bad ones, and merge them."""
+    log.info("staging new deliveries")
+    run_staging(store, deliveries, fail_fast=False)
+    return merge_staged(store, load_date)

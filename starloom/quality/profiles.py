@@ -1,19 +1,23 @@
-"""Profiles of the staged text: what it holds, and what cleaning will change or lose."""
+"""Profiles of the loads' inputs: what they hold, and what each step will change or lose."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.arithmetic import or_zero
 from starloom.functions.coercion import coerce
 from starloom.functions.geography import NO_STATE, STATES, is_state_code, state_code
-from starloom.functions.text import is_blank, trim
+from starloom.functions.payments import NOT_DEFINED, installment_count
+from starloom.functions.text import UNKNOWN, is_blank, trim
 from starloom.operators.frames import constant_rows, one_row_each, record, union_all
+from starloom.operators.joins import lookup
 from starloom.reconcile.recipes import RECIPES
 from starloom.sources.registry import SOURCES
+from starloom.warehouse.dimensions import PARTIES, PRODUCT_MEASURES
+from starloom.warehouse.star import Star
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -46,6 +50,48 @@ def address_cleaning_profile(source_name: str, staged: DataFrame) -> DataFrame:
     )
 
 
+def _keying_profile(table: str, rows: DataFrame, key: Column, incomplete: Column) -> DataFrame:
+    keyed = rows.select(key.cast("string").alias("key"), incomplete.alias("incomplete"))
+    usable = F.nullif("key", F.lit(""))
+    return keyed.agg(
+        F.lit(table).alias("table_name"),
+        F.count("*").alias("input_rows"),
+        F.count_if(F.isnull("key")).alias("null_keys"),
+        F.count_if(F.col("key") == "").alias("blank_keys"),
+        F.count_if("incomplete").alias("incomplete_rows"),
+        (F.count(usable) - F.count_distinct(usable)).alias("duplicates_removed"),
+        F.count_distinct(usable).alias("output_rows"),
+    )
+
+
+def dimension_input_profile(star: Star) -> DataFrame:
+    """Per dimension: the input rows that its load drops for their key or merges as duplicates.
+
+    ``incomplete_rows`` have an attribute that is missing or replaced by a default.
+    """
+    reconciled = star.tables.reconciled
+    products = lookup(
+        reconciled("products"), reconciled("product_category_translation"), ["product_category_name"]
+    )
+    untranslated = F.coalesce("product_category_name_english", F.lit("")).isin("", UNKNOWN)
+    unmeasured = F.exists(F.array(*PRODUCT_MEASURES), F.isnull)
+    installments = installment_count("payment_installments")
+    inputs = {
+        "dim_date": (star.referenced_days(), F.col("full_date"), F.lit(False)),
+        "dim_product": (products, F.col("product_id"), untranslated | unmeasured),
+        "dim_payment": (
+            reconciled("order_payments"),
+            F.concat_ws("|", "payment_type", installments),
+            (F.col("payment_type") == NOT_DEFINED)
+            | ~F.equal_null("payment_installments", installments),
+        ),
+    }
+    for party in PARTIES:
+        unplaced = F.array_contains(F.array(*party.address), UNKNOWN)
+        inputs[party.dimension] = (reconciled(party.source_name), trim(party.id_column), unplaced)
+    return union_all(_keying_profile(table, *described) for table, described in inputs.items())
+
+
 def coercion_profile(source_name: str, staged: DataFrame) -> DataFrame:
     """Per typed column: how many values convert, how many are lost, and the commonest loss."""
     types = RECIPES[source_name].types

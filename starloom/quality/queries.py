@@ -127,6 +127,11 @@ def reconcile_step_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dimension_step_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each dimension load drops, merges and fills with defaults."""
+    return profiles.dimension_input_profile(open_star(spark, data_dir))
+
+
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged values turn into null when they are typed as numbers and times."""
     return union_all(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.errors import StorageError
-from starloom.operators.frames import no_rows, union_all
+from starloom.operators.frames import constant_rows, no_rows, record, union_all
 from starloom.operators.joins import lookup
 from starloom.sources.filesystem import Folder
 from starloom.sources.scratch import scratch_path
@@ -81,6 +81,22 @@ class Snapshot:
         """Where the table's files are, for tools that read them directly."""
         return [f"{self.root}/{part.folder}" for part in self._table(name).parts]
 
+    def contents(self) -> DataFrame:
+        """One row per table and folder, with the version that wrote it and what it does."""
+        if not self.tables:
+            raise StorageError(f"nothing is published under {self.root}")
+        entries = [
+            record(table_name=name, version=part.version, action=part.action, folder=folder)
+            for name, table in sorted(self.tables.items())
+            for part, folder in zip(table.parts, self.folders(name), strict=True)
+        ]
+        return constant_rows(self.spark, entries)
+
+    def create_views(self) -> None:
+        """Make every table a temporary view for Spark SQL; ``quality/x`` becomes ``quality_x``."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name.replace("/", "_"))
+
     def changed_since(self, name: str, version: int) -> bool:
         """Whether the table exists and was written to after a version."""
         return name in self and any(part.version > version for part in self.tables[name].parts)
@@ -248,6 +264,10 @@ class Draft(Snapshot):
         return {name.removeprefix(f"{by}="): f"{folder}/{name}" for name in names}
 
 
+def _listing_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 class Store:
     """The published tables under one root folder. It expects one writer at a time."""
 
@@ -261,12 +281,15 @@ class Store:
         """An empty store on shared storage that lasts as long as the application."""
         return cls(spark, scratch_path(spark))
 
-    def snapshot(self) -> Snapshot:
-        """The newest published version; version 0 has no tables."""
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The newest published version, or an earlier one. A new store is at version 0."""
         names = self._versions.names()
+        if version is not None and _listing_name(version) not in names:
+            raise StorageError(f"there is no version {version} under {self.root}")
         if not names:
             return Snapshot(self, 0, {}, {})
-        listing = json.loads(self._versions.read_text(names[-1]))
+        wanted = names[-1] if version is None else _listing_name(version)
+        listing = json.loads(self._versions.read_text(wanted))
         tables = {
             name: Table(**{**table, "parts": [Part(**part) for part in table["parts"]]})
             for name, table in listing["tables"].items()
@@ -289,5 +312,5 @@ class Store:
             "marks": draft.marks,
             "tables": {name: asdict(table) for name, table in draft.tables.items()},
         }
-        if not self._versions.create_text(f"{draft.version:012d}.json", json.dumps(listing)):
+        if not self._versions.create_text(_listing_name(draft.version), json.dumps(listing)):
             raise StorageError(f"another job published version {draft.version} of {self.root}")

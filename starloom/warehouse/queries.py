@@ -12,58 +12,72 @@ from starloom.functions.dates import arrived_before
 from starloom.reconcile.tables import CleanTables
 from starloom.sources.store import Store
 from starloom.warehouse.exports import describe_exports, export_dimensions
-from starloom.warehouse.facts import SALE_COLUMNS
-from starloom.warehouse.load import load_table
+from starloom.warehouse.facts import QUARANTINE_REASON, SALE_COLUMNS
+from starloom.warehouse.load import TableLoad, load_table
 from starloom.warehouse.phase import LOAD_NO, key_usage, load_warehouse, row_counts
 from starloom.warehouse.star import DEFAULT_LOAD_DATE, INPUTS, ORDERS, SALES, Star, open_star
 
 
-def _loaded(
+def _load(
     spark: SparkSession, data_dir: str, table: str, load_date: date = DEFAULT_LOAD_DATE
-) -> DataFrame:
+) -> TableLoad:
     tables = CleanTables.from_folder(spark, data_dir)
     tables.require(INPUTS[table])
     with Store.temporary(spark).publish() as draft:
-        return load_table(draft, Star(tables, load_date), table).loaded
+        return load_table(draft, Star(tables, load_date), table)
 
 
 def dim_customer(
     spark: SparkSession, data_dir: str, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
     """Load the customer dimension: one row per person, at the first address known."""
-    return _loaded(spark, data_dir, "dim_customer", load_date)
+    return _load(spark, data_dir, "dim_customer", load_date).loaded
 
 
 def dim_seller(
     spark: SparkSession, data_dir: str, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
     """Load the seller dimension: one row per seller, at the first address known."""
-    return _loaded(spark, data_dir, "dim_seller", load_date)
+    return _load(spark, data_dir, "dim_seller", load_date).loaded
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the product dimension, with English categories and whole-number measures."""
-    return _loaded(spark, data_dir, "dim_product")
+    return _load(spark, data_dir, "dim_product").loaded
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the date dimension from the days of purchase, shipping limit, promise and delivery."""
-    return _loaded(spark, data_dir, "dim_date")
+    return _load(spark, data_dir, "dim_date").loaded
 
 
 def dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payment dimension: the pairs of type and installments that occur."""
-    return _loaded(spark, data_dir, "dim_payment")
+    return _load(spark, data_dir, "dim_payment").loaded
 
 
 def fact_sale_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales fact, one row per item sold, and return its business columns."""
-    return _loaded(spark, data_dir, SALES).select(*SALE_COLUMNS)
+    return _load(spark, data_dir, SALES).loaded.select(*SALE_COLUMNS)
+
+
+def fact_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales fact and list the sales that were set aside, with the keys they miss."""
+    candidates = _load(spark, data_dir, SALES).transformed
+    return candidates.where(F.isnotnull(QUARANTINE_REASON)).select(
+        "natural_key",
+        "product_natural_key",
+        "customer_natural_key",
+        "seller_natural_key",
+        "purchase_date",
+        "price",
+        QUARANTINE_REASON,
+    )
 
 
 def fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order fact: amount paid, primary payment type, review score and delivery time."""
-    return _loaded(spark, data_dir, ORDERS)
+    return _load(spark, data_dir, ORDERS).loaded
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
