@@ -22,15 +22,24 @@ ITERATIONS_PER_WRITE = 4
 
 
 def _meet_in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The members of ``left`` and ``right`` that share a basket, as structs ``a`` and ``b``."""
-    tiles = F.ceil(F.col("size") / TILE_SIZE)
+    """The members of ``left`` and ``right`` that share a basket, as structs ``a`` and ``b``.
+
+    Where a basket has many members on either side, their pairs are cut into a grid of tiles.
+    """
+
+    def tile_counts(members: DataFrame, axis: str) -> DataFrame:
+        tiles = F.ceil(F.count("*") / TILE_SIZE).alias(f"{axis}s")
+        return members.where(F.col("size") > TILE_SIZE).groupBy("basket").agg(tiles)
+
+    grids = materialize(tile_counts(left, "row").join(tile_counts(right, "column"), "basket", "full"))
 
     def side(members: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        return members.select(
+        own_tiles, other_tiles = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
+        return lookup(members, grids, ["basket"]).select(
             "basket",
             F.struct(*members.drop("basket", "size").columns).alias(name),
-            F.pmod(F.xxhash64("item"), tiles).alias(own),
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(other),
+            F.pmod(F.xxhash64("item"), own_tiles).alias(own),
+            F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(other),
         )
 
     rows, columns = side(left, "a", "row", "column"), side(right, "b", "column", "row")
@@ -118,7 +127,10 @@ class Baskets:
             "item", "basket", "pour", F.lit(1).alias("draw")
         )
         private = linked.select(
-            "item", (-1 - F.col("item")).alias("basket"), pour, (-F.col("shared_baskets")).alias("draw")
+            "item",
+            (-1 - F.col("item")).alias("basket"),
+            pour,
+            (-F.col("shared_baskets")).alias("draw"),
         )
         flows = materialize(union_all([public, private]))
         scores = linked.select("item", F.lit(even_share).alias("score"))

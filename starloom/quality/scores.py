@@ -35,10 +35,13 @@ REPORT_SCHEMA = f"""struct<
 _NUMBER = "decimal(28,9)"
 
 
-def _parse(report_json: Column) -> Column:
-    # Brackets make the parser read to the end, so that text after the object is an error too.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), report_json, F.lit("]")))
-    return F.try_variant_get(wrapped, "$[0]", REPORT_SCHEMA)
+def _parsed(reports: DataFrame) -> DataFrame:
+    """Add the struct ``report``, which is null unless the text is exactly one JSON object."""
+    # The parser stops after the first value. Only a marker behind it shows that nothing followed.
+    marked = F.concat(F.lit("["), "report_json", F.lit(', "end"]'))
+    is_whole = F.try_variant_get("marked", "$[1]", "string") == "end"
+    report = F.when(is_whole, F.try_variant_get("marked", "$[0]", REPORT_SCHEMA))
+    return reports.withColumn("marked", F.try_parse_json(marked)).withColumn("report", report)
 
 
 def _measurement(value: Column) -> Column:
@@ -71,7 +74,7 @@ def score_reports(reports: DataFrame) -> DataFrame:
     report = F.col("report")
     checks = report["transformed_checks"]
     readable = report["counts"].isNotNull()
-    measured = reports.withColumn("report", _parse(F.col("report_json"))).select(
+    measured = _parsed(reports).select(
         *kept,
         F.when(readable, report["job_name"]).alias("job_name"),
         F.when(readable, report["loaded_table_name"]).alias("table_name"),

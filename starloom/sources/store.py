@@ -103,35 +103,30 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows, with all upserts and deletes applied."""
+        return self.read_added(name, after_version=0)
+
+    def read_added(self, name: str, after_version: int) -> DataFrame:
+        """The table's rows that were written after a version. Older files aren't opened."""
         table = self._table(name)
         changes, layers = [], defaultdict(list)
-        for part in table.parts:
+        for part in (part for part in table.parts if part.version > after_version):
             if part.action != APPEND:
-                keys = self._scan(table, [part]).select(*table.key)
-                changes.append(keys.withColumn("_changed", F.lit(len(changes) + 1)))
+                changes.append(part)
             if part.action != DELETE:
                 layers[len(changes)].append(part)
-        if not changes or not layers:
-            return self._scan(table, layers[0])
-        rows = union_all(
-            self._scan(table, parts).withColumn("_layer", F.lit(layer))
-            for layer, parts in layers.items()
-        )
-        newest = union_all(changes).groupBy(*table.key).agg(F.max("_changed").alias("_changed"))
-        stands = F.col("_changed").isNull() | (F.col("_layer") >= F.col("_changed"))
-        return lookup(rows, newest, table.key).where(stands).drop("_layer", "_changed")
+        if set(layers) <= {len(changes)}:
+            return self._scan(table, layers[len(changes)])
+        rows = self._scan_layers(table, layers.items(), "_layer")
+        changed = self._scan_layers(table, enumerate([[part] for part in changes], 1), "_change")
+        newest = changed.groupBy(*table.key).agg(F.max("_change").alias("_change"))
+        stands = F.isnull("_change") | (F.col("_layer") >= F.col("_change"))
+        return lookup(rows, newest, table.key).where(stands).drop("_layer", "_change")
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table's rows, none before its first load, with at least the columns of ``like``."""
         empty = no_rows(self.spark, like.schema)
         return union_all([self.read(name), empty]) if name in self else empty
 
-    def read_added(self, name: str, after_version: int) -> DataFrame:
-        """The rows appended or upserted after a version. Older files aren't opened."""
-        table = self._table(name)
-        newer = [part for part in table.parts if part.version > after_version]
-        return self._scan(table, [part for part in newer if part.action != DELETE])
-
     def read_partitions(self, name: str, partitions: Sequence[str]) -> DataFrame:
         """Some partitions of a table that ``replace_partitions`` maintains."""
         table = self._table(name)
@@ -142,6 +137,14 @@ class Snapshot:
             raise StorageError(f"there is no table {name} under {self.root}")
         return self.tables[name]
 
+    def _scan_layers(
+        self, table: Table, layers: Iterable[tuple[int, Sequence[Part]]], number_column: str
+    ) -> DataFrame:
+        return union_all(
+            self._scan(table, parts).withColumn(number_column, F.lit(number))
+            for number, parts in layers
+        )
+
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if not parts:

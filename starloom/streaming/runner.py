@@ -69,9 +69,11 @@ def publish_batches(
     mark = f"{job_name}_batch"
 
     def handle(batch: DataFrame, batch_no: int) -> None:
+        # Spark insists that even a replayed batch is read to its end, to commit its state.
+        rows = materialize(batch, store.spark)
         with store.publish() as draft:
             if batch_no > draft.marks.get(mark, -1):
-                apply(draft, materialize(batch, store.spark))
+                apply(draft, rows)
                 draft.marks[mark] = batch_no
 
     drain(stream, store, job_name, handle)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from starloom.reconcile.tables import CleanTables
 from starloom.session import build_session
 from starloom.sources.store import Store
 from tests.marketplace import odd_tables
@@ -68,3 +69,13 @@ def large_sample_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def staged(spark, tmp_path_factory):
+    """Turns Arrow staging tables into the cleaned tables that the loads read."""
+
+    def build(tables):
+        return CleanTables.from_folder(spark, write_tables(tmp_path_factory.mktemp("data"), tables))
+
+    return build

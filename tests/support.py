@@ -2,6 +2,7 @@
 
 import csv
 import io
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -131,3 +132,11 @@ def plain_result(name, tables):
         cursor = database.execute(statement(name))
         columns = [description[0] for description in cursor.description]
         return [dict(zip(columns, row, strict=True)) for row in cursor.fetchall()]
+
+
+def final_plan(rows):
+    """Run a query and return the physical plan that adaptive execution settled on."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
