@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(20,2)"
 
+# 2^14 registers estimate a distinct count with a standard error of 0.8%.
+_SKETCH_PRECISION = 14
+
 
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 in place of null."""
@@ -30,6 +33,11 @@ def mean(value: Column | str) -> Column:
     return ratio(F.sum(value), F.count(value))
 
 
+def distinct_sketch(value: Column | str) -> Column:
+    """Aggregate: a HyperLogLog sketch of the values, which can be merged with others."""
+    return F.hll_sketch_agg(value, _SKETCH_PRECISION)
+
+
 def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale: int) -> Column:
     """The quotient of two exact numbers as a decimal, halves away from zero.
 

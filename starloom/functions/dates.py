@@ -38,9 +38,17 @@ def date_number(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def second_number(time: Column | str) -> Column:
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds between two times without zone.
+
+    ``timestamp_diff`` would pass through the session's zone and shift times that it skips.
+    """
+    return (end - start).cast("bigint")
+
+
+def second_number(time: Column) -> Column:
     """Whole seconds from the start of the calendar to a time without zone."""
-    return F.timestamp_diff("SECOND", F.lit("0001-01-01").cast("timestamp_ntz"), time)
+    return seconds_between(F.lit("0001-01-01").cast("timestamp_ntz"), time)
 
 
 def arrived_before(day: date) -> Column:

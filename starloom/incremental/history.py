@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.errors import LoadError
 from starloom.operators.dedup import keep_last
 from starloom.operators.frames import differs
-from starloom.operators.joins import lookup_as_of, with_stored
+from starloom.operators.joins import having_key, lookup_as_of
 from starloom.quality.constraints import HISTORY_CONSTRAINTS, count_violations
 from starloom.reconcile.recipes import ARRIVED_AT
 from starloom.sources.scratch import materialize
@@ -64,21 +64,23 @@ def merge_addresses(draft: Draft, rows: DataFrame, party: Party, load_date: date
     """Merge one load into the stored dimension, writing only the versions that open or close.
 
     A key's last row counts. An unchanged address writes nothing, so a load may be repeated. A
-    second move on the same load date corrects that date's version instead of adding another.
+    second move on the same load date corrects that date's version instead of adding another. Only
+    the versions of the load's own keys are compared and verified.
     """
     latest = keep_last(with_natural_key(rows, party.id_column), [NATURAL_KEY])
     incoming = open_versions(latest, party, F.lit(load_date))
-    current = draft.read_or_empty(party.dimension, incoming).where("is_current")
-    moved = with_stored(incoming, current, [NATURAL_KEY]).where(differs(party.address, "stored"))
-    closed = (
-        F.col("stored").withField("valid_to", F.lit(load_date)).withField("is_current", F.lit(False))
-    )
-    versions = F.array(
-        F.struct(*incoming.columns), F.when(F.col("stored.valid_from") != load_date, closed)
-    )
-    changes = moved.select(F.inline(F.array_compact(versions)))
-    draft.upsert(party.dimension, changes, ["surrogate_key"])
-    verify_history(party.dimension, draft.read(party.dimension))
+    if party.dimension not in draft:
+        verify_history(party.dimension, draft.upsert(party.dimension, incoming, ["surrogate_key"]))
+        return
+    stored = materialize(having_key(draft.read(party.dimension), incoming, [NATURAL_KEY]))
+    current = stored.where("is_current").select(NATURAL_KEY, F.struct("*").alias("stored"))
+    moved = incoming.join(current, NATURAL_KEY, "left").where(differs(party.address, "stored"))
+    ended = F.col("stored").withField("valid_to", F.lit(load_date))
+    closed = F.when(ended["valid_from"] != load_date, ended.withField("is_current", F.lit(False)))
+    versions = F.array_compact(F.array(F.struct(*incoming.columns), closed))
+    written = draft.upsert(party.dimension, moved.select(F.inline(versions)), ["surrogate_key"])
+    untouched = stored.join(written, "surrogate_key", "left_anti")
+    verify_history(party.dimension, written.unionByName(untouched))
 
 
 def sellers_as_of_sale(sales: DataFrame, seller_versions: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ MONTHLY_SALES = "fact_sale_item_by_month"
 MONTHLY_QUARANTINE = "fact_sale_item_by_month_quarantine"
 
 _ORDER_SOURCES = ("order_items", "orders", "order_payments", "order_reviews")
+_LOAD_NUMBERS = ("inserted_load", "changed_load")
+_MONTH = "purchase_month"
 
 
 def affected_orders(
@@ -74,6 +76,12 @@ def _version_at_first_load(role: str) -> Column:
     return F.coalesce(F.when(same_member, F.col(f"stored.{role}_key")), F.col(f"{role}_key"))
 
 
+def _with_load_numbers(sales: DataFrame) -> DataFrame:
+    """A fact that a full load has written has no load numbers yet."""
+    missing = [name for name in _LOAD_NUMBERS if name not in sales.columns]
+    return sales.withColumns(dict.fromkeys(missing, F.lit(None).cast("int")))
+
+
 def merge_sales(draft: Draft, known: Star, new: CleanTables, load_no: int) -> None:
     """Merge one load into the fact and its quarantine. A load that was merged before is ignored.
 
@@ -84,27 +92,24 @@ def merge_sales(draft: Draft, known: Star, new: CleanTables, load_no: int) -> No
     if SALES in draft and load_no <= draft.marks.get(MERGED_LOAD, 0):
         return
     this_load = F.when(F.isnull(QUARANTINE_REASON), F.lit(load_no))
-    loaded = known.stored_candidates().withColumns(
-        {"inserted_load": this_load, "changed_load": this_load}
-    )
     if SALES in draft:
-        waiting = draft.read_or_empty(QUARANTINE, loaded)
+        rows = _revisions(known, new, _with_load_numbers(draft.read(SALES)), draft.read(QUARANTINE))
         changed = differs((*SALE_COLUMNS, QUARANTINE_REASON), "stored")
-        carried_over = {
+        stamps = {
             "inserted_load": F.coalesce("stored.inserted_load", this_load),
             "changed_load": F.when(changed, this_load).otherwise(F.col("stored.changed_load")),
             **{f"{party.name}_key": _version_at_first_load(party.name) for party in PARTIES},
         }
-        revisions = _revisions(known, new, draft.read(SALES), waiting)
-        loaded = revisions.withColumns(carried_over).select(*loaded.columns)
-    file_sales(draft, loaded)
+    else:
+        rows, stamps = known.stored_candidates(), dict.fromkeys(_LOAD_NUMBERS, this_load)
+    file_sales(draft, rows.withColumns(stamps).drop("stored"))
     draft.marks[MERGED_LOAD] = load_no
 
 
 def _by_month(sales: DataFrame) -> DataFrame:
     """Sales with their folder name, spread so that each month gets few, evenly sized files."""
-    named = sales.select(*STORED_SALE_COLUMNS, month_of("purchase_date").alias("purchase_month"))
-    return named.hint("rebalance", "purchase_month")
+    named = sales.select(*STORED_SALE_COLUMNS, month_of("purchase_date").alias(_MONTH))
+    return named.hint("rebalance", _MONTH)
 
 
 def store_by_month(store: Store, star: Star) -> None:
@@ -113,7 +118,7 @@ def store_by_month(store: Store, star: Star) -> None:
     sound = F.isnull(QUARANTINE_REASON)
     with store.publish() as draft:
         draft.drop([MONTHLY_SALES])
-        draft.replace_partitions(MONTHLY_SALES, _by_month(candidates.where(sound)), "purchase_month")
+        draft.replace_partitions(MONTHLY_SALES, _by_month(candidates.where(sound)), _MONTH)
         draft.replace(MONTHLY_QUARANTINE, candidates.where(~sound))
 
 
@@ -135,7 +140,7 @@ def backfill_months(store: Store, known: Star, late: CleanTables) -> list[str]:
         months = sorted(row.month.isoformat() for row in distinct_months.collect())
         kept = lacking_key(draft.read_partitions(MONTHLY_SALES, months), revisions, [NATURAL_KEY])
         rewritten = _by_month(union_all([kept, revisions.where(sound)]))
-        draft.replace_partitions(MONTHLY_SALES, rewritten, "purchase_month", emptied=months)
+        draft.replace_partitions(MONTHLY_SALES, rewritten, _MONTH, emptied=months)
         draft.delete([MONTHLY_QUARANTINE], revisions.select(NATURAL_KEY))
         draft.append(MONTHLY_QUARANTINE, revisions.where(~sound).drop("stored"))
     return months
@@ -143,15 +148,15 @@ def backfill_months(store: Store, known: Star, late: CleanTables) -> list[str]:
 
 def compare_months(before: DataFrame, after: DataFrame, rewritten: list[str]) -> DataFrame:
     """Rows and revenue of each month in two versions of the fact."""
-    is_after, month = F.col("is_after"), month_of("purchase_date").alias("purchase_month")
+    is_after, month = F.col("is_after"), month_of("purchase_date").alias(_MONTH)
     both = union_all(
         sales.select(month, "price", F.lit(flag).alias("is_after"))
         for sales, flag in ((before, False), (after, True))
     )
-    return both.groupBy("purchase_month").agg(
+    return both.groupBy(_MONTH).agg(
         F.count_if(~is_after).alias("rows_before"),
         F.count_if(is_after).alias("rows_after"),
         money_sum(F.when(~is_after, F.col("price"))).alias("revenue_before"),
         money_sum(F.when(is_after, F.col("price"))).alias("revenue_after"),
-        F.col("purchase_month").cast("string").isin(rewritten).alias("rewritten"),
+        F.col(_MONTH).cast("string").isin(rewritten).alias("rewritten"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.arithmetic import or_zero
+from starloom.functions.dates import seconds_between
 from starloom.operators.dedup import keep_first
 from starloom.operators.frames import record
 from starloom.operators.joins import lookup
@@ -13,6 +14,13 @@ from starloom.sources.scratch import materialize
 from starloom.warehouse.dimensions import listed_products
 from starloom.warehouse.facts import with_order_id
 
+# The stages of an order, each from one of its times to the next.
+DURATIONS = {
+    "approval_time": ("order_purchase_timestamp", "order_approved_at"),
+    "dispatch_time": ("order_approved_at", "order_delivered_carrier_date"),
+    "transit_time": ("order_delivered_carrier_date", "order_delivered_customer_date"),
+}
+
 # All signals are natural logarithms, so a spread of 0.25 means "usually within about 28%".
 SIGNALS = (
     "price",
@@ -21,17 +29,16 @@ SIGNALS = (
     "paid_share",
     "payment_count",
     "installments",
-    "approval_time",
-    "dispatch_time",
-    "transit_time",
+    *DURATIONS,
 )
 MIN_SPREAD = 0.25
 
 # A product needs this many sales for a usual price of its own; else its category's stands in.
 MIN_PRODUCT_SALES = 3
 
-# The 5% and 95% quantiles of a normal distribution lie this many deviations from its middle.
-_TAIL, _TAIL_DEVIATIONS = 0.05, 1.645
+_QUANTILES = [0.05, 0.5, 0.95]
+# In a normal distribution the outer two lie this many deviations from the middle.
+_TAIL_DEVIATIONS = 1.645
 _SUMMARY_ACCURACY = 1000
 
 
@@ -44,9 +51,11 @@ def _item_signals(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per order, its oddest price against the product's, and freight against the weight's."""
     numbered = with_order_id(items).where(F.isnotnull("order_item_id"))
     weight_class = F.floor(2 * _log(F.col("product_weight_g"))).alias("weight_class")
-    catalogue = listed_products(products).select("product_id", "product_category_name", weight_class)
+    listed = listed_products(products)
+    catalogue = listed.select("product_id", "product_category_name", weight_class)
+    first_rows = keep_first(numbered, ["order_id", "order_item_id"])
     sold = materialize(
-        lookup(keep_first(numbered, ["order_id", "order_item_id"]), catalogue, ["product_id"]).select(
+        lookup(first_rows, catalogue, ["product_id"]).select(
             "order_id",
             *catalogue.columns,
             (F.col("price") + or_zero("freight_value")).alias("billed"),
@@ -86,16 +95,12 @@ def _payment_signals(payments: DataFrame) -> DataFrame:
 
 
 def _timeline_signals(orders: DataFrame) -> DataFrame:
-    def hours(start: str, end: str) -> Column:
-        seconds = F.timestamp_diff("SECOND", start, end)
+    def log_hours(start: str, end: str) -> Column:
+        seconds = seconds_between(F.col(start), F.col(end))
         return F.log1p(F.when(seconds >= 0, seconds / 3600))
 
-    return keep_first(with_order_id(orders), ["order_id"]).select(
-        "order_id",
-        hours("order_purchase_timestamp", "order_approved_at").alias("approval_time"),
-        hours("order_approved_at", "order_delivered_carrier_date").alias("dispatch_time"),
-        hours("order_delivered_carrier_date", "order_delivered_customer_date").alias("transit_time"),
-    )
+    durations = [log_hours(*times).alias(signal) for signal, times in DURATIONS.items()]
+    return keep_first(with_order_id(orders), ["order_id"]).select("order_id", *durations)
 
 
 def _deviation(signal: str, quantiles: list[float]) -> Column:
@@ -103,7 +108,8 @@ def _deviation(signal: str, quantiles: list[float]) -> Column:
     if not quantiles:
         return F.lit(None).cast("double")
     low, median, high = quantiles
-    below, above = (max(gap / _TAIL_DEVIATIONS, MIN_SPREAD) for gap in (median - low, high - median))
+    below = max((median - low) / _TAIL_DEVIATIONS, MIN_SPREAD)
+    above = max((high - median) / _TAIL_DEVIATIONS, MIN_SPREAD)
     offset = F.col(signal) - median
     return F.round(offset / F.when(offset < 0, below).otherwise(above), 3)
 
@@ -127,7 +133,7 @@ def score_orders(
         .withColumn("paid_share", _log(F.col("paid")) - _log(F.col("billed")))
         .select("order_id", *SIGNALS)
     )
-    quantiles = signals.approxQuantile(list(SIGNALS), [_TAIL, 0.5, 1 - _TAIL], 1 / _SUMMARY_ACCURACY)
+    quantiles = signals.approxQuantile(list(SIGNALS), _QUANTILES, 1 / _SUMMARY_ACCURACY)
     deviations = {f"{name}_deviation": _deviation(name, q) for name, q in zip(SIGNALS, quantiles)}
     sizes = {name: F.abs(or_zero(f"{name}_deviation")) for name in SIGNALS}
     score = F.round(F.sqrt(sum(size**2 for size in sizes.values())), 3)

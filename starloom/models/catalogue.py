@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
@@ -51,7 +52,12 @@ def impute_categories(products: DataFrame, held_out_endings: Sequence[str] = "01
 
     filled = [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(FEATURES, means)]
     vectors = catalogue.withColumn("features", array_to_vector(F.array(*filled)))
-    indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(vectors.where(is_train))
-    model = NaiveBayes(modelType="gaussian").fit(indexer.transform(vectors.where(is_train)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    return names.transform(model.transform(vectors)).select(*shown, "predicted_category")
+    steps = [
+        StringIndexer(inputCol="known_category", outputCol="label"),
+        NaiveBayes(modelType="gaussian"),
+    ]
+    indexer, classifier = Pipeline(stages=steps).fit(vectors.where(is_train)).stages
+    naming = IndexToString(
+        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
+    )
+    return naming.transform(classifier.transform(vectors)).select(*shown, "predicted_category")

@@ -20,6 +20,19 @@ _CUSTOMER, _PRODUCT = "customer_natural_key", "product_natural_key"
 # How many purchases' worth of the general taste every customer starts with.
 GENERAL_TASTE = 3.0
 
+# Customers look the lists up by the page, and most need only the first.
+_PAGE_SIZE = 32
+
+
+def _best_seller_lists(listed: DataFrame) -> DataFrame:
+    """Each product's ``place`` and ``page`` on each of its lists, by its number of buyers."""
+    popularity = listed.groupBy("list", _PRODUCT).agg(F.count("*").alias("buyers"))
+    amounts = {"places": F.lit(1), "buyers": F.col("buyers")}
+    ranked = with_running_totals(popularity, ["list"], [F.desc("buyers"), _PRODUCT], amounts)
+    place = F.col("running_places")
+    page = F.ceil(place / _PAGE_SIZE).alias("page")
+    return ranked.select("list", page, place.alias("place"), _PRODUCT, "buyers", "total_buyers")
+
 
 def recommend_products(sales: DataFrame, categories: DataFrame, top: int = 10) -> DataFrame:
     """Each customer's ``top`` products that they haven't bought, by the chance of buying them.
@@ -30,22 +43,22 @@ def recommend_products(sales: DataFrame, categories: DataFrame, top: int = 10) -
     certain to be among the first ``top`` + owned of the overall list and of the customer's own
     categories, and no customer is scored against the whole catalogue.
     """
-    owned = materialize(lookup(sales.select(_CUSTOMER, _PRODUCT).distinct(), categories, [_PRODUCT]))
+    bought = sales.select(_CUSTOMER, _PRODUCT).distinct()
+    owned = materialize(lookup(bought, categories, [_PRODUCT]))
     purchases = max(owned.count(), 1)
     # Every purchase counts on its category's list and on the overall one, whose name is null.
     listed = owned.withColumn("list", F.explode(F.array("category", F.lit(None))))
-    popularity = listed.groupBy("list", _PRODUCT).agg(F.count("*").alias("buyers"))
-    order = [F.desc("buyers"), F.col(_PRODUCT)]
-    lists = with_running_totals(
-        popularity, ["list"], order, {"places": F.lit(1), "buyers": F.col("buyers")}
-    ).select("list", F.col("running_places").alias("place"), _PRODUCT, "buyers", "total_buyers")
-
-    shelves = listed.groupBy(_CUSTOMER, "list").agg(F.count("*").alias("owned"))
-    places = shelves.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + top)))
+    depth = F.col("owned") + top
+    pages = (
+        listed.groupBy(_CUSTOMER, "list")
+        .agg(F.count("*").alias("owned"))
+        .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE_SIZE))))
+    )
     own_taste = F.when(F.isnotnull("list"), F.col("owned") / F.col("total_buyers"))
     appeal = F.col("buyers") * (or_zero(own_taste) + GENERAL_TASTE / purchases)
     candidates = (
-        lookup(places, lists, ["list", "place"], "inner")
+        lookup(pages, _best_seller_lists(listed), ["list", "page"], "inner")
+        .where(F.col("place") <= depth)
         .groupBy(_CUSTOMER, _PRODUCT)
         .agg(F.max(appeal).alias("score"))
         .join(owned, [_CUSTOMER, _PRODUCT], "left_anti")

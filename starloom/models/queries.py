@@ -45,8 +45,8 @@ def freight_cost_model(
 ) -> DataFrame:
     """Estimate each item's freight from its size and route, to check or fill in charges."""
     star = open_star(spark, data_dir)
-    routed = with_distance(star.sales(Detail.MEASURES), star.tables.rows("sellers"), _centroids(star))
-    return logistics.estimate_freight(routed, learn_before)
+    sales, sellers = star.sales(Detail.MEASURES), star.tables.rows("sellers")
+    return logistics.estimate_freight(with_distance(sales, sellers, _centroids(star)), learn_before)
 
 
 def review_sentiment_model(

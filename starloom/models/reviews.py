@@ -24,6 +24,9 @@ OTHER_COMPLAINTS = "(other)"
 # Stop words by the usual lists, but they turn a statement into a complaint.
 _NEGATIONS = {"não", "nem", "sem"}
 
+# Punctuation, and the Portuguese for "and" and "but".
+_CLAUSE_END = r"[.,;:!?\n]+| e | mas "
+
 
 def _comment() -> Column:
     return F.lower(F.concat_ws("\n", "review_comment_title", "review_comment_message"))
@@ -77,7 +80,7 @@ def predict_negative_reviews(reviews: DataFrame, learn_before: date) -> DataFram
 def _phrases(commented: DataFrame) -> DataFrame:
     """Each pair of neighbouring content words, with its review and its clause."""
     stop_words = sorted(set(StopWordsRemover.loadDefaultStopWords("portuguese")) - _NEGATIONS)
-    clauses = F.posexplode(F.split(_comment(), r"[.,;:!?\n]+| e | mas ")).alias("clause_no", "clause")
+    clauses = F.posexplode(F.split(_comment(), _CLAUSE_END)).alias("clause_no", "clause")
     content = F.filter(_words(F.col("clause")), lambda word: ~word.isin(stop_words))
     return (
         commented.select(ROW_NO, _is_negative().alias("is_negative"), clauses)
@@ -87,7 +90,9 @@ def _phrases(commented: DataFrame) -> DataFrame:
     )
 
 
-def complaint_topics(reviews: DataFrame, min_share: float = 0.005, min_lift: float = 3) -> DataFrame:
+def complaint_topics(
+    reviews: DataFrame, min_share: float = 0.005, min_lift: float = 3
+) -> DataFrame:
     """The ``topic``s of each commented negative review: recurring phrases that mark complaints.
 
     A phrase qualifies if at least ``min_share`` of the negative reviews use it, and ``min_lift``
@@ -96,7 +101,8 @@ def complaint_topics(reviews: DataFrame, min_share: float = 0.005, min_lift: flo
     """
     has_text = F.concat("review_comment_title", "review_comment_message") != ""
     commented = materialize(reviews.where(F.col("review_score_valid_flag") & has_text))
-    negatives, others = commented.agg(F.count_if(_is_negative()), F.count_if(~_is_negative())).first()
+    is_negative = _is_negative()
+    negatives, others = commented.agg(F.count_if(is_negative), F.count_if(~is_negative)).first()
     phrases = materialize(_phrases(commented))
     complaints, praises = F.col("complaints"), F.col("praises")
     lift = ratio(complaints * (others + 1.0), (praises + 1.0) * negatives)
@@ -114,7 +120,7 @@ def complaint_topics(reviews: DataFrame, min_share: float = 0.005, min_lift: flo
     per_clause = keep_first(mentions, [ROW_NO, "clause_no"], [complaints.desc(), "topic"])
     per_review = per_clause.groupBy(ROW_NO).agg(F.collect_set("topic").alias("topics"))
     return (
-        commented.where(_is_negative())
+        commented.where(is_negative)
         .join(per_review, ROW_NO, "left")
         .withColumn("topics", F.coalesce("topics", F.lit([OTHER_COMPLAINTS])))
     )
@@ -125,10 +131,11 @@ def complaints_by_category(reviews: DataFrame, items: DataFrame, products: DataF
 
     A review counts for every category in its order, or for ``unknown`` if there is none.
     """
-    sold = facts.with_order_id(items).select("order_id", F.col("product_id").alias("product_natural_key"))
+    sold = facts.with_order_id(items).withColumnRenamed("product_id", "product_natural_key")
     categories = (
         facts.link(sold, products, "product", "category_name_en")
-        .select("order_id", F.coalesce("category_name_en", F.lit(UNKNOWN)).alias("category_name_en"))
+        .select("order_id", "category_name_en")
+        .fillna({"category_name_en": UNKNOWN})
         .distinct()
     )
     cell = ["category_name_en", "review_month"]

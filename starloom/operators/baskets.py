@@ -31,7 +31,8 @@ def _meet_in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
         tiles = F.ceil(F.count("*") / TILE_SIZE).alias(f"{axis}s")
         return members.where(F.col("size") > TILE_SIZE).groupBy("basket").agg(tiles)
 
-    grids = materialize(tile_counts(left, "row").join(tile_counts(right, "column"), "basket", "full"))
+    heights, widths = tile_counts(left, "row"), tile_counts(right, "column")
+    grids = materialize(heights.join(widths, "basket", "full"))
 
     def side(members: DataFrame, name: str, own: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))

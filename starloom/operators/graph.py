@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import one_row_each, record
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
 
@@ -29,10 +28,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
-    ends = one_row_each([record(node=F.col("high"), leaf=True), record(node=F.col("low"), leaf=False)])
-    nodes = edges.select(ends).groupBy("node")
-    unsettled = nodes.agg((F.bool_or("leaf") & (F.count("*") > 1)).alias("unsettled"))
-    return unsettled.where("unsettled").isEmpty()
+    """True once every node is either a centre or the leaf of a single edge."""
+    ends = edges.unpivot([], ["high", "low"], "end", "node")
+    nodes = ends.groupBy("node").agg(
+        F.bool_or(F.col("end") == "high").alias("is_leaf"), F.count("*").alias("edges")
+    )
+    return nodes.where("is_leaf AND edges > 1").isEmpty()
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Ordered computations over groups of any size.
 
-A window function sorts a whole group in one task. These operators first cut the rows into ranges
-of about equal size, so that a large group spans many of them. Windows then run inside a range,
-and only a summary of each range is compared with its neighbours.
+A window function sorts a whole group in one task. These operators first cut the rows into ranges,
+so that a large group spans many of them. Windows then run inside a range, and only a summary of
+each range is compared with its neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.arithmetic import or_zero
@@ -84,10 +84,37 @@ def with_running_totals(
     )
 
 
-def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per group, the ``median`` of the non-null values; the mean of the middle two if even."""
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    ranked = with_running_totals(histogram, group, [value], {"rows": F.col("count")})
-    through, total = F.col("running_rows"), F.col("total_rows")
-    middle = ranked.where((2 * through >= total) & (2 * (through - F.col("count")) <= total))
-    return middle.groupBy(*group).agg(F.avg(value).cast("double").alias("median"))
+def _middle_entries(counts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """The entries of a histogram that hold the middle one or two of its ``total`` rows."""
+    through = F.col("below") + F.sum("count").over(in_order)
+    return counts.withColumn("below", through - F.col("count")).where(
+        "2 * below <= total AND total <= 2 * (below + count)"
+    )
+
+
+def exact_median(
+    rows: DataFrame, group: Sequence[str], value: str, bucket_width: float
+) -> DataFrame:
+    """Per group, the ``median`` of the non-null values; the mean of the middle two if even.
+
+    One pass counts the rows per bucket of values, and a second counts each value of the middle
+    buckets. The windows hold a group's buckets or a bucket's distinct values, so they are bounded
+    for values of limited range and precision, however many rows the group has.
+    """
+    bucketed = rows.where(F.isnotnull(value)).select(
+        *group, value, F.floor(F.col(value) / float(bucket_width)).alias("bucket")
+    )
+    bucket, whole_group = [*group, "bucket"], Window.partitionBy(*group)
+    coarse = (
+        bucketed.groupBy(*bucket)
+        .count()
+        .withColumns({"below": F.lit(0), "total": F.sum("count").over(whole_group)})
+    )
+    middle_buckets = _middle_entries(coarse, whole_group.orderBy("bucket")).drop("count")
+    fine = (
+        lookup(bucketed, materialize(middle_buckets), bucket, "inner")
+        .groupBy(*bucket, "below", "total", value)
+        .count()
+    )
+    middle_values = _middle_entries(fine, Window.partitionBy(*bucket).orderBy(value))
+    return middle_values.groupBy(*group).agg(F.avg(value).cast("double").alias("median"))

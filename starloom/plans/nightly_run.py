@@ -29,7 +29,7 @@ from starloom.sources.deliveries import Deliveries
 from starloom.sources.registry import SOURCES, Source
 from starloom.sources.store import Draft, Snapshot, Store
 from starloom.staging.phase import WITHDRAWN_IN, run_staging
-from starloom.warehouse.dimensions import PARTIES
+from starloom.warehouse.dimensions import CUSTOMER, SELLER
 from starloom.warehouse.star import DIMENSIONS, QUARANTINE, SALES, STAR_TABLES, Star
 
 log = logging.getLogger(__name__)
@@ -45,15 +45,22 @@ REBUILT_IN = "nightly_rebuilt_in"
 MERGED_DATE = "nightly_merged_date"
 
 _TRANSLATION = SOURCES["product_category_translation"]
+_LAYERS = {
+    "staging": [source.staging_table for source in SOURCES.values()],
+    "reconciled": [source.reconciled_table for source in SOURCES.values()],
+    "warehouse": [*STAR_TABLES, QUARANTINE],
+}
 
 
 def _add_reconciled(draft: Draft, source: Source, after_version: int) -> None:
     staged = draft.read_added(source.staging_table, after_version)
     rows = remove_repeats(source.name, clean(source.name, staged))
-    unique_by = RECIPES[source.name].unique_by
-    identity = [unique_by] if unique_by else rows.drop(ROW_NO).columns
-    seen = having_key(draft.read_or_empty(source.reconciled_table, rows), rows, identity)
-    draft.append(source.reconciled_table, lacking_key(rows, seen, identity))
+    if source.reconciled_table in draft:
+        unique_by = RECIPES[source.name].unique_by
+        identity = [unique_by] if unique_by else rows.drop(ROW_NO).columns
+        seen = having_key(draft.read(source.reconciled_table), rows, identity)
+        rows = lacking_key(rows, seen, identity)
+    draft.append(source.reconciled_table, rows)
 
 
 def merge_reconciled(store: Store) -> None:
@@ -64,7 +71,7 @@ def merge_reconciled(store: Store) -> None:
     with store.publish() as draft:
         caught_up = draft.marks.get(RECONCILED_IN, 0)
         if not caught_up or draft.marks.get(WITHDRAWN_IN, 0) > caught_up:
-            draft.drop(source.reconciled_table for source in SOURCES.values())
+            draft.drop(_LAYERS["reconciled"])
             draft.marks[REBUILT_IN] = draft.version
             caught_up, due = 0, list(SOURCES.values())
         else:
@@ -90,7 +97,8 @@ def _merge_dimensions(draft: Draft, after_version: int, load_date: date, load_no
     translation = draft.read(_TRANSLATION.reconciled_table)
     new = Star(_newly_reconciled(draft, after_version))
     merges = [
-        *[partial(merge_addresses, draft, staged.rows(p.source_name), p, load_date) for p in PARTIES],
+        partial(merge_addresses, draft, staged.rows(CUSTOMER.source), CUSTOMER, load_date),
+        partial(merge_addresses, draft, staged.rows(SELLER.source), SELLER, load_date),
         partial(upsert_products, draft, catalogue.rows("products"), translation, load_no),
         partial(add_members, draft, "dim_date", new.dimension("dim_date")),
         partial(add_members, draft, "dim_payment", new.dimension("dim_payment")),
@@ -115,38 +123,38 @@ def merge_warehouse(store: Store, load_date: date) -> None:
         draft.marks.update({MERGED_IN: draft.version, MERGED_DATE: load_date.isoformat()})
 
 
+def _rule_violations(snapshot: Snapshot, after_version: int) -> DataFrame:
+    def merged_rows(table: str) -> DataFrame:
+        rows = snapshot.read_added(table, after_version)
+        return rows.where("is_current") if "is_current" in rows.columns else rows
+
+    return check_tables(merged_rows, {table: SUITES[table].transformed for table in STAR_TABLES})
+
+
+def _rows_written(snapshot: Snapshot, after_version: int) -> DataFrame:
+    written = union_all(
+        snapshot.read_added(table, after_version).select(
+            F.lit(layer).alias("layer"), F.lit(table).alias("table_name")
+        )
+        for layer, tables in _LAYERS.items()
+        for table in tables
+    )
+    return written.groupBy("layer", "table_name").agg(F.count("*").alias("rows_written"))
+
+
 def report_on_merge(store: Store) -> None:
-    """Check the rows that were merged since the last report, and log what each table received."""
+    """Check the rows that were merged since the last report, and log which tables received any."""
     with store.publish() as draft:
         caught_up = draft.marks.get(REPORTED_IN, 0)
         if draft.marks[MERGED_IN] < caught_up:
             return
-
-        def merged_rows(table: str) -> DataFrame:
-            rows = draft.read_added(table, caught_up)
-            return rows.where("is_current") if "is_current" in rows.columns else rows
-
         load = [
             F.lit(draft.marks[MERGED_LOAD]).alias("load_no"),
             F.lit(date.fromisoformat(draft.marks[MERGED_DATE])).alias("load_date"),
         ]
-        rules = {table: SUITES[table].transformed for table in STAR_TABLES}
-        checks = draft.append(CHECK_LOG, check_tables(merged_rows, rules).select(*load, "*"))
-        layers = {
-            "staging": [source.staging_table for source in SOURCES.values()],
-            "reconciled": [source.reconciled_table for source in SOURCES.values()],
-            "warehouse": [*STAR_TABLES, QUARANTINE],
-        }
-        written = union_all(
-            draft.read_added(table, caught_up).agg(
-                F.lit(layer).alias("layer"),
-                F.lit(table).alias("table_name"),
-                F.count("*").alias("rows_written"),
-            )
-            for layer, tables in layers.items()
-            for table in tables
-        )
+        checks = draft.append(CHECK_LOG, _rule_violations(draft, caught_up).select(*load, "*"))
         violations = checks.groupBy("table_name").agg(F.sum("violations").alias("rule_violations"))
+        written = _rows_written(draft, caught_up)
         entries = written.join(violations, "table_name", "left")
         draft.append(RUN_LOG, entries.select(*load, *written.columns, "rule_violations"))
         draft.marks[REPORTED_IN] = draft.version

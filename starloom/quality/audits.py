@@ -9,12 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.arithmetic import MONEY_TOTAL, money_sum, or_zero
+from starloom.functions.dates import seconds_between
 from starloom.operators.dedup import ROW_NO, keep_first
 from starloom.operators.frames import constant_rows, one_row_each, record, union_all
 from starloom.operators.joins import lookup
+from starloom.reconcile.tables import CleanTables
 from starloom.sources.registry import SOURCES
 from starloom.warehouse import facts
-from starloom.warehouse.dimensions import NATURAL_KEY, listed_products, with_natural_key
+from starloom.warehouse.dimensions import (
+    NATURAL_KEY,
+    PARTIES,
+    PRODUCT_MEASURES,
+    listed_products,
+    with_natural_key,
+)
 from starloom.warehouse.star import Star
 
 # What can become of a staged item row, in the order in which the load decides it.
@@ -56,8 +64,9 @@ def lookup_gaps(candidates: DataFrame) -> DataFrame:
     return candidates.agg(lines.alias("lines")).select(F.inline("lines"))
 
 
-def key_conflicts(rows: DataFrame, id_column: str, attributes: Sequence[str]) -> DataFrame:
-    """The keys whose rows disagree on ``attributes``, and how many rows the first one overrules."""
+def _key_conflicts(
+    entity: str, rows: DataFrame, id_column: str, attributes: Sequence[str]
+) -> DataFrame:
     variants = (
         with_natural_key(rows, id_column)
         .groupBy(NATURAL_KEY, *attributes)
@@ -69,7 +78,18 @@ def key_conflicts(rows: DataFrame, id_column: str, attributes: Sequence[str]) ->
         F.min(ROW_NO).alias("kept_row_no"),
         (F.sum("rows") - F.min_by("rows", ROW_NO)).alias("overruled_rows"),
     )
-    return per_key.where(F.col("variants") > 1)
+    return per_key.where(F.col("variants") > 1).select(F.lit(entity).alias("entity"), "*")
+
+
+def dimension_conflicts(tables: CleanTables) -> DataFrame:
+    """The keys whose rows disagree on their attributes, and how many the first row overrules."""
+    parties = [
+        _key_conflicts(party.name, tables.reconciled(party.source), party.id_column, party.address)
+        for party in PARTIES
+    ]
+    described_by = ("product_category_name", *PRODUCT_MEASURES)
+    products = _key_conflicts("product", tables.reconciled("products"), "product_id", described_by)
+    return union_all([*parties, products])
 
 
 def _order_standing(star: Star) -> DataFrame:
@@ -96,8 +116,8 @@ def _order_standing(star: Star) -> DataFrame:
     )
 
 
-def item_balance(star: Star) -> DataFrame:
-    """Count every staged item row and its price under one of ``ITEM_OUTCOMES``."""
+def _competing_items(star: Star) -> DataFrame:
+    """Item rows counted per sale that they compete for, or per reason why they are dropped."""
     price = or_zero("price")
     reconciled = (
         star.tables.rows("order_items")
@@ -109,8 +129,7 @@ def item_balance(star: Star) -> DataFrame:
         .when(F.isnull("usable"), "no_customer")
         .when(~(F.col("usable") & facts.is_usable_item()), "bad_key")
     )
-    # Rows that compete for a sale form one group, whose first row is the sale's candidate.
-    groups = (
+    return (
         lookup(reconciled, _order_standing(star), ["order_id"])
         .groupBy(dropped_as.alias("dropped_as"), facts.sale_key().alias(NATURAL_KEY))
         .agg(
@@ -124,6 +143,11 @@ def item_balance(star: Star) -> DataFrame:
             F.min_by("complete", ROW_NO).alias("complete"),
         )
     )
+
+
+def item_balance(star: Star) -> DataFrame:
+    """Count every staged item row and its price under one of ``ITEM_OUTCOMES``."""
+    groups = _competing_items(star)
     groups = facts.link(groups, listed_products(star.tables.rows("products")), "product")
     groups = facts.link(groups, star.dimension("dim_seller"), "seller")
     sound = F.col("complete") & F.isnotnull("product_key") & F.isnotnull("seller_key")
@@ -176,8 +200,8 @@ def timeline_violations(orders: DataFrame) -> DataFrame:
     """One row per order row and rule that it breaks, with how far its times run backwards."""
 
     def backwards(rule_name: str, time: str, earliest: str) -> Column:
-        gap = F.timestamp_diff("SECOND", time, earliest)
-        return F.when(F.col(time) < F.col(earliest), record(rule_name=rule_name, gap_seconds=gap))
+        gap = seconds_between(F.col(time), F.col(earliest))
+        return F.when(gap > 0, record(rule_name=rule_name, gap_seconds=gap))
 
     undated = (F.col("order_status") == "delivered") & F.isnull("order_delivered_customer_date")
     findings = [

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.arithmetic import or_zero
+from starloom.functions.arithmetic import distinct_sketch, or_zero
 from starloom.functions.coercion import coerce
 from starloom.functions.geography import NO_STATE, STATES, is_state_code, state_code
 from starloom.functions.payments import NOT_DEFINED, installment_count
@@ -19,9 +19,6 @@ from starloom.sources.registry import SOURCES
 from starloom.warehouse.dimensions import PARTIES, PRODUCT_MEASURES
 from starloom.warehouse.star import Star
 
-# 2^14 registers estimate a distinct count with a standard error of 0.8%.
-SKETCH_PRECISION = 14
-
 # The sources that hold addresses, and how their address columns begin.
 ADDRESS_PREFIXES = {"customers": "customer", "sellers": "seller", "geolocation": "geolocation"}
 
@@ -70,9 +67,8 @@ def dimension_input_profile(star: Star) -> DataFrame:
     ``incomplete_rows`` have an attribute that is missing or replaced by a default.
     """
     reconciled = star.tables.reconciled
-    products = lookup(
-        reconciled("products"), reconciled("product_category_translation"), ["product_category_name"]
-    )
+    translation = reconciled("product_category_translation")
+    products = lookup(reconciled("products"), translation, ["product_category_name"])
     untranslated = F.coalesce("product_category_name_english", F.lit("")).isin("", UNKNOWN)
     unmeasured = F.exists(F.array(*PRODUCT_MEASURES), F.isnull)
     installments = installment_count("payment_installments")
@@ -88,7 +84,7 @@ def dimension_input_profile(star: Star) -> DataFrame:
     }
     for party in PARTIES:
         unplaced = F.array_contains(F.array(*party.address), UNKNOWN)
-        inputs[party.dimension] = (reconciled(party.source_name), trim(party.id_column), unplaced)
+        inputs[party.dimension] = (reconciled(party.source), trim(party.id_column), unplaced)
     return union_all(_keying_profile(table, *described) for table, described in inputs.items())
 
 
@@ -108,6 +104,7 @@ def coercion_profile(source_name: str, staged: DataFrame) -> DataFrame:
     counted = cells.groupBy(*cells.columns).count()
     every_column = [record(column_name=name, count=0) for name in types]
     rows, lost = F.col("count"), F.col("lost_value").isNotNull()
+    commonest_first = F.when(lost, F.struct(-rows, "lost_value"))
     return (
         union_all([counted, constant_rows(staged.sparkSession, every_column)])
         .groupBy(F.lit(SOURCES[source_name].staging_table).alias("table_name"), "column_name")
@@ -116,9 +113,7 @@ def coercion_profile(source_name: str, staged: DataFrame) -> DataFrame:
             or_zero(F.sum(F.when(F.col("is_null"), rows))).alias("null_rows"),
             or_zero(F.sum(F.when(~F.col("is_null") & ~lost, rows))).alias("converted_rows"),
             or_zero(F.sum(F.when(lost, rows))).alias("lost_rows"),
-            F.min_by("lost_value", F.when(lost, F.struct(-rows, "lost_value"))).alias(
-                "top_lost_value"
-            ),
+            F.min_by("lost_value", commonest_first).alias("top_lost_value"),
             or_zero(F.max(F.when(lost, rows))).alias("top_lost_rows"),
         )
     )
@@ -134,7 +129,7 @@ def text_profile(table: str, rows: DataFrame) -> DataFrame:
             null_count=F.count_if(F.isnull(name)),
             blank_count=F.count_if(is_blank(name)),
             max_length=F.max(F.length(name)),
-            distinct_estimate=F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_PRECISION)),
+            distinct_estimate=F.hll_sketch_estimate(distinct_sketch(name)),
         )
         for name, data_type in rows.dtypes
         if data_type == "string"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
 from starloom.quality import audits, constraints, profiles, scores
@@ -18,7 +17,6 @@ from starloom.session import run_concurrently
 from starloom.sources.registry import SOURCES
 from starloom.sources.store import Store
 from starloom.sources.tables import read_table
-from starloom.warehouse.dimensions import PARTIES, PRODUCT_MEASURES
 from starloom.warehouse.load import load_table
 from starloom.warehouse.star import INPUTS, ORDERS, SALES, Detail, Star, open_star
 
@@ -116,7 +114,7 @@ def dq_rule_checks(
 
 def fact_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sales miss each dimension, and whether that would block a strict load."""
-    return audits.lookup_gaps(open_star(spark, data_dir).candidates(Detail.CUSTOMER, Detail.PAYMENT))
+    return audits.lookup_gaps(open_star(spark, data_dir).candidates(Detail.PAYMENT))
 
 
 def reconcile_step_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,15 +187,7 @@ def star_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, sellers and products whose later rows contradict the one that is kept."""
-    tables = open_star(spark, data_dir).tables
-    entities = {party.name: (party.source_name, party.id_column, party.address) for party in PARTIES}
-    entities["product"] = ("products", "product_id", ("product_category_name", *PRODUCT_MEASURES))
-    return union_all(
-        audits.key_conflicts(tables.reconciled(source_name), id_column, attributes).select(
-            F.lit(entity).alias("entity"), "*"
-        )
-        for entity, (source_name, id_column, attributes) in entities.items()
-    )
+    return audits.dimension_conflicts(open_star(spark, data_dir).tables)
 
 
 def item_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ WITH cells AS (
     FROM (SELECT *, unnest(json_keys(required)) AS column_name FROM report_inputs)
 ), lines(table_name, side, check_name, column_name, measured) AS (
     SELECT table_name, side, 'rows', '*', count(*) FROM report_inputs GROUP BY ALL
-    UNION ALL SELECT table_name, side, 'duplicate_business_keys', '*', count(*) - count(DISTINCT key)
-        FROM report_inputs GROUP BY ALL
+    UNION ALL SELECT table_name, side, 'duplicate_business_keys', '*',
+        count(*) - count(DISTINCT key) FROM report_inputs GROUP BY ALL
     UNION ALL SELECT table_name, side, 'null_required', column_name, count(*) - count(cell)
         FROM cells GROUP BY ALL
     UNION ALL SELECT table_name, side, 'empty_required', column_name,
@@ -21,7 +21,8 @@ WITH cells AS (
     SELECT table_name,
         count(DISTINCT measured) FILTER (check_name = 'rows') > 1
         OR sum(measured) FILTER (
-            check_name IN ('null_required', 'empty_required', 'duplicate_business_keys')) > 0 AS warns
+            check_name IN ('null_required', 'empty_required', 'duplicate_business_keys')
+        ) > 0 AS warns
     FROM lines
     WHERE side <> 'source'
     GROUP BY table_name

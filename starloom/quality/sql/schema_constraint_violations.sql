@@ -19,7 +19,8 @@ WITH tables(table_name, cells) AS (
     SELECT table_name, column_name, cells, cells ->> column_name AS cell,
         CASE
             WHEN table_name ^@ 'reconcile' THEN
-                if(ends_with(column_name, '_id') AND column_name <> 'order_item_id', 'not_null', NULL)
+                if(ends_with(column_name, '_id') AND column_name <> 'order_item_id',
+                    'not_null', NULL)
             WHEN column_name = 'natural_key' THEN
                 if(table_name IN ('dim_customer', 'dim_seller'), 'one_current', 'unique')
             WHEN column_name = 'valid_to' THEN 'valid_period'

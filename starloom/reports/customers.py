@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.arithmetic import MONEY_TOTAL, money_sum, or_zero, ratio
+from starloom.functions.arithmetic import MONEY_TOTAL, distinct_sketch, money_sum, or_zero, ratio
 from starloom.functions.dates import month_number, month_of
 from starloom.functions.text import trim
 from starloom.operators.frames import one_row_each, record
 from starloom.operators.graph import connected_components
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_running_totals
-from starloom.quality.profiles import SKETCH_PRECISION
 from starloom.sources.scratch import materialize
 
 _CUSTOMER = "customer_natural_key"
@@ -85,10 +84,7 @@ def distinct_buyers(orders: DataFrame) -> DataFrame:
     cells = (
         orders.where(F.isnotnull("purchase_date") & F.isnotnull("customer_key"))
         .groupBy("customer_state", month_of("purchase_date").alias("purchase_month"))
-        .agg(
-            F.count("*").alias("orders"),
-            F.hll_sketch_agg(_CUSTOMER, SKETCH_PRECISION).alias("buyers"),
-        )
+        .agg(F.count("*").alias("orders"), distinct_sketch(_CUSTOMER).alias("buyers"))
     )
     return cells.cube("customer_state", "purchase_month").agg(
         F.sum("orders").alias("order_count"),

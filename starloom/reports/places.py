@@ -20,6 +20,9 @@ ZIP_PREFIX = "zip_code_prefix"
 # The box around Brazil, in degrees. Points outside it are swapped, mirrored or zero.
 COUNTRY_BOX = {"lat": (-34, 6), "lng": (-74, -34)}
 
+# An axis of the box has 4,000 such buckets, and a bucket a million possible coordinates.
+_BUCKET_DEGREES = 0.01
+
 
 def prefix_centroids(geolocation: DataFrame) -> DataFrame:
     """Per postal prefix, the median of its reconciled map points and their commonest city."""
@@ -29,7 +32,7 @@ def prefix_centroids(geolocation: DataFrame) -> DataFrame:
     points = materialize(points.where(is_filled(ZIP_PREFIX)))
     coordinates = points.unpivot(ZIP_PREFIX, list(COUNTRY_BOX), "axis", "degrees")
     medians = (
-        exact_median(coordinates, [ZIP_PREFIX, "axis"], "degrees")
+        exact_median(coordinates, [ZIP_PREFIX, "axis"], "degrees", _BUCKET_DEGREES)
         .groupBy(ZIP_PREFIX)
         .agg(*[F.max(F.when(F.col("axis") == a, F.col("median"))).alias(a) for a in COUNTRY_BOX])
     )

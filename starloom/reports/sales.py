@@ -173,9 +173,9 @@ def daily_trend(sales: DataFrame, revenue_days: int = 7, customer_days: int = 28
 def weekly_workload(sales: DataFrame) -> DataFrame:
     """Items bought, due to ship, promised and delivered in each week from Monday to Sunday."""
     role = F.col("role")
-    dates = sales.select(one_row_each(record(role=name, day=F.col(name)) for name in _WEEKLY_COUNTS))
     return (
-        dates.where(F.isnotnull("day"))
+        sales.unpivot([], list(_WEEKLY_COUNTS), "role", "day")
+        .where(F.isnotnull("day"))
         .withColumn("week_start", week_of("day"))
         .groupBy("week_start")
         .agg(
@@ -247,12 +247,13 @@ def trade_flows(sales: DataFrame) -> DataFrame:
     inbound = F.sum(revenue).over(Window.partitionBy("customer_state"))
     both_ways = F.sum(revenue).over(Window.partitionBy(F.least(*states), F.greatest(*states)))
     is_local = F.col("seller_state") == F.col("customer_state")
+    opposite = F.when(is_local, revenue).otherwise(both_ways - revenue)
     return flows.select(
         *states,
         *("item_count", "order_count", "revenue"),
         ratio(F.col("freight"), revenue).alias("freight_ratio"),
         ratio(revenue, inbound).alias("destination_share"),
-        F.when(is_local, 0).otherwise(2 * revenue - both_ways).cast(MONEY_TOTAL).alias("net_revenue"),
+        (revenue - opposite).cast(MONEY_TOTAL).alias("net_revenue"),
     )
 
 
@@ -262,9 +263,10 @@ def amount_quantiles(sales: DataFrame, rank_error: float = 0.001) -> DataFrame:
     The estimates come from mergeable summaries, so no category's values meet in one task.
     """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    amounts = sales.unpivot("category_name_en", ["price", "freight_value"], "measure_name", "amount")
+    category = "category_name_en"
+    amounts = sales.unpivot(category, ["price", "freight_value"], "measure_name", "amount")
     estimates = F.percentile_approx("amount", list(quantiles.values()), round(1 / rank_error))
-    return amounts.groupBy("category_name_en", "measure_name").agg(
+    return amounts.groupBy(category, "measure_name").agg(
         F.count("*").alias("item_count"),
         F.min("amount").alias("min_value"),
         F.max("amount").alias("max_value"),

@@ -6,7 +6,8 @@ WITH weighted AS (
     FROM fact_sale_item f JOIN fact_order USING (order_id)
 ), shares AS (
     SELECT *, sum(weight) OVER (PARTITION BY order_id) AS weights,
-        sign(order_paid) * ((2 * abs(order_paid * 100)::HUGEINT * weight + weights) // (2 * weights))
+        sign(order_paid)
+            * ((2 * abs(order_paid * 100)::HUGEINT * weight + weights) // (2 * weights))
             AS cents
     FROM weighted
 )

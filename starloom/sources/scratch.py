@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +16,8 @@ from starloom.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WORKING_FOLDERS: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -29,14 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
     raise StorageError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).create_temporary_child("starloom")
-
-
 def scratch_path(spark: SparkSession) -> str:
     """A path in the application's working space that nothing has used yet."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    if shared not in _WORKING_FOLDERS:
+        _WORKING_FOLDERS[shared] = Folder(spark, shared).create_temporary_child("starloom")
+    return f"{_WORKING_FOLDERS[shared]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -102,7 +102,7 @@ def track_load_sessions(
     entries = log.select(
         "checkpoint_id", "event_no", "status", time.alias("time"), rows.alias("rows")
     )
-    slot = F.floor(second_number("session_start") / int(gap.total_seconds()))
+    slot = F.floor(second_number(F.col("session_start")) / int(gap.total_seconds()))
     in_order = Window.partitionBy("checkpoint_id").orderBy("session_start")
     active_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.col("session_start") > active_until + F.lit(gap)

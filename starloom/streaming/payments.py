@@ -42,7 +42,7 @@ def _reach(arrivals: DataFrame, width: int) -> DataFrame:
     period, the start of the next, or both.
     """
     earliest = second_number(F.col(ARRIVED_AT) + F.lit(_LAST_MICROSECOND)) - width
-    latest = second_number(ARRIVED_AT)
+    latest = second_number(F.col(ARRIVED_AT))
     periods = F.sequence(F.floor(earliest / width), F.floor(latest / width))
     start = F.col("period") * width
     return arrivals.withColumn("period", F.explode(periods)).withColumns(
@@ -77,7 +77,7 @@ def timely_payments(purchases: DataFrame, arrivals: DataFrame, deadline: timedel
     """
     width = int(deadline.total_seconds())
     reach = _reach(arrivals, width)
-    bought = second_number("purchased_at")
+    bought = second_number(F.col("purchased_at"))
     events = [
         purchases.withColumns({"period": F.floor(bought / width), "second": bought % width}),
         reach.select("order_id", "period", F.col("high").alias("second"), ARRIVED_AT),
@@ -133,6 +133,6 @@ def match_payments(
             with_earlier(PAYMENT_MATCHES, bought), with_earlier(PAYMENT_ARRIVALS, arrived), deadline
         )
         draft.upsert(PAYMENT_MATCHES, matches, ["order_id"])
-        draft.append(PAYMENT_ARRIVALS, arrived)
+        draft.append(PAYMENT_ARRIVALS, arrived.distinct())
 
-    publish_batches(first_sightings(with_order_id(both)), store, PAYMENT_MATCHES, rematch)
+    publish_batches(with_order_id(both), store, PAYMENT_MATCHES, rematch)

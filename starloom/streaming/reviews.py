@@ -47,7 +47,8 @@ def track_review_windows(
     """
     cleaned = clean("order_reviews", staged_reviews).drop(ROW_NO)
     content = F.struct(*cleaned.drop(ARRIVED_AT).columns)
-    reviews = cleaned.where(F.col("review_score_valid_flag") & F.isnotnull(_EVENT_TIME)).withColumns(
+    usable = cleaned.where(F.col("review_score_valid_flag") & F.isnotnull(_EVENT_TIME))
+    reviews = usable.withColumns(
         {
             "review_digest": F.sha2(F.to_json(content), 256),
             "is_late": F.col(ARRIVED_AT) > F.col(_EVENT_TIME) + F.lit(allowed_delay),

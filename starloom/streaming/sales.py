@@ -51,12 +51,14 @@ def enrich_sales(store: Store, staged_items: DataFrame, star: Star) -> None:
         star.dimension("dim_seller"),
     ]
     headers, products, sellers = run_concurrently(store.spark, materialize, lookups)
-    keys = {name: f"{name}_key" for name in facts.MANDATORY_LOOKUPS}
+    keys = [f"{name}_key" for name in facts.MANDATORY_LOOKUPS]
 
     def load(draft: Draft, items: DataFrame) -> None:
-        sales = facts.link(facts.first_items(items, headers), products, "product", "category_name_en")
-        sales = facts.link(sales, sellers, "seller", "seller_state").select(
-            *ENRICHED_COLUMNS, *keys.values(), ROW_NO, facts.quarantine_reason(keys)
+        sales = facts.first_items(items, headers)
+        sales = facts.link(sales, products, "product", "category_name_en")
+        sales = facts.link(sales, sellers, "seller", "seller_state")
+        sales = facts.with_computed_keys(sales).select(
+            *ENRICHED_COLUMNS, *keys, ROW_NO, facts.quarantine_reason()
         )
         winners = improvements(draft, [LIVE_SALES, LIVE_QUARANTINE], sales, [NATURAL_KEY], ROW_NO)
         file_sales(draft, winners.drop("stored"), LIVE_SALES, LIVE_QUARANTINE)

@@ -7,7 +7,8 @@ WITH entries AS (
     FROM entries
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (after_pause) OVER (PARTITION BY checkpoint_id ORDER BY moment) AS session_no
+        count(*) FILTER (after_pause) OVER (PARTITION BY checkpoint_id ORDER BY moment)
+            AS session_no
     FROM paused
 )
 SELECT checkpoint_id, min(moment) AS session_start, max(moment) AS session_end,

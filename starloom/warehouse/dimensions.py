@@ -42,7 +42,7 @@ class Party:
     """One side of a sale. Customers and sellers have dimensions of the same shape."""
 
     name: str
-    source_name: str
+    source: str
     id_column: str
 
     @property

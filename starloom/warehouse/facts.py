@@ -186,7 +186,7 @@ def link(rows: DataFrame, dimension: DataFrame, role: str, *attributes: str) ->
 
 
 def first_items(items: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per sale, its first usable item row joined to its order's header, with its date keys."""
+    """Per sale, its first usable item row joined to its order's header."""
     usable = items.where(is_usable_item()).select(
         ROW_NO,
         "order_id",
@@ -197,7 +197,12 @@ def first_items(items: DataFrame, headers: DataFrame) -> DataFrame:
         *[or_zero(name).cast(AMOUNT).alias(name) for name in ("price", "freight_value")],
     )
     joined = lookup(usable, headers, ["order_id"], "inner").withColumn(NATURAL_KEY, sale_key())
-    return keep_first(joined, [NATURAL_KEY]).withColumns(
+    return keep_first(joined, [NATURAL_KEY])
+
+
+def with_computed_keys(sales: DataFrame) -> DataFrame:
+    """Add the columns that need no lookup. Coming last, they pass through no shuffle."""
+    return sales.withColumns(
         {
             "surrogate_key": surrogate_key(NATURAL_KEY),
             "item_count": F.lit(1),
@@ -212,7 +217,7 @@ def failed_checks(failures: Mapping[str, Column]) -> Column:
     return F.when(names != "", names)
 
 
-def quarantine_reason(witnesses: Mapping[str, str]) -> Column:
-    """Why a sale can't be loaded, given the column that is null when each lookup fails."""
-    gaps = {f"missing_{name}": F.isnull(column) for name, column in witnesses.items()}
+def quarantine_reason() -> Column:
+    """The mandatory lookups that a sale misses; null if it can be loaded."""
+    gaps = {f"missing_{name}": F.isnull(f"{name}_key") for name in MANDATORY_LOOKUPS}
     return failed_checks(gaps).alias(QUARANTINE_REASON)

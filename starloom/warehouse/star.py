@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 from enum import Enum, auto
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,27 +77,7 @@ class Star:
 
     def candidates(self, *details: Detail) -> DataFrame:
         """One row per sale, with a ``quarantine_reason`` where a mandatory lookup fails."""
-        rows = self.tables.rows
-        headers = facts.sale_headers(rows("orders"), rows("customers"))
-        witnesses = {name: f"{name}_key" for name in facts.MANDATORY_LOOKUPS}
-        if Detail.REVIEW in details:
-            headers = self._with_review_score(headers)
-        if Detail.PAYMENT in details:
-            dim_payment = self.dimension("dim_payment")
-            headers = facts.link_payment(headers, rows("order_payments"), dim_payment)
-        if Detail.CUSTOMER in details:
-            headers = self.with_customer(headers)
-        else:
-            # Every person named by a customer row is in the dimension, so the name suffices.
-            witnesses["customer"] = "customer_natural_key"
-        sales = facts.first_items(rows("order_items"), headers)
-        if Detail.CATEGORY in details or "dim_product" in self._stored:
-            sales = facts.link(sales, self.dimension("dim_product"), "product", *PRODUCT_ATTRIBUTES)
-        else:
-            listed = dimensions.listed_products(rows("products"))
-            sales = facts.link(sales, listed, "product", *PRODUCT_MEASURES)
-        sales = facts.link(sales, self.dimension("dim_seller"), "seller", *SELLER.address)
-        return sales.select("*", facts.quarantine_reason(witnesses))
+        return self._linked_items(Detail.CUSTOMER, *details).select("*", facts.quarantine_reason())
 
     def stored_candidates(self, of_orders: DataFrame | None = None) -> DataFrame:
         """The candidates as a load stores them: all, or only those of some ``order_id``s."""
@@ -104,16 +86,14 @@ class Star:
             # Whether a payment pair exists depends on all payments, not only on these orders'.
             stored = {**self._stored, "dim_payment": self.dimension("dim_payment")}
             star = Star(self.tables.about_orders(of_orders), self.load_date, stored)
-        candidates = star.candidates(Detail.CUSTOMER, Detail.PAYMENT, Detail.REVIEW)
+        candidates = star.candidates(Detail.PAYMENT, Detail.REVIEW)
         return candidates.select(*facts.STORED_SALE_COLUMNS, facts.QUARANTINE_REASON)
 
     def sales(self, *details: Detail) -> DataFrame:
         """The rows of the sales fact, with the dimension attributes that ``details`` ask for."""
-        complete = ["product_key", "seller_key", "customer_natural_key", "purchase_date"]
-        sales = self.candidates(*details).drop(facts.QUARANTINE_REASON)
-        for name in complete:
-            sales = sales.where(F.col(name).isNotNull())
-        return sales
+        # Every person that a customer row names is in the dimension, so the name suffices.
+        mandatory = ("product_key", "seller_key", "customer_natural_key", "purchase_date")
+        return self._linked_items(*details).where(reduce(and_, map(F.isnotnull, mandatory)))
 
     def orders(self, *details: Detail) -> DataFrame:
         """The rows of the order fact. Orders without customer, payments or reviews stay."""
@@ -131,6 +111,25 @@ class Star:
         """Attach the key and current address of each row's ``customer_natural_key``."""
         return facts.link(rows, self.dimension("dim_customer"), "customer", *CUSTOMER.address)
 
+    def _linked_items(self, *details: Detail) -> DataFrame:
+        rows = self.tables.rows
+        headers = facts.sale_headers(rows("orders"), rows("customers"))
+        if Detail.REVIEW in details:
+            headers = self._with_review_score(headers)
+        if Detail.PAYMENT in details:
+            dim_payment = self.dimension("dim_payment")
+            headers = facts.link_payment(headers, rows("order_payments"), dim_payment)
+        if Detail.CUSTOMER in details:
+            headers = self.with_customer(headers)
+        sales = facts.first_items(rows("order_items"), headers)
+        if Detail.CATEGORY in details or "dim_product" in self._stored:
+            sales = facts.link(sales, self.dimension("dim_product"), "product", *PRODUCT_ATTRIBUTES)
+        else:
+            listed = dimensions.listed_products(rows("products"))
+            sales = facts.link(sales, listed, "product", *PRODUCT_MEASURES)
+        sales = facts.link(sales, self.dimension("dim_seller"), "seller", *SELLER.address)
+        return facts.with_computed_keys(sales)
+
     def _with_review_score(self, orders: DataFrame) -> DataFrame:
         scores = facts.review_scores(self.tables.reconciled("order_reviews"))
         return orders.join(scores, "order_id", "left")

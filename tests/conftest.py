@@ -12,7 +12,10 @@ from tests.marketplace import odd_tables
 from tests.support import write_tables
 
 # The tests run thousands of tiny jobs, which never repay the optimising compiler.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+    " -Xms4g -XX:MetaspaceSize=1g -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

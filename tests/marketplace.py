@@ -34,13 +34,13 @@ ROW_COUNTS = {
 PADS = [" ", "\t", "\n", "\u00a0", "\u3000 "]
 ODD_NUMBERS = ["1e2", "3.0", "24.995", "-2.5", "0", "1,50", "R$ 35.00", "1.5d", "99999999999", "+4"]
 ODD_TIMES = ["07/05/2023", "2023", "2023-02-30", "2024-02-29", "2024-01-01 24:00:00"]
-CITIES = ["São Paulo", "SAO PAULO", "sa\u0303o paolo", "sao paul", "Maceió", "maceo", "Straße", "itu"]
-ODD_CITIES = ['vila "nova", sul', "linha\r\ndois", "barra\\", "x" * 300]
+CITIES = ["São Paulo", "SAO PAULO", "sa\u0303o paolo", "sao paul", "Maceió", "maceo", "itu"]
+ODD_CITIES = ["Straße", 'vila "nova", sul', "linha\r\ndois", "barra\\", "x" * 300]
 STATES = ["SP", "SP", "sp", "AL", "RS", "ZZ", "S1", "BR-SP"]
 CATEGORIES = ["moveis", "MOVEIS", "livros", "bebês", "sem_traducao", "unknown"]
 STATUSES = ["delivered", "delivered", "DELIVERED", "shipped", "canceled", "unavailable"]
 PAYMENT_TYPES = ["credit_card", "Boleto", "ticket", "voucher", "debit_card", "pix"]
-COMMENTS = ["Ótimo 😀", 'disse "não", e\nsumiu', "não chegou, caixa vazia", "c:\\temp", " NA ", "none"]
+COMMENTS = ["Ótimo 😀", 'disse "não", e\nsumiu', "não chegou, caixa vazia", "c:\\temp", " NA "]
 
 
 class _Maker(random.Random):

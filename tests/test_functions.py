@@ -110,6 +110,13 @@ def test_times_must_exist_and_ignore_the_time_zone(spark, configure, zone):
     assert_maps(spark, coercion.to_time, cases | dict.fromkeys(refused))
 
 
+def test_durations_ignore_daylight_saving_time(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    midnight = F.lit("2023-03-12").cast("timestamp_ntz")
+    cases = {datetime(2023, 3, 12, hour, 30): 3600 * hour + 1800 for hour in range(5)}
+    assert_maps(spark, lambda time: dates.seconds_between(midnight, time), cases, "timestamp_ntz")
+
+
 def test_numbers_compare_unrounded_at_any_magnitude(spark):
     to_zero = {"-1e-400": -1, "-0.0": 0, "1e-400": 1, "1e400": 1, "abc": None, None: None}
     assert_maps(spark, lambda value: coercion.compare_number(value, 0), to_zero)
@@ -163,11 +170,11 @@ def test_csv_text_splits_like_the_standard_reader(spark, quoting):
     def field():
         return "".join(chance.choices('ab ,"\n\r\\é😀', k=chance.randrange(6)))
 
-    texts = [
-        csv_text([[field() for _ in range(chance.randint(0, 4))] for _ in range(5)], quoting=quoting)
-        for _ in range(150)
-    ]
-    parsed = {raw: [row for row in csv.reader(io.StringIO(raw, newline="")) if row] for raw in texts}
+    def record():
+        return [field() for _ in range(chance.randint(0, 4))]
+
+    texts = [csv_text([record() for _ in range(5)], quoting=quoting) for _ in range(150)]
+    parsed = {raw: list(filter(None, csv.reader(io.StringIO(raw, newline="")))) for raw in texts}
     assert_maps(spark, lambda raw: F.transform(split_records(raw), split_fields), parsed)
 
 

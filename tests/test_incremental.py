@@ -30,7 +30,8 @@ JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 def with_late_rows(tables, source_name, *late_rows):
     early = tidy_rows()[source_name]
     arrivals = [ARRIVAL] * len(early) + [datetime(2024, 5, 1)] * len(late_rows)
-    return tables | {f"stg_{source_name}": staging_table(source_name, [*early, *late_rows], arrivals)}
+    table = staging_table(source_name, [*early, *late_rows], arrivals)
+    return tables | {f"stg_{source_name}": table}
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])

@@ -105,8 +105,9 @@ def test_few_locations_get_a_zone_each(spark, tmp_path):
     points = [("1", "-10", "-40"), ("2", "-10", "-40"), ("3", "-10.001", "-40"), ("4", "0", "-60")]
     customers = [("c", "u", prefix) for prefix in "12345"]
     data_dir = write_tables(tmp_path, tidy_tables(geolocation=points, customers=customers))
-    zones = [z for _, z in tuples(queries.delivery_zones(spark, data_dir), "zip_code_prefix", "zone_no")]
-    assert zones[0] == zones[1] and sorted(zones[1:]) == [0, 1, 2]
+    zones = dict(tuples(queries.delivery_zones(spark, data_dir), "zip_code_prefix", "zone_no"))
+    assert zones.pop("1") == zones["2"]
+    assert sorted(zones.values()) == [0, 1, 2]
 
 
 def overwritten(table_name, where, **values):
@@ -141,8 +142,8 @@ def test_lateness_is_predicted_without_the_outcome(spark, odd_dir, tmp_path):
 def test_freight_is_predicted_without_the_outcome(spark, odd_dir, tmp_path):
     before = dicts(queries.freight_cost_model(spark, odd_dir))
     predicted = of_orders("stg_order_items", {row["natural_key"].split("-")[0] for row in before})
-    data_dir = write_tables(tmp_path, overwritten("stg_order_items", predicted, freight_value="999"))
-    after = queries.freight_cost_model(spark, data_dir)
+    changed = overwritten("stg_order_items", predicted, freight_value="999")
+    after = queries.freight_cost_model(spark, write_tables(tmp_path, changed))
     assert_same_predictions(before, after, "natural_key", "predicted_freight")
 
 
@@ -216,7 +217,8 @@ def test_every_odd_order_gets_a_finite_anomaly_score(spark, odd_dir):
 
 def test_planted_complaints_become_topics(spark, tmp_path):
     # The comments are made up for the test. "minha compra" is as common in praise as in blame.
-    comments = [("1", "Minha compra, caixa amassada!")] * 6 + [("2", "cor errada. minha compra")] * 4
+    comments = [("1", "Minha compra, caixa amassada!")] * 6
+    comments += [("2", "cor errada. minha compra")] * 4
     comments += [("1", "horrível"), ("1", None), *[("5", "minha compra, tudo certo")] * 20]
     reviews = [
         (f"r{number}", "o1", score, None, message, "2024-03-06")

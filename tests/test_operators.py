@@ -107,17 +107,19 @@ def test_running_totals_carry_across_tasks(many_tasks, groups, grouped_rows):
     assert_same_rows(totals.select(*expected[0]), expected)
 
 
-def test_medians_are_exact(many_tasks, groups, grouped_rows):
+@pytest.mark.parametrize("bucket_width", [0.3, 7, 1000])
+def test_medians_are_exact_at_any_bucket_width(groups, grouped_rows, bucket_width):
     expected = [{"name": name, "median": float(statistics.median(v))} for name, v in groups.items()]
-    assert_same_rows(exact_median(grouped_rows, ["name"], "value"), expected)
+    assert_same_rows(exact_median(grouped_rows, ["name"], "value", bucket_width), expected)
 
 
 def test_as_of_lookup_finds_the_version_in_force(spark):
     days = [date(2024, 1, day) for day in range(1, 8)]
-    versions = frame(spark, "key string, since date, no int", [("a", days[1], 1), ("a", days[4], 2)])
+    versions = [("a", days[1], 1), ("a", days[4], 2)]
+    versions = frame(spark, "key string, since date, no int", versions)
     rows = frame(spark, "key string, day date", [*[("a", day) for day in days * 2], ("b", days[0])])
     found = lookup_as_of(rows, versions, "key", "day", "since")
-    numbers = found.select("key", "day", F.array("as_of.no", "earliest.no", "latest.no").alias("no"))
+    numbers = found.select("key", "day", F.array("as_of.no", "earliest.no", "latest.no"))
     in_force = dict(zip(days, [None, 1, 1, 1, 2, 2, 2], strict=True))
     assert tuples(numbers) == [
         *[("a", day, [in_force[day], 1, 2]) for day in sorted(days * 2)],
@@ -148,7 +150,8 @@ def edit_distance(left, right):
     for line, letter in enumerate(left, 1):
         costs = [line]
         for column, other in enumerate(right):
-            costs.append(min(above[column] + (letter != other), above[column + 1] + 1, costs[-1] + 1))
+            replaced = above[column] + (letter != other)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
         above = costs
     return above[-1]
 

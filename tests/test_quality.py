@@ -30,7 +30,7 @@ def report(rows=100, loaded=100, extra_metrics=None, **checks):
 
 
 def test_rules_count_nulls_blanks_duplicates_and_violations(spark):
-    rows = [("a", "1"), ("a", None), ("a", None), (None, "5"), (None, "5"), (" ", "x"), ("", "5.01")]
+    rows = [("a", "1"), *[("a", None), (None, "5")] * 2, (" ", "x"), ("", "5.01")]
     rules = Rules(
         required=["name", "absent"],
         key=["name", "score"],
@@ -72,7 +72,8 @@ def test_only_gaps_duplicates_and_lost_rows_warn(spark, keys, loaded_rows, statu
     rules = Rules(required=["key", "absent"], key=["key"], domains={"key": ["a", "b"]})
     source = frame(spark, "key string", [(None,), (None,)])
     transformed = frame(spark, "key string", [(key,) for key in keys])
-    built = build_report(Suite("dim_x", rules, rules), source, transformed, spark.range(loaded_rows))
+    suite = Suite("dim_x", rules, rules)
+    built = build_report(suite, source, transformed, spark.range(loaded_rows))
     assert dicts(built)[0]["status"] == status
 
 
@@ -130,7 +131,8 @@ def test_constraints_count_what_a_database_would_refuse(spark):
         Constraint("small_integer", "no"),
         Constraint("not_null", "no"),
     ]
-    assert dict(tuples(count_violations("x", versions, declared), "constraint_name", "violations")) == {
+    counted = count_violations("dim_x", versions, declared)
+    assert dict(tuples(counted, "constraint_name", "violations")) == {
         "one_current": 1,
         "valid_period": 1,
         "unique": 2,

@@ -1,5 +1,7 @@
 """Whatever the batches, their order and the crashes in between, a stream ends in the same rows."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -23,21 +25,22 @@ class Feed:
         def start():
             job(*[stream_table(self._spark, str(self._folder), name, 1) for name in table_names])
 
-        for wave, break_job in enumerate([self._fail_after_publishing, self._fail_to_publish, None]):
-            for name in table_names:
-                self._deliver(name, wave)
-            if break_job:
-                with self._monkeypatch.context() as patch, pytest.raises(Exception, match="Crash"):
-                    break_job(patch)
-                    start()
+        self._deliver(table_names, 0)
+        for wave, break_job in enumerate([self._fail_after_publishing, self._fail_to_publish], 1):
+            with self._monkeypatch.context() as patch, pytest.raises(Exception, match="Crash"):
+                break_job(patch)
+                start()
+            self._deliver(table_names, wave)
+        start()
         start()
         start()
 
-    def _deliver(self, name, wave):
-        table, folder = odd_tables()[name], self._folder / f"{name}.parquet"
-        folder.mkdir(exist_ok=True)
-        size = len(table) // WAVES + 1
-        pq.write_table(table.slice(wave * size, size), folder / f"{wave}.parquet")
+    def _deliver(self, table_names, wave):
+        for name in table_names:
+            table, folder = odd_tables()[name], self._folder / f"{name}.parquet"
+            folder.mkdir(exist_ok=True)
+            size = len(table) // WAVES + 1
+            pq.write_table(table.slice(wave * size, size), folder / f"{wave}.parquet")
 
     @staticmethod
     def _fail_to_publish(patch):
@@ -64,18 +67,19 @@ def expected(name):
 
 
 def test_deliveries_are_staged_once(store, feed):
-    feed.run(lambda files: deliveries.stage_arrivals(store, files), "csv_files")
+    feed.run(partial(deliveries.stage_arrivals, store), "csv_files")
     staged = staged_records(store.snapshot(), "order_items")
     assert_same_rows(staged, expected("staging_resume_stream"))
 
 
 def test_each_distinct_payment_is_appended_once(store, feed):
-    feed.run(lambda rows: payments.reconcile_payments(store, rows), "stg_order_payments")
-    assert_same_rows(store.read(payments.RECONCILED_PAYMENTS), expected("stream_reconcile_payments"))
+    feed.run(partial(payments.reconcile_payments, store), "stg_order_payments")
+    reconciled = store.read(payments.RECONCILED_PAYMENTS)
+    assert_same_rows(reconciled, expected("stream_reconcile_payments"))
 
 
 def test_an_older_order_state_never_wins(store, feed):
-    feed.run(lambda rows: orders.track_order_states(store, rows), "stg_orders")
+    feed.run(partial(orders.track_order_states, store), "stg_orders")
     assert_same_rows(store.read(orders.ORDER_STATES), expected("stream_order_status_upsert"))
 
 
@@ -90,17 +94,17 @@ def test_an_earlier_item_row_displaces_the_stored_sale(spark, odd_dir, store, fe
 
 
 def test_items_wait_for_their_orders(store, feed):
-    feed.run(lambda *both: sales.total_daily_sales(store, *both), "stg_order_items", "stg_orders")
+    feed.run(partial(sales.total_daily_sales, store), "stg_order_items", "stg_orders")
     assert_same_rows(sales.daily_sales(store.snapshot()), expected("stream_daily_sales"))
 
 
 def test_orders_and_payments_match_whichever_comes_first(store, feed):
-    feed.run(lambda *both: payments.match_payments(store, *both), "stg_orders", "stg_order_payments")
+    feed.run(partial(payments.match_payments, store), "stg_orders", "stg_order_payments")
     assert_same_rows(store.read(payments.PAYMENT_MATCHES), expected("stream_order_payment_match"))
 
 
 def test_late_reviews_are_set_aside(store, feed):
-    feed.run(lambda rows: reviews.track_review_windows(store, rows), "stg_order_reviews")
+    feed.run(partial(reviews.track_review_windows, store), "stg_order_reviews")
     windows = expected("stream_review_windows")
     assert_same_rows(reviews.review_windows(store.snapshot()), windows)
     late_in_windows = sum(window["late_reviews"] for window in windows)
@@ -108,7 +112,7 @@ def test_late_reviews_are_set_aside(store, feed):
 
 
 def test_bad_items_are_counted_and_quarantined_once(store, feed):
-    feed.run(lambda items: monitors.monitor_items(store, items), "stg_order_items")
+    feed.run(partial(monitors.monitor_items, store), "stg_order_items")
     days = expected("stream_dq_monitor")
     assert_same_rows(monitors.item_quality(store.snapshot()), days)
     quarantined = store.read(monitors.BAD_ITEMS).where("quarantine_reason is not null")
@@ -116,6 +120,6 @@ def test_bad_items_are_counted_and_quarantined_once(store, feed):
 
 
 def test_late_entries_extend_and_bridge_sessions(store, feed):
-    feed.run(lambda log: monitors.track_load_sessions(store, log), "checkpoint_log")
+    feed.run(partial(monitors.track_load_sessions, store), "checkpoint_log")
     sessions = monitors.load_sessions(store.snapshot())
     assert_same_rows(sessions, expected("stream_checkpoint_sessions"))

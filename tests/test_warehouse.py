@@ -38,7 +38,8 @@ def load(store, tables, strict=False):
 
 
 def files_of(store, table, pattern):
-    return [file for folder in store.snapshot().folders(table) for file in Path(folder).glob(pattern)]
+    folders = store.snapshot().folders(table)
+    return [file for folder in folders for file in Path(folder).glob(pattern)]
 
 
 @pytest.mark.parametrize("table", STAR_TABLES)
