@@ -18,7 +18,7 @@ from starloom.reconcile.tables import CleanTables
 from starloom.session import build_session
 from starloom.sources.deliveries import DeliveryFolder
 from starloom.sources.registry import SOURCES
-from starloom.sources.store import FORMAT_OPTIONS, Store
+from starloom.sources.store import FORMAT_OPTIONS, STORE_SETTING, Store
 from starloom.staging.phase import run_staging
 from starloom.streaming.deliveries import stage_new_files
 from starloom.warehouse.exports import describe_exports, export_dimensions
@@ -30,22 +30,26 @@ log = logging.getLogger(__name__)
 SHOWN_ROWS = 60
 
 
+def _deliveries(spark: SparkSession, args: Namespace) -> DeliveryFolder:
+    return DeliveryFolder.read(spark, args.deliveries, args.multi_line)
+
+
 def _full_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage a folder of CSV files, clean them, publish the star and score its quality."""
-    store, deliveries = Store(spark, args.store), DeliveryFolder.read(spark, args.deliveries)
+    store, deliveries = Store(spark, args.store), _deliveries(spark, args)
     return run_full_load(store, deliveries, args.load_date, not args.resume, args.strict)
 
 
 def _nightly_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage only the new files of a folder and merge them into every layer."""
     store = Store(spark, args.store)
-    stage_new_files(store, args.deliveries, files_per_batch=args.files_per_batch)
+    stage_new_files(store, args.deliveries, None, args.files_per_batch, args.multi_line)
     return merge_staged(store, args.load_date)
 
 
 def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of CSV files into the staging tables."""
-    store, deliveries = Store(spark, args.store), DeliveryFolder.read(spark, args.deliveries)
+    store, deliveries = Store(spark, args.store), _deliveries(spark, args)
     return run_staging(store, deliveries, args.sources, not args.keep_going, args.reload)
 
 
@@ -86,7 +90,9 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _job(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run one report, audit or model on a store or on a folder of Parquet tables."""
+    """Run one ready-made job on a store or on a folder of Parquet tables."""
+    if args.publish_to:
+        spark.conf.set(STORE_SETTING, args.publish_to)
     return JOBS[args.name](spark, args.data)
 
 
@@ -103,6 +109,12 @@ _ARGUMENTS = {
     },
     "--sources": {"nargs": "+", "choices": SOURCES, "metavar": "SOURCE", "help": "%(choices)s"},
     "--files-per-batch": {"type": int, "help": "files that are staged and committed together"},
+    "--single-line": {
+        "action": "store_false",
+        "dest": "multi_line",
+        "help": "no value holds a line break, so large files may be read in parallel",
+    },
+    "--publish-to": {"help": "store that keeps the job's tables and progress (default: none)"},
     "--strict": {"action": "store_true", "help": "fail instead of setting files or sales aside"},
     "--resume": {"action": "store_true", "help": "keep the files that are already staged"},
     "--reload": {"action": "store_true", "help": "let changed files replace their staged rows"},
@@ -111,16 +123,17 @@ _ARGUMENTS = {
     "--format": {"choices": FORMAT_OPTIONS, "default": "parquet", "help": "format of the output"},
 }
 
+_INGEST = ("deliveries", "store", "--single-line")
 _COMMANDS = {
-    "full-load": (_full_load, "deliveries", "store", "--load-date", "--strict", "--resume"),
-    "nightly-load": (_nightly_load, "deliveries", "store", "--load-date", "--files-per-batch"),
-    "stage": (_stage, "deliveries", "store", "--sources", "--keep-going", "--reload"),
+    "full-load": (_full_load, *_INGEST, "--load-date", "--strict", "--resume"),
+    "nightly-load": (_nightly_load, *_INGEST, "--load-date", "--files-per-batch"),
+    "stage": (_stage, *_INGEST, "--sources", "--keep-going", "--reload"),
     "reconcile": (_reconcile, "store", "--sources", "--keep-going"),
     "warehouse": (_warehouse, "store", "--load-date", "--strict"),
     "export": (_export, "store"),
     "tables": (_tables, "store"),
     "sql": (_sql, "store", "statement"),
-    "job": (_job, "name", "data"),
+    "job": (_job, "name", "data", "--publish-to"),
 }
 
 

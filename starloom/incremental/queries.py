@@ -1,7 +1,8 @@
 """History and incremental loads, run on the staging tables of a data folder.
 
-The jobs that take ``load_dates`` catch up on a series of loads. Each load takes the rows that
-arrived before its date and after those of the load before; the last takes all that are left.
+The jobs that take dates go through a series of loads, starting from an empty temporary store. Each
+load takes the rows that arrived before its date and after those of the load before; the last takes
+all that are left.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from starloom.warehouse.star import SALES, Star, open_star
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the customer dimension with one version per move."""
     customers = CleanTables.from_folder(spark, data_dir).rows("customers")
-    with Store.temporary(spark).publish() as draft:
+    with Store.for_jobs(spark).publish() as draft:
         return history.rebuild_history(draft, customers, CUSTOMER)
 
 

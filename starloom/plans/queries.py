@@ -18,7 +18,7 @@ from starloom.warehouse.star import DEFAULT_LOAD_DATE
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything from the deliveries and return the quality scores of the six tables."""
-    scores = run_full_load(Store.temporary(spark), DeliveryTable.read(spark, data_dir))
+    scores = run_full_load(Store.for_jobs(spark), DeliveryTable.read(spark, data_dir))
     return scores.drop("file_name")
 
 

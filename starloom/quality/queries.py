@@ -52,7 +52,7 @@ def _staged(spark: SparkSession, data_dir: str, source_name: str) -> DataFrame:
 def _load_and_report(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     star = Star(CleanTables.from_folder(spark, data_dir))
     star.tables.require(INPUTS[table])
-    with Store.temporary(spark).publish() as draft:
+    with Store.for_jobs(spark).publish() as draft:
         report = report_on_load(draft, star, load_table(draft, star, table))
     return report_lines(SUITES[table], report)
 
@@ -95,7 +95,7 @@ def dq_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the archived reports of all runs, and publish the scores as a table and as CSV."""
     summary = scores.summarize_runs(read_table(spark, data_dir, "dq_reports"))
-    with Store.temporary(spark).publish() as draft:
+    with Store.for_jobs(spark).publish() as draft:
         return scores.write_summary(draft, summary)
 
 

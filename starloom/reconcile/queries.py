@@ -10,13 +10,13 @@ from starloom.sources.store import Store
 
 
 def _reconciled(spark: SparkSession, data_dir: str, source_name: str) -> DataFrame:
-    with Store.temporary(spark).publish() as draft:
+    with Store.for_jobs(spark).publish() as draft:
         return reconcile_source(draft, CleanTables.from_folder(spark, data_dir), source_name)
 
 
 def reconciled_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all nine cleaning jobs, going on after a failure, and report how each ended."""
-    store, staged = Store.temporary(spark), CleanTables.from_folder(spark, data_dir)
+    store, staged = Store.for_jobs(spark), CleanTables.from_folder(spark, data_dir)
     outcomes = run_reconcile(store, staged, fail_fast=False)
     return outcome_report(outcomes, staged, store.snapshot())
 

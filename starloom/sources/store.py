@@ -25,6 +25,8 @@ from starloom.operators.joins import lookup
 from starloom.sources.filesystem import Folder
 from starloom.sources.scratch import scratch_path
 
+STORE_SETTING = "spark.starloom.store"
+
 APPEND, UPSERT, DELETE = "append", "upsert", "delete"
 
 # A table is written afresh once this many upserts and deletes wait to be applied by its readers.
@@ -284,6 +286,12 @@ class Store:
         """An empty store on shared storage that lasts as long as the application."""
         return cls(spark, scratch_path(spark))
 
+    @classmethod
+    def for_jobs(cls, spark: SparkSession) -> Store:
+        """The store that the session's ``STORE_SETTING`` names, or else a temporary one."""
+        root = spark.conf.get(STORE_SETTING, None)
+        return cls(spark, root) if root else cls.temporary(spark)
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest published version, or an earlier one. A new store is at version 0."""
         names = self._versions.names()

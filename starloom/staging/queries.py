@@ -19,12 +19,12 @@ def csv_file_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all nine sources, going on after a failed file, and report each delivery's outcome."""
-    return run_staging(Store.temporary(spark), DeliveryTable.read(spark, data_dir), fail_fast=False)
+    return run_staging(Store.for_jobs(spark), DeliveryTable.read(spark, data_dir), fail_fast=False)
 
 
 def staging_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all deliveries and return each file name's checkpoint, with the error if it failed."""
-    store = Store.temporary(spark)
+    store = Store.for_jobs(spark)
     run_staging(store, DeliveryTable.read(spark, data_dir), fail_fast=False)
     latest = latest_entries(store.read(CHECKPOINT_LOG))
     return latest.select("source_file", "status", "last_row_extracted", "error_message")
@@ -32,14 +32,14 @@ def staging_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the review files and return their records, free text intact."""
-    store = Store.temporary(spark)
+    store = Store.for_jobs(spark)
     run_staging(store, DeliveryTable.read(spark, data_dir), ["order_reviews"], fail_fast=False)
     return staged_records(store.snapshot(), "order_reviews")
 
 
 def staging_forced_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all deliveries, then let corrected deliveries replace the completed files."""
-    store, deliveries = Store.temporary(spark), DeliveryTable.read(spark, data_dir)
+    store, deliveries = Store.for_jobs(spark), DeliveryTable.read(spark, data_dir)
     run_staging(store, deliveries, fail_fast=False)
     run_staging(store, deliveries, fail_fast=False, reload=True)
     return reload_report(deliveries, store.snapshot())
@@ -57,4 +57,4 @@ def checkpoint_invalid_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the log to a stored table with one current row per checkpoint."""
-    return apply_log(Store.temporary(spark), read_table(spark, data_dir, CHECKPOINT_LOG))
+    return apply_log(Store.for_jobs(spark), read_table(spark, data_dir, CHECKPOINT_LOG))

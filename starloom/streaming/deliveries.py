@@ -48,7 +48,8 @@ def stage_new_files(
     folder: str,
     sources: Collection[str] | None = None,
     files_per_batch: int | None = None,
+    multi_line: bool = True,
 ) -> None:
     """Stage the CSV files that reached a folder since the job last ran, without opening others."""
-    lines = stream_csv_lines(store.spark, folder, files_per_batch)
+    lines = stream_csv_lines(store.spark, folder, files_per_batch, multi_line)
     _stage_batches(store, lines, DeliveryFolder, "staged_files", sources)

@@ -43,55 +43,55 @@ def staging_resume_stream(
 
 def stream_reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean payments as they arrive, keeping each distinct one once."""
-    store = Store.temporary(spark)
+    store = Store.for_jobs(spark)
     payments.reconcile_payments(store, stream_table(spark, data_dir, "stg_order_payments"))
     return store.read(payments.RECONCILED_PAYMENTS)
 
 
 def stream_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the most advanced state of each order, whatever the order of arrival."""
-    store = Store.temporary(spark)
+    store = Store.for_jobs(spark)
     orders.track_order_states(store, stream_table(spark, data_dir, "stg_orders"))
     return store.read(orders.ORDER_STATES)
 
 
 def stream_fact_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving items into sales with their day, category and both states."""
-    store, items = Store.temporary(spark), stream_table(spark, data_dir, "stg_order_items")
+    store, items = Store.for_jobs(spark), stream_table(spark, data_dir, "stg_order_items")
     sales.enrich_sales(store, items, open_star(spark, data_dir))
     return store.read(sales.LIVE_SALES).select(*sales.ENRICHED_COLUMNS)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sales totals current from the streams of items and of orders."""
-    store, items = Store.temporary(spark), stream_table(spark, data_dir, "stg_order_items")
+    store, items = Store.for_jobs(spark), stream_table(spark, data_dir, "stg_order_items")
     sales.total_daily_sales(store, items, stream_table(spark, data_dir, "stg_orders"))
     return sales.daily_sales(store.snapshot())
 
 
 def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match orders with their payments, and flag those without one within a week."""
-    store, paid = Store.temporary(spark), stream_table(spark, data_dir, "stg_order_payments")
+    store, paid = Store.for_jobs(spark), stream_table(spark, data_dir, "stg_order_payments")
     payments.match_payments(store, stream_table(spark, data_dir, "stg_orders"), paid)
     return store.read(payments.PAYMENT_MATCHES)
 
 
 def stream_review_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track review scores over sliding seven-day windows, setting late reviews aside."""
-    store = Store.temporary(spark)
+    store = Store.for_jobs(spark)
     reviews.track_review_windows(store, stream_table(spark, data_dir, "stg_order_reviews"))
     return reviews.review_windows(store.snapshot())
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count flawed and replayed item rows per day of arrival, setting the flawed ones aside."""
-    store = Store.temporary(spark)
+    store = Store.for_jobs(spark)
     monitors.monitor_items(store, stream_table(spark, data_dir, "stg_order_items"))
     return monitors.item_quality(store.snapshot())
 
 
 def stream_checkpoint_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each load's checkpoint entries into spells of activity, to reveal stalls."""
-    store = Store.temporary(spark)
+    store = Store.for_jobs(spark)
     monitors.track_load_sessions(store, stream_table(spark, data_dir, "checkpoint_log"))
     return monitors.load_sessions(store.snapshot())

@@ -23,7 +23,7 @@ def _load(
 ) -> TableLoad:
     tables = CleanTables.from_folder(spark, data_dir)
     tables.require(INPUTS[table])
-    with Store.temporary(spark).publish() as draft:
+    with Store.for_jobs(spark).publish() as draft:
         return load_table(draft, Star(tables, load_date), table)
 
 
@@ -82,7 +82,7 @@ def fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole star, and report the rows, keys and use of each published table."""
-    store = Store.temporary(spark)
+    store = Store.for_jobs(spark)
     load_warehouse(store, CleanTables.from_folder(spark, data_dir))
     return key_usage(store.snapshot())
 
@@ -109,4 +109,4 @@ def warehouse_strict_rollback(
 
 def dimension_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five dimensions as CSV and describe the files as they read back."""
-    return describe_exports(export_dimensions(Store.temporary(spark), open_star(spark, data_dir)))
+    return describe_exports(export_dimensions(Store.for_jobs(spark), open_star(spark, data_dir)))

@@ -5,6 +5,7 @@ import pytest
 
 from starloom.cli import main
 from starloom.sources.registry import SOURCES
+from starloom.sources.store import STORE_SETTING
 from tests.marketplace import tidy_rows
 from tests.support import csv_text, tuples
 
@@ -46,6 +47,13 @@ def test_a_nightly_load_continues_from_phases_run_one_by_one(store, inbox):
     assert keys == [("o1-1",), ("o1-2",), ("o2-1",), ("o2-2",)]
 
 
+def test_a_stream_that_publishes_to_a_store_resumes_there(store, odd_dir, configure):
+    configure({STORE_SETTING: ""})
+    for _ in range(2):
+        assert main(["job", "stream_dq_monitor", odd_dir, "--publish-to", store.root]) == 0
+        assert store.snapshot().version == 1
+
+
 def test_a_failure_is_logged_and_gives_a_nonzero_status(store, caplog):
     assert main(["warehouse", store.root]) == 1
     assert "there is no table" in caplog.text
