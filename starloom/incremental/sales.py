@@ -21,9 +21,10 @@ from starloom.warehouse.dimensions import (
     with_natural_key,
 )
 from starloom.warehouse.facts import (
+    BUYER_PREFIX,
+    KEYED_SALE_COLUMNS,
     QUARANTINE_REASON,
     SALE_COLUMNS,
-    STORED_SALE_COLUMNS,
     with_order_id,
 )
 from starloom.warehouse.load import file_sales
@@ -34,6 +35,7 @@ MONTHLY_SALES = "fact_sale_item_by_month"
 MONTHLY_QUARANTINE = "fact_sale_item_by_month_quarantine"
 
 _ORDER_SOURCES = ("order_items", "orders", "order_payments", "order_reviews")
+_CONTENT = (*SALE_COLUMNS, QUARANTINE_REASON)
 _LOAD_NUMBERS = ("inserted_load", "changed_load")
 _MONTH = "purchase_month"
 
@@ -66,8 +68,7 @@ def _revisions(known: Star, new: CleanTables, sales: DataFrame, waiting: DataFra
     compared = known.stored_candidates(orders).join(
         stored.select(NATURAL_KEY, F.struct("*").alias("stored")), NATURAL_KEY, "left"
     )
-    compared_columns = (*SALE_COLUMNS, "customer_zip_code_prefix", QUARANTINE_REASON)
-    return compared.where(differs(compared_columns, "stored"))
+    return compared.where(differs((*_CONTENT, BUYER_PREFIX), "stored"))
 
 
 def _version_at_first_load(role: str) -> Column:
@@ -94,7 +95,7 @@ def merge_sales(draft: Draft, known: Star, new: CleanTables, load_no: int) -> No
     this_load = F.when(F.isnull(QUARANTINE_REASON), F.lit(load_no))
     if SALES in draft:
         rows = _revisions(known, new, _with_load_numbers(draft.read(SALES)), draft.read(QUARANTINE))
-        changed = differs((*SALE_COLUMNS, QUARANTINE_REASON), "stored")
+        changed = differs(_CONTENT, "stored")
         stamps = {
             "inserted_load": F.coalesce("stored.inserted_load", this_load),
             "changed_load": F.when(changed, this_load).otherwise(F.col("stored.changed_load")),
@@ -108,7 +109,7 @@ def merge_sales(draft: Draft, known: Star, new: CleanTables, load_no: int) -> No
 
 def _by_month(sales: DataFrame) -> DataFrame:
     """Sales with their folder name, spread so that each month gets few, evenly sized files."""
-    named = sales.select(*STORED_SALE_COLUMNS, month_of("purchase_date").alias(_MONTH))
+    named = sales.select(*KEYED_SALE_COLUMNS, month_of("purchase_date").alias(_MONTH))
     return named.hint("rebalance", _MONTH)
 
 
@@ -129,7 +130,7 @@ def backfill_months(store: Store, known: Star, late: CleanTables) -> list[str]:
     """
     with store.publish() as draft:
         stored = draft.read(MONTHLY_SALES), draft.read(MONTHLY_QUARANTINE)
-        revisions = materialize(_revisions(known, late, *stored))
+        revisions = materialize(_revisions(known, late, *stored).where(differs(_CONTENT, "stored")))
         if revisions.isEmpty():
             return []
         sound = F.isnull(QUARANTINE_REASON)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,15 +15,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     """Join ``rows``, where one key may dominate, to a ``table`` with few rows per key.
 
     Spark broadcasts ``table`` while it measures below the broadcast threshold. Beyond that, it
-    splits the partition of a hot key over many tasks, but only if both sides come straight out
-    of a shuffle and no later step relies on the join's partitioning. A plain join to a table that
-    was just grouped by the key fails that test and leaves the hot key in one task. Null-safe
-    equality gives the join a partitioning of its own, so the split always applies.
+    splits the partition of a hot key over many tasks, but only if the join shares its shuffle with
+    no step before or after it. A plain join next to an aggregation or another join on the same key
+    fails that test and leaves the hot key in one task. The condition here has a partitioning of
+    its own, so the split always applies.
 
-    Null therefore matches null: leave null keys out of ``table`` if they must match nothing.
+    Null matches null: leave null keys out of ``table`` if they must match nothing.
     """
     theirs = {name: f"_lookup_{name}" for name in key}
-    condition = [F.equal_null(name, other) for name, other in theirs.items()]
+    terms = [f"`{name}` <=> `{other}`" for name, other in theirs.items()]
+    # True wherever the keys match. It only tells this lookup apart from those into other tables.
+    tag = crc32(",".join(table.columns).encode())
+    terms.append(f"hash(`{key[0]}` IS NULL, {tag}) = hash(`{theirs[key[0]]}` IS NULL, {tag})")
+    condition = F.expr(" AND ".join(terms))
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 

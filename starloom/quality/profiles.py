@@ -73,7 +73,7 @@ def dimension_input_profile(star: Star) -> DataFrame:
     unmeasured = F.exists(F.array(*PRODUCT_MEASURES), F.isnull)
     installments = installment_count("payment_installments")
     inputs = {
-        "dim_date": (star.referenced_days(), F.col("full_date"), F.lit(False)),
+        "dim_date": (star.referenced_days, F.col("full_date"), F.lit(False)),
         "dim_product": (products, F.col("product_id"), untranslated | unmeasured),
         "dim_payment": (
             reconciled("order_payments"),

@@ -130,7 +130,7 @@ def source_rows(star: Star, table: str) -> DataFrame:
         orders = facts.order_states(tables.reconciled("orders"))
         return facts.with_first_buyer(orders, facts.buyers(tables.rows("customers")))
     if table == "dim_date":
-        return star.referenced_days()
+        return star.referenced_days
     if table == "dim_product":
         return tables.reconciled("products").withColumnRenamed("product_id", NATURAL_KEY)
     (source_name,) = INPUTS[table]

@@ -29,8 +29,7 @@ def _stage_batches(
     sources: Collection[str] | None,
 ) -> None:
     def stage(batch: DataFrame, _batch_no: int) -> None:
-        batch_store = Store(batch.sparkSession, store.root)
-        run_staging(batch_store, as_deliveries(batch), sources, fail_fast=False)
+        run_staging(store, as_deliveries(batch), sources, fail_fast=False)
 
     # Each selection of sources has its own progress, so none passes over the files of another.
     drain(stream, store, "-".join([job_name, *sorted(sources or [])]), stage)

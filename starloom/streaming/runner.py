@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ONE_START_AT_A_TIME = Lock()
 
 
 @contextmanager
@@ -52,7 +54,7 @@ def drain(
         .option("checkpointLocation", f"{store.root}/streams/{job_name}")
         .trigger(availableNow=True)
     )
-    with _state_on_disk(store.spark):
+    with _ONE_START_AT_A_TIME, _state_on_disk(store.spark):
         query = writer.start()
     query.awaitTermination()
 

@@ -51,12 +51,11 @@ SALE_COLUMNS = (
     *DATE_ROLES,
 )
 # The stored fact keeps these beside its keys, so that most reports need no dimension at all.
-STORED_SALE_COLUMNS = (
-    "surrogate_key",
-    *SALE_COLUMNS,
-    "customer_zip_code_prefix",
-    *[f"{name}_key" for name in LOOKUPS],
-)
+KEYED_SALE_COLUMNS = ("surrogate_key", *SALE_COLUMNS, *[f"{name}_key" for name in LOOKUPS])
+
+# Where a sale was sent. It belongs to the order, so the customer dimension doesn't have it.
+BUYER_PREFIX = "customer_zip_code_prefix"
+
 ORDER_COLUMNS = (
     NATURAL_KEY,
     "order_id",
@@ -108,7 +107,7 @@ def buyers(customers: DataFrame) -> DataFrame:
         ROW_NO,
         "customer_id",
         trim("customer_unique_id").alias("customer_natural_key"),
-        "customer_zip_code_prefix",
+        BUYER_PREFIX,
     )
 
 

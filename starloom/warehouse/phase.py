@@ -49,7 +49,7 @@ def load_warehouse(
         def finish(table: str) -> None:
             if table == SALES:
                 loads[SALES] = load_sales(draft, star, strict)
-            report_on_load(draft, star, loads[table])
+            report_on_load(draft, derived, loads[table])
 
         run_concurrently(spark, finish, [SALES, *DIMENSIONS])
         draft.marks[LOAD_NO] = draft.marks.get(LOAD_NO, 0) + 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 from enum import Enum, auto
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.payments import NOT_DEFINED
 from starloom.operators.joins import lookup
 from starloom.reconcile.tables import CleanTables
+from starloom.sources.scratch import materialize
 from starloom.sources.store import Snapshot, Store
 from starloom.warehouse import dimensions, facts
 from starloom.warehouse.dimensions import CUSTOMER, PRODUCT_ATTRIBUTES, PRODUCT_MEASURES, SELLER
@@ -70,10 +71,11 @@ class Star:
             self._dimensions[name] = self._derive(name)
         return self._dimensions[name]
 
+    @cached_property
     def referenced_days(self) -> DataFrame:
-        """The source of the date dimension."""
+        """The source of the date dimension: a few rows, kept because they cost two large scans."""
         rows = self.tables.rows
-        return dimensions.referenced_days(rows("orders"), rows("order_items"))
+        return materialize(dimensions.referenced_days(rows("orders"), rows("order_items")))
 
     def candidates(self, *details: Detail) -> DataFrame:
         """One row per sale, with a ``quarantine_reason`` where a mandatory lookup fails."""
@@ -86,8 +88,9 @@ class Star:
             # Whether a payment pair exists depends on all payments, not only on these orders'.
             stored = {**self._stored, "dim_payment": self.dimension("dim_payment")}
             star = Star(self.tables.about_orders(of_orders), self.load_date, stored)
-        candidates = star.candidates(Detail.PAYMENT, Detail.REVIEW)
-        return candidates.select(*facts.STORED_SALE_COLUMNS, facts.QUARANTINE_REASON)
+        return star.candidates(Detail.PAYMENT, Detail.REVIEW).select(
+            *facts.KEYED_SALE_COLUMNS, facts.BUYER_PREFIX, facts.QUARANTINE_REASON
+        )
 
     def sales(self, *details: Detail) -> DataFrame:
         """The rows of the sales fact, with the dimension attributes that ``details`` ask for."""
@@ -138,7 +141,7 @@ class Star:
         rows = self.tables.rows
         match name:
             case "dim_date":
-                return dimensions.date_dimension(self.referenced_days())
+                return dimensions.date_dimension(self.referenced_days)
             case "dim_customer":
                 return dimensions.party_dimension(rows("customers"), CUSTOMER, self.load_date)
             case "dim_seller":

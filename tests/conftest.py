@@ -1,15 +1,17 @@
 """One Spark session and the data folders, shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from starloom.jobs import JOBS
 from starloom.reconcile.tables import CleanTables
 from starloom.session import build_session
 from starloom.sources.store import Store
 from tests.marketplace import odd_tables
-from tests.support import write_tables
+from tests.support import Run, dicts, write_tables
 
 # The tests run thousands of tiny jobs, which never repay the optimising compiler.
 _JVM_OPTIONS = (
@@ -82,3 +84,36 @@ def staged(spark, tmp_path_factory):
         return CleanTables.from_folder(spark, write_tables(tmp_path_factory.mktemp("data"), tables))
 
     return build
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_runs(request, spark):
+    """Start the jobs that the selected tests look at: alone, each would leave most cores idle.
+
+    They get a session of their own, which no test's settings reach.
+    """
+    session, pool = spark.newSession(), ThreadPoolExecutor(4)
+
+    def execute(job_name, data_dir):
+        return Run(job_name, data_dir, dicts(JOBS[job_name](session, data_dir)))
+
+    wanted = [item.callspec.params["run"] for item in request.session.items if _needs_run(item)]
+    yield {
+        (job_name, folder): pool.submit(execute, job_name, request.getfixturevalue(folder))
+        for job_name, folder in dict.fromkeys(wanted)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_runs):
+    return started_runs[request.param].result()
+
+
+def _needs_run(item):
+    return "run" in item.fixturenames
+
+
+def pytest_collection_modifyitems(items):
+    """Let the other tests go first, while the runs are under way."""
+    items.sort(key=_needs_run)

@@ -2,7 +2,8 @@
 
 import csv
 import io
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from starloom.plain_sql import statement
 from starloom.sources.registry import SOURCES
+from starloom.sources.store import Store
 
 ARRIVAL = datetime(2023, 6, 1)
 
@@ -25,8 +27,41 @@ class Crash(Exception):
     """Stands for whatever may stop a job halfway."""
 
 
-def crash(*_args, **_kwargs):
-    raise Crash
+class CrashingStore(Store):
+    """Stops the job at its ``nth`` publication: just before it, or else right ``after`` it."""
+
+    def __init__(self, store, nth=1, after=False):
+        super().__init__(store.spark, store.root)
+        self._left, self._after = nth, after
+
+    @contextmanager
+    def publish(self):
+        self._left -= 1
+        with super().publish() as draft:
+            yield draft
+            if self._left == 0 and not self._after:
+                raise Crash
+        if self._left == 0:
+            raise Crash
+
+
+@dataclass(frozen=True)
+class Run:
+    """The rows that a ready-made job returned for a data folder."""
+
+    job_name: str
+    data_dir: str
+    rows: list[dict]
+
+    def plain_result(self, name):
+        return plain_result(name, read_tables(self.data_dir))
+
+
+def runs_of(job_names, folders):
+    """Repeat a test with each job's ``Run`` on each folder fixture, as its fixture ``run``."""
+    job_names = [job_names] if isinstance(job_names, str) else job_names
+    cases = [(name, folder) for name in job_names for folder in folders]
+    return pytest.mark.parametrize("run", cases, indirect=True, ids="-".join)
 
 
 def frame(spark, schema, rows):
@@ -126,7 +161,7 @@ def read_tables(folder):
 
 def plain_result(name, tables):
     """The rows of a plain SQL statement, computed by DuckDB on Arrow tables."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 1}) as database:
         for table_name, table in tables.items():
             database.register(table_name, table)
         cursor = database.execute(statement(name))

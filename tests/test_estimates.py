@@ -5,14 +5,9 @@ from collections import defaultdict
 
 import pytest
 
-from starloom.quality.queries import approx_dominant_keys, approx_staging_profile
-from starloom.reports.queries import approx_distinct_customers, approx_price_quantiles
-from tests.support import by_key, plain_result, read_tables
+from tests.support import by_key, runs_of, tuples
 
-
-@pytest.fixture(params=["odd_dir", "large_sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+FOLDERS = ["odd_dir", "large_sample_dir"]
 
 
 def with_estimate(exact_rows, exact, estimate):
@@ -21,33 +16,37 @@ def with_estimate(exact_rows, exact, estimate):
         yield row | {estimate: pytest.approx(true_count, rel=0.05, abs=3)}
 
 
-def test_distinct_customers(spark, data_dir):
-    exact = plain_result("exact_distinct_customers", read_tables(data_dir))
+@runs_of("approx_distinct_customers", FOLDERS)
+def test_distinct_customers(run):
+    exact = run.plain_result("exact_distinct_customers")
     cell = ("customer_state", "purchase_month")
     expected = by_key(with_estimate(exact, "customers", "customers_estimate"), *cell)
-    assert by_key(approx_distinct_customers(spark, data_dir), *cell) == expected
+    assert by_key(run.rows, *cell) == expected
 
 
-def test_staging_profile(spark, data_dir):
-    exact = plain_result("exact_staging_profile", read_tables(data_dir))
+@runs_of("approx_staging_profile", FOLDERS)
+def test_staging_profile(run):
+    exact = run.plain_result("exact_staging_profile")
     column = ("table_name", "column_name")
     expected = by_key(with_estimate(exact, "distinct_values", "distinct_estimate"), *column)
-    assert by_key(approx_staging_profile(spark, data_dir), *column) == expected
+    assert by_key(run.rows, *column) == expected
 
 
-def test_dominant_keys(spark, data_dir):
-    exact = plain_result("exact_key_counts", read_tables(data_dir))
+@runs_of("approx_dominant_keys", FOLDERS)
+def test_dominant_keys(run):
+    exact = run.plain_result("exact_key_counts")
     dominant = [row for row in exact if row["key_rows"] * 200 >= row["total_rows"]]
-    found = approx_dominant_keys(spark, data_dir).withColumnRenamed("rows_estimate", "key_rows")
-    assert by_key(found, "column_name", "key_value") == by_key(dominant, "column_name", "key_value")
+    key = ("column_name", "key_value", "total_rows")
+    assert tuples(run.rows, *key, "rows_estimate") == tuples(dominant, *key, "key_rows")
 
 
-def test_price_quantiles(spark, data_dir):
+@runs_of("approx_price_quantiles", FOLDERS)
+def test_price_quantiles(run):
     amounts = defaultdict(list)
-    for sale in plain_result("described_sales", read_tables(data_dir)):
+    for sale in run.plain_result("described_sales"):
         for measure in ("price", "freight_value"):
             amounts[sale["category_name_en"], measure].append(sale[measure])
-    found = by_key(approx_price_quantiles(spark, data_dir), "category_name_en", "measure_name")
+    found = by_key(run.rows, "category_name_en", "measure_name")
     assert set(found) == set(amounts)
     for group, row in found.items():
         values = sorted(amounts[group])

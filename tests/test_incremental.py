@@ -9,7 +9,6 @@ from starloom.errors import LoadError
 from starloom.incremental import sales
 from starloom.incremental.catalogue import upsert_products
 from starloom.incremental.history import merge_addresses
-from starloom.incremental.queries import fact_incremental_upsert, fact_month_backfill
 from starloom.incremental.schedule import scheduled_loads
 from starloom.warehouse.dimensions import SELLER
 from starloom.warehouse.star import QUARANTINE, SALES, Star
@@ -20,6 +19,7 @@ from tests.support import (
     by_key,
     plain_result,
     read_tables,
+    runs_of,
     staging_table,
     tuples,
 )
@@ -34,28 +34,27 @@ def with_late_rows(tables, source_name, *late_rows):
     return tables | {f"stg_{source_name}": table}
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
-def test_the_merged_fact_equals_a_rebuild_after_each_load(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
-    tables, stored, inserted, changed = read_tables(data_dir), {}, {}, {}
+@runs_of("fact_incremental_upsert", ["odd_dir", "sample_dir"])
+def test_the_merged_fact_equals_a_rebuild_after_each_load(run):
+    tables, stored, inserted, changed = read_tables(run.data_dir), {}, {}, {}
     for load_no, until in enumerate([JANUARY, date(2024, 7, 1), date.max], 1):
         rebuilt = by_key(plain_result(SALES, arrived_by(tables, until)), "natural_key")
         inserted = dict.fromkeys(rebuilt, load_no) | inserted
         changed |= {key: load_no for key, sale in rebuilt.items() if stored.get(key) != sale}
         stored = rebuilt
 
-    merged = fact_incremental_upsert(spark, data_dir)
     expected = [
         sale | {"inserted_load": inserted[key], "changed_load": changed[key]}
         for key, sale in stored.items()
     ]
-    assert tuples(merged) == tuples(expected, *merged.columns)
+    assert tuples(run.rows) == tuples(expected, *run.rows[0])
 
 
-def test_the_backfill_equals_a_rebuild_month_by_month(spark, odd_dir):
+@runs_of("fact_month_backfill", ["odd_dir", "sample_dir"])
+def test_the_backfill_equals_a_rebuild_month_by_month(run):
     months = defaultdict(lambda: {"before": [], "after": []})
     for side, until in (("before", date(2024, 12, 1)), ("after", date.max)):
-        for sale in plain_result(SALES, arrived_by(read_tables(odd_dir), until)):
+        for sale in plain_result(SALES, arrived_by(read_tables(run.data_dir), until)):
             months[sale["purchase_date"].replace(day=1)][side].append(sale)
     expected = [
         {
@@ -66,7 +65,7 @@ def test_the_backfill_equals_a_rebuild_month_by_month(spark, odd_dir):
         }
         for month, sides in months.items()
     ]
-    assert_same_rows(fact_month_backfill(spark, odd_dir), expected)
+    assert_same_rows(run.rows, expected)
 
 
 def test_a_backfill_leaves_other_months_alone_and_can_be_repeated(store, staged):

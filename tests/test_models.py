@@ -14,7 +14,7 @@ from starloom.models import queries
 from starloom.models.queries import LEARN_BEFORE
 from starloom.models.reviews import OTHER_COMPLAINTS
 from tests.marketplace import odd_tables, tidy_tables
-from tests.support import by_key, dicts, plain_result, read_tables, tuples, write_tables
+from tests.support import by_key, dicts, plain_result, read_tables, runs_of, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -29,18 +29,21 @@ def area_under_curve(rows, outcome, score):
     return (ranks.mean() - (positives + 1) / 2) / (len(rows) - positives)
 
 
-def test_late_deliveries_are_ranked_well(spark, large_sample_dir):
-    predicted = queries.late_delivery_model(spark, large_sample_dir)
+@runs_of("late_delivery_model", ["large_sample_dir"])
+def test_late_deliveries_are_ranked_well(run):
+    predicted = run.rows
     assert area_under_curve(predicted, "is_late", "late_probability") >= 0.70
 
 
-def test_negative_reviews_are_ranked_well(spark, large_sample_dir):
-    predicted = queries.review_sentiment_model(spark, large_sample_dir)
+@runs_of("review_sentiment_model", ["large_sample_dir"])
+def test_negative_reviews_are_ranked_well(run):
+    predicted = run.rows
     assert area_under_curve(predicted, "is_negative", "negative_probability") >= 0.85
 
 
-def test_freight_estimates_beat_the_median_by_far(spark, large_sample_dir, sales):
-    predicted = by_key(queries.freight_cost_model(spark, large_sample_dir), "natural_key")
+@runs_of("freight_cost_model", ["large_sample_dir"])
+def test_freight_estimates_beat_the_median_by_far(run, sales):
+    predicted = by_key(run.rows, "natural_key")
     assert set(predicted) == {s["natural_key"] for s in sales if s["purchase_date"] >= LEARN_BEFORE}
     charges = {s["natural_key"]: float(s["freight_value"]) for s in sales if s["freight_value"] > 0}
     median = np.median([charge for key, charge in charges.items() if key not in predicted])
@@ -49,18 +52,20 @@ def test_freight_estimates_beat_the_median_by_far(spark, large_sample_dir, sales
     assert error <= 0.65 * sum(abs(charge - median) for charge, _ in judged)
 
 
-def test_held_out_categories_are_mostly_recognised(spark, large_sample_dir):
-    rows = dicts(queries.product_category_imputation(spark, large_sample_dir))
+@runs_of("product_category_imputation", ["large_sample_dir"])
+def test_held_out_categories_are_mostly_recognised(run):
+    rows = run.rows
     held_out = [row for row in rows if row["split_name"] == "test"]
     assert np.mean([row["predicted_category"] == row["known_category"] for row in held_out]) >= 0.45
 
 
-def test_recommendations_beat_the_best_sellers(spark, large_sample_dir, sales):
+@runs_of("product_recommendations", ["large_sample_dir"])
+def test_recommendations_beat_the_best_sellers(run, sales):
     owned, later, lists = defaultdict(set), defaultdict(set), defaultdict(set)
     for sale in sales:
         bought = owned if sale["purchase_date"] < LEARN_BEFORE else later
         bought[sale["customer_natural_key"]].add(sale["product_natural_key"])
-    for row in dicts(queries.product_recommendations(spark, large_sample_dir)):
+    for row in run.rows:
         lists[row["customer_natural_key"]].add(row["product_natural_key"])
     assert all(len(lists[customer] - own) == 10 for customer, own in owned.items())
 
@@ -74,12 +79,11 @@ def test_recommendations_beat_the_best_sellers(spark, large_sample_dir, sales):
     assert hits > best_seller_hits
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, large_sample_dir, sales):
+@runs_of("category_demand_forecast", ["large_sample_dir"])
+def test_the_forecast_beats_repeating_the_last_week(run, sales):
     sold = Counter((sale["category_name_en"], sale["purchase_date"]) for sale in sales)
     error = repeat_error = 0
-    for category, day, actual, forecast in tuples(
-        queries.category_demand_forecast(spark, large_sample_dir)
-    ):
+    for category, day, actual, forecast in tuples(run.rows):
         assert actual == sold[category, day]
         weeks_back = (day - date(2024, 10, 1)).days // 7 + 1
         error += abs(actual - forecast)
@@ -87,8 +91,9 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_sample_dir, sal
     assert error <= 0.9 * repeat_error
 
 
-def test_delivery_zones_are_compact_and_settled(spark, large_sample_dir):
-    rows = pd.DataFrame(dicts(queries.delivery_zones(spark, large_sample_dir)))
+@runs_of("delivery_zones", ["large_sample_dir"])
+def test_delivery_zones_are_compact_and_settled(run):
+    rows = pd.DataFrame(run.rows)
     points, own = rows[["lat", "lng"]].to_numpy(), rows[["zone_lat", "zone_lng"]].to_numpy()
     weights, centres = rows["customer_rows"].to_numpy(), np.unique(own, axis=0)
     assert set(rows["zone_no"]) == set(range(8)) and len(centres) == 8
@@ -130,8 +135,9 @@ def assert_same_predictions(before, after, key, prediction):
     assert after == pytest.approx(before, abs=1e-4)
 
 
-def test_lateness_is_predicted_without_the_outcome(spark, odd_dir, tmp_path):
-    before = dicts(queries.late_delivery_model(spark, odd_dir))
+@runs_of("late_delivery_model", ["odd_dir"])
+def test_lateness_is_predicted_without_the_outcome(spark, run, tmp_path):
+    before = run.rows
     predicted = of_orders("stg_orders", {row["order_id"] for row in before})
     outcome = {"order_status": "lost", "order_delivered_customer_date": "2030-01-01"}
     data_dir = write_tables(tmp_path, overwritten("stg_orders", predicted, **outcome))
@@ -139,8 +145,9 @@ def test_lateness_is_predicted_without_the_outcome(spark, odd_dir, tmp_path):
     assert_same_predictions(before, after, "order_id", "late_probability")
 
 
-def test_freight_is_predicted_without_the_outcome(spark, odd_dir, tmp_path):
-    before = dicts(queries.freight_cost_model(spark, odd_dir))
+@runs_of("freight_cost_model", ["odd_dir"])
+def test_freight_is_predicted_without_the_outcome(spark, run, tmp_path):
+    before = run.rows
     predicted = of_orders("stg_order_items", {row["natural_key"].split("-")[0] for row in before})
     changed = overwritten("stg_order_items", predicted, freight_value="999")
     after = queries.freight_cost_model(spark, write_tables(tmp_path, changed))
@@ -164,19 +171,21 @@ def test_sentiment_depends_on_the_whole_text_and_nothing_else(spark, tmp_path):
     assert long_bad > 0.5 > long_good
 
 
-def test_odd_products_get_a_learned_category(spark, odd_dir):
-    rows = dicts(queries.product_category_imputation(spark, odd_dir))
+@runs_of("product_category_imputation", ["odd_dir"])
+def test_odd_products_get_a_learned_category(run):
+    rows = run.rows
     learned = {row["known_category"] for row in rows if row["split_name"] == "train"}
     assert len(rows) == len(plain_result("dim_product", odd_tables()))
     assert {row["predicted_category"] for row in rows} <= learned
 
 
-def test_recommendations_are_fewer_only_when_products_run_out(spark, odd_dir):
+@runs_of("product_recommendations", ["odd_dir"])
+def test_recommendations_are_fewer_only_when_products_run_out(run):
     owned, lists = defaultdict(set), defaultdict(list)
     for sale in plain_result("fact_sale_item", odd_tables()):
         if sale["purchase_date"] < LEARN_BEFORE:
             owned[sale["customer_natural_key"]].add(sale["product_natural_key"])
-    for customer, *entry in tuples(queries.product_recommendations(spark, odd_dir)):
+    for customer, *entry in tuples(run.rows):
         lists[customer].append(entry)
     for customer, own in owned.items():
         unbought, entries = set().union(*owned.values()) - own, lists[customer]
@@ -185,8 +194,9 @@ def test_recommendations_are_fewer_only_when_products_run_out(spark, odd_dir):
         assert entries == sorted(entries, key=lambda entry: -entry[2])
 
 
-def test_odd_sales_get_a_finite_forecast_for_four_weeks(spark, odd_dir):
-    rows = dicts(queries.category_demand_forecast(spark, odd_dir))
+@runs_of("category_demand_forecast", ["odd_dir"])
+def test_odd_sales_get_a_finite_forecast_for_four_weeks(run):
+    rows = run.rows
     assert set(Counter(row["category_name_en"] for row in rows).values()) == {28}
     assert all(0 <= row["forecast_items"] < math.inf for row in rows)
 
@@ -209,8 +219,9 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark, tmp_path):
     assert (len(scored), scored["bare"]["anomaly_score"]) == (61, 0)
 
 
-def test_every_odd_order_gets_a_finite_anomaly_score(spark, odd_dir):
-    scores = dict(tuples(queries.order_anomaly_scores(spark, odd_dir), "order_id", "anomaly_score"))
+@runs_of("order_anomaly_scores", ["odd_dir"])
+def test_every_odd_order_gets_a_finite_anomaly_score(run):
+    scores = dict(tuples(run.rows, "order_id", "anomaly_score"))
     assert set(scores) == {order["order_id"] for order in plain_result("fact_order", odd_tables())}
     assert all(0 <= score < math.inf for score in scores.values())
 

@@ -65,15 +65,25 @@ def test_first_rows_are_chosen_before_the_shuffle(spark):
     assert "WindowGroupLimit" in before_shuffle
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookups_split_a_dominant_key_even_between_aggregations(spark, many_tasks, how):
+@pytest.fixture
+def skewed(spark, many_tasks):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999).alias("key")
-    rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
-    joined = lookup(rows, rows.where("key < 900").groupBy("key").count(), ["key"], how)
+    return spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("x"))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_lookups_split_a_dominant_key_even_between_aggregations(skewed, how):
+    joined = lookup(skewed, skewed.where("key < 900").groupBy("key").count(), ["key"], how)
     totals = joined.groupBy("key").agg(*[F.max(name) for name in joined.columns])
     assert "skew=true" in final_plan(totals)
 
 
+def test_successive_lookups_on_one_key_are_all_split(skewed):
+    per_key = skewed.groupBy("key")
+    joined = lookup(lookup(skewed, per_key.count(), ["key"]), per_key.min("x"), ["key"])
+    assert final_plan(joined.agg(*[F.max(name) for name in joined.columns])).count("skew=true") == 2
+
+
 def test_key_filters_never_multiply_rows(spark):
     rows = frame(spark, "key string", [("a",), ("b",), (None,), ("",)])
     others = frame(spark, "key string", [("a",), ("a",), (None,)])

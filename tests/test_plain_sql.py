@@ -1,45 +1,14 @@
 """Every job that has a plain SQL statement returns that statement's rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
 from starloom.jobs import JOBS
 from starloom.plain_sql import has_statement
-from tests.support import assert_same_rows, dicts, plain_result, read_tables
+from tests.support import assert_same_rows, runs_of
 
 STATED_JOBS = [name for name in JOBS if has_statement(name)]
-FOLDERS = ["odd_dir", "sample_dir"]
-
-
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected jobs, started side by side: on small tables each leaves most cores idle."""
-
-    def run(name, data_dir):
-        return dicts(JOBS[name](spark, data_dir))
-
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["folder"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
-        for name, folder in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.fixture(scope="module")
-def tables(request):
-    return {folder: read_tables(request.getfixturevalue(folder)) for folder in FOLDERS}
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(results, tables, name, folder):
-    expected = plain_result(name, tables[folder])
+@runs_of(STATED_JOBS, ["odd_dir", "sample_dir"])
+def test_job_matches_its_statement(run):
+    expected = run.plain_result(run.job_name)
     assert expected
-    assert_same_rows(results[name, folder].result(), expected)
+    assert_same_rows(run.rows, expected)

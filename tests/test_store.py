@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.errors import StorageError
-from starloom.sources import store as store_module
 from starloom.sources.scratch import materialize, shared_folder
+from starloom.sources.store import MAX_PENDING_CHANGES
 from starloom.sources.tables import read_table
 from tests.support import Crash, frame, tuples
 
@@ -55,11 +55,7 @@ def test_the_slower_of_two_writers_fails(store, rows):
     assert tuples(store.read("a")) == [("faster", 1)]
 
 
-@pytest.mark.parametrize("max_pending", [1, 12])
-def test_changes_apply_in_order_whenever_the_table_is_rewritten(
-    store, rows, monkeypatch, max_pending
-):
-    monkeypatch.setattr(store_module, "MAX_PENDING_CHANGES", max_pending)
+def test_changes_apply_in_their_order(store, rows):
     with store.publish() as draft:
         draft.upsert("a", rows(("x", 1), ("y", 1), (None, 1)), ["key"])
         draft.upsert("a", rows(("x", 2), (None, 2), ("z", 2)), ["key"])
@@ -69,6 +65,15 @@ def test_changes_apply_in_order_whenever_the_table_is_rewritten(
     assert tuples(store.read("a")) == [("x", 3), ("z", 2), (None, 2)]
 
 
+def test_a_table_with_many_changes_is_written_afresh(store, rows):
+    changes = [(f"k{number % 5}", number) for number in range(MAX_PENDING_CHANGES + 3)]
+    with store.publish() as draft:
+        for change in changes:
+            draft.upsert("a", rows(change), ["key"])
+    assert tuples(store.read("a")) == sorted(dict(changes).items())
+    assert len(store.snapshot().folders("a")) == 2
+
+
 def test_added_rows_are_read_without_the_older_files(store, rows):
     for value in (1, 2):
         with store.publish() as draft:

@@ -4,62 +4,40 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from starloom.sources.tables import stream_table
 from starloom.staging.phase import staged_records
-from starloom.streaming import deliveries, monitors, orders, payments, reviews, runner, sales
+from starloom.streaming import deliveries, monitors, orders, payments, reviews, sales
 from starloom.warehouse.star import open_star
 from tests.marketplace import odd_tables
-from tests.support import assert_same_rows, crash, plain_result, tuples
+from tests.support import CrashingStore, assert_same_rows, plain_result, tuples
 
 WAVES = 3
 
 
-class Feed:
+@pytest.fixture
+def feed(spark, store, tmp_path):
     """Lets the odd tables, whose rows are shuffled, arrive in waves and crashes the job twice."""
 
-    def __init__(self, spark, folder, monkeypatch):
-        self._spark, self._folder, self._monkeypatch = spark, folder, monkeypatch
-
-    def run(self, job, *table_names):
-        def start():
-            job(*[stream_table(self._spark, str(self._folder), name, 1) for name in table_names])
-
-        self._deliver(table_names, 0)
-        for wave, break_job in enumerate([self._fail_after_publishing, self._fail_to_publish], 1):
-            with self._monkeypatch.context() as patch, pytest.raises(Exception, match="Crash"):
-                break_job(patch)
-                start()
-            self._deliver(table_names, wave)
-        start()
-        start()
-        start()
-
-    def _deliver(self, table_names, wave):
-        for name in table_names:
-            table, folder = odd_tables()[name], self._folder / f"{name}.parquet"
-            folder.mkdir(exist_ok=True)
-            size = len(table) // WAVES + 1
-            pq.write_table(table.slice(wave * size, size), folder / f"{wave}.parquet")
-
-    @staticmethod
-    def _fail_to_publish(patch):
-        patch.setattr("starloom.sources.filesystem.Folder.create_text", crash)
+    def deliver(name, wave):
+        table, folder = odd_tables()[name], tmp_path / f"{name}.parquet"
+        folder.mkdir(exist_ok=True)
+        size = len(table) // WAVES + 1
+        pq.write_table(table.slice(wave * size, size), folder / f"{wave}.parquet")
+        return stream_table(spark, str(tmp_path), name, files_per_batch=1)
 
-    @staticmethod
-    def _fail_after_publishing(patch):
-        drain = runner.drain
+    def run_in_waves(job, *table_names):
+        for wave, after in enumerate([True, False]):
+            with pytest.raises(StreamingQueryException, match="Crash"):
+                job(CrashingStore(store, after=after), *[deliver(n, wave) for n in table_names])
+        streams = [deliver(name, WAVES - 1) for name in table_names]
+        job(store, *streams)
+        caught_up = store.snapshot().version
+        job(store, *streams)
+        assert store.snapshot().version == caught_up
 
-        def drain_and_crash(stream, store, job_name, handle):
-            drain(stream, store, job_name, lambda *batch: crash(handle(*batch)))
-
-        for module in (runner, deliveries):
-            patch.setattr(module, "drain", drain_and_crash)
-
-
-@pytest.fixture
-def feed(spark, tmp_path, monkeypatch):
-    return Feed(spark, tmp_path, monkeypatch)
+    return run_in_waves
 
 
 def expected(name):
@@ -67,25 +45,25 @@ def expected(name):
 
 
 def test_deliveries_are_staged_once(store, feed):
-    feed.run(partial(deliveries.stage_arrivals, store), "csv_files")
+    feed(deliveries.stage_arrivals, "csv_files")
     staged = staged_records(store.snapshot(), "order_items")
     assert_same_rows(staged, expected("staging_resume_stream"))
 
 
 def test_each_distinct_payment_is_appended_once(store, feed):
-    feed.run(partial(payments.reconcile_payments, store), "stg_order_payments")
+    feed(payments.reconcile_payments, "stg_order_payments")
     reconciled = store.read(payments.RECONCILED_PAYMENTS)
     assert_same_rows(reconciled, expected("stream_reconcile_payments"))
 
 
 def test_an_older_order_state_never_wins(store, feed):
-    feed.run(partial(orders.track_order_states, store), "stg_orders")
+    feed(orders.track_order_states, "stg_orders")
     assert_same_rows(store.read(orders.ORDER_STATES), expected("stream_order_status_upsert"))
 
 
 def test_an_earlier_item_row_displaces_the_stored_sale(spark, odd_dir, store, feed):
     star = open_star(spark, odd_dir)
-    feed.run(lambda items: sales.enrich_sales(store, items, star), "stg_order_items")
+    feed(partial(sales.enrich_sales, star=star), "stg_order_items")
     enriched = store.read(sales.LIVE_SALES).select(*sales.ENRICHED_COLUMNS)
     assert_same_rows(enriched, expected("stream_fact_enrichment"))
     reasons = ("natural_key", "quarantine_reason")
@@ -94,17 +72,17 @@ def test_an_earlier_item_row_displaces_the_stored_sale(spark, odd_dir, store, fe
 
 
 def test_items_wait_for_their_orders(store, feed):
-    feed.run(partial(sales.total_daily_sales, store), "stg_order_items", "stg_orders")
+    feed(sales.total_daily_sales, "stg_order_items", "stg_orders")
     assert_same_rows(sales.daily_sales(store.snapshot()), expected("stream_daily_sales"))
 
 
 def test_orders_and_payments_match_whichever_comes_first(store, feed):
-    feed.run(partial(payments.match_payments, store), "stg_orders", "stg_order_payments")
+    feed(payments.match_payments, "stg_orders", "stg_order_payments")
     assert_same_rows(store.read(payments.PAYMENT_MATCHES), expected("stream_order_payment_match"))
 
 
 def test_late_reviews_are_set_aside(store, feed):
-    feed.run(partial(reviews.track_review_windows, store), "stg_order_reviews")
+    feed(reviews.track_review_windows, "stg_order_reviews")
     windows = expected("stream_review_windows")
     assert_same_rows(reviews.review_windows(store.snapshot()), windows)
     late_in_windows = sum(window["late_reviews"] for window in windows)
@@ -112,7 +90,7 @@ def test_late_reviews_are_set_aside(store, feed):
 
 
 def test_bad_items_are_counted_and_quarantined_once(store, feed):
-    feed.run(partial(monitors.monitor_items, store), "stg_order_items")
+    feed(monitors.monitor_items, "stg_order_items")
     days = expected("stream_dq_monitor")
     assert_same_rows(monitors.item_quality(store.snapshot()), days)
     quarantined = store.read(monitors.BAD_ITEMS).where("quarantine_reason is not null")
@@ -120,6 +98,6 @@ def test_bad_items_are_counted_and_quarantined_once(store, feed):
 
 
 def test_late_entries_extend_and_bridge_sessions(store, feed):
-    feed.run(partial(monitors.track_load_sessions, store), "checkpoint_log")
+    feed(monitors.track_load_sessions, "checkpoint_log")
     sessions = monitors.load_sessions(store.snapshot())
     assert_same_rows(sessions, expected("stream_checkpoint_sessions"))

@@ -18,10 +18,9 @@ from starloom.warehouse.exports import export_dimensions, export_name
 from starloom.warehouse.facts import SALE_COLUMNS
 from starloom.warehouse.load import load_sales
 from starloom.warehouse.phase import load_warehouse
-from starloom.warehouse.queries import warehouse_strict_rollback
 from starloom.warehouse.star import QUARANTINE, SALES, STAR_TABLES, Detail, PublishedStar, Star
 from tests.marketplace import arrived_by, odd_tables, tidy_tables
-from tests.support import assert_same_rows, final_plan, plain_result, tuples
+from tests.support import assert_same_rows, final_plan, plain_result, runs_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -86,11 +85,12 @@ def test_exports_are_plain_csv_and_replace_earlier_ones(store, published):
     assert_same_rows(exported, expected)
 
 
-def test_an_abandoned_strict_load_leaves_the_earlier_version(spark, odd_dir):
+@runs_of("warehouse_strict_rollback", ["odd_dir"])
+def test_an_abandoned_strict_load_leaves_the_earlier_version(run):
     earlier = arrived_by(odd_tables(), date(2024, 7, 1))
     blocking_rows = len(plain_result("fact_quarantine", odd_tables()))
     expected = [(name, 1, len(plain_result(name, earlier)), blocking_rows) for name in STAR_TABLES]
-    assert tuples(warehouse_strict_rollback(spark, odd_dir)) == sorted(expected)
+    assert tuples(run.rows) == sorted(expected)
 
 
 def test_a_strict_load_fails_only_on_missing_mandatory_keys(store, staged):
