@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import UNKNOWN, fold_to_ascii, label, trim
+from starloom.functions.text import UNKNOWN, fold_to_ascii, is_ascii, label, trim
 
 NO_STATE = "XX"
 EARTH_RADIUS_KM = 6371.0
@@ -23,7 +23,8 @@ STATES = tuple(state for states in REGIONS.values() for state in states)
 
 def city_name(raw: Column) -> Column:
     """One spelling per city, whatever its case, accents and padding."""
-    return fold_to_ascii(label(raw))
+    name = label(raw)
+    return F.when(is_ascii(raw), name).otherwise(fold_to_ascii(name))
 
 
 def is_state_code(raw: Column) -> Column:

@@ -15,7 +15,8 @@ _WHITE_SPACE_CODES = (
     *range(0x2000, 0x200B),
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+_WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+_ASCII_WHITE_SPACE = "".join(filter(str.isascii, _WHITE_SPACE))
 
 # Latin letters that Unicode doesn't decompose into a base letter and an accent.
 STROKED_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "ð": "d", "ħ": "h", "ı": "i"}
@@ -39,9 +40,14 @@ def _base_letters() -> dict[str, str]:
 _BASE_LETTERS = _base_letters()
 
 
+def is_ascii(text: Column | str) -> Column:
+    """True for pure ASCII text. Most text is, and can skip the slower Unicode handling."""
+    return F.length(text) == F.octet_length(text)
+
+
 def trim(text: Column | str) -> Column:
     """Remove Unicode white space at both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.when(is_ascii(text), _ASCII_WHITE_SPACE).otherwise(_WHITE_SPACE))
 
 
 def is_blank(text: Column | str) -> Column:

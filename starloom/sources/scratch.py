@@ -16,6 +16,9 @@ from starloom.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let many tasks read what a single one wrote.
+_ROWS_PER_GROUP = 100_000
+
 _WORKING_FOLDERS: dict[str, str] = {}
 
 
@@ -42,5 +45,5 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once and return them without their lineage, in ``spark`` if given."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
