@@ -2,7 +2,8 @@
 
 Each package keeps its statements in ``sql/``, one per file. They follow the business rules word
 for word and ignore scale, so they share no shortcuts with the Spark code. A statement names
-those it builds on in a line ``-- needs: a, b``.
+those it builds on in a line ``-- needs: a, b``. Those are computed once, unless they have a line
+``-- inline`` that lets a later filter reach into them.
 """
 
 from __future__ import annotations
@@ -35,6 +36,12 @@ def _needs(name: str) -> dict[str, list[str]]:
     return graph
 
 
+def _definition(name: str) -> str:
+    text = _text(name)
+    mode = "NOT MATERIALIZED" if "-- inline" in text.splitlines() else "MATERIALIZED"
+    return f"{name} AS {mode} (\n{text})"
+
+
 def has_statement(name: str) -> bool:
     """Whether a result of this name is stated in SQL."""
     return name in _FILES
@@ -43,5 +50,5 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """A self-contained statement over views that are named after the input tables."""
     steps = TopologicalSorter(_needs(name)).static_order()
-    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in steps)
+    definitions = ",\n".join(map(_definition, steps))
     return f"WITH {definitions}\nSELECT * FROM {name}"

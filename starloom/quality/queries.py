@@ -17,8 +17,8 @@ from starloom.session import run_concurrently
 from starloom.sources.registry import SOURCES
 from starloom.sources.store import Store
 from starloom.sources.tables import read_table
-from starloom.warehouse.load import load_table
-from starloom.warehouse.star import INPUTS, ORDERS, SALES, Detail, Star, open_star
+from starloom.warehouse.load import load_table, star_for
+from starloom.warehouse.star import DEFAULT_LOAD_DATE, ORDERS, SALES, Detail, Star, open_star
 
 # The rules that the raw rows are checked against unless a caller brings others.
 STAGING_RULES = {
@@ -50,9 +50,8 @@ def _staged(spark: SparkSession, data_dir: str, source_name: str) -> DataFrame:
 
 
 def _load_and_report(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    star = Star(CleanTables.from_folder(spark, data_dir))
-    star.tables.require(INPUTS[table])
     with Store.for_jobs(spark).publish() as draft:
+        star = star_for(draft, CleanTables.from_folder(spark, data_dir), table, DEFAULT_LOAD_DATE)
         report = report_on_load(draft, star, load_table(draft, star, table))
     return report_lines(SUITES[table], report)
 

@@ -1,5 +1,6 @@
 -- The quality reports of all seven tables.
 -- needs: report_inputs, fact_sale_item
+-- inline
 WITH cells AS (
     SELECT table_name, side, column_name, required ->> column_name AS cell
     FROM (SELECT *, unnest(json_keys(required)) AS column_name FROM report_inputs)

@@ -2,6 +2,7 @@
 -- needs: reconcile_customers, reconcile_sellers, reconcile_products, reconcile_order_payments
 -- needs: dim_customer, dim_seller, dim_product, dim_date, dim_payment, referenced_days
 -- needs: sale_matches, sale_candidates, orders_with_buyer, fact_order, state_regions
+-- inline
 SELECT 'dim_customer' AS table_name, 'source' AS side, [customer_unique_id] AS key,
     to_json(struct_pack(customer_unique_id, customer_region, customer_city, customer_state))
         AS required,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import ReconcileError, StarloomError
-from starloom.operators.frames import constant_rows, record, union_all
+from starloom.operators.frames import constant_rows, no_rows, record, union_all
 from starloom.operators.validation import require_rows, select_names
 from starloom.reconcile.tables import CleanTables
 from starloom.session import run_concurrently
@@ -79,19 +79,19 @@ def outcome_report(
     outcomes: Collection[JobOutcome], staged: CleanTables, published: Snapshot
 ) -> DataFrame:
     """Per job, its status and the rows read, written and removed; null counts if it failed."""
-
-    def counted(rows: DataFrame, name: str, measure: str) -> DataFrame:
-        return rows.agg(F.lit(name).alias("job_name"), F.count("*").alias(measure))
-
-    statuses = [record(job_name=job.job_name, status=job.status) for job in outcomes]
-    no_counts = dict.fromkeys(["source_rows", "loaded_rows"], F.lit(None).cast("bigint"))
-    facts = [constant_rows(staged.spark, statuses).withColumns(no_counts)]
-    for name in (job.job_name for job in outcomes if job.error is None):
-        facts.append(counted(staged.rows(name), name, "source_rows"))
-        facts.append(counted(published.read(SOURCES[name].reconciled_table), name, "loaded_rows"))
+    counts = ("source_rows", "loaded_rows")
+    schema = "job_name string, status string, source_rows bigint, loaded_rows bigint"
+    facts = [no_rows(staged.spark, schema)]
+    for job in outcomes:
+        name = job.job_name
+        facts.append(constant_rows(staged.spark, [record(job_name=name, status=job.status)]))
+        if job.error is None:
+            tables = staged.rows(name), published.read(SOURCES[name].reconciled_table)
+            for count, rows in zip(counts, tables, strict=True):
+                facts.append(rows.agg(F.lit(name).alias("job_name"), F.count("*").alias(count)))
     return (
         union_all(facts)
         .groupBy("job_name")
-        .agg(*[F.max(name).alias(name) for name in ("status", *no_counts)])
+        .agg(*[F.max(name).alias(name) for name in ("status", *counts)])
         .withColumn("removed_rows", F.col("source_rows") - F.col("loaded_rows"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.reconcile.phase import outcome_report, reconcile_source, run_reconcile
@@ -14,10 +16,12 @@ def _reconciled(spark: SparkSession, data_dir: str, source_name: str) -> DataFra
         return reconcile_source(draft, CleanTables.from_folder(spark, data_dir), source_name)
 
 
-def reconciled_phase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all nine cleaning jobs, going on after a failure, and report how each ended."""
+def reconciled_phase(
+    spark: SparkSession, data_dir: str, jobs: Collection[str] | None = None, fail_fast: bool = False
+) -> DataFrame:
+    """Run all nine cleaning jobs, or the named ones, and report how each ended."""
     store, staged = Store.for_jobs(spark), CleanTables.from_folder(spark, data_dir)
-    outcomes = run_reconcile(store, staged, fail_fast=False)
+    outcomes = run_reconcile(store, staged, jobs, fail_fast)
     return outcome_report(outcomes, staged, store.snapshot())
 
 

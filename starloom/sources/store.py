@@ -9,6 +9,7 @@ deleted, so a failed job leaves only folders that no version mentions.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -32,6 +33,9 @@ APPEND, UPSERT, DELETE = "append", "upsert", "delete"
 # A table is written afresh once this many upserts and deletes wait to be applied by its readers.
 MAX_PENDING_CHANGES = 12
 
+# A name, optionally within a group such as quality/. It becomes part of a path and of a view name.
+_TABLE_NAME = re.compile(r"([a-z]\w*/)?[a-z]\w*", re.ASCII | re.IGNORECASE)
+
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {},
@@ -258,6 +262,8 @@ class Draft(Snapshot):
     def _write(
         self, label: str, rows: DataFrame, file_format: str = "parquet", by: str | None = None
     ) -> str:
+        if not _TABLE_NAME.fullmatch(label):
+            raise StorageError(f"{label!r} is not a valid table name")
         folder = f"{label}/v{self.version}-{uuid.uuid4().hex[:12]}"
         options = FORMAT_OPTIONS[file_format]
         rows.write.save(f"{self.root}/{folder}", file_format, partitionBy=by, **options)

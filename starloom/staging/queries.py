@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.deliveries import DeliveryTable
@@ -17,9 +19,15 @@ def csv_file_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspect_files(DeliveryTable.read(spark, data_dir).files())
 
 
-def staging_phase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage all nine sources, going on after a failed file, and report each delivery's outcome."""
-    return run_staging(Store.for_jobs(spark), DeliveryTable.read(spark, data_dir), fail_fast=False)
+def staging_phase(
+    spark: SparkSession,
+    data_dir: str,
+    sources: Collection[str] | None = None,
+    fail_fast: bool = False,
+) -> DataFrame:
+    """Stage the deliveries of all sources, or of the named ones, and report each one's outcome."""
+    deliveries = DeliveryTable.read(spark, data_dir)
+    return run_staging(Store.for_jobs(spark), deliveries, sources, fail_fast)
 
 
 def staging_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.errors import MissingKeysError
+from starloom.reconcile.tables import CleanTables
 from starloom.sources.store import Draft
 from starloom.warehouse.dimensions import NATURAL_KEY
 from starloom.warehouse.facts import ORDER_COLUMNS, QUARANTINE_REASON
-from starloom.warehouse.star import ORDERS, QUARANTINE, SALES, Detail, Star
+from starloom.warehouse.star import DIMENSIONS, INPUTS, ORDERS, QUARANTINE, SALES, Detail, Star
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +49,13 @@ class _Counter:
         return self._observation.get[name]
 
 
+def star_for(draft: Draft, tables: CleanTables, table: str, load_date: date) -> Star:
+    """Check the inputs of a single table. Sales link to the dimensions that the draft holds."""
+    tables.require(INPUTS[table])
+    linked = [name for name in DIMENSIONS if table == SALES and name in draft]
+    return Star(tables, load_date, {name: draft.read(name) for name in linked})
+
+
 def load_table(draft: Draft, star: Star, table: str, strict: bool = False) -> TableLoad:
     """Replace a dimension or a fact with the rows that ``star`` derives."""
     if table == SALES:

@@ -13,18 +13,21 @@ from starloom.reconcile.tables import CleanTables
 from starloom.sources.store import Store
 from starloom.warehouse.exports import describe_exports, export_dimensions
 from starloom.warehouse.facts import QUARANTINE_REASON, SALE_COLUMNS
-from starloom.warehouse.load import TableLoad, load_table
+from starloom.warehouse.load import TableLoad, load_table, star_for
 from starloom.warehouse.phase import LOAD_NO, key_usage, load_warehouse, row_counts
-from starloom.warehouse.star import DEFAULT_LOAD_DATE, INPUTS, ORDERS, SALES, Star, open_star
+from starloom.warehouse.star import DEFAULT_LOAD_DATE, ORDERS, SALES, open_star
 
 
 def _load(
-    spark: SparkSession, data_dir: str, table: str, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    load_date: date = DEFAULT_LOAD_DATE,
+    strict: bool = False,
 ) -> TableLoad:
-    tables = CleanTables.from_folder(spark, data_dir)
-    tables.require(INPUTS[table])
     with Store.for_jobs(spark).publish() as draft:
-        return load_table(draft, Star(tables, load_date), table)
+        star = star_for(draft, CleanTables.from_folder(spark, data_dir), table, load_date)
+        return load_table(draft, star, table, strict)
 
 
 def dim_customer(
@@ -56,9 +59,12 @@ def dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "dim_payment").loaded
 
 
-def fact_sale_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sales fact, one row per item sold, and return its business columns."""
-    return _load(spark, data_dir, SALES).loaded.select(*SALE_COLUMNS)
+def fact_sale_item(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Load the sales fact, one row per item sold, and return its business columns.
+
+    A sale that misses a mandatory key is quarantined, or fails the load if it is ``strict``.
+    """
+    return _load(spark, data_dir, SALES, strict=strict).loaded.select(*SALE_COLUMNS)
 
 
 def fact_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

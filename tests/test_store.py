@@ -47,6 +47,11 @@ def test_missing_tables_and_versions_are_errors(store):
         store.snapshot(3)
 
 
+def test_a_table_name_cannot_lead_out_of_the_store(store, rows):
+    with pytest.raises(StorageError, match="not a valid table name"), store.publish() as draft:
+        draft.replace("../a", rows(("x", 1)))
+
+
 def test_the_slower_of_two_writers_fails(store, rows):
     with pytest.raises(StorageError, match="another job"), store.publish() as slower:
         slower.replace("a", rows(("slower", 1)))

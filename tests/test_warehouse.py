@@ -9,14 +9,16 @@ from pathlib import Path
 import pytest
 
 from starloom.errors import InvalidInputError, MissingKeysError
+from starloom.incremental.history import merge_addresses
 from starloom.jobs import JOBS
 from starloom.quality.suites import report_name
 from starloom.reconcile.phase import run_reconcile
 from starloom.reconcile.tables import CleanTables
 from starloom.sources.store import Store
+from starloom.warehouse.dimensions import SELLER
 from starloom.warehouse.exports import export_dimensions, export_name
 from starloom.warehouse.facts import SALE_COLUMNS
-from starloom.warehouse.load import load_sales
+from starloom.warehouse.load import load_sales, star_for
 from starloom.warehouse.phase import load_warehouse
 from starloom.warehouse.star import QUARANTINE, SALES, STAR_TABLES, Detail, PublishedStar, Star
 from tests.marketplace import arrived_by, odd_tables, tidy_tables
@@ -101,6 +103,17 @@ def test_a_strict_load_fails_only_on_missing_mandatory_keys(store, staged):
     assert store.read(SALES).count() == 3
 
 
+def test_sales_link_to_the_current_version_of_a_stored_seller(store, staged):
+    for load_date, city in ((date(2024, 1, 1), "itu"), (date(2024, 2, 1), "santos")):
+        tables = staged(tidy_tables(sellers=[("s1", "01001", city, "SP")]))
+        with store.publish() as draft:
+            merge_addresses(draft, tables.rows("sellers"), SELLER, load_date)
+    with store.publish() as draft:
+        sales = load_sales(draft, star_for(draft, tables, SALES, date(2024, 3, 1))).loaded
+    current = tuples(store.read("dim_seller").where("is_current"), "surrogate_key")
+    assert tuples(sales, "seller_key") == current * 3
+
+
 def test_an_empty_source_is_refused(store, staged):
     with pytest.raises(InvalidInputError, match="order_reviews has no rows"):
         load_warehouse(store, staged(tidy_tables(order_reviews=[])))
