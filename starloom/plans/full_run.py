@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.quality.scores import score_reports, write_summary
+from starloom.quality.scores import read_reports, score_reports, write_summary
 from starloom.quality.suites import report_name
 from starloom.reconcile.phase import run_reconcile
 from starloom.reconcile.tables import CleanTables
@@ -35,7 +35,7 @@ def summarize_quality(store: Store) -> DataFrame:
     """Score the six published JSON reports, and publish the scores as a table and as CSV."""
     with store.publish() as draft:
         folders = [folder for table in STAR_TABLES for folder in draft.folders(report_name(table))]
-        reports = store.spark.read.text(folders).select(F.col("value").alias("report_json"))
+        reports = read_reports(store.spark, folders)
         file_name = F.concat("job_name", F.lit(".json")).alias("file_name")
         # There is one report per table, so the summary belongs in a single file.
         summary = score_reports(reports).select(file_name, "*").coalesce(1)

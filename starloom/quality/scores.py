@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.arithmetic import percentage
@@ -35,6 +35,12 @@ REPORT_SCHEMA = f"""struct<
 _NUMBER = "decimal(28,9)"
 
 
+def read_reports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``report_json`` of each report file in some folders, on one line or on many."""
+    files = spark.read.text(paths, wholetext=True, pathGlobFilter="*.json")
+    return files.withColumnRenamed("value", "report_json")
+
+
 def _parsed(reports: DataFrame) -> DataFrame:
     """Add the struct ``report``, which is null unless the text is exactly one JSON object."""
     # The parser stops after the first value. Only a marker behind it shows that nothing followed.

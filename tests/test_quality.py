@@ -9,7 +9,7 @@ import pytest
 from starloom.quality.constraints import HISTORY_CONSTRAINTS, Constraint, count_violations
 from starloom.quality.report import Suite, build_report
 from starloom.quality.rules import Metric, Range, Rules, measure
-from starloom.quality.scores import SCORES, score_reports
+from starloom.quality.scores import SCORES, read_reports, score_reports
 from tests.support import dicts, frame, tuples
 
 
@@ -111,6 +111,15 @@ def test_empty_tables_and_broken_reports_have_no_scores(spark):
     ]
 
 
+def test_report_files_are_read_whole_whatever_columns_they_name(spark, tmp_path):
+    for column, nulls in (("a", 1), ("b", 2)):
+        text = json.dumps(report(null_required={column: nulls}), indent=2)
+        (tmp_path / f"{column}.json").write_text(text)
+    (tmp_path / "summary.csv").write_text("not a report")
+    scored = score_reports(read_reports(spark, str(tmp_path)))
+    assert tuples(scored, "completeness_pct") == [(98,), (99,)]
+
+
 def test_constraints_count_what_a_database_would_refuse(spark):
     early, late = date(2024, 1, 1), date(2024, 2, 1)
     versions = frame(
