@@ -38,7 +38,8 @@ def upsert_products(
     incoming = latest.withColumns(
         {"inserted_load": this_load, "changed_load": this_load, "update_count": F.lit(0)}
     )
-    compared = with_stored(incoming, draft.read_or_empty(PRODUCTS, incoming), [NATURAL_KEY])
+    stored = draft.read_touched(PRODUCTS, incoming, [NATURAL_KEY])
+    compared = with_stored(incoming, stored, [NATURAL_KEY])
     is_new = F.isnull("stored")
     changes = compared.where(differs(PRODUCT_ATTRIBUTES, "stored")).withColumns(
         {
@@ -46,7 +47,7 @@ def upsert_products(
             "update_count": F.when(is_new, 0).otherwise(or_zero("stored.update_count") + 1),
         }
     )
-    draft.upsert(PRODUCTS, changes.drop("stored"), [NATURAL_KEY])
+    draft.upsert(PRODUCTS, changes.select(*incoming.columns), [NATURAL_KEY])
 
 
 def add_members(draft: Draft, table: str, members: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.errors import LoadError
 from starloom.operators.dedup import keep_last
 from starloom.operators.frames import differs
-from starloom.operators.joins import having_key, lookup_as_of
+from starloom.operators.joins import lookup_as_of, with_stored
 from starloom.quality.constraints import HISTORY_CONSTRAINTS, count_violations
 from starloom.reconcile.recipes import ARRIVED_AT
 from starloom.sources.scratch import materialize
@@ -72,9 +72,9 @@ def merge_addresses(draft: Draft, rows: DataFrame, party: Party, load_date: date
     if party.dimension not in draft:
         verify_history(party.dimension, draft.upsert(party.dimension, incoming, ["surrogate_key"]))
         return
-    stored = materialize(having_key(draft.read(party.dimension), incoming, [NATURAL_KEY]))
-    current = stored.where("is_current").select(NATURAL_KEY, F.struct("*").alias("stored"))
-    moved = incoming.join(current, NATURAL_KEY, "left").where(differs(party.address, "stored"))
+    stored = materialize(draft.read_touched(party.dimension, incoming, [NATURAL_KEY]))
+    compared = with_stored(incoming, stored.where("is_current"), [NATURAL_KEY])
+    moved = compared.where(differs(party.address, "stored"))
     ended = F.col("stored").withField("valid_to", F.lit(load_date))
     closed = F.when(ended["valid_from"] != load_date, ended.withField("is_current", F.lit(False)))
     versions = F.array_compact(F.array(F.struct(*incoming.columns), closed))

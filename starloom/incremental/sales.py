@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from starloom.functions.arithmetic import money_sum
 from starloom.functions.dates import month_of
 from starloom.functions.payments import NOT_DEFINED
-from starloom.operators.frames import differs, union_all
-from starloom.operators.joins import having_key, lacking_key
+from starloom.operators.frames import differs, no_rows, union_all
+from starloom.operators.joins import having_key, lacking_key, touched_rows, with_stored
 from starloom.reconcile.tables import CleanTables
 from starloom.sources.scratch import materialize
-from starloom.sources.store import Draft, Store
+from starloom.sources.store import Draft, Snapshot, Store
 from starloom.warehouse.dimensions import (
     NATURAL_KEY,
     PARTIES,
@@ -36,7 +36,6 @@ MONTHLY_QUARANTINE = "fact_sale_item_by_month_quarantine"
 
 _ORDER_SOURCES = ("order_items", "orders", "order_payments", "order_reviews")
 _CONTENT = (*SALE_COLUMNS, QUARANTINE_REASON)
-_LOAD_NUMBERS = ("inserted_load", "changed_load")
 _MONTH = "purchase_month"
 
 
@@ -48,7 +47,7 @@ def affected_orders(
     ``known`` includes the new rows. ``sales`` and ``waiting`` are the stored fact and quarantine.
     """
     causes = [new.rows(name) for name in _ORDER_SOURCES]
-    causes.append(having_key(known.rows("orders"), new.rows("customers"), ["customer_id"]))
+    causes.append(touched_rows(known.rows("orders"), new.rows("customers"), ["customer_id"]))
     for role in ("product", "seller"):
         key = f"{role}_natural_key"
         listed = with_natural_key(new.rows(f"{role}s"), f"{role}_id")
@@ -61,13 +60,17 @@ def affected_orders(
     return with_order_id(union_all(rows.select("order_id") for rows in causes)).distinct()
 
 
-def _revisions(known: Star, new: CleanTables, sales: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The candidates that are new or differ from their row in ``stored``."""
+def _revisions(
+    known: Star, new: CleanTables, snapshot: Snapshot, fact: str, quarantine: str
+) -> DataFrame:
+    """The candidates that are new or differ from their row in either table, kept as ``stored``."""
+    sales, waiting = snapshot.read(fact), snapshot.read(quarantine)
     orders = materialize(affected_orders(known.tables, new, sales, waiting))
-    stored = having_key(union_all([sales, waiting]), orders, ["order_id"])
-    compared = known.stored_candidates(orders).join(
-        stored.select(NATURAL_KEY, F.struct("*").alias("stored")), NATURAL_KEY, "left"
-    )
+    stored = [snapshot.read_touched(table, orders, ["order_id"]) for table in (fact, quarantine)]
+    # A fact that a full load has written has no load numbers yet.
+    load_numbers = no_rows(snapshot.spark, "inserted_load int, changed_load int")
+    candidates = known.stored_candidates(orders)
+    compared = with_stored(candidates, union_all([*stored, load_numbers]), [NATURAL_KEY])
     return compared.where(differs((*_CONTENT, BUYER_PREFIX), "stored"))
 
 
@@ -77,12 +80,6 @@ def _version_at_first_load(role: str) -> Column:
     return F.coalesce(F.when(same_member, F.col(f"stored.{role}_key")), F.col(f"{role}_key"))
 
 
-def _with_load_numbers(sales: DataFrame) -> DataFrame:
-    """A fact that a full load has written has no load numbers yet."""
-    missing = [name for name in _LOAD_NUMBERS if name not in sales.columns]
-    return sales.withColumns(dict.fromkeys(missing, F.lit(None).cast("int")))
-
-
 def merge_sales(draft: Draft, known: Star, new: CleanTables, load_no: int) -> None:
     """Merge one load into the fact and its quarantine. A load that was merged before is ignored.
 
@@ -94,7 +91,7 @@ def merge_sales(draft: Draft, known: Star, new: CleanTables, load_no: int) -> No
         return
     this_load = F.when(F.isnull(QUARANTINE_REASON), F.lit(load_no))
     if SALES in draft:
-        rows = _revisions(known, new, _with_load_numbers(draft.read(SALES)), draft.read(QUARANTINE))
+        rows = _revisions(known, new, draft, SALES, QUARANTINE)
         changed = differs(_CONTENT, "stored")
         stamps = {
             "inserted_load": F.coalesce("stored.inserted_load", this_load),
@@ -102,7 +99,8 @@ def merge_sales(draft: Draft, known: Star, new: CleanTables, load_no: int) -> No
             **{f"{party.name}_key": _version_at_first_load(party.name) for party in PARTIES},
         }
     else:
-        rows, stamps = known.stored_candidates(), dict.fromkeys(_LOAD_NUMBERS, this_load)
+        rows = known.stored_candidates()
+        stamps = {"inserted_load": this_load, "changed_load": this_load}
     file_sales(draft, rows.withColumns(stamps).drop("stored"))
     draft.marks[MERGED_LOAD] = load_no
 
@@ -129,8 +127,8 @@ def backfill_months(store: Store, known: Star, late: CleanTables) -> list[str]:
     The files of all other months stay as they are; a repeated backfill rewrites none.
     """
     with store.publish() as draft:
-        stored = draft.read(MONTHLY_SALES), draft.read(MONTHLY_QUARANTINE)
-        revisions = materialize(_revisions(known, late, *stored).where(differs(_CONTENT, "stored")))
+        revised = _revisions(known, late, draft, MONTHLY_SALES, MONTHLY_QUARANTINE)
+        revisions = materialize(revised.where(differs(_CONTENT, "stored")))
         if revisions.isEmpty():
             return []
         sound = F.isnull(QUARANTINE_REASON)

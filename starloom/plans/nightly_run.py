@@ -19,7 +19,7 @@ from starloom.incremental.history import merge_addresses
 from starloom.incremental.sales import MERGED_LOAD, merge_sales
 from starloom.operators.dedup import ROW_NO
 from starloom.operators.frames import union_all
-from starloom.operators.joins import having_key, lacking_key
+from starloom.operators.joins import lacking_key
 from starloom.quality.rules import check_tables
 from starloom.quality.suites import SUITES
 from starloom.reconcile.recipes import RECIPES, clean, remove_repeats
@@ -58,7 +58,7 @@ def _add_reconciled(draft: Draft, source: Source, after_version: int) -> None:
     if source.reconciled_table in draft:
         unique_by = RECIPES[source.name].unique_by
         identity = [unique_by] if unique_by else rows.drop(ROW_NO).columns
-        seen = having_key(draft.read(source.reconciled_table), rows, identity)
+        seen = draft.read_touched(source.reconciled_table, rows, identity)
         rows = lacking_key(rows, seen, identity)
     draft.append(source.reconciled_table, rows)
 

@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from starloom.operators.joins import having_key
+from starloom.operators.joins import touched_rows
 from starloom.operators.validation import require_rows
 from starloom.reconcile.recipes import clean, remove_repeats
 from starloom.session import run_concurrently
@@ -60,8 +60,8 @@ class CleanTables:
         def read(source_name: str) -> DataFrame:
             rows = self.rows(source_name)
             if source_name == "customers":
-                return having_key(rows, read("orders"), ["customer_id"])
-            return having_key(rows, orders, ["order_id"]) if "order_id" in rows.columns else rows
+                return touched_rows(rows, read("orders"), ["customer_id"])
+            return touched_rows(rows, orders, ["order_id"]) if "order_id" in rows.columns else rows
 
         return CleanTables(self.spark, read, self._has_repeats)
 

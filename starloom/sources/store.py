@@ -12,9 +12,9 @@ import json
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from starloom.errors import StorageError
 from starloom.operators.frames import constant_rows, no_rows, record, union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, touched_rows
 from starloom.sources.filesystem import Folder
 from starloom.sources.scratch import scratch_path
 
@@ -109,29 +109,28 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows, with all upserts and deletes applied."""
-        return self.read_added(name, after_version=0)
+        return self._resolve(self._table(name))
 
     def read_added(self, name: str, after_version: int) -> DataFrame:
         """The table's rows that were written after a version. Older files aren't opened."""
         table = self._table(name)
-        changes, layers = [], defaultdict(list)
-        for part in (part for part in table.parts if part.version > after_version):
-            if part.action != APPEND:
-                changes.append(part)
-            if part.action != DELETE:
-                layers[len(changes)].append(part)
-        if set(layers) <= {len(changes)}:
-            return self._scan(table, layers[len(changes)])
-        rows = self._scan_layers(table, layers.items(), "_layer")
-        changed = self._scan_layers(table, enumerate([[part] for part in changes], 1), "_change")
-        newest = changed.groupBy(*table.key).agg(F.max("_change").alias("_change"))
-        stands = F.isnull("_change") | (F.col("_layer") >= F.col("_change"))
-        return lookup(rows, newest, table.key).where(stands).drop("_layer", "_change")
+        newer = [part for part in table.parts if part.version > after_version]
+        return self._resolve(replace(table, parts=newer))
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """The table's rows, none before its first load, with at least the columns of ``like``."""
-        empty = no_rows(self.spark, like.schema)
-        return union_all([self.read(name), empty]) if name in self else empty
+        """The table's rows or, before its first load, no rows in the columns of ``like``."""
+        return self.read(name) if name in self else no_rows(self.spark, like.schema)
+
+    def read_touched(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows, if any, that share a ``key`` with ``changes``, in at least its columns.
+
+        The table is scanned, but hardly any of its other rows are shuffled.
+        """
+        empty = no_rows(self.spark, changes.schema)
+        if name not in self:
+            return empty
+        touched = self._resolve(self._table(name), lambda rows: touched_rows(rows, changes, key))
+        return union_all([touched, empty])
 
     def read_partitions(self, name: str, partitions: Sequence[str]) -> DataFrame:
         """Some partitions of a table that ``replace_partitions`` maintains."""
@@ -143,6 +142,24 @@ class Snapshot:
             raise StorageError(f"there is no table {name} under {self.root}")
         return self.tables[name]
 
+    def _resolve(
+        self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Layer n holds the rows written since the nth change. Only later changes can hide them."""
+        changes, layers = [], defaultdict(list)
+        for part in table.parts:
+            if part.action != APPEND:
+                changes.append([part])
+            if part.action != DELETE:
+                layers[len(changes)].append(part)
+        if set(layers) <= {len(changes)}:
+            return narrow(self._scan(table, layers[len(changes)]))
+        rows = narrow(self._scan_layers(table, layers.items(), "_layer"))
+        changed = self._scan_layers(table, enumerate(changes, 1), "_change")
+        newest = changed.groupBy(*table.key).agg(F.max("_change").alias("_change"))
+        stands = F.isnull("_change") | (F.col("_layer") >= F.col("_change"))
+        return lookup(rows, newest, table.key).where(stands).drop("_layer", "_change")
+
     def _scan_layers(
         self, table: Table, layers: Iterable[tuple[int, Sequence[Part]]], number_column: str
     ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import second_number
 from starloom.operators.dedup import ROW_NO
 from starloom.operators.frames import union_all
-from starloom.operators.joins import having_key, lacking_key
+from starloom.operators.joins import lacking_key
 from starloom.reconcile.recipes import ARRIVED_AT, clean
 from starloom.sources.store import Draft, Snapshot, Store
 from starloom.staging.checkpoints import CREATED, RUNNING
@@ -116,7 +116,7 @@ def track_load_sessions(
             F.struct("event_no", "status").alias("last_entry"),
         )
         spells = _merge_spells(instants, slot)
-        stored = having_key(draft.read_or_empty(LOAD_SESSIONS, spells), batch, ["checkpoint_id"])
+        stored = draft.read_touched(LOAD_SESSIONS, spells, ["checkpoint_id"])
         numbered = (
             stored.unionByName(spells)
             .withColumn("after_pause", after_pause)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.dedup import ROW_NO
-from starloom.operators.joins import having_key
 from starloom.reconcile.recipes import clean
 from starloom.sources.store import Draft, Store
 from starloom.streaming.runner import first_sightings, publish_batches
@@ -25,7 +24,7 @@ _STATE = (ROW_NO, "order_status", "progress_at", "order_delivered_customer_date"
 
 def _upsert_states(draft: Draft, batch: DataFrame) -> None:
     arrived = batch.withColumn("records_seen", F.lit(1).cast("bigint"))
-    stored = having_key(draft.read_or_empty(ORDER_STATES, arrived), batch, ["order_id"])
+    stored = draft.read_touched(ORDER_STATES, arrived, ["order_id"])
     progress = F.struct("progress_at", ROW_NO)
     merged = (
         stored.unionByName(arrived)

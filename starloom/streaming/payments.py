@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starloom.functions.arithmetic import MONEY_TOTAL, or_zero
 from starloom.functions.dates import second_number
 from starloom.operators.frames import one_row_each, record, union_all
-from starloom.operators.joins import having_key
 from starloom.reconcile.recipes import ARRIVED_AT, clean
 from starloom.sources.registry import SOURCES
 from starloom.sources.store import Draft, Store
@@ -124,7 +123,7 @@ def match_payments(
 
     def rematch(draft: Draft, batch: DataFrame) -> None:
         def with_earlier(table: str, rows: DataFrame) -> DataFrame:
-            earlier = having_key(draft.read_or_empty(table, rows), batch, ["order_id"])
+            earlier = draft.read_touched(table, batch, ["order_id"])
             return rows.unionByName(earlier.select(*rows.columns))
 
         bought = batch.where(F.isnotnull("purchased_at")).select("order_id", "purchased_at")

@@ -99,7 +99,7 @@ def improvements(
 
     The struct ``stored`` holds the row that each displaces, or null.
     """
-    stored = union_all(draft.read_or_empty(table, rows) for table in tables)
+    stored = union_all(draft.read_touched(table, rows, key) for table in tables)
     wins = F.isnull("stored") | (F.col(order) < F.col("stored")[order])
     return with_stored(rows, stored, key).where(wins)
 

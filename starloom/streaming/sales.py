@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.arithmetic import MONEY_TOTAL, money_sum, or_zero
 from starloom.operators.dedup import ROW_NO, keep_first
 from starloom.operators.frames import union_all
-from starloom.operators.joins import having_key
+from starloom.operators.joins import possibly_touched
 from starloom.reconcile.recipes import clean
 from starloom.session import run_concurrently
 from starloom.sources.scratch import materialize
@@ -54,7 +54,7 @@ def enrich_sales(store: Store, staged_items: DataFrame, star: Star) -> None:
     keys = [f"{name}_key" for name in facts.MANDATORY_LOOKUPS]
 
     def load(draft: Draft, items: DataFrame) -> None:
-        sales = facts.first_items(items, headers)
+        sales = facts.first_items(items, possibly_touched(headers, items, ["order_id"]))
         sales = facts.link(sales, products, "product", "category_name_en")
         sales = facts.link(sales, sellers, "seller", "seller_state")
         sales = facts.with_computed_keys(sales).select(
@@ -101,7 +101,7 @@ def _update_daily_sales(draft: Draft, batch: DataFrame) -> None:
     items = batch.where(is_item).select(ROW_NO, *_ITEM, *_AMOUNTS.values())
     orders = batch.where(~is_item).select(ROW_NO, "order_id", "purchase_date")
     changes = union_all([orders, _count_items(draft, items)])
-    before = having_key(draft.read_or_empty(COUNTED_ORDERS, changes), changes, ["order_id"])
+    before = draft.read_touched(COUNTED_ORDERS, changes, ["order_id"])
     after = draft.upsert(COUNTED_ORDERS, _order_totals(before.unionByName(changes)), ["order_id"])
     moves = _contribution(after, 1).unionByName(_contribution(before, -1))
     add_to_totals(draft, DAILY_SALES, moves, "purchase_date")

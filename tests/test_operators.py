@@ -14,7 +14,7 @@ from starloom.operators.calendar import fill_calendar
 from starloom.operators.dedup import drop_repeats, keep_first, keep_last
 from starloom.operators.frames import differs
 from starloom.operators.graph import connected_components
-from starloom.operators.joins import having_key, lacking_key, lookup, lookup_as_of
+from starloom.operators.joins import having_key, lacking_key, lookup, lookup_as_of, touched_rows
 from starloom.operators.ordering import exact_median, with_previous, with_running_totals
 from starloom.operators.similarity import join_within_edits
 from starloom.operators.validation import require_columns, select_names
@@ -88,9 +88,19 @@ def test_key_filters_never_multiply_rows(spark):
     rows = frame(spark, "key string", [("a",), ("b",), (None,), ("",)])
     others = frame(spark, "key string", [("a",), ("a",), (None,)])
     assert tuples(having_key(rows, others, ["key"])) == [("a",), (None,)]
+    assert tuples(touched_rows(rows, others, ["key"])) == [("a",), (None,)]
     assert tuples(lacking_key(rows, others, ["key"])) == [("",), ("b",)]
 
 
+def test_untouched_rows_are_dropped_before_the_shuffle(spark, many_tasks):
+    touched = touched_rows(spark.range(2_000_000), spark.range(0, 3_000_000, 20), ["id"])
+    # With this many keys, some hundred others collide in the bitmap and must go in the exact join.
+    totals = touched.agg(F.count("*"), F.max(F.col("id") % 20))
+    assert tuples(totals) == [(100_000, 0)]
+    below_exact_join = final_plan(totals).partition("SortMergeJoin")[2]
+    assert "BroadcastHashJoin" in below_exact_join.partition("Exchange")[2]
+
+
 def test_comparison_with_a_stored_row_takes_nulls_as_equal(spark):
     rows = [(1, None, {"a": 1, "b": None}), (2, None, {"a": 2, "b": 0}), (3, 0, None)]
     rows = frame(spark, "a int, b int, stored struct<a: int, b: int>", rows)
