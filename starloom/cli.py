@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import ReconcileError, StarloomError
-from starloom.jobs import JOBS
+from starloom.jobs import JOBS, with_date
 from starloom.plans.full_run import run_full_load, summarize_quality
 from starloom.plans.nightly_run import merge_staged
 from starloom.reconcile.phase import outcome_report, run_reconcile
@@ -93,7 +93,8 @@ def _job(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one ready-made job on a store or on a folder of Parquet tables."""
     if args.publish_to:
         spark.conf.set(STORE_SETTING, args.publish_to)
-    return JOBS[args.name](spark, args.data)
+    job = with_date(JOBS[args.name], args.date) if args.date else JOBS[args.name]
+    return job(spark, args.data)
 
 
 _ARGUMENTS = {
@@ -107,6 +108,10 @@ _ARGUMENTS = {
         "default": date.today(),
         "help": "day from which new dimension rows are valid (default: today)",
     },
+    "--date": {
+        "type": date.fromisoformat,
+        "help": "the job's load date, or the day up to which a model learns",
+    },
     "--sources": {"nargs": "+", "choices": SOURCES, "metavar": "SOURCE", "help": "%(choices)s"},
     "--files-per-batch": {"type": int, "help": "files that are staged and committed together"},
     "--single-line": {
@@ -133,7 +138,7 @@ _COMMANDS = {
     "export": (_export, "store"),
     "tables": (_tables, "store"),
     "sql": (_sql, "store", "statement"),
-    "job": (_job, "name", "data", "--publish-to"),
+    "job": (_job, "name", "data", "--date", "--publish-to"),
 }
 
 

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.errors import StarloomError
+
 Job = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = (
@@ -34,3 +38,12 @@ def jobs_of(package: str) -> dict[str, Job]:
 
 
 JOBS = {name: job for package in PACKAGES for name, job in jobs_of(package).items()}
+
+
+def with_date(job: Job, day: date) -> Job:
+    """The job with another load date or, for a model, another day up to which it learns."""
+    parameters = inspect.signature(job).parameters.values()
+    dated = [parameter.name for parameter in parameters if isinstance(parameter.default, date)]
+    if not dated:
+        raise StarloomError(f"{job.__name__} takes no single date")
+    return partial(job, **dict.fromkeys(dated, day))

@@ -16,9 +16,11 @@ from starloom.sources.tables import read_table
 from starloom.warehouse.star import DEFAULT_LOAD_DATE
 
 
-def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_full_run(
+    spark: SparkSession, data_dir: str, load_date: date = DEFAULT_LOAD_DATE
+) -> DataFrame:
     """Load everything from the deliveries and return the quality scores of the six tables."""
-    scores = run_full_load(Store.for_jobs(spark), DeliveryTable.read(spark, data_dir))
+    scores = run_full_load(Store.for_jobs(spark), DeliveryTable.read(spark, data_dir), load_date)
     return scores.drop("file_name")
 
 

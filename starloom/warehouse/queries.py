@@ -86,10 +86,12 @@ def fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, ORDERS).loaded
 
 
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load(
+    spark: SparkSession, data_dir: str, load_date: date = DEFAULT_LOAD_DATE
+) -> DataFrame:
     """Publish the whole star, and report the rows, keys and use of each published table."""
     store = Store.for_jobs(spark)
-    load_warehouse(store, CleanTables.from_folder(spark, data_dir))
+    load_warehouse(store, CleanTables.from_folder(spark, data_dir), load_date)
     return key_usage(store.snapshot())
 
 

@@ -54,6 +54,12 @@ def test_a_stream_that_publishes_to_a_store_resumes_there(store, odd_dir, config
         assert store.snapshot().version == 1
 
 
+def test_only_dated_jobs_take_a_date(odd_dir, capsys):
+    assert main(["job", "dim_seller", odd_dir, "--date", "2031-05-06"]) == 0
+    assert "2031-05-06" in capsys.readouterr().out
+    assert main(["job", "dim_payment", odd_dir, "--date", "2031-05-06"]) == 1
+
+
 def test_a_failure_is_logged_and_gives_a_nonzero_status(store, caplog):
     assert main(["warehouse", store.root]) == 1
     assert "there is no table" in caplog.text
