@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
 
-# The most 64-bit words that a bitmap of keys can have, and so the most rows that it broadcasts.
-_BITMAP_WORDS = 2**22
+# This many bits of a key's hash choose a word of the bitmap, so it broadcasts at most 2^22 rows.
+_WORD_BITS = 22
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -52,7 +52,7 @@ def possibly_touched(table: DataFrame, changes: DataFrame, key: Sequence[str]) -
     must have the same types on both sides.
     """
     digest = F.xxhash64(*key)
-    word = F.pmod(F.shiftright(digest, 6), _BITMAP_WORDS)
+    word = F.shiftrightunsigned(digest, 64 - _WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, 64).cast("int"))
     bitmap = changes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)

@@ -26,10 +26,11 @@ _BUCKET_DEGREES = 0.01
 
 def prefix_centroids(geolocation: DataFrame) -> DataFrame:
     """Per postal prefix, the median of its reconciled map points and their commonest city."""
-    points = geolocation.toDF(*[name.removeprefix("geolocation_") for name in geolocation.columns])
+    names = [name.removeprefix("geolocation_") for name in geolocation.columns]
+    # Filters come after the write: pushed below the cleaning, each would parse the text again.
+    points = materialize(geolocation.toDF(*names)).where(is_filled(ZIP_PREFIX))
     for axis, bounds in COUNTRY_BOX.items():
         points = points.where(F.col(axis).between(*bounds))
-    points = materialize(points.where(is_filled(ZIP_PREFIX)))
     coordinates = points.unpivot(ZIP_PREFIX, list(COUNTRY_BOX), "axis", "degrees")
     medians = (
         exact_median(coordinates, [ZIP_PREFIX, "axis"], "degrees", _BUCKET_DEGREES)
@@ -89,10 +90,11 @@ def spelling_suggestions(
 
     def spellings(rows: DataFrame, prefix: str, city: str, count: str) -> DataFrame:
         state, name = F.col(f"{prefix}_state"), F.col(f"{prefix}_city")
+        is_named = (state != NO_STATE) & ~name.isin("", UNKNOWN)
         return (
             rows.groupBy(state.alias("customer_state"), name.alias(city))
-            .agg(F.count("*").alias(count))
-            .where((F.col("customer_state") != NO_STATE) & ~F.col(city).isin("", UNKNOWN))
+            .agg(F.count_if(is_named).alias(count))
+            .where(F.col(count) > 0)
         )
 
     typed = spellings(customers, "customer", "customer_city", "customer_rows")

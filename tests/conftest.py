@@ -15,8 +15,8 @@ from tests.support import Run, dicts, write_tables
 
 # The tests run thousands of tiny jobs, which never repay the optimising compiler.
 _JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
-    " -Xms4g -XX:MetaspaceSize=1g -XX:+UseTransparentHugePages"
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+    " -XX:+UseParallelGC -XX:MetaspaceSize=1g -XX:+UseTransparentHugePages"
 )
 
 
