@@ -55,6 +55,18 @@ def map_texts(
     return F.arrow_udf(apply, return_type)(utf8(text))
 
 
+def per_task(prepare: Callable[[], Callable]) -> Callable:
+    """Stand in for the function that ``prepare`` returns, which each task then builds once."""
+    prepared = []
+
+    def call(texts: list[bytes]):
+        if not prepared:
+            prepared.append(prepare())
+        return prepared[0](texts)
+
+    return call
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts, as numbers into the batch's vocabulary."""
