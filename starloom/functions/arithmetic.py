@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(20,2)"
+PERCENTAGE = "decimal(9,2)"
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_PRECISION = 14

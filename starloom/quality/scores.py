@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.arithmetic import percentage
+from starloom.functions.arithmetic import PERCENTAGE, percentage
 from starloom.operators.dedup import keep_last
 from starloom.operators.frames import one_row_each, record
 from starloom.operators.ordering import with_previous
@@ -32,7 +32,9 @@ REPORT_SCHEMA = f"""struct<
     extra_metrics: map<string, variant>
 >"""
 
-_NUMBER = "decimal(28,9)"
+# Measurements that fit this type are scored exactly, and all others in double precision.
+_EXACT = "decimal(28,9)"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_reports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -44,30 +46,48 @@ def read_reports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def _parsed(reports: DataFrame) -> DataFrame:
     """Add the struct ``report``, which is null unless the text is exactly one JSON object."""
     # The parser stops after the first value. Only a marker behind it shows that nothing followed.
-    marked = F.concat(F.lit("["), "report_json", F.lit(', "end"]'))
-    is_whole = F.try_variant_get("marked", "$[1]", "string") == "end"
-    report = F.when(is_whole, F.try_variant_get("marked", "$[0]", REPORT_SCHEMA))
-    return reports.withColumn("marked", F.try_parse_json(marked)).withColumn("report", report)
+    marked = F.concat(F.lit("["), "report_json", F.lit(', {"status": "end"}]'))
+    both = f"array<{REPORT_SCHEMA}>"
+    # Variants refuse an object that repeats a key, although that is valid JSON.
+    with_repeated_keys = F.from_json(marked, both, _STRICT_JSON)
+    values = F.coalesce(F.try_parse_json(marked).try_cast(both), with_repeated_keys)
+    is_whole = (F.size("values") == 2) & (F.get("values", 1)["status"] == "end")
+    report = F.when(is_whole, F.get("values", 0))
+    return reports.withColumn("values", values).withColumn("report", report)
 
 
 def _measurement(value: Column) -> Column:
-    """A JSON number that isn't negative, since -1 marks an absent column; else null."""
-    number = F.to_json(value).try_cast(_NUMBER)
-    return F.when(number >= 0, number)
+    """The text of a JSON number that isn't negative, since -1 marks an absent column; else null."""
+    text = F.to_json(value)
+    return F.when(text.try_cast("double") >= 0, text)
 
 
 def _measurements(counts: Column) -> Column:
-    usable = F.array_compact(F.transform(F.map_values(counts), _measurement))
-    return F.coalesce(usable, F.array().cast(f"array<{_NUMBER}>"))
+    """The usable values of an object. Of a repeated key, the last counts."""
+    names = F.reverse(F.map_keys(counts))
 
+    def if_last(value: Column, place: Column) -> Column:
+        return F.when(F.array_position(names, names[place]) == place + 1, _measurement(value))
 
-def _total(*measurements: str) -> Column:
-    zero = F.lit(0).cast(_NUMBER)
-    return F.aggregate(F.concat(*measurements), zero, lambda a, b: (a + b).try_cast(_NUMBER))
+    usable = F.array_compact(F.transform(F.reverse(F.map_values(counts)), if_last))
+    return F.coalesce(usable, F.array().cast("array<string>"))
+
+
+def _total(measurements: Column, number_type: str) -> Column:
+    """The sum in a type, or null if it doesn't fit."""
+
+    def add(total: Column, text: Column) -> Column:
+        return (total + text.try_cast(number_type)).try_cast(number_type)
+
+    return F.aggregate(measurements, F.lit(0).cast(number_type), add)
 
 
 def _share_without(flaws: Column, cells: Column) -> Column:
-    return percentage(cells - flaws, cells)
+    """The percentage of ``cells`` that the sum of some measurements leaves."""
+    approximate = 100 - F.try_divide(100 * _total(flaws, "double"), cells)
+    exact = percentage(cells - _total(flaws, _EXACT), cells)
+    fits = F.isnotnull(approximate.try_cast(PERCENTAGE))
+    return F.when(fits, F.coalesce(exact, approximate.try_cast(PERCENTAGE)))
 
 
 def score_reports(reports: DataFrame) -> DataFrame:
@@ -93,16 +113,18 @@ def score_reports(reports: DataFrame) -> DataFrame:
     )
     rows, loaded, job_name = F.col("transformed_rows"), F.col("loaded_rows"), F.col("job_name")
     rules = F.size("domain_violations") + F.size("range_violations")
-    penalties = _total("extra_metrics")
-    not_loaded = F.when(loaded >= rows, 0).otherwise(rows - loaded)
-    inconsistent = F.when(penalties > 0, F.least(penalties, rows)).otherwise(not_loaded)
+    penalties = _total(F.col("extra_metrics"), "double")
+    violations = F.concat("domain_violations", "range_violations")
+    gaps = F.concat("null_required", "empty_required")
     scores = {
-        "validity": _share_without(_total("domain_violations", "range_violations"), rows * rules),
-        "completeness": _share_without(
-            _total("null_required", "empty_required"), rows * F.size("null_required")
+        "validity": _share_without(violations, rows * rules),
+        "completeness": _share_without(gaps, rows * F.size("null_required")),
+        "consistency": (
+            F.when(penalties == 0, percentage(F.when(loaded > rows, rows).otherwise(loaded), rows))
+            .when(penalties < rows, _share_without(F.col("extra_metrics"), rows))
+            .otherwise(percentage(F.lit(0), rows))
         ),
-        "consistency": _share_without(inconsistent, rows),
-        "uniqueness": _share_without(F.col(DUPLICATES), rows),
+        "uniqueness": _share_without(F.array(DUPLICATES), rows),
     }
     table_type = (
         F.when(job_name.contains("dim_"), "dimension")

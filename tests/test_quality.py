@@ -10,6 +10,7 @@ from starloom.quality.constraints import HISTORY_CONSTRAINTS, Constraint, count_
 from starloom.quality.report import Suite, build_report
 from starloom.quality.rules import Metric, Range, Rules, measure
 from starloom.quality.scores import SCORES, read_reports, score_reports
+from starloom.quality.suites import SUITES
 from tests.support import dicts, frame, tuples
 
 
@@ -77,11 +78,30 @@ def test_only_gaps_duplicates_and_lost_rows_warn(spark, keys, loaded_rows, statu
     assert dicts(built)[0]["status"] == status
 
 
-def test_a_flawless_table_scores_100_wherever_it_has_a_rule(spark):
-    checks = {"null_required": {"a": 0}, "empty_required": {"a": 0}, "duplicate_business_keys": 0}
-    assert scores_of(
-        spark, report(717, 717, **checks), report(28, 28, range_violations={"a": 0}, **checks)
-    ) == [(None, 100, 100, 100, "OK"), (100, 100, 100, 100, "OK")]
+def test_a_flawless_load_scores_100_wherever_its_suite_has_a_rule(spark):
+    # Rows in and out, and the validity, of a complete load of real size.
+    loads = {
+        "dim_customer": (99_441, 96_096, 100),
+        "dim_date": (718, 717, None),
+        "dim_payment": (103_886, 28, 100),
+        "dim_product": (32_951, 32_951, None),
+        "dim_seller": (3_095, 3_095, 100),
+        "fact_sale_item": (112_650, 112_650, 100),
+    }
+    texts, expected = [], []
+    for table, (source_rows, rows, validity) in loads.items():
+        rules = SUITES[table].transformed
+        checked = (rules.required, rules.required, rules.domains, rules.ranges)
+        names = ("null_required", "empty_required", "domain_violations", "range_violations")
+        checks = {name: dict.fromkeys(own, 0) for name, own in zip(names, checked, strict=True)}
+        written = report(rows, rows, duplicate_business_keys=0, **checks)
+        written["counts"]["source_rows"] = source_rows
+        written.update(job_name=f"dq_{table}", loaded_table_name=table)
+        texts.append((json.dumps(written),))
+        kind = "dimension" if table.startswith("dim") else "fact"
+        counts = source_rows, rows, rows
+        expected.append((f"dq_{table}", table, kind, *counts, validity, 100, 100, 100, "OK"))
+    assert tuples(score_reports(frame(spark, "report_json string", texts))) == expected
 
 
 def test_scores_ignore_absent_columns_and_round_halves_up(spark):
@@ -103,6 +123,24 @@ def test_extra_metrics_replace_the_consistency_score(spark):
     assert [consistency for _, _, consistency, _, _ in scored] == [95, 0, 90]
 
 
+def test_measurements_of_any_size_count(spark):
+    penalties = [{"a": 1e20}, {"a": 1e-12}, {"a": 1e308, "b": 1e308}, {"a": -1e-12}, {"a": -1e20}]
+    scored = scores_of(spark, *[report(10, 5, extra_metrics=own) for own in penalties])
+    assert [consistency for _, _, consistency, _, _ in scored] == [0, 100, 0, 50, 50]
+    huge = [report(rows, null_required={"a": 1e20, "b": 0}) for rows in (10**18, 10)]
+    assert [completeness for _, completeness, *_ in scores_of(spark, *huge)] == [-4900, None]
+
+
+def test_of_a_repeated_key_the_last_counts(spark):
+    text = json.dumps(report(null_required={"a": 50, "b": 1, "c": 3}, duplicate_business_keys=7))
+    repeated = '{"status": "old", ' + text[1:].replace('"c"', '"a"')
+    broken = repeated[:-1], repeated + "]", repeated.replace('"', "'")
+    assert scores_of(spark, repeated, *broken) == [
+        (None, 98, 100, 93, "OK"),
+        *[(None, None, None, None, "UNREADABLE")] * 3,
+    ]
+
+
 def test_empty_tables_and_broken_reports_have_no_scores(spark):
     whole = json.dumps(report())
     broken = [whole[:-1], whole + " x", f"{whole},{whole}", "", "null", "[]", '{"counts": 3}']
