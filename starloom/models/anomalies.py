@@ -33,9 +33,6 @@ SIGNALS = (
 )
 MIN_SPREAD = 0.25
 
-# A product needs this many sales for a usual price of its own; else its category's stands in.
-MIN_PRODUCT_SALES = 3
-
 _QUANTILES = [0.05, 0.5, 0.95]
 # In a normal distribution the outer two lie this many deviations from the middle.
 _TAIL_DEVIATIONS = 1.645
@@ -47,7 +44,7 @@ def _log(value: Column) -> Column:
     return F.log(F.when(value > 0, value))
 
 
-def _item_signals(items: DataFrame, products: DataFrame) -> DataFrame:
+def _item_signals(items: DataFrame, products: DataFrame, min_product_sales: int) -> DataFrame:
     """Per order, its oddest price against the product's, and freight against the weight's."""
     numbered = with_order_id(items).where(F.isnotnull("order_item_id"))
     weight_class = F.floor(2 * _log(F.col("product_weight_g"))).alias("weight_class")
@@ -65,7 +62,7 @@ def _item_signals(items: DataFrame, products: DataFrame) -> DataFrame:
     )
     compared = sold
     for peers, value, name, min_rows in (
-        ("product_id", "price", "product_price", MIN_PRODUCT_SALES),
+        ("product_id", "price", "product_price", min_product_sales),
         ("product_category_name", "price", "category_price", 1),
         ("weight_class", "freight", "class_freight", 1),
     ):
@@ -120,15 +117,18 @@ def score_orders(
     payments: DataFrame,
     products: DataFrame,
     threshold: float = 6.0,
+    min_product_sales: int = 3,
 ) -> DataFrame:
     """Per order: each signal's deviation from the usual, their combined score, and the main one.
 
     Deviations are measured against medians and quantiles, which the anomalies themselves can't
-    shift. The score is their Euclidean length, so several mild oddities add up.
+    shift. The score is their Euclidean length, so several mild oddities add up. A price is compared
+    with its product's median, or with its category's if the product has fewer than
+    ``min_product_sales`` sales.
     """
     signals = materialize(
         _timeline_signals(orders)
-        .join(_item_signals(items, products), "order_id", "left")
+        .join(_item_signals(items, products, min_product_sales), "order_id", "left")
         .join(_payment_signals(payments), "order_id", "left")
         .withColumn("paid_share", _log(F.col("paid")) - _log(F.col("billed")))
         .select("order_id", *SIGNALS)

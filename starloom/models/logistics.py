@@ -22,45 +22,64 @@ Point = tuple[float, float]
 
 # Carriers charge a bulky parcel one kilogram for this many cubic centimetres.
 CUBIC_CM_PER_KG = 6000
-# Beyond these a measure is taken for a typing error, and treated as unknown.
-MAX_PARCEL_KG = 100
-MAX_INSURED_PRICE = 10_000
+# A measure is fully trusted up to this many times the 95th percentile of its kind.
+DOUBT_FACTOR = 12.0
+# Reweighted fits turn least squares into a Huber loss that is linear beyond this relative error.
+ROBUST_FITS = 3
+HUBER_ERROR = 0.25
 
 # A seller's own record counts half once it covers this many orders.
 SELLER_PRIOR_ORDERS = 3
 
 
-def _plausible(value: Column, limit: float) -> Column:
-    return F.when((value > 0) & (value <= limit), value)
+def _trust(measure: Column, usual: float, doubt_factor: float) -> Column:
+    """1 for ordinary values. Where a typing error becomes likely, it fades over two doublings."""
+    doublings = F.log2(F.greatest(measure / (doubt_factor * usual), F.lit(1.0)))
+    return F.when(measure > 0, F.greatest(1 - doublings / 2, F.lit(0.0))).otherwise(0.0)
 
 
-def estimate_freight(routed_sales: DataFrame, learn_before: date) -> DataFrame:
+def estimate_freight(
+    routed_sales: DataFrame, learn_before: date, doubt_factor: float = DOUBT_FACTOR
+) -> DataFrame:
     """Predict the freight of the sales from ``learn_before`` on, from size, price and distance.
 
-    A first fit on logarithms shrugs off absurd charges. It then sets the scale of each row for a
-    second fit, which has the additive form of a real tariff.
+    The model has the additive form of a real tariff, and no value is discarded or clipped. As far
+    as a measure is trusted it counts in proportion, and for the rest through its logarithm, so the
+    data decide what a parcel far beyond the usual costs. Absurd charges are tamed by a robust loss,
+    starting from a fit on logarithms.
     """
     sides = [F.col(f"product_{side}_cm").cast("double") for side in ("length", "height", "width")]
+    measures = {
+        "kg": F.col("product_weight_g") / 1000,
+        "bulk_kg": math.prod(sides) / CUBIC_CM_PER_KG,
+        "insured": F.col("price").cast("double"),
+    }
     parcels = materialize(
         routed_sales.select(
             *(NATURAL_KEY, "freight_value", "purchase_date"),
-            _plausible(F.col("product_weight_g") / 1000, MAX_PARCEL_KG).alias("kg"),
-            _plausible(math.prod(sides) / CUBIC_CM_PER_KG, MAX_PARCEL_KG).alias("bulk_kg"),
-            _plausible(F.col("price").cast("double"), MAX_INSURED_PRICE).alias("insured"),
+            *[F.when(value > 0, value).alias(name) for name, value in measures.items()],
             (F.col("distance_km") / 1000).alias("distance"),
         )
     )
-    charged_kg, distance = F.greatest("kg", "bulk_kg"), F.col("distance")
-    factors = [F.col("kg"), F.col("bulk_kg"), F.col("insured"), distance]
-    tariff = [term for factor in factors for term in with_gap_flag(factor)]
+    freight, is_known = F.col("freight_value").cast("double"), F.col("purchase_date") < learn_before
+    known, distance = parcels.where(is_known & (freight > 0)), F.col("distance")
+
+    trusted, tariff = {}, with_gap_flag(distance)
+    for name, usual in zip(measures, known.approxQuantile(list(measures), [0.95], 1e-4)):
+        trust = _trust(F.col(name), float(f"{max(usual, default=1):.2g}"), doubt_factor)
+        trusted[name] = trust * F.col(name)
+        tariff += [trusted[name], 1 - trust, (1 - trust) * F.log1p(name)]
+    charged_kg = F.greatest(trusted["kg"], trusted["bulk_kg"])
     tariff += [charged_kg, charged_kg * distance, F.when(distance.isNull(), charged_kg)]
 
-    freight, is_known = F.col("freight_value").cast("double"), F.col("purchase_date") < learn_before
-    known = parcels.where(is_known & (freight > 0))
     logarithms = [F.log1p(term.cast("double")) for term in tariff]
     rough = F.exp(fit_linear(known, logarithms, F.log(freight)).prediction)
-    fit = fit_linear(known, tariff, F.least(freight, 3 * rough), weight=rough**-2)
-    predicted = F.round(F.greatest(fit.prediction, F.lit(0.0)), PREDICTION_DECIMALS)
+    known, estimate = known.withColumn("rough", rough), F.col("rough")
+    for _ in range(ROBUST_FITS):
+        error = F.abs(freight - estimate) / F.col("rough")
+        weight = F.col("rough") ** -2 / F.greatest(error, F.lit(HUBER_ERROR))
+        estimate = fit_linear(known, tariff, freight, weight).prediction
+    predicted = F.round(F.greatest(estimate, F.lit(0.0)), PREDICTION_DECIMALS)
     return parcels.where(~is_known).select(
         NATURAL_KEY, "freight_value", predicted.alias("predicted_freight")
     )

@@ -9,8 +9,10 @@ import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.models import queries
+from starloom.models.logistics import estimate_freight
 from starloom.models.queries import LEARN_BEFORE
 from starloom.models.reviews import OTHER_COMPLAINTS
 from tests.marketplace import odd_tables, tidy_tables
@@ -52,6 +54,22 @@ def test_freight_estimates_beat_the_median_by_far(run, sales):
     assert error <= 0.65 * sum(abs(charge - median) for charge, _ in judged)
 
 
+def test_a_very_heavy_parcel_is_priced_by_its_weight_despite_absurd_charges(spark):
+    number = F.col("id")
+    kg = F.when(number < 2, 101 + 29 * number).otherwise(number % 40)
+    sales = spark.range(600).select(
+        number.alias("natural_key"),
+        F.when(number % 50 == 7, 90_000).otherwise(8 + 2 * kg).alias("freight_value"),
+        F.date_sub(F.lit(LEARN_BEFORE), (number >= 2).cast("int")).alias("purchase_date"),
+        (1000 * kg).alias("product_weight_g"),
+        *[F.lit(10).alias(f"product_{side}_cm") for side in ("length", "height", "width")],
+        (number % 97 + 1).alias("price"),
+        (number % 89).alias("distance_km"),
+    )
+    predicted = tuples(estimate_freight(sales, LEARN_BEFORE), "predicted_freight")
+    assert [freight for (freight,) in predicted] == pytest.approx([210, 268], rel=0.05)
+
+
 @runs_of("product_category_imputation", ["large_sample_dir"])
 def test_held_out_categories_are_mostly_recognised(run):
     rows = run.rows
