@@ -20,18 +20,22 @@ _CUSTOMER, _PRODUCT = "customer_natural_key", "product_natural_key"
 # How many purchases' worth of the general taste every customer starts with.
 GENERAL_TASTE = 3.0
 
-# Customers look the lists up by the page, and most need only the first.
+# Customers look the lists up by the page, and most need only the first. A page is copied for each
+# salt whose customers need it, so that they don't all meet under one key.
 _PAGE_SIZE = 32
+_PURCHASES_PER_SALT = 100_000
+_MIN_SALTS = 8
 
 
-def _best_seller_lists(listed: DataFrame) -> DataFrame:
-    """Each product's ``place`` and ``page`` on each of its lists, by its number of buyers."""
+def _best_seller_pages(listed: DataFrame) -> DataFrame:
+    """Each ``page`` of each list: its ``entries``, the products by their number of buyers."""
     popularity = listed.groupBy("list", _PRODUCT).agg(F.count("*").alias("buyers"))
     amounts = {"places": F.lit(1), "buyers": F.col("buyers")}
     ranked = with_running_totals(popularity, ["list"], [F.desc("buyers"), _PRODUCT], amounts)
     place = F.col("running_places")
     page = F.ceil(place / _PAGE_SIZE).alias("page")
-    return ranked.select("list", page, place.alias("place"), _PRODUCT, "buyers", "total_buyers")
+    entries = F.collect_list(F.struct(place.alias("place"), _PRODUCT, "buyers"))
+    return ranked.groupBy("list", page, "total_buyers").agg(entries.alias("entries"))
 
 
 def recommend_products(sales: DataFrame, categories: DataFrame, top: int = 10) -> DataFrame:
@@ -48,17 +52,22 @@ def recommend_products(sales: DataFrame, categories: DataFrame, top: int = 10) -
     purchases = max(owned.count(), 1)
     # Every purchase counts on its category's list and on the overall one, whose name is null.
     listed = owned.withColumn("list", F.explode(F.array("category", F.lit(None))))
-    depth = F.col("owned") + top
+    depth, salts = F.col("owned") + top, _MIN_SALTS + purchases // _PURCHASES_PER_SALT
     pages = (
         listed.groupBy(_CUSTOMER, "list")
         .agg(F.count("*").alias("owned"))
         .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE_SIZE))))
+        .withColumn("salt", F.pmod(F.xxhash64(_CUSTOMER), salts))
     )
+    pages, salted_page = materialize(pages), ["list", "page", "salt"]
+    needed = pages.select(*salted_page).distinct()
+    copies = lookup(needed, _best_seller_pages(listed), ["list", "page"], "inner")
     own_taste = F.when(F.isnotnull("list"), F.col("owned") / F.col("total_buyers"))
     appeal = F.col("buyers") * (or_zero(own_taste) + GENERAL_TASTE / purchases)
     candidates = (
-        lookup(pages, _best_seller_lists(listed), ["list", "page"], "inner")
-        .where(F.col("place") <= depth)
+        lookup(pages, copies, salted_page, "inner")
+        .withColumn("entries", F.filter("entries", lambda entry: entry["place"] <= depth))
+        .select(_CUSTOMER, "list", "owned", "total_buyers", F.inline("entries"))
         .groupBy(_CUSTOMER, _PRODUCT)
         .agg(F.max(appeal).alias("score"))
         .join(owned, [_CUSTOMER, _PRODUCT], "left_anti")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.arithmetic import MONEY_TOTAL, money_sum, or_zero, ratio, rounded_ratio
+from starloom.functions.arithmetic import MONEY_TOTAL, money_sum, ratio, rounded_ratio
 from starloom.functions.dates import month_of
 from starloom.functions.payments import installment_count
 from starloom.operators.joins import lookup
@@ -40,29 +40,32 @@ def allocate_payments(sales: DataFrame, payments: DataFrame) -> DataFrame:
     """Split each order's amount paid over its items by price, exactly to the cent.
 
     Negative prices weigh nothing, and if nothing weighs anything the items share equally. What
-    rounding leaves over goes to the first item. Order totals are aggregated and looked up rather
-    than windowed, so an order of any size is spread over many tasks.
+    rounding leaves over goes to the first item. Each order is settled on one row per distinct
+    price, so the items are shuffled once, and an order of any size is spread over many tasks.
     """
     items = materialize(sales.select(NATURAL_KEY, "order_id", "order_item_id", "price"))
     weight, paid = F.greatest("price", F.lit(0)), F.col("order_paid")
+    by_price = rounded_ratio(paid * weight, F.col("weights"), precision=20, scale=2)
+    share = F.coalesce(by_price, rounded_ratio(paid, F.col("items"), precision=20, scale=2))
+    whole_order = Window.partitionBy("order_id")
+    totals = {
+        "weights": F.sum(weight * F.col("count")).over(whole_order).cast(MONEY_TOTAL),
+        "items": F.sum("count").over(whole_order),
+        "order_paid": F.col("payment_value"),
+    }
     orders = (
-        items.groupBy("order_id")
-        .agg(F.sum(weight).cast(MONEY_TOTAL).alias("weights"), F.count("*").alias("items"))
+        items.groupBy("order_id", "price")
+        .agg(F.count("*").alias("count"), F.min("order_item_id").alias("first_item"))
         .join(payment_totals(payments), "order_id", "left")
-        .select("order_id", "weights", "items", F.col("payment_value").alias("order_paid"))
-    )
-    by_price = rounded_ratio(paid * weight, F.col("weights"), precision=20, scale=2)
-    equally = rounded_ratio(paid, F.col("items"), precision=20, scale=2)
-    shares = lookup(items, orders, ["order_id"]).withColumn("share", F.coalesce(by_price, equally))
-    remainders = (
-        shares.groupBy("order_id")
+        .withColumns(totals)
+        .groupBy("order_id", *totals)
         .agg(
-            F.min("order_item_id").alias("order_item_id"),
-            (F.max(paid) - F.sum("share")).alias("remainder"),
+            F.min("first_item").alias("first_item"),
+            money_sum(share * F.col("count")).alias("shared_out"),
         )
-        .where(F.col("remainder") != 0)
     )
-    allocated = (F.col("share") + or_zero("remainder")).cast(MONEY_TOTAL)
-    return lookup(shares, remainders, ["order_id", "order_item_id"]).select(
+    remainder = F.when(F.col("order_item_id") == F.col("first_item"), paid - F.col("shared_out"))
+    allocated = (share + remainder.otherwise(0)).cast(MONEY_TOTAL)
+    return lookup(items, orders, ["order_id"]).select(
         NATURAL_KEY, "order_id", "price", paid, allocated.alias("allocated_payment")
     )
