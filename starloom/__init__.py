@@ -1,3 +1,7 @@
 """Starloom: marketplace CSV deliveries to a checked star schema, on Apache Spark."""
 
-__version__ = "0.1.0"
+import logging
+
+__version__ = "0.2.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.errors import ReconcileError, StarloomError
+from starloom.errors import LoadError, ReconcileError, StarloomError
 from starloom.jobs import JOBS, with_date
 from starloom.plans.full_run import run_full_load, summarize_quality
 from starloom.plans.nightly_run import merge_staged
@@ -19,19 +20,28 @@ from starloom.session import build_session
 from starloom.sources.deliveries import DeliveryFolder
 from starloom.sources.registry import SOURCES
 from starloom.sources.store import FORMAT_OPTIONS, STORE_SETTING, Store
-from starloom.staging.phase import run_staging
-from starloom.streaming.deliveries import stage_new_files
+from starloom.staging.phase import run_staging, stage_in_batches
 from starloom.warehouse.exports import describe_exports, export_dimensions
-from starloom.warehouse.phase import load_warehouse
-from starloom.warehouse.star import PublishedStar
+from starloom.warehouse.phase import PUBLISHED, load_warehouse, reload_table, row_counts
+from starloom.warehouse.star import STAR_TABLES, PublishedStar
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 60
 
 
+def _named_pattern(argument: str) -> tuple[str, str]:
+    source_name, _, pattern = argument.partition("=")
+    if source_name not in SOURCES or not pattern:
+        raise ArgumentTypeError(f"expected SOURCE=PATTERN with one of {', '.join(SOURCES)}")
+    return source_name, pattern
+
+
 def _deliveries(spark: SparkSession, args: Namespace) -> DeliveryFolder:
-    return DeliveryFolder.read(spark, args.deliveries, args.multi_line)
+    patterns = defaultdict(list)
+    for source_name, pattern in args.files or []:
+        patterns[source_name].append(pattern)
+    return DeliveryFolder.read(spark, args.deliveries, patterns)
 
 
 def _full_load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -43,7 +53,7 @@ def _full_load(spark: SparkSession, args: Namespace) -> DataFrame:
 def _nightly_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage only the new files of a folder and merge them into every layer."""
     store = Store(spark, args.store)
-    stage_new_files(store, args.deliveries, None, args.files_per_batch, args.multi_line)
+    stage_in_batches(store, _deliveries(spark, args), args.files_per_batch, args.reload)
     return merge_staged(store, args.load_date)
 
 
@@ -72,6 +82,17 @@ def _warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     return summarize_quality(store)
 
 
+def _reload_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace one table of the star, unless that would empty it or cut sales loose."""
+    store = Store(spark, args.store)
+    reconciled = CleanTables.from_reconciled(store.snapshot())
+    result = reload_table(store, reconciled, args.table, args.load_date, args.strict)
+    if result.outcome != PUBLISHED:
+        counts = f"{result.offered_rows} rows offered, {result.orphan_rows} sales orphaned"
+        raise LoadError(f"{args.table}: {result.outcome}, {counts}")
+    return row_counts(store.snapshot())
+
+
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the published dimensions as CSV files."""
     store = Store(spark, args.store)
@@ -98,8 +119,9 @@ def _job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _ARGUMENTS = {
-    "deliveries": {"help": "folder with the delivered *.csv files"},
+    "deliveries": {"help": "folder with the delivered CSV files, plain or compressed"},
     "store": {"help": "root folder of the published tables"},
+    "table": {"choices": STAR_TABLES, "metavar": "table", "help": "one of: %(choices)s"},
     "statement": {"help": "tables go by their names, such as fact_sale_item"},
     "name": {"choices": JOBS, "metavar": "name", "help": "one of: %(choices)s"},
     "data": {"help": "a store, or a folder with <table>.parquet inputs"},
@@ -113,11 +135,16 @@ _ARGUMENTS = {
         "help": "the job's load date, or the day up to which a model learns",
     },
     "--sources": {"nargs": "+", "choices": SOURCES, "metavar": "SOURCE", "help": "%(choices)s"},
-    "--files-per-batch": {"type": int, "help": "files that are staged and committed together"},
-    "--single-line": {
-        "action": "store_false",
-        "dest": "multi_line",
-        "help": "no value holds a line break, so large files may be read in parallel",
+    "--files-per-batch": {
+        "type": int,
+        "default": 10_000,
+        "help": "files that are staged and committed together (default: %(default)s)",
+    },
+    "--files": {
+        "type": _named_pattern,
+        "nargs": "+",
+        "metavar": "SOURCE=PATTERN",
+        "help": "each source's files, such as orders='shop/o_*' (default: by the source's name)",
     },
     "--publish-to": {"help": "store that keeps the job's tables and progress (default: none)"},
     "--strict": {"action": "store_true", "help": "fail instead of setting files or sales aside"},
@@ -128,13 +155,14 @@ _ARGUMENTS = {
     "--format": {"choices": FORMAT_OPTIONS, "default": "parquet", "help": "format of the output"},
 }
 
-_INGEST = ("deliveries", "store", "--single-line")
+_INGEST = ("deliveries", "store", "--files")
 _COMMANDS = {
     "full-load": (_full_load, *_INGEST, "--load-date", "--strict", "--resume"),
-    "nightly-load": (_nightly_load, *_INGEST, "--load-date", "--files-per-batch"),
+    "nightly-load": (_nightly_load, *_INGEST, "--load-date", "--files-per-batch", "--reload"),
     "stage": (_stage, *_INGEST, "--sources", "--keep-going", "--reload"),
     "reconcile": (_reconcile, "store", "--sources", "--keep-going"),
     "warehouse": (_warehouse, "store", "--load-date", "--strict"),
+    "reload-table": (_reload_table, "table", "store", "--load-date", "--strict"),
     "export": (_export, "store"),
     "tables": (_tables, "store"),
     "sql": (_sql, "store", "statement"),

@@ -1,5 +1,11 @@
 """The errors that the jobs raise, one per phase."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# What a Spark job raises when it breaks.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class StarloomError(Exception):
     """Base class of all errors of this library."""
@@ -31,3 +37,15 @@ class MissingKeysError(LoadError):
     def __init__(self, blocking_rows: int):
         super().__init__(f"{blocking_rows} fact rows miss a mandatory dimension key")
         self.blocking_rows = blocking_rows
+
+
+class EmptyResultError(LoadError):
+    """A load would have replaced a published table with one that has no rows."""
+
+
+class OrphanedSalesError(LoadError):
+    """A load would have left sales with keys that their dimensions lack."""
+
+    def __init__(self, orphan_rows: int):
+        super().__init__(f"{orphan_rows} sales would point to missing dimension rows")
+        self.orphan_rows = orphan_rows

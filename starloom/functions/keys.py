@@ -17,6 +17,11 @@ def surrogate_key(natural_key: Column | str, *qualifiers: Column | str) -> Colum
     return F.md5(F.concat_ws("|", natural_key, *qualifiers))
 
 
+def later_version_key(natural_key: Column | str, valid_from: Column | str) -> Column:
+    """The key of any version of a member but its first, which has the member's own key."""
+    return F.concat_ws("-", surrogate_key(natural_key), valid_from)
+
+
 def date_key(day: Column | str) -> Column:
     """The key of a day in the date dimension. Facts compute it and so need no join per role."""
     return date_number(day).cast("string")

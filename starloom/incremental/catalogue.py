@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starloom.functions.arithmetic import or_zero
 from starloom.operators.dedup import ROW_NO, keep_last
 from starloom.operators.frames import differs, one_row_each, record, union_all
-from starloom.operators.joins import lacking_key, lookup, with_stored
+from starloom.operators.joins import having_key, lacking_key, lookup, with_stored
 from starloom.reconcile.recipes import ARRIVED_AT
 from starloom.reconcile.tables import CleanTables
+from starloom.sources.scratch import materialize
 from starloom.sources.store import Draft
 from starloom.warehouse.dimensions import (
     NATURAL_KEY,
@@ -32,14 +33,20 @@ def upsert_products(
     """Insert the new products of a load and overwrite the edited ones, keeping their keys.
 
     A product's last row counts. An unchanged product writes nothing, so a load may be repeated.
+    New products are appended; the table is rewritten only by a load that edits one.
     """
     latest = translate_products(keep_last(product_entries(products), [NATURAL_KEY]), translation)
     this_load = F.lit(load_no)
     incoming = latest.withColumns(
         {"inserted_load": this_load, "changed_load": this_load, "update_count": F.lit(0)}
     )
-    stored = draft.read_touched(PRODUCTS, incoming, [NATURAL_KEY])
-    compared = with_stored(incoming, stored, [NATURAL_KEY])
+    if PRODUCTS not in draft:
+        draft.replace(PRODUCTS, incoming)
+        return
+    incoming = materialize(incoming)
+    # A dimension that a full load has written has no load numbers yet.
+    stored = union_all([draft.read(PRODUCTS), incoming.limit(0)])
+    compared = with_stored(incoming, having_key(stored, incoming, [NATURAL_KEY]), [NATURAL_KEY])
     is_new = F.isnull("stored")
     changes = compared.where(differs(PRODUCT_ATTRIBUTES, "stored")).withColumns(
         {
@@ -47,13 +54,19 @@ def upsert_products(
             "update_count": F.when(is_new, 0).otherwise(or_zero("stored.update_count") + 1),
         }
     )
-    draft.upsert(PRODUCTS, changes.select(*incoming.columns), [NATURAL_KEY])
+    changes = materialize(changes.select(*incoming.columns))
+    if not changes.where("update_count > 0").isEmpty():
+        draft.replace(PRODUCTS, lacking_key(stored, changes, [NATURAL_KEY]).unionByName(changes))
+    elif not changes.isEmpty():
+        draft.append(PRODUCTS, changes)
 
 
 def add_members(draft: Draft, table: str, members: DataFrame) -> None:
     """Append the rows that a dimension of unchanging members, such as days, doesn't have yet."""
     stored = draft.read_or_empty(table, members)
-    draft.append(table, lacking_key(members, stored, ["surrogate_key"]))
+    new = materialize(lacking_key(members, stored, ["surrogate_key"]))
+    if table not in draft or not new.isEmpty():
+        draft.append(table, new)
 
 
 def late_members(staged: CleanTables) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.errors import LoadError
+from starloom.functions.keys import later_version_key
 from starloom.operators.dedup import keep_last
 from starloom.operators.frames import differs
-from starloom.operators.joins import lookup_as_of, with_stored
+from starloom.operators.joins import having_key, lookup_as_of, with_stored
 from starloom.quality.constraints import HISTORY_CONSTRAINTS, count_violations
 from starloom.reconcile.recipes import ARRIVED_AT
+from starloom.sources.monthly import MonthlyTable
 from starloom.sources.scratch import materialize
 from starloom.sources.store import Draft
 from starloom.warehouse.dimensions import NATURAL_KEY, Party, open_versions, with_natural_key
@@ -40,11 +42,12 @@ def address_history(rows: DataFrame, party: Party) -> DataFrame:
     moves = loads.withColumn("before", F.lag(F.struct(*party.address)).over(in_order)).where(
         differs(party.address, "before")
     )
-    valid_to = F.lead("valid_from").over(in_order)
+    valid_to, version_no = F.lead("valid_from").over(in_order), F.row_number().over(in_order)
+    later_key = F.when(version_no > 1, later_version_key(NATURAL_KEY, "valid_from"))
     return moves.select(
-        "surrogate_key",
+        F.coalesce(later_key, "surrogate_key").alias("surrogate_key"),
         NATURAL_KEY,
-        F.row_number().over(in_order).alias("version_no"),
+        version_no.alias("version_no"),
         *party.address,
         "valid_from",
         valid_to.alias("valid_to"),
@@ -61,7 +64,7 @@ def rebuild_history(draft: Draft, rows: DataFrame, party: Party) -> DataFrame:
 
 
 def merge_addresses(draft: Draft, rows: DataFrame, party: Party, load_date: date) -> None:
-    """Merge one load into the stored dimension, writing only the versions that open or close.
+    """Merge one load into the stored dimension, which is partitioned by month of ``valid_from``.
 
     A key's last row counts. An unchanged address writes nothing, so a load may be repeated. A
     second move on the same load date corrects that date's version instead of adding another. Only
@@ -69,18 +72,25 @@ def merge_addresses(draft: Draft, rows: DataFrame, party: Party, load_date: date
     """
     latest = keep_last(with_natural_key(rows, party.id_column), [NATURAL_KEY])
     incoming = open_versions(latest, party, F.lit(load_date))
+    table = MonthlyTable(party.dimension, ["surrogate_key"], "valid_from")
     if party.dimension not in draft:
-        verify_history(party.dimension, draft.upsert(party.dimension, incoming, ["surrogate_key"]))
+        verify_history(party.dimension, table.append(draft, incoming))
         return
-    stored = materialize(draft.read_touched(party.dimension, incoming, [NATURAL_KEY]))
+    incoming = materialize(incoming)
+    stored = materialize(having_key(draft.read(party.dimension), incoming, [NATURAL_KEY]))
     compared = with_stored(incoming, stored.where("is_current"), [NATURAL_KEY])
-    moved = compared.where(differs(party.address, "stored"))
+    is_later = F.col("stored.valid_from") != load_date
+    later_key = F.when(is_later, later_version_key(NATURAL_KEY, "valid_from"))
+    moved = compared.where(differs(party.address, "stored")).withColumn(
+        "surrogate_key", F.coalesce(later_key, "stored.surrogate_key", "surrogate_key")
+    )
     ended = F.col("stored").withField("valid_to", F.lit(load_date))
-    closed = F.when(ended["valid_from"] != load_date, ended.withField("is_current", F.lit(False)))
+    closed = F.when(is_later, ended.withField("is_current", F.lit(False)))
     versions = F.array_compact(F.array(F.struct(*incoming.columns), closed))
-    written = draft.upsert(party.dimension, moved.select(F.inline(versions)), ["surrogate_key"])
+    written = materialize(moved.select(F.inline(versions)))
     untouched = stored.join(written, "surrogate_key", "left_anti")
     verify_history(party.dimension, written.unionByName(untouched))
+    table.revise(draft, written)
 
 
 def sellers_as_of_sale(sales: DataFrame, seller_versions: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from starloom.incremental.schedule import LOAD_DATES, scheduled_loads
 from starloom.reconcile.tables import CleanTables
 from starloom.sources.store import Store
 from starloom.warehouse.dimensions import CUSTOMER, NATURAL_KEY, PAYMENT_PAIR, SELLER
+from starloom.warehouse.load import load_sales
 from starloom.warehouse.star import SALES, Star, open_star
 
 
@@ -78,10 +79,10 @@ def fact_month_backfill(
     """Store the fact by month as of a day, backfill the later rows, and compare each month."""
     store, staged = Store.temporary(spark), CleanTables.from_folder(spark, data_dir)
     stored_load, late_load = scheduled_loads([stored_until, date.max])
-    sales.store_by_month(store, Star(staged.where(stored_load.brings())))
-    before = store.read(sales.MONTHLY_SALES)
+    with store.publish() as draft:
+        before = load_sales(draft, Star(staged.where(stored_load.brings()))).loaded
     rewritten = sales.backfill_months(store, Star(staged), staged.where(late_load.brings()))
-    return sales.compare_months(before, store.read(sales.MONTHLY_SALES), rewritten)
+    return sales.compare_months(before, store.read(SALES), rewritten)
 
 
 def late_arriving_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Keeping the stored sales fact equal to a full rebuild while recomputing only affected orders."""
+"""Keeping the stored sales fact equal to a full rebuild while recomputing only affected orders.
+
+A merge reads only the months in which those orders were bought, and rewrites only the months in
+which a sale really changes.
+"""
 
 from __future__ import annotations
 
@@ -9,140 +13,148 @@ from starloom.functions.arithmetic import money_sum
 from starloom.functions.dates import month_of
 from starloom.functions.payments import NOT_DEFINED
 from starloom.operators.frames import differs, no_rows, union_all
-from starloom.operators.joins import having_key, lacking_key, touched_rows, with_stored
-from starloom.reconcile.tables import CleanTables
+from starloom.operators.joins import displaced_rows, having_key, lookup, with_stored
+from starloom.reconcile.tables import ORDER_SOURCES, CleanTables
+from starloom.sources.monthly import months_of
 from starloom.sources.scratch import materialize
 from starloom.sources.store import Draft, Snapshot, Store
-from starloom.warehouse.dimensions import (
-    NATURAL_KEY,
-    PARTIES,
-    PAYMENT_PAIR,
-    payment_dimension,
-    with_natural_key,
-)
+from starloom.warehouse.dimensions import NATURAL_KEY, PARTIES, payment_dimension, with_natural_key
 from starloom.warehouse.facts import (
     BUYER_PREFIX,
-    KEYED_SALE_COLUMNS,
     QUARANTINE_REASON,
     SALE_COLUMNS,
+    order_states,
     with_order_id,
 )
-from starloom.warehouse.load import file_sales
-from starloom.warehouse.star import QUARANTINE, SALES, Star
+from starloom.warehouse.load import DEFAULT_PAYMENT_LINKED
+from starloom.warehouse.star import QUARANTINE, SALES, STORED_SALES, Star
 
 MERGED_LOAD = "sales_merged_load"
-MONTHLY_SALES = "fact_sale_item_by_month"
-MONTHLY_QUARANTINE = "fact_sale_item_by_month_quarantine"
 
-_ORDER_SOURCES = ("order_items", "orders", "order_payments", "order_reviews")
 _CONTENT = (*SALE_COLUMNS, QUARANTINE_REASON)
 _MONTH = "purchase_month"
 
 
-def affected_orders(
-    known: CleanTables, new: CleanTables, sales: DataFrame, waiting: DataFrame
-) -> DataFrame:
-    """The ``order_id``s whose sales the ``new`` rows can add or change.
+def _first_default_payment(draft: Draft, changed: CleanTables) -> bool:
+    """Whether this load may be the first to bring the pair that sales without a payment take."""
+    pairs = payment_dimension(changed.rows("order_payments"))
+    is_default = (F.col("payment_type") == NOT_DEFINED) & (F.col("payment_installments") == 0)
+    if draft.marks.get(DEFAULT_PAYMENT_LINKED) or pairs.where(is_default).isEmpty():
+        return False
+    draft.marks[DEFAULT_PAYMENT_LINKED] = True
+    return True
 
-    ``known`` includes the new rows. ``sales`` and ``waiting`` are the stored fact and quarantine.
-    """
-    causes = [new.rows(name) for name in _ORDER_SOURCES]
-    causes.append(touched_rows(known.rows("orders"), new.rows("customers"), ["customer_id"]))
+
+def _affected_orders(draft: Draft, known: CleanTables, changed: CleanTables) -> DataFrame:
+    """The ``order_id``s whose sales the ``changed`` rows can add, alter or remove."""
+    causes = [changed.rows(name) for name in ORDER_SOURCES]
+    causes.append(having_key(known.rows("orders"), changed.rows("customers"), ["customer_id"]))
     for role in ("product", "seller"):
         key = f"{role}_natural_key"
-        listed = with_natural_key(new.rows(f"{role}s"), f"{role}_id")
-        causes.append(having_key(waiting, listed.withColumnRenamed(NATURAL_KEY, key), [key]))
-    # Sales without a payment gain a key as soon as any order brings the default pair.
-    unpaid = sales.where(F.isnull("payment_key")).fillna(
-        {"payment_type": NOT_DEFINED, "payment_installments": 0}
-    )
-    causes.append(having_key(unpaid, payment_dimension(new.rows("order_payments")), PAYMENT_PAIR))
+        listed = with_natural_key(changed.rows(f"{role}s"), f"{role}_id")
+        if not listed.isEmpty():
+            waiting = draft.read(QUARANTINE)
+            causes.append(having_key(waiting, listed.withColumnRenamed(NATURAL_KEY, key), [key]))
+    if _first_default_payment(draft, changed):
+        causes += [draft.read(name).where(F.isnull("payment_key")) for name in STORED_SALES.names]
     return with_order_id(union_all(rows.select("order_id") for rows in causes)).distinct()
 
 
-def _revisions(
-    known: Star, new: CleanTables, snapshot: Snapshot, fact: str, quarantine: str
-) -> DataFrame:
-    """The candidates that are new or differ from their row in either table, kept as ``stored``."""
-    sales, waiting = snapshot.read(fact), snapshot.read(quarantine)
-    orders = materialize(affected_orders(known.tables, new, sales, waiting))
-    stored = [snapshot.read_touched(table, orders, ["order_id"]) for table in (fact, quarantine)]
+def _revisions(draft: Draft, known: Star, changed: CleanTables | None) -> DataFrame:
+    """The sales that are new, altered or gone, each with its former row as ``stored``."""
+    if changed is None:
+        draft.marks.pop(DEFAULT_PAYMENT_LINKED, None)
+        stored = union_all(map(draft.read, STORED_SALES.names))
+    else:
+        orders = materialize(_affected_orders(draft, known.tables, changed))
+        known = known.about_orders(orders)
+        # A stored sale has the day of one of its order's rows, present or withdrawn.
+        states = union_all(order_states(side.rows("orders")) for side in (known.tables, changed))
+        in_their_months = STORED_SALES.read(draft, months_of(states, "purchase_date"))
+        stored = having_key(in_their_months, orders, ["order_id"])
     # A fact that a full load has written has no load numbers yet.
-    load_numbers = no_rows(snapshot.spark, "inserted_load int, changed_load int")
-    candidates = known.stored_candidates(orders)
-    compared = with_stored(candidates, union_all([*stored, load_numbers]), [NATURAL_KEY])
+    stored = union_all([stored, no_rows(draft.spark, "inserted_load int, changed_load int")])
+    compared = with_stored(known.stored_candidates(), stored, [NATURAL_KEY], "full")
     return compared.where(differs((*_CONTENT, BUYER_PREFIX), "stored"))
 
 
 def _version_at_first_load(role: str) -> Column:
-    """A sale stays linked to the address version it was loaded with, whatever else changes."""
+    """A sale keeps the address version that it entered the fact with, whatever else changes."""
     same_member = F.col(f"{role}_natural_key") == F.col(f"stored.{role}_natural_key")
-    return F.coalesce(F.when(same_member, F.col(f"stored.{role}_key")), F.col(f"{role}_key"))
+    stays = same_member & F.isnull(f"stored.{QUARANTINE_REASON}")
+    return F.when(stays, F.col(f"stored.{role}_key")).otherwise(F.col(f"{role}_key"))
 
 
-def merge_sales(draft: Draft, known: Star, new: CleanTables, load_no: int) -> None:
+def _apply(draft: Draft, revisions: DataFrame) -> DataFrame:
+    """Rewrite the months that revisions fall into, and return the revisions."""
+    links = {f"{party.name}_key": _version_at_first_load(party.name) for party in PARTIES}
+    revisions = materialize(revisions.withColumns(links))
+    remaining = revisions.where(F.isnotnull("order_id")).drop("stored")
+    STORED_SALES.revise(draft, remaining, displaced_rows(revisions))
+    return revisions
+
+
+def merge_sales(draft: Draft, known: Star, changed: CleanTables | None, load_no: int) -> None:
     """Merge one load into the fact and its quarantine. A load that was merged before is ignored.
 
-    ``known`` covers all rows arrived so far and ``new`` those of this load. Items wait until
-    their order and buyer are known, and in the quarantine until their product and seller are.
-    Each sale records the loads that first stored it and last changed it.
+    ``known`` covers all rows that count now, and ``changed`` those that this load brought or took
+    back; without it, every order is compared. Items wait until their order and buyer are known,
+    and in the quarantine until their product and seller are. Each sale records the loads that
+    first stored it and last changed it.
     """
-    if SALES in draft and load_no <= draft.marks.get(MERGED_LOAD, 0):
-        return
     this_load = F.when(F.isnull(QUARANTINE_REASON), F.lit(load_no))
-    if SALES in draft:
-        rows = _revisions(known, new, draft, SALES, QUARANTINE)
-        changed = differs(_CONTENT, "stored")
+    if SALES not in draft:
+        stamps = {"inserted_load": this_load, "changed_load": this_load}
+        STORED_SALES.replace(draft, known.stored_candidates().withColumns(stamps))
+        _first_default_payment(draft, known.tables)
+    elif load_no > draft.marks.get(MERGED_LOAD, 0):
+        altered = differs(_CONTENT, "stored")
         stamps = {
             "inserted_load": F.coalesce("stored.inserted_load", this_load),
-            "changed_load": F.when(changed, this_load).otherwise(F.col("stored.changed_load")),
-            **{f"{party.name}_key": _version_at_first_load(party.name) for party in PARTIES},
+            "changed_load": F.when(altered, this_load).otherwise(F.col("stored.changed_load")),
         }
+        _apply(draft, _revisions(draft, known, changed).withColumns(stamps))
     else:
-        rows = known.stored_candidates()
-        stamps = {"inserted_load": this_load, "changed_load": this_load}
-    file_sales(draft, rows.withColumns(stamps).drop("stored"))
+        return
     draft.marks[MERGED_LOAD] = load_no
 
 
-def _by_month(sales: DataFrame) -> DataFrame:
-    """Sales with their folder name, spread so that each month gets few, evenly sized files."""
-    named = sales.select(*KEYED_SALE_COLUMNS, month_of("purchase_date").alias(_MONTH))
-    return named.hint("rebalance", _MONTH)
-
+def backfill_months(store: Store, known: Star, late: CleanTables) -> list[str]:
+    """Take late rows into the stored fact, and return the months whose sales changed.
 
-def store_by_month(store: Store, star: Star) -> None:
-    """Publish the sales fact with one folder per month of purchase."""
-    candidates = materialize(star.stored_candidates())
-    sound = F.isnull(QUARANTINE_REASON)
+    The files of all other months stay as they are; a repeated backfill rewrites none.
+    """
     with store.publish() as draft:
-        draft.drop([MONTHLY_SALES])
-        draft.replace_partitions(MONTHLY_SALES, _by_month(candidates.where(sound)), _MONTH)
-        draft.replace(MONTHLY_QUARANTINE, candidates.where(~sound))
+        revisions = _apply(draft, _revisions(draft, known, late)).where(differs(_CONTENT, "stored"))
+    both = union_all([revisions.drop("stored"), displaced_rows(revisions)])
+    in_fact = both.where(F.isnotnull("order_id") & F.isnull(QUARANTINE_REASON))
+    return months_of(in_fact, "purchase_date")
 
 
-def backfill_months(store: Store, known: Star, late: CleanTables) -> list[str]:
-    """Take late rows into the monthly fact, and return the months that had to be rewritten.
+def sale_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Every sale of either version with its ``change_type``, as it was last seen.
 
-    The files of all other months stay as they are; a repeated backfill rewrites none.
+    ``customer_valid_from`` and ``seller_valid_from`` tell which address versions it is linked to.
     """
-    with store.publish() as draft:
-        revised = _revisions(known, late, draft, MONTHLY_SALES, MONTHLY_QUARANTINE)
-        revisions = materialize(revised.where(differs(_CONTENT, "stored")))
-        if revisions.isEmpty():
-            return []
-        sound = F.isnull(QUARANTINE_REASON)
-        day_after = F.when(sound, F.col("purchase_date"))
-        day_before = F.when(F.isnull(f"stored.{QUARANTINE_REASON}"), F.col("stored.purchase_date"))
-        touched = F.array_compact(F.array(month_of(day_before), month_of(day_after)))
-        distinct_months = revisions.select(F.explode(touched).alias("month")).distinct()
-        months = sorted(row.month.isoformat() for row in distinct_months.collect())
-        kept = lacking_key(draft.read_partitions(MONTHLY_SALES, months), revisions, [NATURAL_KEY])
-        rewritten = _by_month(union_all([kept, revisions.where(sound)]))
-        draft.replace_partitions(MONTHLY_SALES, rewritten, _MONTH, emptied=months)
-        draft.delete([MONTHLY_QUARANTINE], revisions.select(NATURAL_KEY))
-        draft.append(MONTHLY_QUARANTINE, revisions.where(~sound).drop("stored"))
-    return months
+
+    def linked_sales(snapshot: Snapshot) -> DataFrame:
+        sales = snapshot.read(SALES)
+        for party in PARTIES:
+            key, since = f"{party.name}_key", f"{party.name}_valid_from"
+            versions = snapshot.read(party.dimension).select("surrogate_key", "valid_from")
+            sales = lookup(sales, versions.toDF(key, since), [key])
+        return sales.select(*SALE_COLUMNS, *[f"{party.name}_valid_from" for party in PARTIES])
+
+    now, is_gone = linked_sales(after), F.isnull("order_id")
+    change_type = (
+        F.when(F.isnull("stored"), "inserted")
+        .when(is_gone, "removed")
+        .when(differs(SALE_COLUMNS, "stored"), "updated")
+        .otherwise("unchanged")
+    )
+    last_seen = F.when(is_gone, F.col("stored")).otherwise(F.struct(*now.columns))
+    compared = with_stored(now, linked_sales(before), [NATURAL_KEY], "full")
+    return compared.select(change_type.alias("change_type"), F.inline(F.array(last_seen)))
 
 
 def compare_months(before: DataFrame, after: DataFrame, rewritten: list[str]) -> DataFrame:

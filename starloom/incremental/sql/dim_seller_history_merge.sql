@@ -15,7 +15,10 @@ WITH loads AS (
     QUALIFY [city, state] IS DISTINCT FROM
         lag([city, state]) OVER (PARTITION BY natural_key ORDER BY valid_from)
 )
-SELECT md5(natural_key || '|' || valid_from) AS surrogate_key, natural_key,
+SELECT md5(natural_key)
+        || if(valid_from = min(valid_from) OVER (PARTITION BY natural_key), '', '-' || valid_from)
+        AS surrogate_key,
+    natural_key,
     region AS seller_region, city AS seller_city, state AS seller_state, valid_from,
     lead(valid_from) OVER (PARTITION BY natural_key ORDER BY valid_from) AS valid_to,
     valid_to IS NULL AS is_current

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
 
-# This many bits of a key's hash choose a word of the bitmap, so it broadcasts at most 2^22 rows.
-_WORD_BITS = 22
-
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``table`` with few rows per key.
@@ -44,29 +41,16 @@ def lacking_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
     return lookup(rows, others.select(*key).distinct(), key, "left_anti")
 
 
-def possibly_touched(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in ``changes``, and a few others.
-
-    The changed keys may be too many to broadcast, and a join would then shuffle the whole table.
-    A bitmap of their hashes has a bounded size and drops most other rows as they are read. The key
-    must have the same types on both sides.
-    """
-    digest = F.xxhash64(*key)
-    word = F.shiftrightunsigned(digest, 64 - _WORD_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, 64).cast("int"))
-    bitmap = changes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return table.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
-def touched_rows(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like ``having_key``, for a table that is much larger than its ``changes``."""
-    return having_key(possibly_touched(table, changes, key), changes, key)
+def with_stored(
+    changes: DataFrame, stored: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Add the struct ``stored``: the row with the same key, or null. Both have one per key."""
+    return changes.join(stored.select(*key, F.struct("*").alias("stored")), list(key), how)
 
 
-def with_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the struct ``stored``: the row with the same key, or null. Both have one per key."""
-    return changes.join(stored.select(*key, F.struct("*").alias("stored")), list(key), "left")
+def displaced_rows(compared: DataFrame) -> DataFrame:
+    """The stored rows that ``with_stored`` found."""
+    return compared.where(F.isnotnull("stored")).select("stored.*")
 
 
 def lookup_as_of(

@@ -15,7 +15,7 @@ from starloom.reconcile.tables import CleanTables
 from starloom.sources.deliveries import Deliveries
 from starloom.sources.registry import SOURCES
 from starloom.sources.store import Store
-from starloom.staging.phase import CHECKPOINT_LOG, WITHDRAWN_IN, run_staging
+from starloom.staging.phase import CHECKPOINT_LOG, CLAIMS, mark_corrected, run_staging
 from starloom.warehouse.phase import load_warehouse
 from starloom.warehouse.star import DEFAULT_LOAD_DATE, STAR_TABLES
 
@@ -25,10 +25,10 @@ log = logging.getLogger(__name__)
 def reset_staging_and_reconciled(store: Store) -> None:
     """Start over without staging tables, checkpoints and reconciled tables. The star stays."""
     with store.publish() as draft:
-        draft.drop([CHECKPOINT_LOG])
+        draft.drop([CHECKPOINT_LOG, CLAIMS])
         for source in SOURCES.values():
             draft.drop([source.staging_table, source.reconciled_table])
-        draft.marks[WITHDRAWN_IN] = draft.version
+        mark_corrected(draft, SOURCES)
 
 
 def summarize_quality(store: Store) -> DataFrame:
@@ -52,8 +52,8 @@ def run_full_load(
     """Run all phases in order and return the quality scores. A phase that fails ends the run.
 
     With ``reset`` nothing that earlier runs staged takes part. Without it, completed files are
-    skipped and their rows kept. A ``strict`` run also fails on a file that can't be staged and on
-    a sale that would be quarantined.
+    skipped and their rows kept. A file that can't be staged is reported as a warning. A ``strict``
+    run fails on it instead, and also on a sale that would be quarantined.
     """
     if reset:
         reset_staging_and_reconciled(store)

@@ -19,18 +19,20 @@ from starloom.incremental.history import merge_addresses
 from starloom.incremental.sales import MERGED_LOAD, merge_sales
 from starloom.operators.dedup import ROW_NO
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lacking_key
+from starloom.operators.joins import having_key, lacking_key
 from starloom.quality.rules import check_tables
 from starloom.quality.suites import SUITES
-from starloom.reconcile.recipes import RECIPES, clean, remove_repeats
+from starloom.reconcile.recipes import RECIPES
 from starloom.reconcile.tables import CleanTables
 from starloom.session import run_concurrently
 from starloom.sources.deliveries import Deliveries
 from starloom.sources.registry import SOURCES, Source
+from starloom.sources.scratch import materialize
 from starloom.sources.store import Draft, Snapshot, Store
-from starloom.staging.phase import WITHDRAWN_IN, run_staging
+from starloom.staging.phase import corrected_since, run_staging
 from starloom.warehouse.dimensions import CUSTOMER, SELLER
-from starloom.warehouse.star import DIMENSIONS, QUARANTINE, SALES, STAR_TABLES, Star
+from starloom.warehouse.integrity import verify_links
+from starloom.warehouse.star import DIMENSIONS, INPUTS, QUARANTINE, SALES, STAR_TABLES, Star
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,6 @@ CHECK_LOG = "quality/nightly_checks"
 RECONCILED_IN = "nightly_reconciled_in"
 MERGED_IN = "nightly_merged_in"
 REPORTED_IN = "nightly_reported_in"
-REBUILT_IN = "nightly_rebuilt_in"
 MERGED_DATE = "nightly_merged_date"
 
 _TRANSLATION = SOURCES["product_category_translation"]
@@ -52,32 +53,43 @@ _LAYERS = {
 }
 
 
-def _add_reconciled(draft: Draft, source: Source, after_version: int) -> None:
-    staged = draft.read_added(source.staging_table, after_version)
-    rows = remove_repeats(source.name, clean(source.name, staged))
-    if source.reconciled_table in draft:
-        unique_by = RECIPES[source.name].unique_by
-        identity = [unique_by] if unique_by else rows.drop(ROW_NO).columns
-        seen = draft.read_touched(source.reconciled_table, rows, identity)
-        rows = lacking_key(rows, seen, identity)
-    draft.append(source.reconciled_table, rows)
+def _unseen_staged(snapshot: Snapshot, after_version: int) -> CleanTables:
+    """The rows staged after a version, and all rows of the sources that were corrected since."""
+    corrected = {SOURCES[name].staging_table for name in corrected_since(snapshot, after_version)}
+
+    def read(table: str) -> DataFrame:
+        return snapshot.read_added(table, 0 if table in corrected else after_version)
+
+    return CleanTables.from_staging(snapshot.spark, read)
+
+
+def _has_unseen(snapshot: Snapshot, source: Source, after_version: int) -> bool:
+    was_corrected = source.name in corrected_since(snapshot, after_version)
+    return was_corrected or snapshot.changed_since(source.staging_table, after_version)
+
+
+def _reconcile_unseen(draft: Draft, after_version: int, source: Source) -> None:
+    table = source.reconciled_table
+    rows = _unseen_staged(draft, after_version).reconciled(source.name)
+    if not after_version or source.name in corrected_since(draft, after_version):
+        draft.replace(table, rows)
+        return
+    rows, unique_by = materialize(rows), RECIPES[source.name].unique_by
+    identity = [unique_by] if unique_by else rows.drop(ROW_NO).columns
+    draft.append(table, lacking_key(rows, having_key(draft.read(table), rows, identity), identity))
 
 
 def merge_reconciled(store: Store) -> None:
     """Clean the newly staged rows and append those that the reconciled tables don't have.
 
-    If staged rows were taken back since, by a forced reload or a reset, the tables are rebuilt.
+    A source whose staged rows were corrected since, by a reload or a reset, is rebuilt, because a
+    withdrawn row may have hidden its repeats. The tables of all other sources keep their files.
     """
     with store.publish() as draft:
         caught_up = draft.marks.get(RECONCILED_IN, 0)
-        if not caught_up or draft.marks.get(WITHDRAWN_IN, 0) > caught_up:
-            draft.drop(_LAYERS["reconciled"])
-            draft.marks[REBUILT_IN] = draft.version
-            caught_up, due = 0, list(SOURCES.values())
-        else:
-            due = [s for s in SOURCES.values() if draft.changed_since(s.staging_table, caught_up)]
+        due = [s for s in SOURCES.values() if not caught_up or _has_unseen(draft, s, caught_up)]
         if due:
-            run_concurrently(store.spark, lambda s: _add_reconciled(draft, s, caught_up), due)
+            run_concurrently(store.spark, partial(_reconcile_unseen, draft, caught_up), due)
             draft.marks[RECONCILED_IN] = draft.version
 
 
@@ -88,11 +100,23 @@ def _newly_reconciled(snapshot: Snapshot, after_version: int) -> CleanTables:
     return CleanTables(snapshot.spark, read, has_repeats=False)
 
 
+def _reconciled_changes(before: Snapshot, now: Snapshot) -> CleanTables:
+    """The reconciled rows behind the sales that were added or withdrawn between two versions."""
+
+    def difference(source_name: str) -> DataFrame:
+        old, new = (side.read(SOURCES[source_name].reconciled_table) for side in (before, now))
+        once = old.unionByName(new).groupBy(*new.columns).count().where("count = 1")
+        return materialize(once.drop("count"))
+
+    corrected = sorted(corrected_since(now, before.version) & set(INPUTS[SALES]))
+    differences = run_concurrently(now.spark, difference, corrected)
+    return _newly_reconciled(now, before.version).with_rows(dict(zip(corrected, differences)))
+
+
 def _merge_dimensions(draft: Draft, after_version: int, load_date: date, load_no: int) -> None:
     # Staged rows are used here because a move back to an old address is, once reconciled, a repeat.
-    staged = CleanTables.from_staging(draft.spark, lambda t: draft.read_added(t, after_version))
-    catalogue = staged
-    if draft.changed_since(_TRANSLATION.staging_table, after_version):
+    staged = catalogue = _unseen_staged(draft, after_version)
+    if _has_unseen(draft, _TRANSLATION, after_version):
         catalogue = CleanTables.from_staging(draft.spark, draft.read)
     translation = draft.read(_TRANSLATION.reconciled_table)
     new = Star(_newly_reconciled(draft, after_version))
@@ -107,19 +131,24 @@ def _merge_dimensions(draft: Draft, after_version: int, load_date: date, load_no
 
 
 def merge_warehouse(store: Store, load_date: date) -> None:
-    """Merge the new rows into the dimensions and then the fact, and publish them together."""
+    """Merge the changed rows into the dimensions and then the fact, and publish them together.
+
+    No dimension row is ever removed, and a sale that stays keeps its address versions.
+    """
     with store.publish() as draft:
         caught_up = draft.marks.get(MERGED_IN, 0)
         if draft.marks[RECONCILED_IN] < caught_up:
             return
-        if draft.marks[REBUILT_IN] > caught_up:
-            draft.drop([SALES, QUARANTINE])
+        if any(draft.changed_since(table, caught_up) for table in STAR_TABLES):
+            # Another kind of load has replaced tables since, from rows that aren't known here.
             caught_up = 0
         load_no = draft.marks.get(MERGED_LOAD, 0) + 1
         _merge_dimensions(draft, caught_up, load_date, load_no)
         dimensions = {name: draft.read(name) for name in DIMENSIONS}
         known = Star(CleanTables.from_reconciled(draft), load_date, dimensions)
-        merge_sales(draft, known, _newly_reconciled(draft, caught_up), load_no)
+        changed = _reconciled_changes(store.snapshot(caught_up), draft) if caught_up else None
+        merge_sales(draft, known, changed, load_no)
+        verify_links(draft.read_added(SALES, draft.base.version), draft)
         draft.marks.update({MERGED_IN: draft.version, MERGED_DATE: load_date.isoformat()})
 
 
@@ -143,7 +172,7 @@ def _rows_written(snapshot: Snapshot, after_version: int) -> DataFrame:
 
 
 def report_on_merge(store: Store) -> None:
-    """Check the rows that were merged since the last report, and log which tables received any."""
+    """Check the rows that were written since the last report, and log which tables got any."""
     with store.publish() as draft:
         caught_up = draft.marks.get(REPORTED_IN, 0)
         if draft.marks[MERGED_IN] < caught_up:
@@ -175,8 +204,14 @@ def merge_staged(store: Store, load_date: date) -> DataFrame:
     return store.read(RUN_LOG)
 
 
-def run_nightly_load(store: Store, deliveries: Deliveries, load_date: date) -> DataFrame:
-    """Stage the deliveries that aren't completed yet, going on after bad ones, and merge them."""
+def run_nightly_load(
+    store: Store, deliveries: Deliveries, load_date: date, reload: bool = False
+) -> DataFrame:
+    """Stage the deliveries that aren't completed yet, warning of bad ones, and merge them.
+
+    With ``reload``, corrected deliveries also replace the completed files of their names, and what
+    those had brought is withdrawn from every layer.
+    """
     log.info("staging new deliveries")
-    run_staging(store, deliveries, fail_fast=False)
+    run_staging(store, deliveries, fail_fast=False, reload=reload)
     return merge_staged(store, load_date)

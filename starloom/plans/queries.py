@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.incremental.sales import sale_changes
 from starloom.incremental.schedule import scheduled_loads
 from starloom.plans.full_run import run_full_load
 from starloom.plans.nightly_run import RUN_LOG, run_nightly_load
@@ -15,6 +16,8 @@ from starloom.sources.store import Store
 from starloom.sources.tables import read_table
 from starloom.warehouse.star import DEFAULT_LOAD_DATE
 
+NIGHTS = (date(2024, 7, 1), DEFAULT_LOAD_DATE)
+
 
 def etl_full_run(
     spark: SparkSession, data_dir: str, load_date: date = DEFAULT_LOAD_DATE
@@ -24,16 +27,37 @@ def etl_full_run(
     return scores.drop("file_name")
 
 
+def _after_nights(spark: SparkSession, data_dir: str, load_dates: Sequence[date]) -> Store:
+    store, deliveries = Store.temporary(spark), read_table(spark, data_dir, DELIVERIES)
+    for load in scheduled_loads(load_dates):
+        run_nightly_load(store, DeliveryTable(deliveries.where(load.brings())), load.load_date)
+    return store
+
+
 def etl_incremental_run(
-    spark: SparkSession,
-    data_dir: str,
-    load_dates: Sequence[date] = (date(2024, 7, 1), DEFAULT_LOAD_DATE),
+    spark: SparkSession, data_dir: str, load_dates: Sequence[date] = NIGHTS
 ) -> DataFrame:
     """Run the nightly load once per date, on the deliveries that came since the date before.
 
     Returns, per load and table, the rows written and the quality rules that they violate.
     """
-    store, deliveries = Store.temporary(spark), read_table(spark, data_dir, DELIVERIES)
-    for load in scheduled_loads(load_dates):
-        run_nightly_load(store, DeliveryTable(deliveries.where(load.brings())), load.load_date)
-    return store.read(RUN_LOG)
+    return _after_nights(spark, data_dir, load_dates).read(RUN_LOG)
+
+
+def etl_correction_run(
+    spark: SparkSession,
+    data_dir: str,
+    load_dates: Sequence[date] = NIGHTS,
+    correction_date: date = date(2025, 3, 2),
+) -> DataFrame:
+    """After the nightly loads, let corrected deliveries replace their files in every layer.
+
+    Returns each sale with what the correction did to it, and the address versions it is linked to.
+    """
+    store = _after_nights(spark, data_dir, load_dates)
+    before = store.snapshot()
+    run_nightly_load(store, DeliveryTable.read(spark, data_dir), correction_date, reload=True)
+    return sale_changes(before, store.snapshot()).select(
+        *("natural_key", "change_type", "order_status", "price", "review_score", "payment_type"),
+        *("customer_natural_key", "customer_valid_from", "seller_natural_key", "seller_valid_from"),
+    )

@@ -17,7 +17,7 @@ from starloom.session import run_concurrently
 from starloom.sources.registry import SOURCES
 from starloom.sources.store import Store
 from starloom.sources.tables import read_table
-from starloom.warehouse.load import load_table, star_for
+from starloom.warehouse.load import load_table, star_for, verify_table
 from starloom.warehouse.star import DEFAULT_LOAD_DATE, ORDERS, SALES, Detail, Star, open_star
 
 # The rules that the raw rows are checked against unless a caller brings others.
@@ -53,6 +53,7 @@ def _load_and_report(spark: SparkSession, data_dir: str, table: str) -> DataFram
     with Store.for_jobs(spark).publish() as draft:
         star = star_for(draft, CleanTables.from_folder(spark, data_dir), table, DEFAULT_LOAD_DATE)
         report = report_on_load(draft, star, load_table(draft, star, table))
+        verify_table(draft, table)
     return report_lines(SUITES[table], report)
 
 

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import takewhile
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.errors import ReconcileError, StarloomError
+from starloom.errors import SPARK_ERRORS, ReconcileError, StarloomError
 from starloom.operators.frames import constant_rows, no_rows, record, union_all
 from starloom.operators.validation import require_rows, select_names
 from starloom.reconcile.tables import CleanTables
-from starloom.session import run_concurrently
+from starloom.session import cancel_job_group, run_concurrently
 from starloom.sources.registry import SOURCES
 from starloom.sources.store import Draft, Snapshot, Store
 
@@ -35,11 +36,43 @@ class JobOutcome:
         return "SUCCESS" if self.error is None else "FAILED"
 
 
+def _validate(staged: CleanTables, source_name: str) -> None:
+    require_rows(staged.rows(source_name), SOURCES[source_name].staging_table)
+
+
+def _replace(draft: Draft, staged: CleanTables, source_name: str) -> DataFrame:
+    return draft.replace(SOURCES[source_name].reconciled_table, staged.reconciled(source_name))
+
+
 def reconcile_source(draft: Draft, staged: CleanTables, source_name: str) -> DataFrame:
     """Replace one reconciled table and return it as written. Unusable input is refused."""
-    source = SOURCES[source_name]
-    require_rows(staged.rows(source_name), source.staging_table)
-    return draft.replace(source.reconciled_table, staged.reconciled(source_name))
+    _validate(staged, source_name)
+    return _replace(draft, staged, source_name)
+
+
+def _attempt(step: Callable[[str], object], name: str) -> JobOutcome:
+    try:
+        step(name)
+    except (StarloomError, *SPARK_ERRORS) as error:
+        return JobOutcome(name, error)
+    return JobOutcome(name)
+
+
+def _replace_all(
+    draft: Draft, staged: CleanTables, names: Sequence[str], fail_fast: bool
+) -> list[JobOutcome]:
+    """Run the jobs side by side. With ``fail_fast``, one that breaks cancels those after it."""
+    groups = {name: f"reconcile-{name}-{uuid.uuid4().hex}" for name in names}
+
+    def run(name: str) -> JobOutcome:
+        draft.spark.sparkContext.setJobGroup(groups[name], f"cleaning {name}")
+        outcome = _attempt(partial(_replace, draft, staged), name)
+        if fail_fast and outcome.error:
+            for later in names[names.index(name) + 1 :]:
+                cancel_job_group(draft.spark, groups[later])
+        return outcome
+
+    return run_concurrently(draft.spark, run, names)
 
 
 def run_reconcile(
@@ -50,29 +83,30 @@ def run_reconcile(
 ) -> list[JobOutcome]:
     """Run the cleaning jobs, all nine unless ``jobs`` names some. A failed job keeps its table.
 
-    The jobs run side by side but take effect in their usual order. With ``fail_fast``, only those
-    before the first failed one are published and ``ReconcileError`` is raised.
+    All inputs are validated first. The jobs then run side by side but take effect in their usual
+    order. With ``fail_fast``, jobs after the first failed one are not started or are cancelled,
+    those before it are published, and ``ReconcileError`` is raised.
     """
     names = select_names(jobs, SOURCES)
-    with store.publish() as draft:
+    checked = run_concurrently(store.spark, partial(_attempt, partial(_validate, staged)), names)
+    outcomes = dict(zip(names, checked, strict=True))
+
+    def is_sound(name: str) -> bool:
+        return outcomes[name].error is None
 
-        def attempt(name: str) -> JobOutcome:
-            try:
-                reconcile_source(draft, staged, name)
-            except (StarloomError, PySparkException, Py4JJavaError) as error:
-                log.error("cleaning %s failed: %s", name, error)
-                return JobOutcome(name, error)
-            return JobOutcome(name)
-
-        outcomes = run_concurrently(store.spark, attempt, names)
-        failures = [outcome for outcome in outcomes if outcome.error is not None]
-        if fail_fast and failures:
-            abandoned = names[names.index(failures[0].job_name) :]
+    with store.publish() as draft:
+        runnable = list((takewhile if fail_fast else filter)(is_sound, names))
+        outcomes.update(zip(runnable, _replace_all(draft, staged, runnable, fail_fast)))
+        failed = [name for name in names if not is_sound(name)]
+        if fail_fast and failed:
+            abandoned = names[names.index(failed[0]) :]
             draft.restore(SOURCES[name].reconciled_table for name in abandoned)
-    if fail_fast and failures:
-        first = failures[0]
-        raise ReconcileError(f"cleaning {first.job_name} failed: {first.error}") from first.error
-    return outcomes
+    for name in failed:
+        error = outcomes[name].error
+        if fail_fast:
+            raise ReconcileError(f"cleaning {name} failed: {error}") from error
+        log.error("cleaning %s failed: %s", name, error)
+    return list(outcomes.values())
 
 
 def outcome_report(

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.operators.joins import touched_rows
+from starloom.operators.dedup import ROW_NO
+from starloom.operators.joins import having_key
 from starloom.operators.validation import require_rows
-from starloom.reconcile.recipes import clean, remove_repeats
+from starloom.reconcile.recipes import ARRIVED_AT, clean, remove_repeats
 from starloom.session import run_concurrently
 from starloom.sources.registry import SOURCES
+from starloom.sources.scratch import materialize
 from starloom.sources.store import Snapshot
 from starloom.sources.tables import read_table
 
+# The sources whose rows belong to an order.
+ORDER_SOURCES = ("order_items", "orders", "order_payments", "order_reviews")
+
 
 class CleanTables:
     """Cleaned rows by source name. A source is opened only when a job asks for it."""
@@ -54,17 +60,41 @@ class CleanTables:
         rows = self.rows(source_name)
         return remove_repeats(source_name, rows) if self._has_repeats else rows
 
-    def about_orders(self, orders: DataFrame) -> CleanTables:
-        """Only the rows of some ``order_id``s and of their buyers. Catalogues stay whole."""
+    def reconciled_columns(self, source_name: str, *columns: str) -> DataFrame:
+        """Some columns of the distinct rows. The others are shuffled only as a digest."""
+        rows = self.rows(source_name)
+        if not self._has_repeats:
+            return rows.select(*columns)
+        others = F.struct(*rows.drop(ROW_NO, ARRIVED_AT, *columns).columns)
+        digest = F.unhex(F.sha2(F.to_json(others), 256)).alias("digest")
+        return rows.select(*columns, digest).distinct().drop("digest")
+
+    def cleaned_once(self, source_names: Sequence[str]) -> CleanTables:
+        """The same tables, with the named ones written down if reading them means cleaning."""
+        if not self._has_repeats:
+            return self
+        written = run_concurrently(self.spark, materialize, map(self.rows, source_names))
+        return self.with_rows(dict(zip(source_names, written, strict=True)))
+
+    def with_rows(self, replaced: Mapping[str, DataFrame]) -> CleanTables:
+        """The same tables, with other cleaned rows for some sources."""
 
         def read(source_name: str) -> DataFrame:
-            rows = self.rows(source_name)
-            if source_name == "customers":
-                return touched_rows(rows, read("orders"), ["customer_id"])
-            return touched_rows(rows, orders, ["order_id"]) if "order_id" in rows.columns else rows
+            return replaced[source_name] if source_name in replaced else self.rows(source_name)
 
         return CleanTables(self.spark, read, self._has_repeats)
 
+    def about_orders(self, orders: DataFrame) -> CleanTables:
+        """Only the rows of some ``order_id``s and of their buyers. Catalogues stay whole.
+
+        ``orders`` should be written down. Spark then knows its size, and while that is small it
+        drops the other rows as it reads them.
+        """
+        own = {name: having_key(self.rows(name), orders, ["order_id"]) for name in ORDER_SOURCES}
+        own["orders"] = materialize(own["orders"])
+        own["customers"] = having_key(self.rows("customers"), own["orders"], ["customer_id"])
+        return self.with_rows(own)
+
     def where(self, condition: Column) -> CleanTables:
         """Only the rows of each source that meet a condition, such as a period of arrival."""
         return CleanTables(

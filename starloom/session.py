@@ -47,3 +47,8 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def cancel_job_group(spark: SparkSession, group: str) -> None:
+    """Cancel a group's running jobs, and those that its queries would still submit."""
+    spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs(group)

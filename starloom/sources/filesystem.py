@@ -3,10 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
+class StoredFile:
+    """A file's full ``path``, the same as a ``uri``, its ``name`` below a folder, and its age."""
+
+    path: str
+    uri: str
+    name: str
+    modified_ms: int
+
+
 class Folder:
     """A folder on shared storage. It needn't exist yet."""
 
@@ -30,6 +42,21 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def files(self) -> Iterator[StoredFile]:
+        """All visible files at any depth. Unlike Spark's own listing, it includes empty ones."""
+        waiting = [(self._path, "")]
+        while waiting:
+            folder, prefix = waiting.pop()
+            for status in self._system.listStatus(folder):
+                path = status.getPath()
+                if (name := path.getName()).startswith((".", "_")):
+                    continue
+                if status.isDirectory():
+                    waiting.append((path, f"{prefix}{name}/"))
+                else:
+                    uri, modified_ms = path.toUri().toString(), status.getModificationTime()
+                    yield StoredFile(path.toString(), uri, prefix + name, modified_ms)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._new_path(self._path, name))

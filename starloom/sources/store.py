@@ -11,28 +11,20 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.errors import StorageError
-from starloom.operators.frames import constant_rows, no_rows, record, union_all
-from starloom.operators.joins import lookup, touched_rows
+from starloom.operators.frames import constant_rows, no_rows, record
 from starloom.sources.filesystem import Folder
 from starloom.sources.scratch import scratch_path
 
 STORE_SETTING = "spark.starloom.store"
 
-APPEND, UPSERT, DELETE = "append", "upsert", "delete"
-
-# A table is written afresh once this many upserts and deletes wait to be applied by its readers.
-MAX_PENDING_CHANGES = 12
-
 # A name, optionally within a group such as quality/. It becomes part of a path and of a view name.
 _TABLE_NAME = re.compile(r"([a-z]\w*/)?[a-z]\w*", re.ASCII | re.IGNORECASE)
 
@@ -43,6 +35,7 @@ FORMAT_OPTIONS = {
         "header": True,
         "escape": '"',
         "multiLine": True,
+        "lineSep": "\n",
         "dateFormat": "yyyy-MM-dd",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
@@ -52,11 +45,10 @@ FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of a table. An upsert or delete hides the rows of earlier parts with its keys."""
+    """A folder of a table's files, and the version that brought its rows."""
 
     folder: str
     version: int
-    action: str = APPEND
     partition: str | None = None
 
 
@@ -66,7 +58,6 @@ class Table:
 
     schema: dict
     file_format: str = "parquet"
-    key: Sequence[str] = ()
     parts: Sequence[Part] = ()
 
 
@@ -88,11 +79,11 @@ class Snapshot:
         return [f"{self.root}/{part.folder}" for part in self._table(name).parts]
 
     def contents(self) -> DataFrame:
-        """One row per table and folder, with the version that wrote it and what it does."""
+        """One row per table and folder, with the version that brought its rows."""
         if not self.tables:
             raise StorageError(f"nothing is published under {self.root}")
         entries = [
-            record(table_name=name, version=part.version, action=part.action, folder=folder)
+            record(table_name=name, version=part.version, folder=folder)
             for name, table in sorted(self.tables.items())
             for part, folder in zip(table.parts, self.folders(name), strict=True)
         ]
@@ -108,66 +99,29 @@ class Snapshot:
         return name in self and any(part.version > version for part in self.tables[name].parts)
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows, with all upserts and deletes applied."""
-        return self._resolve(self._table(name))
+        """The table's rows."""
+        table = self._table(name)
+        return self._scan(table, table.parts)
 
     def read_added(self, name: str, after_version: int) -> DataFrame:
         """The table's rows that were written after a version. Older files aren't opened."""
         table = self._table(name)
-        newer = [part for part in table.parts if part.version > after_version]
-        return self._resolve(replace(table, parts=newer))
+        return self._scan(table, [part for part in table.parts if part.version > after_version])
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table's rows or, before its first load, no rows in the columns of ``like``."""
         return self.read(name) if name in self else no_rows(self.spark, like.schema)
 
-    def read_touched(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows, if any, that share a ``key`` with ``changes``, in at least its columns.
-
-        The table is scanned, but hardly any of its other rows are shuffled.
-        """
-        empty = no_rows(self.spark, changes.schema)
-        if name not in self:
-            return empty
-        touched = self._resolve(self._table(name), lambda rows: touched_rows(rows, changes, key))
-        return union_all([touched, empty])
-
-    def read_partitions(self, name: str, partitions: Sequence[str]) -> DataFrame:
-        """Some partitions of a table that ``replace_partitions`` maintains."""
-        table = self._table(name)
-        return self._scan(table, [part for part in table.parts if part.partition in partitions])
+    def read_partitions(self, name: str, partitions: Collection[str]) -> DataFrame:
+        """Some partitions of a table, and any rows that were written without a partition."""
+        table, wanted = self._table(name), {*partitions, None}
+        return self._scan(table, [part for part in table.parts if part.partition in wanted])
 
     def _table(self, name: str) -> Table:
         if name not in self.tables:
             raise StorageError(f"there is no table {name} under {self.root}")
         return self.tables[name]
 
-    def _resolve(
-        self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """Layer n holds the rows written since the nth change. Only later changes can hide them."""
-        changes, layers = [], defaultdict(list)
-        for part in table.parts:
-            if part.action != APPEND:
-                changes.append([part])
-            if part.action != DELETE:
-                layers[len(changes)].append(part)
-        if set(layers) <= {len(changes)}:
-            return narrow(self._scan(table, layers[len(changes)]))
-        rows = narrow(self._scan_layers(table, layers.items(), "_layer"))
-        changed = self._scan_layers(table, enumerate(changes, 1), "_change")
-        newest = changed.groupBy(*table.key).agg(F.max("_change").alias("_change"))
-        stands = F.isnull("_change") | (F.col("_layer") >= F.col("_change"))
-        return lookup(rows, newest, table.key).where(stands).drop("_layer", "_change")
-
-    def _scan_layers(
-        self, table: Table, layers: Iterable[tuple[int, Sequence[Part]]], number_column: str
-    ) -> DataFrame:
-        return union_all(
-            self._scan(table, parts).withColumn(number_column, F.lit(number))
-            for number, parts in layers
-        )
-
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if not parts:
@@ -195,23 +149,29 @@ class Draft(Snapshot):
         part = Part(self._write(name, rows), self.version)
         return self._scan(self._extend(name, rows, [part]), [part])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Put ``rows`` in place of all stored rows with their keys, and return them as written."""
-        part = Part(self._write(name, rows), self.version, UPSERT if name in self else APPEND)
-        return self._scan(self._extend(name, rows, [part], key), [part])
+    def rewrite(
+        self, name: str, versions: Collection[int], keep: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Reduce the folders of some versions to what ``keep`` returns, under the same versions."""
+        table = self._table(name)
 
-    def delete(self, names: Sequence[str], keys: DataFrame) -> None:
-        """Hide the rows of the named tables that match a row of ``keys`` in all its columns."""
-        part = Part(self._write("deleted_keys", keys), self.version, DELETE)
-        for name in names:
-            if name in self:
-                self._extend(name, keys, [part], keys.columns)
+        def rewritten(part: Part) -> Part:
+            return replace(part, folder=self._write(name, keep(self._scan(table, [part]))))
+
+        parts = [rewritten(part) if part.version in versions else part for part in table.parts]
+        self.tables[name] = replace(table, parts=parts)
 
     def drop(self, names: Iterable[str]) -> None:
         """Leave tables out of this version. Earlier versions still have them."""
         for name in names:
             self.tables.pop(name, None)
 
+    def drop_partitions(self, name: str, partitions: Collection[str]) -> None:
+        """Leave out of this version what ``read_partitions`` reads."""
+        table, dropped = self._table(name), {*partitions, None}
+        parts = [part for part in table.parts if part.partition not in dropped]
+        self.tables[name] = replace(table, parts=parts)
+
     def restore(self, names: Iterable[str]) -> None:
         """Take back this draft's changes to some tables."""
         for name in names:
@@ -225,59 +185,35 @@ class Draft(Snapshot):
         rows: DataFrame,
         route: Column,
         columns: Mapping[str, Sequence[str]],
-        key: Sequence[str] = (),
+        partition: Column | None = None,
     ) -> DataFrame:
         """Add each row to the table that ``route`` names, in one pass, and return all as written.
 
-        ``columns`` lists the tables and the columns of each; ``label`` names their folder. With a
-        ``key``, a row also takes the place of the stored rows with that key in any of the tables.
+        ``columns`` lists the tables and the columns of each; ``label`` names their folder. With
+        ``partition``, a table gets one folder for each of its values.
         """
-        folders = self._write_partitioned(label, rows.withColumn("table", route), "table")
+        levels = {"table": route} | ({} if partition is None else {"partition": partition})
+        folder = self._write(label, rows.withColumns(levels), by=list(levels))
+        routed, written = self._subfolders(folder), []
         for name, own_columns in columns.items():
-            if key and name in self:
-                actions = {target: UPSERT if target == name else DELETE for target in folders}
-            else:
-                actions = {name: APPEND} if name in folders else {}
-            parts = [Part(folders[target], self.version, act) for target, act in actions.items()]
-            self._extend(name, rows.select(*own_columns), parts, key)
-        written = [Part(folder, self.version) for folder in folders.values()]
+            found = {None: routed[name]} if name in routed else {}
+            if found and partition is not None:
+                found = self._subfolders(routed[name])
+            parts = [Part(path, self.version, value) for value, path in found.items()]
+            self._extend(name, rows.select(*own_columns), parts)
+            written += parts
         return self._scan(Table(rows.schema.jsonValue()), written)
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, by: str, emptied: Iterable[str] = ()
-    ) -> None:
-        """Write one folder per value of the column ``by`` and keep all other partitions' files.
-
-        ``by`` only names folders; it isn't a column of the table. Partitions in ``emptied`` are
-        left out even if ``rows`` has nothing to put in their place.
-        """
-        folders = self._write_partitioned(name, rows, by)
-        replaced = {*folders, *emptied}
-        stored = self.tables[name].parts if name in self else []
-        parts = [part for part in stored if part.partition not in replaced]
-        parts += [Part(folder, self.version, partition=value) for value, folder in folders.items()]
-        self.tables[name] = Table(rows.drop(by).schema.jsonValue(), parts=parts)
-
-    def _extend(
-        self, name: str, like: DataFrame, parts: Sequence[Part], key: Sequence[str] = ()
-    ) -> Table:
+    def _extend(self, name: str, like: DataFrame, parts: Sequence[Part]) -> Table:
         table = self.tables.get(name) or Table(like.schema.jsonValue())
-        if key and table.key and list(key) != list(table.key):
-            raise StorageError(f"{name} is keyed by {', '.join(table.key)}")
         schema = StructType.fromJson(table.schema)
         new_fields = [field for field in like.schema if field.name not in schema.names]
-        table = Table(
-            StructType([*schema, *new_fields]).jsonValue(),
-            key=list(key or table.key),
-            parts=[*table.parts, *parts],
-        )
-        self.tables[name] = table
-        if sum(part.action != APPEND for part in table.parts) > MAX_PENDING_CHANGES:
-            self.replace(name, self.read(name))
-        return table
+        widened = StructType([*schema, *new_fields]).jsonValue()
+        self.tables[name] = Table(widened, parts=[*table.parts, *parts])
+        return self.tables[name]
 
     def _write(
-        self, label: str, rows: DataFrame, file_format: str = "parquet", by: str | None = None
+        self, label: str, rows: DataFrame, file_format: str = "parquet", by: list[str] | None = None
     ) -> str:
         if not _TABLE_NAME.fullmatch(label):
             raise StorageError(f"{label!r} is not a valid table name")
@@ -286,10 +222,10 @@ class Draft(Snapshot):
         rows.write.save(f"{self.root}/{folder}", file_format, partitionBy=by, **options)
         return folder
 
-    def _write_partitioned(self, label: str, rows: DataFrame, by: str) -> dict[str, str]:
-        folder = self._write(label, rows, by=by)
+    def _subfolders(self, folder: str) -> dict[str, str]:
+        """The folders ``column=value`` that Spark made in ``folder``, by their value."""
         names = Folder(self.spark, f"{self.root}/{folder}").names()
-        return {name.removeprefix(f"{by}="): f"{folder}/{name}" for name in names}
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
 
 def _listing_name(version: int) -> str:

@@ -11,7 +11,13 @@ from starloom.sources.store import Store
 from starloom.sources.tables import read_table
 from starloom.staging.checkpoints import apply_log, invalid_moves, latest_entries, resume_plan
 from starloom.staging.inspection import inspect_files
-from starloom.staging.phase import CHECKPOINT_LOG, reload_report, run_staging, staged_records
+from starloom.staging.phase import (
+    CHECKPOINT_LOG,
+    ERROR_COLUMNS,
+    reload_report,
+    run_staging,
+    staged_records,
+)
 
 
 def csv_file_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +33,7 @@ def staging_phase(
 ) -> DataFrame:
     """Stage the deliveries of all sources, or of the named ones, and report each one's outcome."""
     deliveries = DeliveryTable.read(spark, data_dir)
-    return run_staging(Store.for_jobs(spark), deliveries, sources, fail_fast)
+    return run_staging(Store.for_jobs(spark), deliveries, sources, fail_fast).drop(*ERROR_COLUMNS)
 
 
 def staging_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:

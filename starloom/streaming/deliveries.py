@@ -6,49 +6,27 @@ batch that is replayed after a stop finds its files completed and adds nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from starloom.sources.deliveries import (
-    Deliveries,
-    DeliveryFolder,
-    DeliveryTable,
-    stream_csv_lines,
-)
+from starloom.sources.deliveries import DeliveryTable
 from starloom.sources.store import Store
 from starloom.staging.phase import run_staging
 from starloom.streaming.runner import drain
 
 
-def _stage_batches(
-    store: Store,
-    stream: DataFrame,
-    as_deliveries: Callable[[DataFrame], Deliveries],
-    job_name: str,
-    sources: Collection[str] | None,
-) -> None:
-    def stage(batch: DataFrame, _batch_no: int) -> None:
-        run_staging(store, as_deliveries(batch), sources, fail_fast=False)
-
-    # Each selection of sources has its own progress, so none passes over the files of another.
-    drain(stream, store, "-".join([job_name, *sorted(sources or [])]), stage)
-
-
 def stage_arrivals(
     store: Store, deliveries: DataFrame, sources: Collection[str] | None = None
 ) -> None:
-    """Stage a stream of delivery rows, resuming where the job last stopped."""
-    _stage_batches(store, deliveries, DeliveryTable, "staged_rows", sources)
+    """Stage a stream of delivery rows, resuming where the job last stopped.
 
+    A file name that a delivery of an unselected source has taken stays taken in later batches, so
+    the size of the batches doesn't matter.
+    """
 
-def stage_new_files(
-    store: Store,
-    folder: str,
-    sources: Collection[str] | None = None,
-    files_per_batch: int | None = None,
-    multi_line: bool = True,
-) -> None:
-    """Stage the CSV files that reached a folder since the job last ran, without opening others."""
-    lines = stream_csv_lines(store.spark, folder, files_per_batch, multi_line)
-    _stage_batches(store, lines, DeliveryFolder, "staged_files", sources)
+    def stage(batch: DataFrame, _batch_no: int) -> None:
+        run_staging(store, DeliveryTable(batch), sources, fail_fast=False)
+
+    # Each selection of sources has its own progress, so none passes over the files of another.
+    drain(deliveries, store, "-".join(["staged_rows", *sorted(sources or [])]), stage)

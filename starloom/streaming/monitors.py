@@ -12,15 +12,23 @@ from starloom.operators.dedup import ROW_NO
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lacking_key
 from starloom.reconcile.recipes import ARRIVED_AT, clean
+from starloom.sources.monthly import MonthlyTable
+from starloom.sources.scratch import materialize
 from starloom.sources.store import Draft, Snapshot, Store
 from starloom.staging.checkpoints import CREATED, RUNNING
-from starloom.streaming.runner import add_to_totals, first_sightings, publish_batches
+from starloom.streaming.runner import (
+    HOME,
+    add_to_totals,
+    per_key,
+    publish_batches,
+    publish_homed_batches,
+)
 from starloom.warehouse.facts import QUARANTINE_REASON, failed_checks
 
 ITEM_QUALITY = "live_item_quality"
 BAD_ITEMS = "live_item_quarantine"
 SEEN_ITEMS = "live_item_row_nos"
-LOAD_SESSIONS = "live_load_sessions"
+LOAD_SESSIONS = MonthlyTable("live_load_sessions", ["checkpoint_id"], HOME)
 
 _FLAWS = ("missing_keys", "missing_amounts", "negative_amounts")
 
@@ -78,7 +86,7 @@ def item_quality(snapshot: Snapshot) -> DataFrame:
 
 
 def _merge_spells(spells: DataFrame, together: Column) -> DataFrame:
-    merged = spells.groupBy("checkpoint_id", together.alias("_together")).agg(
+    merged = spells.groupBy("checkpoint_id", HOME, together.alias("_together")).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("entry_count").alias("entry_count"),
@@ -110,27 +118,29 @@ def track_load_sessions(
     def update(draft: Draft, batch: DataFrame) -> None:
         instants = batch.select(
             "checkpoint_id",
+            HOME,
             *[F.col("time").alias(name) for name in ("session_start", "session_end")],
             F.lit(1).alias("entry_count"),
             *[F.col("rows").alias(name) for name in ("lowest_row", "highest_row")],
             F.struct("event_no", "status").alias("last_entry"),
         )
-        spells = _merge_spells(instants, slot)
-        stored = draft.read_touched(LOAD_SESSIONS, spells, ["checkpoint_id"])
+        spells = materialize(_merge_spells(instants, slot))
         numbered = (
-            stored.unionByName(spells)
+            LOAD_SESSIONS.matching(draft, spells)
+            .unionByName(spells)
             .withColumn("after_pause", after_pause)
             .withColumn("pauses", F.count_if("after_pause").over(in_order))
         )
-        draft.upsert(LOAD_SESSIONS, _merge_spells(numbered, F.col("pauses")), ["checkpoint_id"])
+        LOAD_SESSIONS.revise(draft, materialize(_merge_spells(numbered, F.col("pauses"))))
 
-    publish_batches(first_sightings(entries), store, LOAD_SESSIONS, update)
+    homes = per_key(entries, "checkpoint_id", "time")
+    publish_homed_batches(entries.dropDuplicates(), homes, store, LOAD_SESSIONS.name, update)
 
 
 def load_sessions(snapshot: Snapshot) -> DataFrame:
     """Every session with its progress. One that ends while the load is unfinished has stalled."""
     status = F.col("last_entry.status")
-    return snapshot.read(LOAD_SESSIONS).select(
+    return snapshot.read(LOAD_SESSIONS.name).select(
         *("checkpoint_id", "session_start", "session_end", "entry_count"),
         (F.col("highest_row") - F.col("lowest_row")).alias("rows_advanced"),
         status.alias("last_status"),

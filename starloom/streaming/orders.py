@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.dedup import ROW_NO
-from starloom.reconcile.recipes import clean
-from starloom.sources.store import Draft, Store
-from starloom.streaming.runner import first_sightings, publish_batches
+from starloom.reconcile.recipes import ARRIVED_AT, clean
+from starloom.sources.monthly import MonthlyTable
+from starloom.sources.store import Snapshot, Store
+from starloom.streaming.runner import HOME, per_key, publish_batches
 from starloom.warehouse.facts import with_order_id
 
-ORDER_STATES = "live_order_states"
+ORDER_STATES = MonthlyTable("live_order_states", ["order_id"], HOME)
 
 _MILESTONES = (
     "order_purchase_timestamp",
@@ -19,22 +20,8 @@ _MILESTONES = (
     "order_delivered_carrier_date",
     "order_delivered_customer_date",
 )
-_STATE = (ROW_NO, "order_status", "progress_at", "order_delivered_customer_date")
-
-
-def _upsert_states(draft: Draft, batch: DataFrame) -> None:
-    arrived = batch.withColumn("records_seen", F.lit(1).cast("bigint"))
-    stored = draft.read_touched(ORDER_STATES, arrived, ["order_id"])
-    progress = F.struct("progress_at", ROW_NO)
-    merged = (
-        stored.unionByName(arrived)
-        .groupBy("order_id")
-        .agg(
-            *[F.max_by(name, progress).alias(name) for name in _STATE],
-            F.sum("records_seen").alias("records_seen"),
-        )
-    )
-    draft.upsert(ORDER_STATES, merged, ["order_id"])
+# The first two rank an order's states.
+_STATE = ("progress_at", ROW_NO, "order_status", "order_delivered_customer_date")
 
 
 def track_order_states(store: Store, staged_orders: DataFrame) -> None:
@@ -45,5 +32,16 @@ def track_order_states(store: Store, staged_orders: DataFrame) -> None:
     states = with_order_id(clean("orders", staged_orders)).withColumn(
         "progress_at", F.greatest(*_MILESTONES)
     )
-    records = first_sightings(states.select("order_id", *_STATE))
-    publish_batches(records, store, ORDER_STATES, _upsert_states)
+    records = states.select("order_id", ARRIVED_AT, *_STATE).dropDuplicates([ROW_NO])
+    furthest, seen = F.max(F.struct(*_STATE)).alias("furthest"), F.count("*").alias("records_seen")
+    current = per_key(records, "order_id", ARRIVED_AT, furthest, seen)
+    rows = current.select("order_id", HOME, "furthest.*", "records_seen")
+    publish_batches(rows, store, ORDER_STATES.name, ORDER_STATES.revise)
+
+
+def order_states(snapshot: Snapshot) -> DataFrame:
+    """Each order's furthest state, and the number of its records."""
+    return snapshot.read(ORDER_STATES.name).select(
+        *("order_id", ROW_NO, "order_status", "progress_at"),
+        *("order_delivered_customer_date", "records_seen"),
+    )

@@ -10,15 +10,24 @@ from pyspark.sql import functions as F
 from starloom.functions.arithmetic import MONEY_TOTAL, or_zero
 from starloom.functions.dates import second_number
 from starloom.operators.frames import one_row_each, record, union_all
+from starloom.operators.joins import lookup
 from starloom.reconcile.recipes import ARRIVED_AT, clean
+from starloom.sources.monthly import MonthlyTable
 from starloom.sources.registry import SOURCES
-from starloom.sources.store import Draft, Store
-from starloom.streaming.runner import first_sightings, publish_batches
+from starloom.sources.scratch import materialize
+from starloom.sources.store import Draft, Snapshot, Store
+from starloom.streaming.runner import (
+    HOME,
+    first_sightings,
+    per_key,
+    publish_batches,
+    publish_homed_batches,
+)
 from starloom.warehouse.facts import with_order_id
 
 RECONCILED_PAYMENTS = "live_order_payments"
-PAYMENT_MATCHES = "live_payment_matches"
-PAYMENT_ARRIVALS = "live_payment_arrivals"
+PAYMENT_MATCHES = MonthlyTable("live_payment_matches", ["order_id"], HOME)
+PAYMENT_ARRIVALS = MonthlyTable("live_payment_arrivals", ["order_id"], HOME)
 
 _PAYMENT = SOURCES["order_payments"].columns
 _LAST_MICROSECOND = timedelta(microseconds=999_999)
@@ -114,24 +123,29 @@ def match_payments(
     """
     purchased_at = F.col("order_purchase_timestamp")
     purchases = clean("orders", staged_orders).where(purchased_at.isNotNull())
-    both = union_all(
-        [
-            purchases.select("order_id", purchased_at.alias("purchased_at")),
-            clean("order_payments", staged_payments).select(*_PAYMENT, ARRIVED_AT),
-        ]
-    )
+    sides = [
+        purchases.select("order_id", purchased_at.alias("purchased_at"), ARRIVED_AT),
+        clean("order_payments", staged_payments).select(*_PAYMENT, ARRIVED_AT),
+    ]
+    both = with_order_id(union_all(sides))
 
     def rematch(draft: Draft, batch: DataFrame) -> None:
-        def with_earlier(table: str, rows: DataFrame) -> DataFrame:
-            earlier = draft.read_touched(table, batch, ["order_id"])
-            return rows.unionByName(earlier.select(*rows.columns))
+        def with_earlier(table: MonthlyTable, rows: DataFrame) -> DataFrame:
+            return rows.unionByName(table.matching(draft, batch).select(*rows.columns))
 
         bought = batch.where(F.isnotnull("purchased_at")).select("order_id", "purchased_at")
         arrived = batch.where(F.isnull("purchased_at")).drop("purchased_at")
         matches = timely_payments(
             with_earlier(PAYMENT_MATCHES, bought), with_earlier(PAYMENT_ARRIVALS, arrived), deadline
         )
-        draft.upsert(PAYMENT_MATCHES, matches, ["order_id"])
-        draft.append(PAYMENT_ARRIVALS, arrived.distinct())
+        homes = batch.select("order_id", HOME).distinct()
+        PAYMENT_MATCHES.revise(draft, materialize(lookup(matches, homes, ["order_id"])))
+        PAYMENT_ARRIVALS.append(draft, arrived.distinct())
+
+    homes = per_key(both, "order_id", ARRIVED_AT)
+    publish_homed_batches(both, homes, store, PAYMENT_MATCHES.name, rematch)
+
 
-    publish_batches(with_order_id(both), store, PAYMENT_MATCHES, rematch)
+def payment_matches(snapshot: Snapshot) -> DataFrame:
+    """Per purchase, what was paid in time."""
+    return snapshot.read(PAYMENT_MATCHES.name).drop(HOME)

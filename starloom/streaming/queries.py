@@ -3,44 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.operators.joins import lacking_key
-from starloom.sources.deliveries import DELIVERIES, DeliveryTable
-from starloom.sources.scratch import materialize, scratch_path
 from starloom.sources.store import Store
-from starloom.sources.tables import read_table, stream_table
-from starloom.staging.inspection import first_good_deliveries
-from starloom.staging.phase import staged_records
+from starloom.sources.tables import stream_table
 from starloom.streaming import monitors, orders, payments, reviews, sales
-from starloom.streaming.deliveries import stage_arrivals
 from starloom.warehouse.star import open_star
 
 
-def _deliveries_of(source_name: str, deliveries: DataFrame) -> DataFrame:
-    """One source's deliveries, without the file names that another source has taken."""
-    is_own = F.col("source_name") == source_name
-    taken = first_good_deliveries(DeliveryTable(deliveries).files()).where(~is_own)
-    return lacking_key(deliveries.where(is_own), taken, ["file_name"])
-
-
-def staging_resume_stream(
-    spark: SparkSession, data_dir: str, source_name: str = "order_items"
-) -> DataFrame:
-    """Stage item files as they arrive, with a stop halfway, and return the staging table.
-
-    The deliveries reach an inbox in their order, in two waves. The job stops after the first and
-    is started again, from its stored progress, for the second.
-    """
-    store, inbox = Store.temporary(spark), scratch_path(spark)
-    deliveries = materialize(_deliveries_of(source_name, read_table(spark, data_dir, DELIVERIES)))
-    halfway = deliveries.agg(F.percentile_approx("file_no", 0.5)).first()[0]
-    for wave in (F.col("file_no") <= halfway, F.col("file_no") > halfway):
-        deliveries.where(wave).write.parquet(f"{inbox}/{DELIVERIES}.parquet", mode="append")
-        stage_arrivals(store, stream_table(spark, inbox, DELIVERIES), [source_name])
-    return staged_records(store.snapshot(), source_name)
-
-
 def stream_reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean payments as they arrive, keeping each distinct one once."""
     store = Store.for_jobs(spark)
@@ -52,7 +21,7 @@ def stream_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the most advanced state of each order, whatever the order of arrival."""
     store = Store.for_jobs(spark)
     orders.track_order_states(store, stream_table(spark, data_dir, "stg_orders"))
-    return store.read(orders.ORDER_STATES)
+    return orders.order_states(store.snapshot())
 
 
 def stream_fact_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +42,7 @@ def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match orders with their payments, and flag those without one within a week."""
     store, paid = Store.for_jobs(spark), stream_table(spark, data_dir, "stg_order_payments")
     payments.match_payments(store, stream_table(spark, data_dir, "stg_orders"), paid)
-    return store.read(payments.PAYMENT_MATCHES)
+    return payments.payment_matches(store.snapshot())
 
 
 def stream_review_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.arithmetic import ratio
+from starloom.functions.dates import seconds_between
 from starloom.operators.dedup import ROW_NO, keep_first
 from starloom.operators.frames import record
 from starloom.reconcile.recipes import ARRIVED_AT, clean
+from starloom.sources.monthly import MonthlyTable
 from starloom.sources.store import Draft, Snapshot, Store
-from starloom.streaming.runner import add_to_totals, improvements, publish_batches
+from starloom.streaming.runner import add_to_totals, publish_batches, store_improvements
 
 REVIEW_WINDOWS = "live_review_windows"
 TIMELY_REVIEWS = "live_timely_reviews"
@@ -20,6 +22,7 @@ LATE_REVIEWS = "live_late_reviews"
 
 _EVENT_TIME = "review_answer_timestamp"
 _KEY = ["review_digest"]
+_REVIEWS = MonthlyTable(TIMELY_REVIEWS, _KEY, "answer_date", LATE_REVIEWS, reason="seconds_late")
 _COUNTS = ("review_count", "low_reviews", "score_sum", "late_reviews")
 
 
@@ -48,25 +51,23 @@ def track_review_windows(
     cleaned = clean("order_reviews", staged_reviews).drop(ROW_NO)
     content = F.struct(*cleaned.drop(ARRIVED_AT).columns)
     usable = cleaned.where(F.col("review_score_valid_flag") & F.isnotnull(_EVENT_TIME))
+    arrival, due = F.col(ARRIVED_AT), F.col(_EVENT_TIME) + F.lit(allowed_delay)
     reviews = usable.withColumns(
         {
             "review_digest": F.sha2(F.to_json(content), 256),
-            "is_late": F.col(ARRIVED_AT) > F.col(_EVENT_TIME) + F.lit(allowed_delay),
+            "answer_date": F.col(_EVENT_TIME).cast("date"),
+            "seconds_late": F.when(arrival > due, seconds_between(due, arrival)),
         }
     )
-    tables = dict.fromkeys([TIMELY_REVIEWS, LATE_REVIEWS], reviews.columns)
-    route = F.when(F.col("is_late"), LATE_REVIEWS).otherwise(TIMELY_REVIEWS)
     sums = [F.sum(name).alias(name) for name in _COUNTS]
 
     def update(draft: Draft, batch: DataFrame) -> None:
         earliest = keep_first(batch, _KEY, [ARRIVED_AT])
-        winners = improvements(draft, list(tables), earliest, _KEY, ARRIVED_AT).select(
-            *reviews.columns, F.col("stored.is_late").alias("was_late")
-        )
-        written = draft.distribute("live_reviews", winners, route, tables, _KEY)
-        moves = F.inline(F.array(_counts(F.col("is_late"), 1), _counts(F.col("was_late"), -1)))
-        midnight = F.col(_EVENT_TIME).cast("date").cast("timestamp_ntz").alias("day")
-        daily = written.select(midnight, moves).groupBy("day").agg(*sums)
+        winners = store_improvements(draft, _REVIEWS, earliest, ARRIVED_AT)
+        was_late = F.when(F.isnotnull("stored"), F.isnotnull("stored.seconds_late"))
+        moves = F.inline(F.array(_counts(F.isnotnull("seconds_late"), 1), _counts(was_late, -1)))
+        midnight = F.col("answer_date").cast("timestamp_ntz").alias("day")
+        daily = winners.select(midnight, moves).groupBy("day").agg(*sums)
         windowed = daily.select(F.window("day", f"{window_days} days", "1 day"), *_COUNTS)
         start = F.col("window.start").cast("date").alias("window_start")
         add_to_totals(draft, REVIEW_WINDOWS, windowed.select(start, *_COUNTS), "window_start")

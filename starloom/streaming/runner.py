@@ -2,22 +2,29 @@
 
 No job here sets a watermark. Rows come weeks late and still count, so what a job has to remember
 is kept on disk, in RocksDB or in tables, and nothing is ever dropped for being late.
+
+Tables that a job updates are partitioned by month, and a batch reads and rewrites only the months
+of its own keys. Where a row doesn't tell in which month its key is stored, the state store does:
+it keeps each key's ``HOME``, the day that the key was first seen with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
-from starloom.operators.joins import with_stored
+from starloom.operators.joins import displaced_rows, lookup, with_stored
+from starloom.sources.monthly import MonthlyTable
 from starloom.sources.scratch import materialize
 from starloom.sources.store import Draft, Store
 
+HOME = "home_day"
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -92,16 +99,41 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
 
 
-def improvements(
-    draft: Draft, tables: Sequence[str], rows: DataFrame, key: Sequence[str], order: str
-) -> DataFrame:
-    """Of one row per key, those that are new to ``tables`` or have a smaller ``order``.
+def per_key(stream: DataFrame, key: str, time: str, *aggregates: Column) -> DataFrame:
+    """For each key that a batch mentions: its ``HOME``, and ``aggregates`` of its rows so far."""
+    sighting = F.struct(F.current_timestamp(), F.col(time).cast("date").alias("day"))
+    home = F.min("_sighting")["day"].alias(HOME)
+    return stream.withColumn("_sighting", sighting).groupBy(key).agg(home, *aggregates)
+
+
+def publish_homed_batches(
+    stream: DataFrame,
+    homes: DataFrame,
+    store: Store,
+    job_name: str,
+    apply: Callable[[Draft, DataFrame], object],
+) -> None:
+    """Like ``publish_batches``, with each row's ``HOME`` added from the stream ``per_key``."""
+    key = homes.drop(HOME).columns
+
+    def with_homes(draft: Draft, batch: DataFrame) -> None:
+        rows = batch.where(F.isnull("_is_home")).select(*stream.columns)
+        apply(draft, materialize(lookup(rows, batch.where("_is_home").select(*homes.columns), key)))
+
+    both = union_all([stream, homes.withColumn("_is_home", F.lit(True))])
+    publish_batches(both, store, job_name, with_homes)
+
+
+def store_improvements(draft: Draft, table: MonthlyTable, rows: DataFrame, order: str) -> DataFrame:
+    """Of one row per key, store and return those that are new or have a smaller ``order``.
 
     The struct ``stored`` holds the row that each displaces, or null.
     """
-    stored = union_all(draft.read_touched(table, rows, key) for table in tables)
     wins = F.isnull("stored") | (F.col(order) < F.col("stored")[order])
-    return with_stored(rows, stored, key).where(wins)
+    rows = materialize(rows) if table.name in draft else rows
+    winners = materialize(with_stored(rows, table.matching(draft, rows), table.key).where(wins))
+    table.revise(draft, winners.drop("stored"), displaced_rows(winners))
+    return winners
 
 
 def add_to_totals(draft: Draft, table: str, changes: DataFrame, day: str) -> None:

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.arithmetic import MONEY_TOTAL, money_sum, or_zero
 from starloom.operators.dedup import ROW_NO, keep_first
 from starloom.operators.frames import union_all
-from starloom.operators.joins import possibly_touched
-from starloom.reconcile.recipes import clean
+from starloom.operators.joins import having_key
+from starloom.reconcile.recipes import ARRIVED_AT, clean
 from starloom.session import run_concurrently
+from starloom.sources.monthly import MonthlyTable
 from starloom.sources.scratch import materialize
 from starloom.sources.store import Draft, Snapshot, Store
-from starloom.streaming.runner import add_to_totals, improvements, publish_batches
+from starloom.streaming.runner import (
+    HOME,
+    add_to_totals,
+    per_key,
+    publish_batches,
+    publish_homed_batches,
+    store_improvements,
+)
 from starloom.warehouse import facts
 from starloom.warehouse.dimensions import NATURAL_KEY
-from starloom.warehouse.load import file_sales
-from starloom.warehouse.star import Star
+from starloom.warehouse.star import STORED_SALES, Star
 
 LIVE_SALES = "live_sales"
 LIVE_QUARANTINE = "live_sales_quarantine"
 DAILY_SALES = "live_daily_sales"
-COUNTED_ITEMS = "live_daily_sales_items"
-COUNTED_ORDERS = "live_daily_sales_orders"
 
 ENRICHED_COLUMNS = (
     NATURAL_KEY,
@@ -37,6 +44,10 @@ ENRICHED_COLUMNS = (
 _ITEM = ["order_id", "order_item_id"]
 _AMOUNTS = {"revenue": "price", "freight": "freight_value"}
 
+_SALES = replace(STORED_SALES, name=LIVE_SALES, side_table=LIVE_QUARANTINE)
+_COUNTED_ITEMS = MonthlyTable("live_daily_sales_items", _ITEM, HOME)
+_COUNTED_ORDERS = MonthlyTable("live_daily_sales_orders", ["order_id"], HOME)
+
 
 def enrich_sales(store: Store, staged_items: DataFrame, star: Star) -> None:
     """Feed ``LIVE_SALES`` and its quarantine from items, with orders and dimensions of ``star``.
@@ -54,32 +65,35 @@ def enrich_sales(store: Store, staged_items: DataFrame, star: Star) -> None:
     keys = [f"{name}_key" for name in facts.MANDATORY_LOOKUPS]
 
     def load(draft: Draft, items: DataFrame) -> None:
-        sales = facts.first_items(items, possibly_touched(headers, items, ["order_id"]))
-        sales = facts.link(sales, products, "product", "category_name_en")
-        sales = facts.link(sales, sellers, "seller", "seller_state")
+        sales = facts.usable_items(items)
+        for role, members, attribute in (
+            ("product", products, "category_name_en"),
+            ("seller", sellers, "seller_state"),
+        ):
+            named = items.withColumnRenamed(f"{role}_id", NATURAL_KEY)
+            sales = facts.link(sales, having_key(members, named, [NATURAL_KEY]), role, attribute)
+        sales = facts.first_items(sales, having_key(headers, items, ["order_id"]))
         sales = facts.with_computed_keys(sales).select(
             *ENRICHED_COLUMNS, *keys, ROW_NO, facts.quarantine_reason()
         )
-        winners = improvements(draft, [LIVE_SALES, LIVE_QUARANTINE], sales, [NATURAL_KEY], ROW_NO)
-        file_sales(draft, winners.drop("stored"), LIVE_SALES, LIVE_QUARANTINE)
+        store_improvements(draft, _SALES, sales, ROW_NO)
 
     publish_batches(clean("order_items", staged_items), store, LIVE_SALES, load)
 
 
 def _count_items(draft: Draft, items: DataFrame) -> DataFrame:
     """Store the first row of each item, and return what that changes for its order."""
-    firsts = keep_first(items, _ITEM)
-    winners = materialize(improvements(draft, [COUNTED_ITEMS], firsts, _ITEM, ROW_NO))
-    draft.upsert(COUNTED_ITEMS, winners.drop("stored"), _ITEM)
+    winners = store_improvements(draft, _COUNTED_ITEMS, keep_first(items, _ITEM), ROW_NO)
     return winners.select(
         "order_id",
+        HOME,
         F.isnull("stored").cast("bigint").alias("item_count"),
         *[(or_zero(of) - or_zero(f"stored.{of}")).alias(name) for name, of in _AMOUNTS.items()],
     )
 
 
 def _order_totals(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("order_id").agg(
+    return changes.groupBy("order_id", HOME).agg(
         F.min(ROW_NO).alias(ROW_NO),
         F.min_by("purchase_date", ROW_NO).alias("purchase_date"),
         or_zero(F.sum("item_count")).alias("item_count"),
@@ -98,11 +112,12 @@ def _contribution(orders: DataFrame, sign: int) -> DataFrame:
 
 def _update_daily_sales(draft: Draft, batch: DataFrame) -> None:
     is_item = F.isnotnull("order_item_id")
-    items = batch.where(is_item).select(ROW_NO, *_ITEM, *_AMOUNTS.values())
-    orders = batch.where(~is_item).select(ROW_NO, "order_id", "purchase_date")
+    items = batch.where(is_item).select(ROW_NO, *_ITEM, HOME, *_AMOUNTS.values())
+    orders = batch.where(~is_item).select(ROW_NO, "order_id", HOME, "purchase_date")
     changes = union_all([orders, _count_items(draft, items)])
-    before = draft.read_touched(COUNTED_ORDERS, changes, ["order_id"])
-    after = draft.upsert(COUNTED_ORDERS, _order_totals(before.unionByName(changes)), ["order_id"])
+    before = _COUNTED_ORDERS.matching(draft, changes)
+    after = materialize(_order_totals(before.unionByName(changes)))
+    _COUNTED_ORDERS.revise(draft, after)
     moves = _contribution(after, 1).unionByName(_contribution(before, -1))
     add_to_totals(draft, DAILY_SALES, moves, "purchase_date")
 
@@ -114,14 +129,14 @@ def total_daily_sales(store: Store, staged_items: DataFrame, staged_orders: Data
     earlier row of an item or order turns up later, what the old one added is taken back.
     """
     items = clean("order_items", staged_items).where(F.isnotnull("order_item_id"))
-    orders = facts.order_states(clean("orders", staged_orders))
-    both = union_all(
-        [
-            items.select(ROW_NO, *_ITEM, *_AMOUNTS.values()),
-            orders.select(ROW_NO, "order_id", "purchase_date"),
-        ]
-    )
-    publish_batches(facts.with_order_id(both), store, DAILY_SALES, _update_daily_sales)
+    purchase_date = F.to_date("order_purchase_timestamp").alias("purchase_date")
+    sides = [
+        items.select(ROW_NO, ARRIVED_AT, *_ITEM, *_AMOUNTS.values()),
+        clean("orders", staged_orders).select(ROW_NO, ARRIVED_AT, "order_id", purchase_date),
+    ]
+    both = facts.with_order_id(union_all(sides))
+    homes = per_key(both, "order_id", ARRIVED_AT)
+    publish_homed_batches(both, homes, store, DAILY_SALES, _update_daily_sales)
 
 
 def daily_sales(snapshot: Snapshot) -> DataFrame:

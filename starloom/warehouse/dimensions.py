@@ -73,9 +73,12 @@ def with_natural_key(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def open_versions(rows: DataFrame, party: Party, valid_from: Column) -> DataFrame:
-    """Shape keyed addresses as current dimension rows that start on ``valid_from``."""
+    """Shape keyed addresses as current first versions that start on ``valid_from``.
+
+    The key doesn't depend on that date, so stored sales still find a dimension that is reloaded.
+    """
     return rows.select(
-        surrogate_key(NATURAL_KEY, valid_from).alias("surrogate_key"),
+        surrogate_key(NATURAL_KEY).alias("surrogate_key"),
         NATURAL_KEY,
         *party.address,
         valid_from.alias("valid_from"),

@@ -1,16 +1,33 @@
-"""CSV exports of the dimensions, for dashboard tools."""
+"""CSV exports of the dimensions and of the flattened sales, for dashboard tools."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import is_weekend
 from starloom.operators.frames import union_all
+from starloom.operators.joins import lookup
 from starloom.session import run_concurrently
-from starloom.sources.store import Store
-from starloom.warehouse.star import DIMENSIONS, Star
+from starloom.sources.scratch import materialize
+from starloom.sources.store import Draft, Store
+from starloom.warehouse.star import DIMENSIONS, Detail, Star
+
+SALES_EXTRACT = "sales_extract"
+EXTRACT_ORDER = ("purchase_date", "order_id", "order_item_id")
+EXTRACT_COLUMNS = (
+    *("natural_key", "order_id", "order_item_id", "order_status"),
+    *("purchase_date", "purchase_year", "purchase_quarter", "purchase_week", "purchase_is_weekend"),
+    *("shipping_limit_date", "delivered_date", "estimated_delivery_date"),
+    *("product_natural_key", "category_name_en", "product_weight_g"),
+    *("customer_natural_key", "customer_region", "customer_state", "customer_city"),
+    *("seller_natural_key", "seller_region", "seller_state", "seller_city"),
+    *("payment_type", "payment_installments"),
+    *("item_count", "price", "freight_value", "review_score"),
+)
 
 
 def export_name(table: str) -> str:
@@ -18,20 +35,61 @@ def export_name(table: str) -> str:
     return f"exports/{table}"
 
 
+def _export_dimension(draft: Draft, star: Star, name: str) -> DataFrame:
+    rows = star.dimension(name)
+    if name == "dim_date":
+        # The calendar bounds this table, so it makes one file.
+        rows = rows.repartition(1).sortWithinPartitions("full_date")
+    return draft.replace(export_name(name), rows, "csv")
+
+
 def export_dimensions(store: Store, star: Star) -> dict[str, DataFrame]:
     """Publish each dimension as a folder of CSV files with headers, and return them read back.
 
-    The five exports replace the previous ones together.
+    The days are in order. The five exports replace the previous ones together.
     """
     with store.publish() as draft:
-        exports = run_concurrently(
-            store.spark,
-            lambda name: draft.replace(export_name(name), star.dimension(name), "csv"),
-            DIMENSIONS,
-        )
+        exports = run_concurrently(store.spark, partial(_export_dimension, draft, star), DIMENSIONS)
     return dict(zip(DIMENSIONS, exports, strict=True))
 
 
+def flat_sales(star: Star) -> DataFrame:
+    """Each sale with what a dashboard needs of its product, customer, seller and purchase day."""
+    day = F.col("purchase_date")
+    calendar = {
+        "purchase_year": F.year(day),
+        "purchase_quarter": F.quarter(day),
+        "purchase_week": F.weekofyear(day),
+        "purchase_is_weekend": is_weekend(day),
+    }
+    return star.sales(*Detail).withColumns(calendar).select(*EXTRACT_COLUMNS)
+
+
+def _with_record_no(exported: DataFrame) -> DataFrame:
+    """Number the records of a CSV export from 1, through its files in name order."""
+    # One task reads a whole file, so its records get consecutive ids.
+    place = "_metadata.file_name AS _file", "monotonically_increasing_id() AS _id"
+    records = materialize(exported.selectExpr("*", *place))
+    through = F.sum(F.count("*")).over(Window.orderBy("_file"))
+    shifts = records.groupBy("_file").agg((through - F.max("_id")).alias("_shift"))
+    record_no = (F.col("_id") + F.col("_shift")).alias("record_no")
+    return lookup(records, materialize(shifts), ["_file"]).select(record_no, *exported.columns)
+
+
+def export_sales(store: Store, star: Star) -> DataFrame:
+    """Publish ``flat_sales`` and the calendar as CSV in date order, in place of earlier exports.
+
+    The sales are sorted into ranges, one per file. They are returned as read back, each with its
+    ``record_no``. Empty text reads back as null.
+    """
+    # Sorting samples its input first, which would otherwise build the fact twice.
+    sales = materialize(flat_sales(star))
+    with store.publish() as draft:
+        _export_dimension(draft, star, "dim_date")
+        extract = draft.replace(export_name(SALES_EXTRACT), sales.orderBy(*EXTRACT_ORDER), "csv")
+    return _with_record_no(extract)
+
+
 def describe_exports(exports: Mapping[str, DataFrame]) -> DataFrame:
     """Per export: its header, its number of records and its number of empty fields."""
 

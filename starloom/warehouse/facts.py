@@ -184,9 +184,9 @@ def link(rows: DataFrame, dimension: DataFrame, role: str, *attributes: str) ->
     return lookup(rows, members, [f"{role}_natural_key"])
 
 
-def first_items(items: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per sale, its first usable item row joined to its order's header."""
-    usable = items.where(is_usable_item()).select(
+def usable_items(items: DataFrame) -> DataFrame:
+    """The item rows that can stand for a sale, reduced to what the fact needs."""
+    return items.where(is_usable_item()).select(
         ROW_NO,
         "order_id",
         "order_item_id",
@@ -195,6 +195,10 @@ def first_items(items: DataFrame, headers: DataFrame) -> DataFrame:
         F.col("shipping_limit_date").cast("date"),
         *[or_zero(name).cast(AMOUNT).alias(name) for name in ("price", "freight_value")],
     )
+
+
+def first_items(usable: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per sale, the first of its ``usable_items`` joined to its order's header."""
     joined = lookup(usable, headers, ["order_id"], "inner").withColumn(NATURAL_KEY, sale_key())
     return keep_first(joined, [NATURAL_KEY])
 

@@ -9,15 +9,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starloom.errors import MissingKeysError
+from starloom.errors import EmptyResultError, MissingKeysError
 from starloom.reconcile.tables import CleanTables
 from starloom.sources.store import Draft
-from starloom.warehouse.dimensions import NATURAL_KEY
 from starloom.warehouse.facts import ORDER_COLUMNS, QUARANTINE_REASON
-from starloom.warehouse.star import DIMENSIONS, INPUTS, ORDERS, QUARANTINE, SALES, Detail, Star
+from starloom.warehouse.integrity import verify_links
+from starloom.warehouse.star import DIMENSIONS, INPUTS, ORDERS, SALES, STORED_SALES, Detail, Star
 
 log = logging.getLogger(__name__)
 
+# The store's mark that no stored sale waits for the default payment pair any longer.
+DEFAULT_PAYMENT_LINKED = "sales_default_payment_linked"
+
 
 @dataclass(frozen=True)
 class TableLoad:
@@ -34,6 +37,11 @@ class TableLoad:
     quarantined_rows: int = 0
     rows_without_payment: int = 0
 
+    @property
+    def loaded_rows(self) -> int:
+        """The number of rows in ``loaded``."""
+        return self.transformed_rows - self.quarantined_rows
+
 
 class _Counter:
     """Counts rows while they are being written, which costs no second pass."""
@@ -56,14 +64,23 @@ def star_for(draft: Draft, tables: CleanTables, table: str, load_date: date) ->
     return Star(tables, load_date, {name: draft.read(name) for name in linked})
 
 
+def _unless_empty(draft: Draft, load: TableLoad) -> TableLoad:
+    if not load.loaded_rows and load.table in draft.base:
+        raise EmptyResultError(f"{load.table} would be left without rows")
+    return load
+
+
 def load_table(draft: Draft, star: Star, table: str, strict: bool = False) -> TableLoad:
-    """Replace a dimension or a fact with the rows that ``star`` derives."""
+    """Replace a dimension or a fact with the rows that ``star`` derives.
+
+    An empty result never replaces a published table: it raises ``EmptyResultError``.
+    """
     if table == SALES:
         return load_sales(draft, star, strict)
     rows = star.orders(*Detail).select(*ORDER_COLUMNS) if table == ORDERS else star.dimension(table)
     counter = _Counter()
     written = draft.replace(table, counter.watch(rows))
-    return TableLoad(table, counter["rows"], written, written)
+    return _unless_empty(draft, TableLoad(table, counter["rows"], written, written))
 
 
 def load_sales(draft: Draft, star: Star, strict: bool = False) -> TableLoad:
@@ -74,19 +91,17 @@ def load_sales(draft: Draft, star: Star, strict: bool = False) -> TableLoad:
     """
     sound = F.col(QUARANTINE_REASON).isNull()
     counter = _Counter(quarantined=~sound, unpaid=sound & F.col("payment_key").isNull())
-    draft.drop([SALES, QUARANTINE])
-    transformed = file_sales(draft, counter.watch(star.stored_candidates()))
+    transformed = STORED_SALES.replace(draft, counter.watch(star.stored_candidates()))
+    draft.marks.pop(DEFAULT_PAYMENT_LINKED, None)
     quarantined, unpaid = counter["quarantined"], counter["unpaid"]
     if strict and quarantined:
         raise MissingKeysError(quarantined)
     log.info("%s: %d rows quarantined, %d without a payment key", SALES, quarantined, unpaid)
-    return TableLoad(SALES, counter["rows"], transformed, draft.read(SALES), quarantined, unpaid)
+    load = TableLoad(SALES, counter["rows"], transformed, draft.read(SALES), quarantined, unpaid)
+    return _unless_empty(draft, load)
 
 
-def file_sales(
-    draft: Draft, candidates: DataFrame, fact: str = SALES, quarantine: str = QUARANTINE
-) -> DataFrame:
-    """Upsert each candidate into the fact or, if it has a reason, into the quarantine."""
-    columns = {fact: candidates.drop(QUARANTINE_REASON).columns, quarantine: candidates.columns}
-    route = F.when(F.isnull(QUARANTINE_REASON), fact).otherwise(quarantine)
-    return draft.distribute(fact, candidates, route, columns, key=[NATURAL_KEY])
+def verify_table(draft: Draft, table: str) -> None:
+    """Refuse a replaced table that doesn't fit the stored sales or the stored dimensions."""
+    if SALES in draft and table != ORDERS:
+        verify_links(draft.read(SALES), draft, DIMENSIONS if table == SALES else [table])

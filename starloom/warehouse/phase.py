@@ -1,13 +1,15 @@
-"""The phase that builds the whole star and publishes it as one version."""
+"""The phase that publishes the star: all of it as one version, or one table at a time."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import EmptyResultError, OrphanedSalesError
 from starloom.functions.arithmetic import or_zero
 from starloom.operators.frames import constant_rows, one_row_each, record, union_all
 from starloom.quality.suites import report_on_load
@@ -15,7 +17,7 @@ from starloom.reconcile.tables import CleanTables
 from starloom.session import run_concurrently
 from starloom.sources.store import Snapshot, Store
 from starloom.warehouse.facts import LOOKUPS
-from starloom.warehouse.load import TableLoad, load_sales, load_table
+from starloom.warehouse.load import TableLoad, load_sales, load_table, star_for, verify_table
 from starloom.warehouse.star import (
     DEFAULT_LOAD_DATE,
     DIMENSIONS,
@@ -27,6 +29,10 @@ from starloom.warehouse.star import (
 )
 
 LOAD_NO = "warehouse_load_no"
+PUBLISHED, REFUSED_EMPTY, REFUSED_ORPHANS = "PUBLISHED", "REFUSED_EMPTY", "REFUSED_ORPHANS"
+
+# The large sources that a dimension, the fact and their reports all read.
+_SHARED_SOURCES = ("orders", "order_items", "customers", "order_payments")
 
 
 def load_warehouse(
@@ -34,28 +40,69 @@ def load_warehouse(
 ) -> list[TableLoad]:
     """Write the five dimensions, then the sales fact, each followed by its quality report.
 
-    All of it replaces the previous version at once. If anything fails, or ``strict`` meets a sale
-    that would be quarantined, readers keep the previous version. Quality warnings never block.
-    The store's mark ``LOAD_NO`` counts the loads that were published.
+    All of it replaces the previous version at once. If anything fails, a table would be emptied, a
+    foreign key doesn't hold, or ``strict`` meets a sale that would be quarantined, readers keep the
+    previous version. Quality warnings never block. The store's mark ``LOAD_NO`` counts the loads
+    that were published.
     """
     spark = store.spark
     tables.require(INPUTS[SALES])
+    tables = tables.cleaned_once(_SHARED_SOURCES)
     with store.publish() as draft:
         derived = Star(tables, load_date)
         written = run_concurrently(spark, partial(load_table, draft, derived), DIMENSIONS)
         loads = {load.table: load for load in written}
         star = Star(tables, load_date, stored={load.table: load.loaded for load in written})
 
-        def finish(table: str) -> None:
-            if table == SALES:
-                loads[SALES] = load_sales(draft, star, strict)
+        def report(table: str) -> None:
             report_on_load(draft, derived, loads[table])
 
-        run_concurrently(spark, finish, [SALES, *DIMENSIONS])
+        def finish_sales() -> None:
+            loads[SALES] = load_sales(draft, star, strict)
+            checks = [report, partial(verify_table, draft)]
+            run_concurrently(spark, lambda check: check(SALES), checks)
+
+        steps = [finish_sales, *[partial(report, table) for table in DIMENSIONS]]
+        run_concurrently(spark, lambda step: step(), steps)
         draft.marks[LOAD_NO] = draft.marks.get(LOAD_NO, 0) + 1
     return list(loads.values())
 
 
+@dataclass(frozen=True)
+class Reload:
+    """How the reload of one table ended: ``PUBLISHED``, or why it was refused."""
+
+    table_name: str
+    offered_rows: int
+    orphan_rows: int
+    outcome: str
+
+
+def reload_table(
+    store: Store,
+    tables: CleanTables,
+    table: str,
+    load_date: date = DEFAULT_LOAD_DATE,
+    strict: bool = False,
+) -> Reload:
+    """Replace one table of a published star, and leave the others as they are.
+
+    Dimension rows keep their keys, whatever the load date. A reload that would empty the table, or
+    leave sales with keys that a dimension lacks, changes nothing and reports why.
+    """
+    if any(run_concurrently(store.spark, lambda name: tables.rows(name).isEmpty(), INPUTS[table])):
+        return Reload(table, 0, 0, REFUSED_EMPTY)
+    try:
+        with store.publish() as draft:
+            load = load_table(draft, star_for(draft, tables, table, load_date), table, strict)
+            verify_table(draft, table)
+    except EmptyResultError:
+        return Reload(table, 0, 0, REFUSED_EMPTY)
+    except OrphanedSalesError as refusal:
+        return Reload(table, load.loaded_rows, refusal.orphan_rows, REFUSED_ORPHANS)
+    return Reload(table, load.loaded_rows, 0, PUBLISHED)
+
+
 def row_counts(published: Snapshot) -> DataFrame:
     """The number of rows in each table of the star."""
     return union_all(

@@ -11,9 +11,9 @@ from starloom.errors import MissingKeysError
 from starloom.functions.dates import arrived_before
 from starloom.reconcile.tables import CleanTables
 from starloom.sources.store import Store
-from starloom.warehouse.exports import describe_exports, export_dimensions
+from starloom.warehouse.exports import describe_exports, export_dimensions, export_sales
 from starloom.warehouse.facts import QUARANTINE_REASON, SALE_COLUMNS
-from starloom.warehouse.load import TableLoad, load_table, star_for
+from starloom.warehouse.load import TableLoad, load_table, star_for, verify_table
 from starloom.warehouse.phase import LOAD_NO, key_usage, load_warehouse, row_counts
 from starloom.warehouse.star import DEFAULT_LOAD_DATE, ORDERS, SALES, open_star
 
@@ -27,7 +27,9 @@ def _load(
 ) -> TableLoad:
     with Store.for_jobs(spark).publish() as draft:
         star = star_for(draft, CleanTables.from_folder(spark, data_dir), table, load_date)
-        return load_table(draft, star, table, strict)
+        load = load_table(draft, star, table, strict)
+        verify_table(draft, table)
+    return load
 
 
 def dim_customer(
@@ -118,3 +120,8 @@ def warehouse_strict_rollback(
 def dimension_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five dimensions as CSV and describe the files as they read back."""
     return describe_exports(export_dimensions(Store.for_jobs(spark), open_star(spark, data_dir)))
+
+
+def sales_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the sales, flattened, and the calendar as CSV in date order; read the sales back."""
+    return export_sales(Store.for_jobs(spark), open_star(spark, data_dir))

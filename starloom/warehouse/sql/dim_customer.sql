@@ -1,5 +1,5 @@
 -- needs: keyed_customers
-SELECT md5(natural_key || '|2025-03-01') AS surrogate_key, natural_key,
+SELECT md5(natural_key) AS surrogate_key, natural_key,
     customer_region, customer_city, customer_state,
     DATE '2025-03-01' AS valid_from, NULL::DATE AS valid_to, true AS is_current
 FROM keyed_customers

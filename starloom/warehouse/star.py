@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.payments import NOT_DEFINED
 from starloom.operators.joins import lookup
 from starloom.reconcile.tables import CleanTables
+from starloom.sources.monthly import MonthlyTable
 from starloom.sources.scratch import materialize
 from starloom.sources.store import Snapshot, Store
 from starloom.warehouse import dimensions, facts
@@ -28,14 +29,19 @@ ORDERS = "fact_order"
 DIMENSIONS = ("dim_date", "dim_customer", "dim_seller", "dim_product", "dim_payment")
 STAR_TABLES = (*DIMENSIONS, SALES)
 
-# The sources that each table is built from.
+# The fact and its quarantine are stored by month of purchase.
+STORED_SALES = MonthlyTable(
+    SALES, [dimensions.NATURAL_KEY], "purchase_date", QUARANTINE, facts.QUARANTINE_REASON
+)
+
+# The sources without whose rows a table is not built.
 INPUTS = {
     "dim_date": ("orders", "order_items"),
     "dim_customer": ("customers",),
     "dim_seller": ("sellers",),
     "dim_product": ("products", "product_category_translation"),
     "dim_payment": ("order_payments",),
-    ORDERS: ("orders", "customers", "order_payments", "order_reviews"),
+    ORDERS: ("orders",),
 }
 INPUTS[SALES] = (*[source for name in DIMENSIONS for source in INPUTS[name]], "order_reviews")
 
@@ -81,14 +87,15 @@ class Star:
         """One row per sale, with a ``quarantine_reason`` where a mandatory lookup fails."""
         return self._linked_items(Detail.CUSTOMER, *details).select("*", facts.quarantine_reason())
 
-    def stored_candidates(self, of_orders: DataFrame | None = None) -> DataFrame:
-        """The candidates as a load stores them: all, or only those of some ``order_id``s."""
-        star = self
-        if of_orders is not None:
-            # Whether a payment pair exists depends on all payments, not only on these orders'.
-            stored = {**self._stored, "dim_payment": self.dimension("dim_payment")}
-            star = Star(self.tables.about_orders(of_orders), self.load_date, stored)
-        return star.candidates(Detail.PAYMENT, Detail.REVIEW).select(
+    def about_orders(self, orders: DataFrame) -> Star:
+        """A star whose facts hold only the rows of some ``order_id``s."""
+        # Whether a payment pair exists depends on all payments, not only on these orders'.
+        stored = {**self._stored, "dim_payment": self.dimension("dim_payment")}
+        return Star(self.tables.about_orders(orders), self.load_date, stored)
+
+    def stored_candidates(self) -> DataFrame:
+        """The candidates as a load stores them."""
+        return self.candidates(Detail.PAYMENT, Detail.REVIEW).select(
             *facts.KEYED_SALE_COLUMNS, facts.BUYER_PREFIX, facts.QUARANTINE_REASON
         )
 
@@ -124,17 +131,19 @@ class Star:
             headers = facts.link_payment(headers, rows("order_payments"), dim_payment)
         if Detail.CUSTOMER in details:
             headers = self.with_customer(headers)
-        sales = facts.first_items(rows("order_items"), headers)
+        # The wide header comes last, so that it doesn't ride through the lookups' shuffles.
+        items = facts.usable_items(rows("order_items"))
         if Detail.CATEGORY in details or "dim_product" in self._stored:
-            sales = facts.link(sales, self.dimension("dim_product"), "product", *PRODUCT_ATTRIBUTES)
+            items = facts.link(items, self.dimension("dim_product"), "product", *PRODUCT_ATTRIBUTES)
         else:
             listed = dimensions.listed_products(rows("products"))
-            sales = facts.link(sales, listed, "product", *PRODUCT_MEASURES)
-        sales = facts.link(sales, self.dimension("dim_seller"), "seller", *SELLER.address)
-        return facts.with_computed_keys(sales)
+            items = facts.link(items, listed, "product", *PRODUCT_MEASURES)
+        items = facts.link(items, self.dimension("dim_seller"), "seller", *SELLER.address)
+        return facts.with_computed_keys(facts.first_items(items, headers))
 
     def _with_review_score(self, orders: DataFrame) -> DataFrame:
-        scores = facts.review_scores(self.tables.reconciled("order_reviews"))
+        reviews = self.tables.reconciled_columns("order_reviews", "order_id", "review_score")
+        scores = facts.review_scores(reviews)
         return orders.join(scores, "order_id", "left")
 
     def _derive(self, name: str) -> DataFrame:

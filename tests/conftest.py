@@ -10,7 +10,7 @@ from starloom.jobs import JOBS
 from starloom.reconcile.tables import CleanTables
 from starloom.session import build_session
 from starloom.sources.store import Store
-from tests.marketplace import odd_tables
+from tests.marketplace import odd_tables, worked_tables
 from tests.support import Run, dicts, write_tables
 
 # The tests run thousands of tiny jobs, which never repay the optimising compiler.
@@ -76,6 +76,11 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def worked_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("worked"), worked_tables())
+
+
 @pytest.fixture(scope="session")
 def staged(spark, tmp_path_factory):
     """Turns Arrow staging tables into the cleaned tables that the loads read."""

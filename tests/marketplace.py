@@ -14,10 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starloom.sources.registry import SOURCES
-from tests.support import csv_text, delivery_table, staging_table
+from tests.support import ARRIVAL, csv_text, delivery_table, staging_table
 
 START = datetime(2023, 9, 1)
 DAYS = 520
+LISTED_LATE = ARRIVAL + timedelta(days=3)
 
 ROW_COUNTS = {
     "customers": 160,
@@ -246,6 +247,78 @@ def tidy_tables(**replaced):
     return {SOURCES[name].staging_table: staging_table(name, own) for name, own in rows.items()}
 
 
+def _worked_checkpoints():
+    moves = "CREATED 0, RUNNING 10, RUNNING 5, COMPLETED 20, FAILED 20, CREATED 7, running 9"
+    entries = [("k1", *move.split()) for move in moves.split(",")] + [("k2", "RUNNING", 0)]
+    rows = [
+        {"event_no": no, "checkpoint_id": key, "status": status, "last_row_extracted": int(done)}
+        for no, (key, status, done) in enumerate(entries, 1)
+    ]
+    return pa.Table.from_pylist([*rows, rows[0]])
+
+
+def _worked_reports():
+    """Consistency is 100, 99, unreadable, and then 50 in a report that one of 90 overwrites."""
+    texts = [
+        json.dumps({"counts": {"transformed_rows": 100, "loaded_rows": rows}}) if rows else "{"
+        for rows in (100, 99, None, 50, 90)
+    ]
+    runs = {"report_no": range(5), "run_id": [1, 2, 3, 4, 4], "file_name": ["dq.json"] * 5}
+    return pa.table({**runs, "report_json": texts})
+
+
+def worked_tables():
+    """Four sales in three orders, and one row for each way in which an item can be lost."""
+    tables = tidy_tables(
+        customers=[
+            ("c1", "u1", "01001", "São Paulo", "SP"),
+            ("c2", "u2", "57000", "Maceió", "AL"),
+            ("c3", "u1", "13300", "Itu", "SP"),
+            ("c4", " "),
+        ],
+        sellers=[
+            ("s1", "57000", "Maceió", "AL"),
+            ("s2", "13300", "Itu", "SP"),
+            ("s2", "13300", "ITU", "sp"),
+        ],
+        orders=[
+            ("o1", "c1", "delivered", "2023-12-30", None, None, "2024-01-05", "2024-01-04"),
+            ("o2", "c2", "delivered", "2024-01-10", None, None, "2024-01-12", "2024-01-20"),
+            ("o3", "c3", "shipped", "2024-02-01"),
+            ("o4", "c9", "delivered", "2024-02-02 00:01:30", "2024-02-02"),
+            ("o5", "c4", "delivered", "2024-02-03", None, "2024-02-04", "2024-02-02"),
+        ],
+        order_items=[
+            ("o1", "1", "p1", "s1", None, "10", "1"),
+            ("o1", "2", "p2", "s1", None, "20", "2"),
+            ("o2", "1", "p1", "s2", None, "40", "8"),
+            ("o3", "1", "p1", "s1", None, "30", "3"),
+            (" o1", "1", "p1", "s1", None, "10.00", "1"),
+            ("o1", "2", "p2", "s1", None, "25", "1,50"),
+            ("o9", "1", "p1", "s1", None, "1", "1,50"),
+            ("o4", "1", "p1", "s1", None, "2", " "),
+            ("o5", "1", "p1", "s1", None, "3"),
+            ("o2", None, "p1", "s2", None, "4"),
+            ("o2", "2", "p9", "s2", None, "5"),
+        ],
+        order_payments=[
+            ("o1", "1", "boleto", "1", "33"),
+            ("o2", "1", "voucher", "1", "50"),
+            ("o4", "1", "voucher", "1", "2.01"),
+            ("o5", "1", "voucher", "1", "3.02"),
+            ("o8", "1", "voucher", "-1", "7"),
+        ],
+        order_reviews=[("r1", "o1", "2"), ("r2", "o1", "3"), ("r3", "o2", "5")],
+        geolocation=[("01001", "-23", "-46", "x", state) for state in ("SP", "ZZ", "S1")],
+    )
+    products = [*tidy_rows()["products"], ("p2", "moveis")]
+    return tables | {
+        "stg_products": staging_table("products", products, [ARRIVAL, LISTED_LATE]),
+        "checkpoint_log": _worked_checkpoints(),
+        "dq_reports": _worked_reports(),
+    }
+
+
 def arrived_by(tables, day):
     """The tables as they were at the start of ``day``."""
     early = pc.field("arrived_at") < datetime(day.year, day.month, day.day)

@@ -133,6 +133,27 @@ def csv_text(records, **dialect):
     return text.getvalue()
 
 
+def seller_file(*seller_ids):
+    records = [[seller_id, "01001", "Itu", "SP"] for seller_id in seller_ids]
+    return csv_text([SOURCES["sellers"].columns, *records])
+
+
+def staged_sellers(store):
+    return [seller_id for _, seller_id in tuples(store.read("stg_sellers"), "row_no", "seller_id")]
+
+
+@contextmanager
+def unreadable(folders):
+    """Garble the Parquet files of some folders for a while, so that any read of them fails."""
+    saved = {file: file.read_bytes() for path in folders for file in Path(path).glob("*.parquet")}
+    assert saved
+    for file, content in saved.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in saved.items():
+        file.write_bytes(content)
+
+
 def delivery_table(files, first_no=1, arrivals=None):
     """Deliveries from (source name, file name, text), numbered in their order."""
     source_names, file_names, texts = zip(*files, strict=True)
@@ -175,3 +196,14 @@ def final_plan(rows):
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def shuffles(rows):
+    """For each shuffle of the plan, the names of its columns and the text of its partitioning."""
+    found, waiting = [], [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found.append((set(node.schema().fieldNames()), node.outputPartitioning().toString()))
+    return found

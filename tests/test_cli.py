@@ -1,5 +1,7 @@
 """The command line, from CSV files to reports."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -36,13 +38,16 @@ def test_a_full_load_can_be_queried_exported_and_reported_on(store, inbox, tmp_p
     assert tuples(flows, "seller_state", "customer_state", "revenue") == [("AL", "SP", 35)]
 
 
-def test_a_nightly_load_continues_from_phases_run_one_by_one(store, inbox):
+def test_a_nightly_load_continues_from_phases_run_one_by_one(store, inbox, caplog):
     assert main(["stage", inbox, store.root]) == 0
     assert main(["reconcile", store.root]) == 0
     assert main(["warehouse", store.root]) == 0
-    with open(f"{inbox}/order_items_more.csv", "w", newline="", encoding="utf-8") as file:
-        file.write(csv_text([SOURCES["order_items"].columns, ["o2", "2", "p1", "s1"]]))
-    assert main(["nightly-load", inbox, store.root]) == 0
+    assert main(["reload-table", "dim_seller", store.root, "--load-date", "2024-04-01"]) == 0
+    more = csv_text([SOURCES["order_items"].columns, ["o2", "2", "p1", "s1"]])
+    Path(inbox, "sold_1.csv").write_bytes(more.encode())
+    Path(inbox, "sold_2.csv").touch()
+    assert main(["nightly-load", inbox, store.root, "--files", "order_items=sold_*"]) == 0
+    assert "sold_2.csv: the file has no header" in caplog.text
     keys = tuples(store.read("fact_sale_item"), "natural_key")
     assert keys == [("o1-1",), ("o1-2",), ("o2-1",), ("o2-2",)]
 

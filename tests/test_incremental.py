@@ -11,6 +11,7 @@ from starloom.incremental.catalogue import upsert_products
 from starloom.incremental.history import merge_addresses
 from starloom.incremental.schedule import scheduled_loads
 from starloom.warehouse.dimensions import SELLER
+from starloom.warehouse.load import load_sales
 from starloom.warehouse.star import QUARANTINE, SALES, Star
 from tests.marketplace import arrived_by, tidy_rows, tidy_tables
 from tests.support import (
@@ -22,6 +23,7 @@ from tests.support import (
     runs_of,
     staging_table,
     tuples,
+    unreadable,
 )
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -72,18 +74,42 @@ def test_a_backfill_leaves_other_months_alone_and_can_be_repeated(store, staged)
     orders = [("o1", "c1", "delivered", "2023-03-01"), ("o2", "c2", "delivered", "2023-04-01")]
     tables = staged(with_late_rows(tidy_tables(orders=orders), "order_reviews", ("r2", "o2", "1")))
     early, late = (tables.where(load.brings()) for load in scheduled_loads([JANUARY, MARCH]))
-    sales.store_by_month(store, Star(early))
-    march, april = store.snapshot().folders(sales.MONTHLY_SALES)
+    with store.publish() as draft:
+        load_sales(draft, Star(early))
+    march, april = store.snapshot().folders(SALES)
 
     assert sales.backfill_months(store, Star(tables), late) == ["2023-04-01"]
     after = store.snapshot()
-    assert march in after.folders(sales.MONTHLY_SALES)
-    assert april not in after.folders(sales.MONTHLY_SALES)
+    assert march in after.folders(SALES)
+    assert april not in after.folders(SALES)
 
     assert sales.backfill_months(store, Star(tables), late) == []
     assert store.snapshot().version == after.version
 
 
+def test_small_loads_neither_read_nor_rewrite_the_other_months(store, staged):
+    nights = [date(2024, 5, day) for day in range(2, 6)]
+    arrivals = [*[datetime(2023, month, 1) for month in range(1, 13)], datetime(2024, 5, 1)]
+    arrivals += [datetime(night.year, night.month, night.day) for night in nights[:-1]]
+    orders = [(f"o{n}", "c1", "created", str(time)) for n, time in enumerate(arrivals)]
+    items = [(order[0], "1", "p1", "s1") for order in orders]
+    tables = staged(
+        tidy_tables()
+        | {"stg_orders": staging_table("orders", orders, arrivals)}
+        | {"stg_order_items": staging_table("order_items", items, arrivals)}
+    )
+    first, *later = scheduled_loads(nights)
+    with store.publish() as draft:
+        load_sales(draft, Star(tables.where(first.brings())))
+    old_months = [folder for folder in store.snapshot().folders(SALES) if "=2023" in folder]
+    for load in later:
+        with unreadable(old_months), store.publish() as draft:
+            known, new = tables.where(load.knows()), tables.where(load.brings())
+            sales.merge_sales(draft, Star(known), new, load.load_no)
+    assert store.snapshot().folders(SALES)[:-1] == old_months and len(old_months) == 12
+    assert store.read(SALES).count() == len(items)
+
+
 def test_a_sale_waits_for_its_product_and_gains_a_default_payment(store, staged):
     items = [("o1", "1", "p2", "s1"), ("o3", "1", "p1", "s1")]
     orders = [*tidy_rows()["orders"], ("o3", "c1", "created", "2023-05-01")]

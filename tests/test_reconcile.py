@@ -1,6 +1,10 @@
 """The cleaning phase: selection, refusal of unusable input, and what a failure leaves behind."""
 
+import time
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.errors import ReconcileError
 from starloom.reconcile.phase import outcome_report, run_reconcile
@@ -60,6 +64,18 @@ def test_fail_fast_publishes_only_the_jobs_before_the_failure(store, staged):
     with pytest.raises(ReconcileError, match="sellers"):
         run_reconcile(store, staged(tidy_tables(sellers=[])), FIRST_JOBS)
     assert list(store.snapshot().tables) == ["rcl_customers"]
+    assert not Path(store.root, "rcl_orders").exists()
+
+
+def test_a_job_that_breaks_cancels_the_later_ones(spark, store, staged):
+    tables, started = staged(tidy_tables()), time.monotonic()
+    breaking = tables.rows("sellers").withColumn("seller_id", F.raise_error("lost").cast("string"))
+    nap = F.java_method(F.lit("java.lang.Thread"), F.lit("sleep"), F.lit(200).cast("long"))
+    slow = spark.range(1000, numPartitions=1).select(F.col("id").alias("row_no"), nap.alias("nap"))
+    with pytest.raises(ReconcileError, match="cleaning sellers failed"):
+        run_reconcile(store, tables.with_rows({"sellers": breaking, "orders": slow}), FIRST_JOBS)
+    assert list(store.snapshot().tables) == ["rcl_customers"]
+    assert time.monotonic() - started < 150
 
 
 def test_unknown_jobs_are_refused_before_anything_runs(store, staged):

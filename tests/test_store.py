@@ -1,16 +1,19 @@
 """Publishing tables all or nothing, and the shared working space."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.errors import StorageError
+from starloom.sources.monthly import MonthlyTable
 from starloom.sources.scratch import materialize, shared_folder
-from starloom.sources.store import MAX_PENDING_CHANGES
 from starloom.sources.tables import read_table
-from tests.support import Crash, frame, tuples
+from tests.support import Crash, frame, tuples, unreadable
+
+JANUARY, FEBRUARY, MARCH = (date(2024, month, 15) for month in (1, 2, 3))
+MONTHLY = MonthlyTable("good", ["key"], "day", side_table="bad", reason="flaw")
 
 
 @pytest.fixture
@@ -18,6 +21,11 @@ def rows(spark):
     return lambda *pairs: frame(spark, "key string, value int", pairs)
 
 
+@pytest.fixture
+def dated(spark):
+    return lambda *rows: frame(spark, "key string, day date, flaw string", rows)
+
+
 def test_a_failed_draft_publishes_nothing(store, rows):
     with store.publish() as draft:
         draft.replace("a", rows(("x", 1)))
@@ -60,22 +68,24 @@ def test_the_slower_of_two_writers_fails(store, rows):
     assert tuples(store.read("a")) == [("faster", 1)]
 
 
-def test_changes_apply_in_their_order(store, rows):
+def test_a_revision_neither_reads_nor_rewrites_other_months(store, dated):
+    stored = [("x", JANUARY, None), (None, JANUARY, None), ("y", MARCH, None), ("z", None, None)]
     with store.publish() as draft:
-        draft.upsert("a", rows(("x", 1), ("y", 1), (None, 1)), ["key"])
-        draft.upsert("a", rows(("x", 2), (None, 2), ("z", 2)), ["key"])
-    with store.publish() as draft:
-        draft.delete(["a"], rows(("x", 0), ("y", 0)).select("key"))
-        draft.append("a", rows(("x", 3)))
-    assert tuples(store.read("a")) == [("x", 3), ("z", 2), (None, 2)]
+        MONTHLY.replace(draft, dated(*stored))
+    march = [folder for folder in store.snapshot().folders("good") if "2024-03" in folder]
+    with unreadable(march), store.publish() as draft:
+        assert tuples(MONTHLY.matching(draft, dated(stored[0])), "key") == [("x",)]
+        MONTHLY.revise(draft, dated(("x", FEBRUARY, None)), old=dated(stored[0], stored[3]))
+        MONTHLY.revise(draft, dated((None, JANUARY.replace(day=1), None)))
+    assert march[0] in store.snapshot().folders("good")
+    assert tuples(store.read("good")) == [("x", FEBRUARY), ("y", MARCH), (None, date(2024, 1, 1))]
 
 
-def test_a_table_with_many_changes_is_written_afresh(store, rows):
-    changes = [(f"k{number % 5}", number) for number in range(MAX_PENDING_CHANGES + 3)]
+def test_the_first_revision_divides_an_unpartitioned_table_into_months(store, dated):
     with store.publish() as draft:
-        for change in changes:
-            draft.upsert("a", rows(change), ["key"])
-    assert tuples(store.read("a")) == sorted(dict(changes).items())
+        draft.replace("a", dated(("x", JANUARY, "old"), ("y", MARCH, "old")))
+        MonthlyTable("a", ["key"], "day").revise(draft, dated(("x", JANUARY, "new")))
+    assert tuples(store.read("a"), "key", "flaw") == [("x", "new"), ("y", "old")]
     assert len(store.snapshot().folders("a")) == 2
 
 
@@ -88,18 +98,18 @@ def test_added_rows_are_read_without_the_older_files(store, rows):
     assert not set(added.inputFiles()) & set(store.snapshot(1).read("a").inputFiles())
 
 
-def test_a_distributed_row_leaves_its_former_table(store, rows):
-    route = F.when(F.col("value") > 0, "good").otherwise("bad")
-    columns = {"good": ["key"], "bad": ["key", "value"]}
-    for batch in (rows(("x", -1), ("y", -1), ("z", 1)), rows(("x", 1))):
-        with store.publish() as draft:
-            draft.distribute("both", batch, route, columns, ["key"])
-    assert tuples(store.read("good")) == [("x",), ("z",)]
-    assert tuples(store.read("bad")) == [("y", -1)]
+def test_a_revised_row_leaves_its_former_table(store, dated):
+    flawed = ("x", JANUARY, "late")
+    with store.publish() as draft:
+        MONTHLY.revise(draft, dated(flawed, ("y", JANUARY, "late"), ("z", JANUARY, None)))
+        MONTHLY.revise(draft, dated(("x", JANUARY, None)), old=dated(flawed))
+    assert tuples(store.read("good")) == [("x", JANUARY), ("z", JANUARY)]
+    assert tuples(store.read("bad")) == [("y", JANUARY, "late")]
 
 
 def test_csv_reads_back_unchanged(spark, store):
     values = ['a "b", c', "two\nlines", "two\r\nlines", "c:\\", " padded ", "#1", "NA", "ç😀"]
+    values += ["ends in\r"]
     with store.publish() as draft:
         draft.replace("a", frame(spark, "no int, value string", enumerate(values)), "csv")
     assert tuples(store.read("a")) == list(enumerate(values))

@@ -1,5 +1,6 @@
 """Whatever the batches, their order and the crashes in between, a stream ends in the same rows."""
 
+from datetime import datetime
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -11,7 +12,14 @@ from starloom.staging.phase import staged_records
 from starloom.streaming import deliveries, monitors, orders, payments, reviews, sales
 from starloom.warehouse.star import open_star
 from tests.marketplace import odd_tables
-from tests.support import CrashingStore, assert_same_rows, plain_result, tuples
+from tests.support import (
+    CrashingStore,
+    assert_same_rows,
+    plain_result,
+    staging_table,
+    tuples,
+    unreadable,
+)
 
 WAVES = 3
 
@@ -45,9 +53,9 @@ def expected(name):
 
 
 def test_deliveries_are_staged_once(store, feed):
-    feed(deliveries.stage_arrivals, "csv_files")
+    feed(partial(deliveries.stage_arrivals, sources=["order_items"]), "csv_files")
     staged = staged_records(store.snapshot(), "order_items")
-    assert_same_rows(staged, expected("staging_resume_stream"))
+    assert_same_rows(staged, expected("staged_order_items"))
 
 
 def test_each_distinct_payment_is_appended_once(store, feed):
@@ -58,7 +66,7 @@ def test_each_distinct_payment_is_appended_once(store, feed):
 
 def test_an_older_order_state_never_wins(store, feed):
     feed(orders.track_order_states, "stg_orders")
-    assert_same_rows(store.read(orders.ORDER_STATES), expected("stream_order_status_upsert"))
+    assert_same_rows(orders.order_states(store.snapshot()), expected("stream_order_status_upsert"))
 
 
 def test_an_earlier_item_row_displaces_the_stored_sale(spark, odd_dir, store, feed):
@@ -76,9 +84,29 @@ def test_items_wait_for_their_orders(store, feed):
     assert_same_rows(sales.daily_sales(store.snapshot()), expected("stream_daily_sales"))
 
 
+def test_a_late_row_opens_only_the_month_in_which_its_order_was_first_seen(spark, store, tmp_path):
+    arrivals = [datetime(2024, month, 2) for month in (1, 2, 3, 9)]
+    bought = [(f"o{day.month}", "c1", "created", str(day)) for day in arrivals[:3]]
+    sold = [(f"o{order}", str(n), "p1", "s1", None, "5") for n, order in enumerate([1, 2, 3, 2])]
+    items = staging_table("order_items", sold, arrivals)
+
+    def arrive(name, table):
+        pq.write_to_dataset(table, tmp_path / f"{name}.parquet")
+        return stream_table(spark, str(tmp_path), name)
+
+    staged_orders = arrive("orders", staging_table("orders", bought, arrivals[:3]))
+    sales.total_daily_sales(store, arrive("items", items[:3]), staged_orders)
+    folders = [folder for (folder,) in tuples(store.snapshot().contents(), "folder")]
+    with unreadable(folder for folder in folders if folder.endswith(("-01-01", "-03-01"))):
+        sales.total_daily_sales(store, arrive("items", items[3:]), staged_orders)
+    totals = tuples(sales.daily_sales(store.snapshot()), "purchase_date", "revenue", "order_count")
+    assert [row[1:] for row in totals] == [(5, 1), (10, 1), (5, 1)]
+
+
 def test_orders_and_payments_match_whichever_comes_first(store, feed):
     feed(payments.match_payments, "stg_orders", "stg_order_payments")
-    assert_same_rows(store.read(payments.PAYMENT_MATCHES), expected("stream_order_payment_match"))
+    matches = payments.payment_matches(store.snapshot())
+    assert_same_rows(matches, expected("stream_order_payment_match"))
 
 
 def test_late_reviews_are_set_aside(store, feed):

@@ -8,21 +8,26 @@ from pathlib import Path
 
 import pytest
 
-from starloom.errors import InvalidInputError, MissingKeysError
+from starloom.errors import (
+    EmptyResultError,
+    InvalidInputError,
+    MissingKeysError,
+    OrphanedSalesError,
+)
 from starloom.incremental.history import merge_addresses
 from starloom.jobs import JOBS
 from starloom.quality.suites import report_name
 from starloom.reconcile.phase import run_reconcile
 from starloom.reconcile.tables import CleanTables
-from starloom.sources.store import Store
+from starloom.sources.store import STORE_SETTING, Store
 from starloom.warehouse.dimensions import SELLER
 from starloom.warehouse.exports import export_dimensions, export_name
 from starloom.warehouse.facts import SALE_COLUMNS
 from starloom.warehouse.load import load_sales, star_for
-from starloom.warehouse.phase import load_warehouse
+from starloom.warehouse.phase import Reload, load_warehouse, reload_table
 from starloom.warehouse.star import QUARANTINE, SALES, STAR_TABLES, Detail, PublishedStar, Star
 from tests.marketplace import arrived_by, odd_tables, tidy_tables
-from tests.support import assert_same_rows, final_plan, plain_result, runs_of, tuples
+from tests.support import assert_same_rows, final_plan, plain_result, runs_of, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +90,9 @@ def test_exports_are_plain_csv_and_replace_earlier_ones(store, published):
         for row in plain_result("dim_customer", odd_tables())
     ]
     assert_same_rows(exported, expected)
+    (calendar,) = files_of(store, export_name("dim_date"), "*.csv")
+    days = [row["full_date"] for row in csv.DictReader(calendar.read_text().splitlines())]
+    assert days == sorted(days) and len(days) == published.read("dim_date").count()
 
 
 @runs_of("warehouse_strict_rollback", ["odd_dir"])
@@ -120,9 +128,47 @@ def test_an_empty_source_is_refused(store, staged):
     assert store.snapshot().version == 0
 
 
-def test_items_that_match_no_order_give_an_empty_fact(store, staged):
-    loaded = load(store, staged(tidy_tables(order_items=[("o9", "1", "p1", "s1")])), strict=True)
-    assert loaded.transformed_rows == store.read(SALES).count() == 0
+def test_an_empty_fact_may_start_a_store_but_never_replaces_a_published_one(store, staged):
+    unmatched = staged(tidy_tables(order_items=[("o9", "1", "p1", "s1")]))
+    assert load(store, unmatched, strict=True).transformed_rows == store.read(SALES).count() == 0
+    load(store, staged(tidy_tables()))
+    with pytest.raises(EmptyResultError, match=SALES):
+        load(store, unmatched)
+    assert store.read(SALES).count() == 3
+
+
+def test_no_reload_cuts_the_sales_loose(spark, store, staged, configure, tmp_path):
+    def orphans():
+        checked = JOBS["star_foreign_keys"](spark, store.root)
+        return dict(tuples(checked, "child_column", "orphan_rows"))
+
+    load_warehouse(store, staged(tidy_tables()), date(2025, 6, 1))
+    for table in ("dim_customer", "dim_seller"):
+        reloaded = reload_table(store, staged(tidy_tables()), table, date(2025, 6, 2))
+        assert reloaded == Reload(table, 1, 0, "PUBLISHED")
+    assert set(orphans().values()) == {0}
+
+    version = store.snapshot().version
+    other_day = tidy_tables(orders=[("o2", "c1", "created", "2030-01-01")])
+    for table, offered, orphaned in (("dim_date", 2, 3), (SALES, 1, 1)):
+        refused = reload_table(store, staged(other_day), table)
+        assert refused == Reload(table, offered, orphaned, "REFUSED_ORPHANS")
+    configure({STORE_SETTING: store.root})
+    with pytest.raises(OrphanedSalesError, match="3 sales"):
+        JOBS["dq_dim_seller"](spark, write_tables(tmp_path, tidy_tables(sellers=[("s2",)])))
+    assert store.snapshot().version == version
+
+    with store.publish() as draft:
+        draft.replace("dim_payment", draft.read("dim_payment").where("payment_type = 'voucher'"))
+    assert {column: rows for column, rows in orphans().items() if rows} == {"payment_key": 2}
+
+
+def test_orders_stay_without_any_customers_payments_or_reviews(spark, tmp_path):
+    bare = write_tables(tmp_path, tidy_tables(customers=[], order_payments=[], order_reviews=[]))
+    shown = ("order_id", "customer_natural_key", "payment_type", "review_score")
+    expected = [(order_id, None, "not_defined", None) for order_id in ("o1", "o2")]
+    assert tuples(JOBS["fact_order"](spark, bare), *shown) == expected
+    assert not JOBS["dq_fact_order"](spark, bare).isEmpty()
 
 
 def test_payments_default_only_to_a_pair_that_exists(staged):
