@@ -69,13 +69,18 @@ def per_task(prepare: Callable[[], Callable]) -> Callable:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a batch of texts, as numbers into the batch's vocabulary."""
+    """The words of a batch of texts, as ``codes`` into the batch's ``distinct`` words."""
 
-    vocabulary: list[bytes]
+    distinct: pa.Array
     codes: np.ndarray
     # Where each text's words begin in ``codes``, and where the last text's end.
     bounds: np.ndarray
 
+    @property
+    def vocabulary(self) -> list[bytes]:
+        """The distinct words as Python values."""
+        return self.distinct.to_numpy(zero_copy_only=False).tolist()
+
 
 def split_words(texts: list[bytes], separators: bytes, lower: bool = False) -> Words:
     """Split at runs of ``separators``, which must include the space. ``lower`` folds A to Z."""
@@ -90,7 +95,7 @@ def split_words(texts: list[bytes], separators: bytes, lower: bool = False) -> W
         pa.large_binary(), len(starts), [None, *map(pa.py_buffer, buffers)]
     ).dictionary_encode()
     return Words(
-        words.dictionary.to_numpy(zero_copy_only=False).tolist(),
+        words.dictionary,
         words.indices.to_numpy().astype(np.int64),
         np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts])),
     )

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -40,6 +41,18 @@ _SHARD_COLUMNS = (
 )
 # Small row groups bound a reader's memory, and let a lookup skip all but a few shards.
 _PARQUET_OPTIONS = {"parquet.block.row.count.limit": "8", "parquet.enable.dictionary": "false"}
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def _arrow_batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Bound the batches that reach Python in this block. Each is held several times on its way."""
+    earlier = spark.conf.get(_ARROW_BATCH_BYTES)
+    spark.conf.set(_ARROW_BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_BATCH_BYTES, earlier)
 
 
 def _stored(grammar: Grammar) -> dict[str, object]:
@@ -126,7 +139,8 @@ def write_token_files(
         "last_doc_id": F.array_max("doc_ids"),
         "n_tokens": F.aggregate("doc_lengths", F.lit(0).cast("long"), lambda a, b: a + b),
     }
-    shards.withColumns(summary).write.options(**_PARQUET_OPTIONS).parquet(f"{path}/shards")
+    with _arrow_batches_of(spark, shard_bytes):
+        shards.withColumns(summary).write.options(**_PARQUET_OPTIONS).parquet(f"{path}/shards")
     sizes = spark.read.parquet(f"{path}/shards").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     starts = with_running_totals(sizes, [], ["part"], {"n": F.col("n")})
     starts.selectExpr("part", "running_n - n AS part_start").write.parquet(f"{path}/parts")

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import json
+import os
 import string
 from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starloom.llm.arrays import bounds_of, take_lists
 from starloom.llm.texts import WHITE_SPACE, split_words
 
-# The bytes of words and ids that a task remembers. Each word costs about 120 more in Python.
-MEMORY_BYTES = 96 * 1024**2
-_ENTRY_BYTES = 120
-_CALL_BYTES = 64 * 1024
+# The bytes of words and their ids that a task remembers before it starts afresh.
+MEMORY_BYTES = 32 * 1024**2
+_CALL_BYTES = 32 * 1024
 
 # The steps of a word-level tokenizer that lower-cases and drops white space. With these, and no
 # others, a text's ids are those of its words one after the other.
@@ -24,38 +28,59 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORD_PRE_TOKENIZERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 _IS_LETTER = bytes(chr(code) in string.ascii_letters for code in range(256))
 _IS_PUNCTUATION = bytes(chr(code) in string.punctuation for code in range(256))
 
+# Lists of ids end to end, and their bounds.
+IdLists = tuple[np.ndarray, np.ndarray]
+
+
+def _id_lists(lists: Iterable[list[int]]) -> IdLists:
+    ids, bounds = array("I"), [0]
+    for own in lists:
+        ids.fromlist(own)
+        bounds.append(len(ids))
+    return np.frombuffer(ids, np.uint32), np.array(bounds)
+
+
+def _appended(first: IdLists, second: IdLists) -> IdLists:
+    return np.append(first[0], second[0]), np.append(first[1], second[1][1:] + len(first[0]))
+
 
 def _encodes_words_alone(definition: dict) -> bool:
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-        and (definition["pre_tokenizer"] or {}).get("pretokenizers", [])[:1] == [_WORD_SPLIT]
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
         and not definition["model"].get("dropout")
         and not any(token["normalized"] for token in definition["added_tokens"])
     )
 
 
-def _with_fewer_spellings(text: bytes) -> bytes:
-    """Lower-case ASCII and part it from following punctuation, as the tokenizer will.
+def _with_fewer_spellings(texts: list[bytes]) -> list[bytes]:
+    """Lower-case ASCII letters and part them from following punctuation, as the tokenizer will.
 
     A capital before a non-ASCII byte stays, since case decides which accents it combines with.
     """
-    original = np.frombuffer(text, np.uint8)
+    joined = b" ".join([*texts, b""])
+    original = np.frombuffer(joined, np.uint8)
     before_ascii = np.append(original[1:] < 128, True)
-    lowered = np.where(before_ascii, np.frombuffer(text.lower(), np.uint8), original)
-    is_letter = np.frombuffer(text.translate(_IS_LETTER), bool)
-    is_punctuation = np.frombuffer(text.translate(_IS_PUNCTUATION), bool)
+    lowered = np.where(before_ascii, np.frombuffer(joined.lower(), np.uint8), original)
+    is_letter = np.frombuffer(joined.translate(_IS_LETTER), bool)
+    is_punctuation = np.frombuffer(joined.translate(_IS_PUNCTUATION), bool)
     cuts = np.flatnonzero(is_letter[:-1] & is_punctuation[1:]) + 1
-    return np.insert(lowered, cuts, ord(" ")).tobytes()
+    spaced = np.insert(lowered, cuts, ord(" ")).tobytes()
+    bounds = bounds_of([len(text) + 1 for text in texts])
+    return [spaced[start:stop] for start, stop in pairwise(bounds + np.searchsorted(cuts, bounds))]
 
 
 class Encoder:
@@ -66,53 +91,61 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         parsed = json.loads(definition)
         self._by_word = _encodes_words_alone(parsed)
         self._added = [token["content"].encode().lower() for token in parsed["added_tokens"]]
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._forget()
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, and the bounds of each text's."""
+    def encode(self, texts: list[bytes]) -> IdLists:
+        """The ids of each text."""
         whole = np.array([self._needs_whole(text) for text in texts], bool)
-        first = self._encode_words([texts[number] for number in np.flatnonzero(~whole)])
+        by_word = self._encode_words([texts[number] for number in np.flatnonzero(~whole)])
         if not whole.any():
-            return first
-        second = _unpacked(self._ask([texts[number] for number in np.flatnonzero(whole)]))
-        bounds = np.concatenate([first[1], second[1][1:] + len(first[0])])
+            return by_word
+        at_once = _id_lists(self._ask([texts[number] for number in np.flatnonzero(whole)]))
         places = np.argsort(np.argsort(whole, kind="stable"))
-        return take_lists(np.concatenate([first[0], second[0]]), bounds, places)
+        return take_lists(*_appended(by_word, at_once), places)
 
     def _needs_whole(self, text: bytes) -> bool:
         return not self._by_word or any(map(text.lower().__contains__, self._added))
 
-    def _ask(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's packed ids. The library's results are bulky, so it gets a few at a time."""
+    def _ask(self, texts: list[bytes]) -> Iterator[list[int]]:
+        """The library's results are bulky, so it gets a few texts at a time."""
         call = np.cumsum(np.fromiter(map(len, texts), np.int64) + 8) // _CALL_BYTES
-        stops = [*np.flatnonzero(np.diff(call)) + 1, len(texts)]
-        packed = []
-        for stop in stops:
-            decoded = [text.decode(errors="replace") for text in texts[len(packed) : stop]]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            packed += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return packed
-
-    def _encode_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(list(map(_with_fewer_spellings, texts)), WHITE_SPACE)
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words.vocabulary if word not in self._known]
-        packed = self._ask(new)
-        self._known.update(zip(new, packed, strict=True))
-        self._known_bytes += sum(map(len, new + packed)) + _ENTRY_BYTES * len(new)
-        by_word = _unpacked(list(map(self._known.get, words.vocabulary)))
-        ids, bounds = take_lists(*by_word, words.codes)
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(call)) + 1, len(texts)]):
+            decoded = [text.decode(errors="replace") for text in texts[start:stop]]
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                yield encoding.ids
+
+    def _forget(self) -> None:
+        self._known_words, self._known_ids = pa.array([], pa.large_binary()), _id_lists([])
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Remember the ids of new words, and return the words' places among the known ones."""
+        # No step before the model changes a word of lower-case ASCII letters.
+        is_plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+        tokens = map(self._tokenizer.model.tokenize, plain.cast(pa.large_string()).to_numpy(False))
+        plain_ids = ([token.id for token in own] for own in tokens)
+        found = _id_lists(chain(plain_ids, self._ask(others.to_numpy(False).tolist())))
+        places = len(self._known_words) + np.argsort(np.argsort(~is_plain, kind="stable"))
+        self._known_words = pa.concat_arrays([self._known_words, plain, others])
+        self._known_ids = _appended(self._known_ids, found)
+        return places
+
+    def _encode_words(self, texts: list[bytes]) -> IdLists:
+        words = split_words(_with_fewer_spellings(texts), WHITE_SPACE)
+        if sum(held.nbytes for held in (self._known_words, *self._known_ids)) > MEMORY_BYTES:
+            self._forget()
+        codes = pc.index_in(self._known_words, words.distinct).fill_null(-1).to_numpy()
+        places, in_use = np.full(len(words.distinct), -1), np.flatnonzero(codes >= 0)
+        places[codes[in_use]] = in_use
+        is_new = places < 0
+        places[is_new] = self._learn(words.distinct.filter(is_new))
+        ids, bounds = take_lists(*take_lists(*self._known_ids, places), words.codes)
         return ids, bounds[words.bounds]
-
-
-def _unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed))
-    return np.frombuffer(b"".join(packed), np.uint32), bounds_of(lengths // 4)
