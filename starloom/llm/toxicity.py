@@ -27,9 +27,11 @@ from starloom.sources.scratch import materialize
 
 NGRAM_SIZES = range(3, 7)
 # An n-gram gets a vector if its rate in toxic texts is this many times that in the others, even
-# after so many standard errors are taken off.
+# after so many standard errors are taken off. Where a sample is too small for that, the likeliest
+# candidates make up a minimum.
 MIN_RATE_RATIO = 2.0
 STANDARD_ERRORS = 3.5
+MIN_SUBWORDS = 32
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ class _Bags:
             positions, members = known_set.find(hashes)
             found.append((word[positions], members))
         word, member = np.concatenate(found, axis=1)
-        per_word = bounds_of(np.bincount(word, minlength=len(words.vocabulary)))
+        per_word = bounds_of(np.bincount(word, minlength=len(words.distinct)))
         subwords, bounds = take_lists(member[np.argsort(word)], per_word, words.codes)
         text, width = owners_of(bounds[words.bounds]), len(known) + 1
         ends = np.arange(len(texts)) * width + len(known)
@@ -163,8 +165,15 @@ def _telling_subwords(sample: DataFrame, max_subwords: int) -> np.ndarray:
     spread = z * F.sqrt(toxic * clean / (toxic + clean) + z**2 / 4)
     sure_share = (toxic + z**2 / 2 - spread) / (toxic + clean + z**2)
     least_share = MIN_RATE_RATIO * all_toxic / (MIN_RATE_RATIO * all_toxic + all_clean)
-    best = counts.where(sure_share > least_share).orderBy(sure_share.desc(), "hash")
-    hashes = best.limit(max_subwords).select("hash").toArrow()["hash"].to_numpy()
+    candidates = (
+        counts.where(toxic / (toxic + clean) > least_share)
+        .select("hash", sure_share.alias("sure_share"))
+        .orderBy(F.desc("sure_share"), "hash")
+        .limit(max_subwords)
+        .toArrow()
+    )
+    certain = np.count_nonzero(candidates["sure_share"].to_numpy() > least_share)
+    hashes = candidates["hash"].to_numpy()[: max(certain, MIN_SUBWORDS)]
     return np.sort(hashes.view(np.uint64))
 
 
