@@ -5,20 +5,22 @@ WITH texts AS (
     UNION ALL
     SELECT NULL, NULL, item_id::VARCHAR, text FROM benchmark
 ), worded AS MATERIALIZED (
-    SELECT row_id, doc_id, item_id, regexp_extract_all(
+    SELECT row_number() OVER () AS text_id, row_id, doc_id, item_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
+), runs AS MATERIALIZED (
+    SELECT row_id, item_id, place, list(word) OVER ten_words AS words
+    FROM (SELECT text_id, row_id, item_id, unnest(words) AS word,
+        generate_subscripts(words, 1) AS place FROM worded)
+    WINDOW ten_words AS (
+        PARTITION BY text_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
 ), item_windows AS (
-    SELECT item_id, least(len(words), 10) AS width,
-        unnest(list_transform(range(1, greatest(len(words) - 9, 1) + 1),
-            i -> array_to_string(words[i:i + 9], ' '))) AS passage
-    FROM worded WHERE row_id IS NULL AND len(words) > 0
+    SELECT item_id, len(words) AS width, words AS passage
+    FROM runs WHERE row_id IS NULL AND (len(words) = 10 OR place = 1)
 ), document_windows AS (
-    SELECT row_id, width, unnest(range(1, len(words) - width + 2)) AS first_word,
-        unnest(list_transform(range(1, len(words) - width + 2),
-            i -> array_to_string(words[i:i + width - 1], ' '))) AS passage
-    FROM worded, (SELECT DISTINCT width FROM item_windows) WHERE row_id IS NOT NULL
+    SELECT row_id, width, place AS first_word, words[1:width] AS passage
+    FROM runs, (SELECT DISTINCT width FROM item_windows) WHERE row_id IS NOT NULL
 ), hits AS (
     SELECT row_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
