@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.rows import with_position
-from starloom.operators.frames import constant_map, one_row_each, record
+from starloom.operators.frames import constant_map, record
 from starloom.operators.joins import lookup
 
 START = "start"
@@ -65,7 +65,7 @@ class ChatTemplate:
         return [self.turn_start, self.role_end, self.turn_end, *self.reserved]
 
     def _escapes(self) -> list[tuple[str, str]]:
-        """As in HTML, ``&`` and the opening bracket of a control string become references."""
+        """As in HTML, ``&`` and the opening bracket of a control string become entities."""
         return [(plain, f"&#{ord(plain[0])};{plain[1:]}") for plain in ["&", *self._controls()]]
 
     def escape(self, text: Column) -> Column:
@@ -92,14 +92,20 @@ class ChatTemplate:
         return F.transform(bodies, turn)
 
 
-def _ordered_turns(conversations: DataFrame) -> DataFrame:
+def _turns(conversations: DataFrame) -> DataFrame:
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    turns = conversations.select("conv_id", "turn", *filled)
-    return with_position(turns, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"], "position")
+    return conversations.select("conv_id", "turn", *filled)
 
 
-def _verdicts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Run the machine. A role alone fixes the next state, so all moves are checked at once."""
+def validate_order(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Run the template's machine over each conversation's roles, without reading any text.
+
+    ``first_illegal`` is the position, from 0, of the first turn out of order. A conversation is
+    ``valid`` if it has none and ends in a final state. A role alone fixes the next state, so all
+    moves are checked at once, and a conversation of any length is spread over many tasks.
+    """
+    order = [F.asc_nulls_last("turn"), "role"]
+    turns = with_position(_turns(conversations).drop("text"), ["conv_id"], order, "position")
     roles, role = template.roles, F.col("role")
     leads_to = constant_map({name: rule.leads_to for name, rule in roles.items()})
     speaks_in = constant_map({name: list(rule.speaks_in) for name, rule in roles.items()})
@@ -107,7 +113,7 @@ def _verdicts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     states = turns.select(
         "conv_id", (F.col("position") + 1).alias("position"), next_state.alias("state")
     )
-    moves = lookup(turns.select("conv_id", "position", "role"), states, ["conv_id", "position"])
+    moves = lookup(turns, states, ["conv_id", "position"])
     allowed = F.array_contains(speaks_in[role], F.coalesce("state", F.lit(START)))
     first_illegal = F.min(F.when(~allowed.eqNullSafe(True), F.col("position")))
     last_final = F.max(F.when(next_state.isin(*template.final_states), F.col("position")))
@@ -117,55 +123,61 @@ def _verdicts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     )
 
 
-def format_segments(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Three rows per turn, its header, escaped text and end marker, each with its ``loss`` flag.
-
-    In the order of ``position`` and ``part``, a conversation's ``segment`` values are its
-    formatted text. No conversation is gathered, so one may have any number of turns.
+def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Per row: conv_id, turn, role, and its three ``segments`` of ``text`` with a ``loss`` flag.
 
-    Every row is formatted. ``first_illegal`` is the position of the conversation's first turn out
-    of order, and it is ``valid`` if there is none and it ends in a final state. A null role or
-    text is empty. Rows without conv_id form one conversation, rows without turn come last, and
-    rows of equal turn, repeated ones too, follow each other by role and text. Other columns are
-    ignored.
+    They are the header, the escaped text and the end marker. Nothing is shuffled.
     """
-    turns, role = _ordered_turns(conversations), F.col("role")
+    role = F.col("role")
     learned = role.isin([name for name, rule in template.roles.items() if rule.loss])
     header = F.concat(F.lit(template.turn_start), template.escape(role), F.lit(template.role_end))
-    segments = [
-        record(part=0, segment=header, loss=False),
-        record(part=1, segment=template.escape(F.col("text")), loss=learned),
-        record(part=2, segment=template.turn_end, loss=learned & F.lit(template.loss_on_turn_end)),
-    ]
-    judged = lookup(turns, _verdicts(turns, template), ["conv_id"])
-    return judged.select("conv_id", "valid", "first_illegal", "position", one_row_each(segments))
+    segments = F.array(
+        record(text=header, loss=False),
+        record(text=template.escape(F.col("text")), loss=learned),
+        record(text=template.turn_end, loss=learned & F.lit(template.loss_on_turn_end)),
+    )
+    return _turns(conversations).select("conv_id", "turn", "role", segments.alias("segments"))
+
 
+def format_conversations(
+    conversations: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_row: int | None = None,
+) -> DataFrame:
+    """Training examples: the ``formatted`` text, its ``segments``, and the verdict on its order.
 
-def assemble(segments: DataFrame, turns_per_row: int | None = None) -> DataFrame:
-    """Training examples: the ``formatted`` text, and its ``segments`` with their loss flags.
+    An example holds a whole conversation, which must then fit into one Spark value. With
+    ``turns_per_row`` it holds that many turn numbers, as ``chunk``, and a conversation may have any
+    length. Invalid conversations are formatted too, so that the caller decides about them.
 
-    A row holds ``turns_per_row`` turns of a conversation, numbered as ``chunk``. Without that it
-    holds the whole conversation, which must then fit into one Spark value.
+    A null role or text is empty. Rows without conv_id form one conversation, rows without turn come
+    last, and rows of equal turn, repeated ones too, follow each other by role and escaped text.
+    Other columns are ignored.
     """
-    chunk = F.floor(F.col("position") / turns_per_row) if turns_per_row else F.lit(0).cast("long")
-    gathered = (
-        segments.withColumn("chunk", chunk)
-        .groupBy("conv_id", "chunk", "valid", "first_illegal")
-        .agg(F.collect_list(F.struct("position", "part", "segment", "loss")).alias("segments"))
-        .withColumn("segments", F.sort_array("segments"))
+    # Structs that hold null are equal, so the join can reuse the aggregation's partitioning.
+    key, chunk = F.struct("conv_id").alias("key"), []
+    if turns_per_row:
+        chunk = [F.floor(F.col("turn") / turns_per_row).alias("chunk")]
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "segments")))
+    examples = (
+        format_turns(conversations, template)
+        .groupBy(key, *chunk)
+        .agg(F.flatten(in_order["segments"]).alias("segments"))
     )
-    return gathered.withColumn("formatted", F.array_join("segments.segment", ""))
+    judged = validate_order(conversations, template).select("*", key).join(examples, "key")
+    return judged.drop("key").withColumn("formatted", F.array_join("segments.text", ""))
 
 
 def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Audit rows of ``assemble``: counts and digests of what a reader gets out of them.
+    """Audit formatted conversations: counts and digests of what a reader gets out of them.
 
     ``turns_sha256`` covers each parsed turn's role and text, each followed by a line feed.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss flags.
     """
-    learned = F.filter("segments", lambda segment: segment["loss"])["segment"]
+    learned = F.filter("segments", lambda segment: segment["loss"])["text"]
     parsed = examples.select(
         "conv_id",
+        "valid",
         template.parse(F.col("formatted")).alias("turns"),
         template.unescape(F.array_join(learned, "")).alias("learned"),
         F.length("formatted").cast("long").alias("formatted_chars"),
@@ -179,4 +191,5 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
         "formatted_chars",
+        "valid",
     )
