@@ -60,9 +60,8 @@ def fit_dictionaries(
     one, so that the common languages don't win by size. Rows without language or text are ignored,
     and more than ``max_languages`` are refused, which bounds what is collected and broadcast.
     """
-    labelled = docs.select("doc_id", F.col(lang).cast("string").alias("lang"), "text").where(
-        F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
-    )
+    language = F.col(lang).cast("string").alias("lang")
+    labelled = docs.select("doc_id", language, "text").where(F.isnotnull("lang"))
     counts = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
     if len(counts) > max_languages:
         raise InvalidInputError(f"the documents have more than {max_languages} languages")
@@ -74,6 +73,7 @@ def fit_dictionaries(
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
     chosen = (
         drawn.select("lang", F.explode(cut).alias("passage"))
+        .where(F.col("passage").rlike(r"\p{L}"))
         .distinct()
         .withColumn("place", F.row_number().over(by_hash))
         .where(F.col("place") <= passages)
