@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import discard, materialize
 
 
 def _with_smallest_neighbour(edges: DataFrame, of: str) -> DataFrame:
@@ -46,5 +46,6 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     ends = F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     edges = materialize(links.where(F.col(left) != F.col(right)).select(*ends).distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        discard(earlier)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -76,9 +76,19 @@ class Folder:
             stream.close()
         return not self._system.exists(target) and self._system.rename(hidden, target)
 
-    def create_temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
-        child = self._new_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(child)
-        self._system.deleteOnExit(child)
-        return self._system.makeQualified(child).toString()
+
+class WorkingFolder:
+    """A new, uniquely named folder of this application's own. It goes away when that ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._new_path(self._new_path(parent), f"starloom-{uuid.uuid4().hex}")
+        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system.mkdirs(path)
+        self._system.deleteOnExit(path)
+        self._location = self._system.makeQualified(path).toString()
+
+    def new_child(self) -> tuple[str, Callable[[], object]]:
+        """A path in the folder that nothing has used yet, and a function that removes it."""
+        location = f"{self._location}/{uuid.uuid4().hex}"
+        return location, lambda: self._system.delete(self._new_path(location), True)

@@ -2,24 +2,30 @@
 
 Intermediate results are written there as Parquet, where they outlive any executor. Each
 application works in a subfolder of its own making, which is removed when the application ends.
+Loops give their results back earlier, with ``discard`` or ``short_lived_results``.
 """
 
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import StorageError
-from starloom.sources.filesystem import Folder
+from starloom.sources.filesystem import WorkingFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Small row groups let many tasks read what a single one wrote.
 _ROWS_PER_GROUP = 100_000
 
-_WORKING_FOLDERS: dict[str, str] = {}
+_WORKING_FOLDERS: dict[str, WorkingFolder] = {}
+_REMOVERS: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
+_SHORT_LIVED: ContextVar[list[DataFrame]] = ContextVar("short_lived")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,17 +39,43 @@ def shared_folder(spark: SparkSession) -> str:
     raise StorageError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A path in the application's working space that nothing has used yet."""
+def _working_folder(spark: SparkSession) -> WorkingFolder:
     shared = shared_folder(spark)
     if shared not in _WORKING_FOLDERS:
-        _WORKING_FOLDERS[shared] = Folder(spark, shared).create_temporary_child("starloom")
-    return f"{_WORKING_FOLDERS[shared]}/{uuid.uuid4().hex}"
+        _WORKING_FOLDERS[shared] = WorkingFolder(spark, shared)
+    return _WORKING_FOLDERS[shared]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A path in the application's working space that nothing has used yet."""
+    return _working_folder(spark).new_child()[0]
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage, in ``spark`` if given."""
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
+    path, remove = _working_folder(spark).new_child()
     rows.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    _REMOVERS[written] = remove
+    _SHORT_LIVED.get([]).append(written)
+    return written
+
+
+def discard(written: DataFrame) -> None:
+    """Free the files of a result of ``materialize``. Any other frame is left alone."""
+    if remove := _REMOVERS.pop(written, None):
+        remove()
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Discard, at the end of the block, whatever this thread materializes inside it."""
+    results: list[DataFrame] = []
+    token = _SHORT_LIVED.set(results)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for written in results:
+            discard(written)

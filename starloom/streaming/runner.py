@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import union_all
 from starloom.operators.joins import displaced_rows, lookup, with_stored
 from starloom.sources.monthly import MonthlyTable
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, short_lived_results
 from starloom.sources.store import Draft, Store
 
 HOME = "home_day"
@@ -53,10 +53,11 @@ def drain(
 ) -> None:
     """Hand everything that has arrived since the job last ran to ``handle``, batch by batch.
 
-    After a crash the last batch is handed over again under the same number.
+    After a crash the last batch is handed over again under the same number. A batch's intermediate
+    results are removed when it ends.
     """
     writer = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(short_lived_results()(handle))
         .outputMode("update")
         .option("checkpointLocation", f"{store.root}/streams/{job_name}")
         .trigger(availableNow=True)

@@ -8,7 +8,7 @@ import pytest
 
 from starloom.errors import StorageError
 from starloom.sources.monthly import MonthlyTable
-from starloom.sources.scratch import materialize, shared_folder
+from starloom.sources.scratch import discard, materialize, shared_folder, short_lived_results
 from starloom.sources.tables import read_table
 from tests.support import Crash, frame, tuples, unreadable
 
@@ -121,6 +121,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(name.startswith(shared) for name in files)
 
 
+def test_only_intermediate_results_of_the_block_are_removed(spark, store, rows):
+    with store.publish() as draft:
+        published = draft.replace("a", rows(("x", 1)))
+    earlier = materialize(published)
+    with short_lived_results():
+        (file,) = materialize(earlier).inputFiles()
+        discard(published)
+    assert not Path(file.removeprefix("file://")).exists()
+    assert tuples(earlier) == tuples(published) == [("x", 1)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
