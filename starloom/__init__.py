@@ -1,7 +1,3 @@
 """Starloom: marketplace CSV deliveries to a checked star schema, on Apache Spark."""
 
-import logging
-
 __version__ = "0.2.0"
-
-logging.getLogger(__name__).addHandler(logging.NullHandler())

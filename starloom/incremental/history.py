@@ -74,7 +74,7 @@ def merge_addresses(draft: Draft, rows: DataFrame, party: Party, load_date: date
     incoming = open_versions(latest, party, F.lit(load_date))
     table = MonthlyTable(party.dimension, ["surrogate_key"], "valid_from")
     if party.dimension not in draft:
-        verify_history(party.dimension, table.append(draft, incoming))
+        verify_history(party.dimension, table.replace(draft, incoming))
         return
     incoming = materialize(incoming)
     stored = materialize(having_key(draft.read(party.dimension), incoming, [NATURAL_KEY]))

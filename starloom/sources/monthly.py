@@ -57,16 +57,16 @@ class MonthlyTable:
         stored = self.read(snapshot, months_of(rows, self.day))
         return union_all([having_key(stored, rows, self.key), empty])
 
-    def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """Add rows to their months as they are partitioned, and return them as written."""
-        columns = dict.fromkeys(self.names, rows.columns)
-        columns[self.name] = [name for name in rows.columns if name != self.reason]
-        return draft.distribute(self.name, rows, self._route(), columns, month_name(self.day))
-
     def replace(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content, and return them as written."""
+        """Make ``rows`` the whole content, without shuffling them, and return them as written."""
         draft.drop(self.names)
-        return self.append(draft, rows)
+        return self._write(draft, rows)
+
+    def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Add rows to their months, and return them as written."""
+        # Rebalancing gives a small month one file and a large month many of even size.
+        spread = rows.withColumn("_month", month_name(self.day)).hint("rebalance", "_month")
+        return self._write(draft, spread.drop("_month"))
 
     def revise(self, draft: Draft, new: DataFrame, old: DataFrame | None = None) -> None:
         """Put ``new`` rows in place of the stored rows with their keys, and rewrite those months.
@@ -84,9 +84,12 @@ class MonthlyTable:
                 if months := [month for table, month in touched if table == name]:
                     rows.append(lacking_key(draft.read_partitions(name, months), changes, self.key))
                     draft.drop_partitions(name, months)
-        # Rebalancing gives a small month one file and a large month many of even size.
-        spread = union_all(rows).withColumn("_month", month_name(self.day))
-        self.append(draft, spread.hint("rebalance", "_month").drop("_month"))
+        self.append(draft, union_all(rows))
+
+    def _write(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        columns = dict.fromkeys(self.names, rows.columns)
+        columns[self.name] = [name for name in rows.columns if name != self.reason]
+        return draft.distribute(self.name, rows, self._route(), columns, month_name(self.day))
 
     def _route(self) -> Column:
         if not self.side_table:
