@@ -7,6 +7,8 @@ tables are treated as the operator that a stage calls describes.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.decontamination import drop_contaminated
@@ -14,7 +16,8 @@ from starloom.llm.language import drop_unidentified, fit_dictionaries
 from starloom.llm.mixing import cycling_weights, mix_sources
 from starloom.llm.queries import LANGUAGE_HOLD_OUT, SOURCE_WEIGHTS, encode_and_verify
 from starloom.llm.simhash import drop_near_duplicates
-from starloom.sources.scratch import materialize
+from starloom.session import build_session
+from starloom.sources.scratch import discard, materialize
 from starloom.sources.tables import read_table
 
 
@@ -59,5 +62,20 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_table(spark, sf_dir, "documents")
     *preparing, (_, last) = STAGES
     for _, stage in preparing:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        discard(earlier)
     return last(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how much it wrote."""
+    parser = ArgumentParser(description="Turn raw documents into token files.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token files")
+    args = parser.parse_args()
+    written = run(build_session(), args.data, args.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
