@@ -36,6 +36,8 @@ def join_documents(plan: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
     stands for all.
     """
     others = F.to_json(F.col("row").dropFields("text"))
+    # Left to the join, this cast would hide that the rows are already partitioned by their key.
+    key = key.cast(plan.schema["key"].dataType).alias("key")
     return plan.join(keep_first(pack(docs, key), ["key"], [others]), "key")
 
 
