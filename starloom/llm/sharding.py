@@ -38,8 +38,8 @@ def text_size(text: str = "text") -> Column:
 
 
 def text_digest(text: str = "text") -> Column:
-    """Equal for equal texts, and null for null."""
-    return F.unhex(F.sha2(F.col(text).cast("binary"), 256))
+    """Equal for equal texts. Null counts as empty."""
+    return F.unhex(F.sha2(utf8(text), 256))
 
 
 def group_links(docs: DataFrame, group: str) -> DataFrame:
