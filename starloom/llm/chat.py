@@ -152,7 +152,7 @@ def format_conversations(
 
     A null role or text is empty. Rows without conv_id form one conversation, rows without turn come
     last, and rows of equal turn, repeated ones too, follow each other by role and escaped text.
-    Other columns are ignored.
+    No text is cut, other columns are ignored, and an empty table gives no examples.
     """
     # Structs that hold null are equal, so the join can reuse the aggregation's partitioning.
     key, chunk = F.struct("conv_id").alias("key"), []

@@ -203,7 +203,8 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. ``hit_words`` are the positions, from 0, of the
     words inside any occurrence of a window, and ``item_ids`` those windows' items, as sorted
     distinct strings. A null text has no words. An item without words matches nothing, and one
-    without id marks words but isn't listed.
+    without id marks words but isn't listed. Texts of any length are scanned whole. Other columns
+    stay, unless they have one of the three names. An empty benchmark hits nothing.
 
     With a benchmark of up to ``index_bytes`` the documents are read once and not shuffled.
     """

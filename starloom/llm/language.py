@@ -140,7 +140,8 @@ def identify_language(
     ``score`` is the margin: the share of the runner-up's compressed size that the best language
     saves on the whole text. A text is ``rejected`` unless that exceeds ``min_margin``. Ties go to
     the first language by name. A null text, one without letters, and any text if no language was
-    learned, is ``und`` with score 0.
+    learned, is ``und`` with score 0. Repeated rows get equal results. Other columns stay, unless
+    they have one of the three names. An empty table stays empty.
     """
     return docs.withColumns(_prediction(docs, dictionaries, min_margin))
 

@@ -173,7 +173,8 @@ def plan_mix(
 
     Null is a source like any other. A row of size 0, such as a null text, stays once. Repeated
     rows are planned one by one. Among documents of one source and size, a hash with ``seed``
-    picks those that are rounded up, so reruns agree.
+    picks those that are rounded up, so reruns agree. A document is never cut, so a very long one
+    can keep its source off target. Other columns are ignored, and an empty table gives no rows.
     """
     plan = _plan(docs, weights, size, share, max_copies, seed)
     return plan.select("key.doc_id", *_CELL, "source_size", "target", "rate", "copies")

@@ -187,7 +187,8 @@ def nearest_neighbours(
 
     Rows without id and vectors that are null, empty, zero, or hold a null or non-finite number take
     no part. Of rows that share an id, the first usable vector in array order counts. Vectors are
-    filled with zeros to the length of the longest. Equal query vectors are searched once.
+    filled with zeros to the length of the longest. Equal query vectors are searched once. Other
+    columns are ignored, and if either table is empty nothing is found.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -186,7 +186,9 @@ def fit_quality(
 def score_quality(described: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
     """Add to rows of ``with_statistics`` a ``score`` from 0 to 1, and ``predicted``.
 
-    ``predicted`` is 1 from ``threshold`` on, else 0. Every row is scored, without a shuffle.
+    ``predicted`` is 1 from ``threshold`` on, else 0. Every row, repeated or without doc_id, is
+    scored without a shuffle; a null or empty text like any other, on statistics that are all 0.
+    Other columns stay, unless they have one of the two names. An empty table stays empty.
     """
 
     def posterior(statistics: pa.Array) -> pa.Array:

@@ -181,7 +181,9 @@ def assign_shards(
 
     A null or negative size counts as 0. Repeated links count once, and links to null, unknown or
     the same ids are ignored. Every row gets its own slot. Linked rows that share a doc_id move
-    together, unless they outweigh a shard; rows without doc_id take the last slots.
+    together, unless they outweigh a shard; rows without doc_id take the last slots. A single row
+    that outweighs a shard stays whole. Other columns stay, unless they have one of the two names.
+    An empty table stays empty.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must lie between 1 and {MAX_SHARDS}")

@@ -177,7 +177,8 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``fingerprint``, and ``component_id``, the smallest doc_id reachable.
 
     Texts without words are linked like any other. Repeated rows are all returned. A row without
-    doc_id links others too; ``component_id`` is null only if its whole group has no doc_id.
+    doc_id links others too; ``component_id`` is null only if its whole group has no doc_id. Texts
+    of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     rows = materialize(docs.select("doc_id", fingerprint))
@@ -191,7 +192,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, unchanged: that with the smallest doc_id, null last.
 
-    A hash of the text decides between rows of one doc_id, and a repeated row stays once.
+    A hash of the text decides between rows of one doc_id, and a repeated row stays once. Null and
+    empty texts form one group. All columns are kept, whatever their names.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     rows = materialize(docs.select(document_key(), fingerprint))

@@ -113,7 +113,8 @@ def write_token_files(
 
     ``path`` must be new. ``tokenizer_file`` is read where this is called, and broadcast. A null
     text is empty. Rows without doc_id come last. Rows that share a doc_id are all written, in an
-    order that their texts' hashes fix. An empty table gives a folder without shards.
+    order that their texts' hashes fix. A text of any length lies whole in one shard. Other columns
+    are ignored, and an empty table gives a folder without shards.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))

@@ -249,8 +249,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
-    Every row is scored on its whole text, without a shuffle. Null and empty texts get the score of
-    a text that has no telling n-gram.
+    Every row, repeated or without doc_id, is scored on its whole text of any length, without a
+    shuffle. Null and empty texts get the score of a text that has no telling n-gram. Other columns
+    stay, unless they have one of the two names. An empty table stays empty.
     """
     score = map_texts(lambda texts: pa.array(model.score(texts)), "double")
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
