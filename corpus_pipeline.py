@@ -1,8 +1,8 @@
 """From raw documents to token files: the stages that prepare a training corpus.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents. Nulls, repeated rows, extra columns and empty
-tables are treated as the operator that a stage calls describes.
+but the last return the columns of the documents, extra ones of any name included. Texts of any
+length are processed whole, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -22,29 +22,42 @@ from starloom.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or no clear language."""
+    """Drop the documents that are null, have no letter, or whose best languages all but tie.
+
+    The languages are learned from the documents' own ``lang``. A row where that is null is judged
+    like any other, and repeated rows share their fate.
+    """
     return drop_unidentified(docs, fit_dictionaries(LANGUAGE_HOLD_OUT.training_rows(docs)))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the document with the smallest doc_id, null last, of each group of near duplicates.
+
+    A repeated row stays once, and null and empty texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop every row that holds a passage of the benchmark. Null and empty texts hold none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share of the words."""
+    """Drop or repeat documents until each source has its share of the words.
+
+    Null is a source of its own, a row without words stays once, and repeated rows count singly.
+    """
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS))
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the token files, and return each row's place and checksum as read from them."""
+    """Write the token files, and return each row's place and checksum as read from them.
+
+    Every copy of a document is written. A null text is empty, and rows without doc_id come last.
+    """
     return encode_and_verify(docs, output)
 
 
