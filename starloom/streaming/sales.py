@@ -53,7 +53,8 @@ def enrich_sales(store: Store, staged_items: DataFrame, star: Star) -> None:
     """Feed ``LIVE_SALES`` and its quarantine from items, with orders and dimensions of ``star``.
 
     The lookup tables are prepared once per start. An item row with a smaller ``row_no`` takes the
-    place of the stored one, in whichever of the two tables that lies.
+    place of the stored one, in whichever of the two tables that lies. It is looked for in its
+    order's month, so an order must keep its month of purchase from one start to the next.
     """
     rows = star.tables.rows
     lookups = [
