@@ -65,6 +65,17 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return matrix
 
 
+def _largest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's ``count`` largest scores, ties to the left."""
+    bar = np.partition(scores, -count, axis=1)[:, -count]
+    row, column = np.divmod(np.flatnonzero(scores >= bar[:, None]), scores.shape[1])
+    is_tie = scores[row, column] == bar[row]
+    ties, candidates = np.bincount(row[is_tie]), np.bincount(row)
+    ties_after = np.cumsum(ties)[row] - np.cumsum(is_tie)
+    stays = ~is_tie | (ties_after >= (candidates - count)[row])
+    return row[stays], column[stays]
+
+
 def _best_matches(queries: pa.Table, block: pa.Table, count: int, dimensions: int) -> pa.Table:
     """Each query's ``count`` best rows of a block, ties to the smaller vec_id."""
     if not len(queries) or not len(block):
@@ -75,11 +86,9 @@ def _best_matches(queries: pa.Table, block: pa.Table, count: int, dimensions: in
     distinct, spelling = np.unique(stored, axis=0, return_inverse=True)
     count, step, found = min(count, len(block)), max(1, _SCORES // len(block)), []
     for first in range(0, len(asked), step):
-        scores = np.nan_to_num(asked[first : first + step] @ distinct.T)[:, spelling]
-        bar = np.partition(scores, -count, axis=1)[:, [-count]]
-        above, level = scores > bar, scores == bar
-        level &= np.cumsum(level, axis=1, dtype=np.int32) <= count - above.sum(1, keepdims=True)
-        query, row = np.nonzero(above | level)
+        # Products that overflow both ways give NaN, which ranks last.
+        scores = np.fmax(asked[first : first + step] @ distinct.T, -np.inf)
+        query, row = _largest(scores.take(spelling, axis=1), count)
         # Summed pair by pair, a score is the same in every block that finds the pair.
         exact = (asked[first + query] * stored[row]).sum(axis=1)
         ids = queries["vec_id"].take(first + query), block["vec_id"].take(row)
