@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.02
 
 PASSAGE_CHARS = 256
+# The main languages are the most common ones that together label this share of the documents.
+MAIN_SHARE = 0.95
 # Texts are compressed in pieces. Else a long text would soon match itself, not the dictionary.
 PIECE_BYTES = 2048
 # Of each language, this many times the documents that its dictionary needs are looked at.
@@ -51,17 +53,24 @@ def _normalised(text: str) -> bytes:
     return b" ".join([b"", *text.lower().encode().translate(_LETTERS_ONLY).split()])
 
 
+def _main_languages(counts: Mapping[str, int]) -> list[str]:
+    names = sorted(counts, key=lambda name: (-counts[name], name))
+    covered = np.cumsum([counts[name] for name in names])
+    return names[: np.searchsorted(covered, MAIN_SHARE * sum(counts.values())) + 1]
+
+
 def fit_dictionaries(
     docs: DataFrame, lang: str = "lang", passages: int = 512, max_languages: int = 512
 ) -> dict[str, bytes]:
     """Per language, a dictionary of up to ``passages`` distinct passages of its documents.
 
     Documents and passages are drawn by hash. All dictionaries are cut to the length of the median
-    one, so that the common languages don't win by size. Rows without language or text are ignored,
-    and more than ``max_languages`` are refused, which bounds what is collected and broadcast.
+    main language's, so that the common ones don't win by size and stray labels shorten none. Rows
+    without language or text are ignored, and more than ``max_languages`` are refused, which bounds
+    what is collected and broadcast.
     """
     language = F.col(lang).cast("string").alias("lang")
-    labelled = docs.select("doc_id", language, "text").where(F.isnotnull("lang"))
+    labelled = docs.select("doc_id", language, "text").where("lang IS NOT NULL AND text != ''")
     counts = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
     if len(counts) > max_languages:
         raise InvalidInputError(f"the documents have more than {max_languages} languages")
@@ -81,7 +90,8 @@ def fit_dictionaries(
     contents = {}
     for row in sorted(chosen.collect(), key=lambda row: (row.lang, row.place)):
         contents.setdefault(row.lang, bytearray()).extend(_normalised(row.passage))
-    size = int(np.median([len(content) for content in contents.values()] or 0))
+    main = _main_languages({name: counts[name] for name in contents})
+    size = int(np.median([len(contents[name]) for name in main] or 0))
     return {name: bytes(content[:size]) for name, content in contents.items()}
 
 

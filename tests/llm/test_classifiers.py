@@ -207,3 +207,16 @@ def test_empty_tables_give_models_that_still_score(spark):
         assert tuples(score_quality(with_statistics(docs), quality), "score") == [(0.5,)] * count
         found = by_key(identify_language(docs, fit_dictionaries(nothing)), "lang_pred")
         assert list(found) == ["und"] * count
+
+
+def test_many_stray_labels_do_not_shorten_the_dictionaries_of_real_languages(spark):
+    rows = [(n, prose(n, 100, lang), lang) for n, lang in enumerate([*SYLLABLES] * 60)]
+    strays = [(500 + n, "ok", f"stray{n}") for n in range(5)]
+    alone, beside = (fit_dictionaries(documents(spark, own)) for own in (rows, rows + strays))
+    assert {name: beside[name] for name in alone} == alone
+
+
+def test_a_language_of_mostly_empty_texts_still_fills_its_dictionary(spark):
+    rows = [(n, prose(n, 100, lang), lang) for n, lang in enumerate(["aa", "bb"] * 3)]
+    rows += [(n, "" if n % 2 else None, "bb") for n in range(10, 5000)]
+    assert set(fit_dictionaries(documents(spark, rows), passages=4)) == {"aa", "bb"}
