@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.rows import document_key, join_documents, unpack, with_position
+from starloom.llm.rows import document_key, join_documents, row_key, unpack, with_position
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
 
@@ -137,6 +137,7 @@ def _round_source(cells: pa.Table) -> pa.Table:
 
 def _plan(
     docs: DataFrame,
+    key: Column,
     weights: DataFrame,
     size: Column | None,
     share: float,
@@ -146,13 +147,14 @@ def _plan(
     if share < 0 or max_copies < 1:
         raise ValueError("share can't be negative, and max_copies must be at least 1")
     size = word_count() if size is None else F.greatest(size.cast("long"), F.lit(0))
-    rows = materialize(docs.select(document_key("source"), "source", size.alias("size")))
+    rows = materialize(docs.select(key, "source", size.alias("size")))
     cells = materialize(rows.groupBy(*_CELL).count())
     tilts = _solve_tilts(cells, _targets(cells, weights, share, max_copies), max_copies)
     rated = lookup(cells, tilts, ["source"]).withColumn("rate", _rate(max_copies))
     schema = rated.withColumn("rounded_up", F.lit(None).cast("long")).schema
     rounded = materialize(rated.groupBy("source").applyInArrow(_round_source, schema))
-    drawn = with_position(rows, _CELL, [F.xxhash64("key", F.lit(seed)), "key"], "draw")
+    lot = F.xxhash64("key.doc_id", "key.digest", "source", F.lit(seed))
+    drawn = with_position(rows, _CELL, [lot, "key"], "draw")
     copies = F.floor("rate") + (F.col("draw") < F.col("rounded_up")).cast("int")
     return lookup(drawn, rounded, _CELL).withColumn("copies", copies.cast("int"))
 
@@ -176,7 +178,7 @@ def plan_mix(
     picks those that are rounded up, so reruns agree. A document is never cut, so a very long one
     can keep its source off target. Other columns are ignored, and an empty table gives no rows.
     """
-    plan = _plan(docs, weights, size, share, max_copies, seed)
+    plan = _plan(docs, document_key(), weights, size, share, max_copies, seed)
     return plan.select("key.doc_id", *_CELL, "source_size", "target", "rate", "copies")
 
 
@@ -189,6 +191,6 @@ def mix_sources(
     seed: int = 0,
 ) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as ``plan_mix`` says."""
-    taken = _plan(docs, weights, size, share, max_copies, seed).where(F.col("copies") > 0)
-    joined = join_documents(taken.select("key", "copies"), docs, document_key("source"))
+    plan = _plan(docs, row_key(), weights, size, share, max_copies, seed)
+    joined = join_documents(plan.where("copies > 0").select("key", "copies"), docs, row_key())
     return unpack(joined.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))

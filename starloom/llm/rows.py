@@ -11,6 +11,12 @@ from starloom.operators.dedup import keep_first
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
 
+# Left to itself, JSON gives times only to the millisecond.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def pack(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` beside the struct ``row``, in which the caller's names clash with nothing."""
@@ -23,22 +29,32 @@ def unpack(packed: DataFrame, *added: str) -> DataFrame:
     return packed.select(*[F.col("row")[name].alias(name) for name in kept], *added)
 
 
-def document_key(*also: str) -> Column:
+def _all_but_text(row: Column) -> Column:
+    return F.to_json(row.dropFields("text"), _EXACT_TIMES)
+
+
+def document_key(*also: Column) -> Column:
     """``key``: equal for the rows that have the same doc_id, text and ``also`` columns."""
     digest = F.xxhash64(F.isnull("text"), "text").alias("digest")
     return F.struct("doc_id", digest, *also).alias("key")
 
 
+def row_key() -> Column:
+    """``key``: equal for the rows that are the same in every column."""
+    return document_key(F.xxhash64(_all_but_text(F.struct("*"))).alias("others"))
+
+
 def join_documents(plan: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
     """Add to each row of ``plan`` the struct ``row``: the document with its ``key``.
 
     The texts are shuffled once. Of rows with equal keys, the one whose other columns sort first
-    stands for all.
+    stands for all. If ``docs`` no longer gives a row that was planned, the job fails.
     """
-    others = F.to_json(F.col("row").dropFields("text"))
     # Left to the join, this cast would hide that the rows are already partitioned by their key.
-    key = key.cast(plan.schema["key"].dataType).alias("key")
-    return plan.join(keep_first(pack(docs, key), ["key"], [others]), "key")
+    key, row = key.cast(plan.schema["key"].dataType).alias("key"), F.col("row")
+    joined = plan.join(keep_first(pack(docs, key), ["key"], [_all_but_text(row)]), "key", "left")
+    changed = F.raise_error("the documents changed between two reads; write them down first")
+    return joined.withColumn("row", F.coalesce(row, changed))
 
 
 def with_position(

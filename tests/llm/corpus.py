@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -51,6 +52,13 @@ def documents(spark, rows):
     return docs.coalesce(3).select("*", *[F.lit("mine").alias(name) for name in CLASHING])
 
 
+def twins(spark):
+    """Rows of one doc_id, text and source that differ by a microsecond or in a map."""
+    schema = "doc_id long, text string, source string, seen timestamp_ntz, tags map<string, int>"
+    others = [(datetime(2024, 1, 1, microsecond=n % 2), {"visit": n // 2}) for n in range(4)]
+    return frame(spark, schema, [(1, "same text", "web", *own) for own in others])
+
+
 def kept_rows(docs):
     """How often each document occurs. The other columns must have come through unchanged."""
     rows = dicts(docs)

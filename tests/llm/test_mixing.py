@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.errors import SPARK_ERRORS
 from starloom.llm import queries
 from starloom.llm.mixing import cycling_weights, mix_sources, plan_mix, word_count
-from tests.llm.corpus import documents, kept_rows, odd_rows, prose
+from tests.llm.corpus import documents, kept_rows, odd_rows, prose, twins
 from tests.support import by_key, dicts, evaluate, frame, read_tables, tuples
 
 
@@ -82,3 +83,15 @@ def test_odd_rows_are_mixed_as_planned(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     nothing = documents(spark, [])
     assert kept_rows(mix_sources(nothing, cycling_weights(nothing, (1, 2, 3)))) == {}
+
+
+def test_rows_that_differ_only_in_other_columns_keep_them(spark):
+    docs = twins(spark)
+    mixed = mix_sources(docs, cycling_weights(docs, [1]), share=2)
+    assert tuples(mixed) == tuples(docs.union(docs))
+
+
+def test_rows_that_change_between_two_reads_are_not_lost_in_silence(spark):
+    docs = twins(spark).withColumn("seen", F.current_timestamp())
+    with pytest.raises(SPARK_ERRORS, match="changed between two reads"):
+        mix_sources(docs, weights_of(spark, {"web": 1})).collect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.llm import queries
 from starloom.llm.rows import with_position
 from starloom.llm.sharding import assign_shards, group_links, write_shards
-from tests.llm.corpus import documents, kept_rows, odd_rows
+from tests.llm.corpus import documents, kept_rows, odd_rows, twins
 from tests.support import by_key, dicts, frame, read_tables, tuples
 
 
@@ -92,3 +92,9 @@ def test_an_empty_table_has_no_shards(spark):
     assert assign_shards(rows, group_links(rows, "size"), 8).isEmpty()
     with pytest.raises(ValueError, match="shards"):
         assign_shards(rows, group_links(rows, "size"), 0)
+
+
+def test_rows_that_differ_only_in_other_columns_are_written_as_they_are(spark, tmp_path):
+    docs, path = twins(spark), str(tmp_path / "shards")
+    write_shards(docs, path, shards=2)
+    assert tuples(spark.read.parquet(path), *docs.columns) == tuples(docs)
