@@ -238,12 +238,24 @@ def remove_contaminated_spans(
     window_words: int = WINDOW_WORDS,
     index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
-    """All rows, with each run of hit words cut out of ``text``. Nothing else changes."""
+    """All rows, with each run of hit words cut out of ``text``. Nothing else changes.
+
+    A cut can join two halves of another window, so the texts that were cut, and only those, are
+    scanned again until ``find_contamination`` finds nothing in them. Each scan's rows are written
+    to the working space.
+    """
 
     def cut(texts: pa.Array, hit_words: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), hit_words.to_pylist(), strict=True)
         return pa.array([_without_words(*row) if row[1] else row[0] for row in rows], pa.binary())
 
     text = F.arrow_udf(cut, "binary")(F.col("row.text").cast("binary"), "hit_words").cast("string")
-    scanned = _scanned(docs, benchmark, window_words, index_bytes)
-    return unpack(scanned.withColumn("row", F.col("row").withField("text", text)))
+    changes = {"row": F.col("row").withField("text", text), "was_cut": F.size("hit_words") > 0}
+    clean = []
+    while True:
+        scanned = _scanned(docs, benchmark, window_words, index_bytes)
+        rows = materialize(scanned.withColumns(changes).select(*changes))
+        clean.append(rows.where("NOT was_cut"))
+        docs = unpack(rows.where("was_cut"))
+        if docs.isEmpty():
+            return unpack(union_all(clean))

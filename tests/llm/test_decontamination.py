@@ -89,3 +89,10 @@ def test_a_window_that_only_shares_a_hash_is_no_hit(monkeypatch):
 def test_empty_tables_contaminate_nothing(spark, docs, benchmark):
     assert kept_rows(drop_contaminated(docs, benchmark.limit(0))) == kept_rows(docs)
     assert kept_rows(find_contamination(documents(spark, []), benchmark)) == {}
+
+
+@pytest.mark.parametrize("index_bytes", [10_000, 100])
+def test_a_passage_that_a_cut_joins_together_is_cut_too(spark, benchmark, index_bytes):
+    nested = "start " + COUNTING.replace("six", "six süße nameless Äpfel") + " end"
+    cut = remove_contaminated_spans(documents(spark, [(1, nested)]), benchmark, 10, index_bytes)
+    assert tuples(cut, "text") == [("start  end",)]
