@@ -20,7 +20,7 @@ from starloom.llm.texts import utf8
 from starloom.operators.frames import constant_rows, one_row_each, record
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_running_totals
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import discard, materialize
 
 # A shard's capacity lies this share above the mean.
 SLACK = 0.01
@@ -147,7 +147,7 @@ def _propagate(
     placed: DataFrame, edges: DataFrame, shards: int, capacity: float, max_passes: int
 ) -> tuple[DataFrame, np.ndarray]:
     """The placement with the fewest cut edges that was seen, and its shards' loads."""
-    best, fewest_cut, best_number = None, np.inf, 0
+    best, fewest_cut, best_number, written = None, np.inf, 0, set()
     for number in range(max_passes + 1):
         wishes = materialize(_wishes(placed, edges, number))
         routes = wishes.groupBy(*_ROUTE).agg(F.sum("size"), F.sum("cut"), F.max("gain")).collect()
@@ -158,12 +158,15 @@ def _propagate(
             if wish != shard:
                 demand[shard, wish] = size
         if cut < fewest_cut:
-            best, fewest_cut, best_number = (wishes.select("doc_id", "shard"), loads), cut, number
+            best, best_loads, fewest_cut, best_number = wishes, loads, cut, number
+        written |= {placed, wishes}
+        for outdated in written - {best, wishes}:
+            discard(outdated)
         if not can_gain or number in (best_number + 2, max_passes):
             break
         quotas = _quotas(demand, loads, capacity)
         placed = _move(wishes, {at: quota for at, quota in quotas.items() if quota < demand[at]})
-    return best
+    return best.select("doc_id", "shard"), best_loads
 
 
 def assign_shards(
