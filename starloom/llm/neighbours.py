@@ -6,11 +6,13 @@ window around its own key on every curve; the windows' best are merged and ranke
 How wide a window must be depends on the data: narrow where vectors cluster, a good part of the
 table where they fill all dimensions evenly. So it is measured. A bounded sample of the queries is
 answered by brute force, and the window is the smallest that would have found the wanted share of
-their true neighbours.
+their true neighbours. A further curve narrows the windows but shuffles every vector once more, so
+the same measurement decides how many of the curves are worth searching.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,9 +27,13 @@ from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_running_totals
 from starloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _MIN_BLOCK_ROWS = 32
 # The scores that a task holds at once.
 _SCORES = 1 << 20
+# Shuffling a vector to its block costs about as much as scoring it against this many queries.
+_SHUFFLE_COST = 1000
 _MATCH = "query_id long, vec_id long, score double"
 
 
@@ -35,15 +41,17 @@ _MATCH = "query_id long, vec_id long, score double"
 class Search:
     """The shape of the index, and how its window is chosen."""
 
+    # The most curves that are searched.
     curves: int = 8
     # The window finds this share of the true neighbours of so many queries, drawn by hash.
     recall: float = 0.95
     probes: int = 256
-    # The rows to look at on either side of a query. Giving it skips the measurement.
+    # The rows to look at on either side of a query. If it is given, all curves are searched.
     window: int | None = None
     # A task compares at most about this many vectors with as many queries at a time.
     block_rows: int = 4096
     seed: int = 0
+    min_curves: int = 3
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -132,17 +140,31 @@ def _positions(vectors: DataFrame, asked: DataFrame, dimensions: int, search: Se
     return materialize(counted.select("vec_id", "stored", "curve", position))
 
 
-def _measured_window(truth: DataFrame, positions: DataFrame, recall: float) -> int:
-    """The distance along the nearest curve within which ``recall`` of the true pairs lie."""
+def _measured_windows(truth: DataFrame, positions: DataFrame, search: Search) -> dict[int, int]:
+    """Per number of curves, the window that finds the wanted share of the true pairs on them."""
     asked = positions.where("stored = 0").selectExpr("vec_id query_id", "curve", "position centre")
-    gaps = (
-        truth.join(positions.where("stored = 1"), "vec_id")
+    order = ["query_id", "vec_id", "curve"]
+    pairs = (
+        truth.where("query_id != vec_id")
+        .join(positions.where("stored = 1"), "vec_id")
         .join(asked, ["query_id", "curve"])
-        .groupBy("query_id", "vec_id")
-        .agg(F.min(F.abs(F.col("position") - F.col("centre"))).alias("gap"))
-        .where("query_id != vec_id")
+        .selectExpr(*order, "abs(position - centre) AS gap")
+        .toArrow()
+        .sort_by([(name, "ascending") for name in order])
     )
-    return int(np.quantile([row.gap for row in gaps.collect()] or 0, recall, method="higher"))
+    gaps = pairs["gap"].to_numpy() if len(pairs) else np.zeros(search.curves, np.int64)
+    nearest = np.minimum.accumulate(gaps.reshape(-1, search.curves), axis=1)
+    return dict(enumerate(np.quantile(nearest, search.recall, 0, method="higher").tolist(), 1))
+
+
+def _cheapest(windows: dict[int, int], queries_per_row: float, min_curves: int) -> tuple[int, int]:
+    """The number of curves, and their window, that cost least in shuffling and scoring."""
+
+    def cost_per_row(curves: int) -> float:
+        return curves * (_SHUFFLE_COST + 2 * windows[curves] * queries_per_row)
+
+    curves = min(range(min(min_curves, len(windows)), len(windows) + 1), key=cost_per_row)
+    return curves, windows[curves]
 
 
 def _window_matches(
@@ -211,7 +233,11 @@ def nearest_neighbours(
     if window is None:
         probes = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(search.probes).toArrow()
         truth = _brute_force(vectors, probes, count, dimensions, search.block_rows)
-        window = _measured_window(materialize(truth), positions, search.recall)
+        windows = _measured_windows(materialize(truth), positions, search)
+        queries_per_row = asked.count() / max(vectors.count(), 1)
+        curves, window = _cheapest(windows, queries_per_row, search.min_curves)
+        log.info("searching %d rows on either side along %d curves", window, curves)
+        positions = positions.where(F.col("curve") < curves)
     matches = _window_matches(
         vectors, asked, positions, max(window, count), count, dimensions, search.block_rows
     )

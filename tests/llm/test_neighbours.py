@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import queries
+from starloom.llm import neighbours, queries
 from starloom.llm.hilbert import hilbert_index
 from starloom.llm.neighbours import Search, nearest_neighbours
 from tests.support import frame, tuples
@@ -59,6 +59,13 @@ def test_clustered_vectors_need_only_narrow_windows(spark):
     assert recall(search_among(spark, vectors, Search(window=16)), vectors, 10) >= 0.95
 
 
+def test_further_curves_are_searched_only_where_they_save_work():
+    quickly_narrower = {curves: 640_000 // curves**3 for curves in range(1, 9)}
+    assert neighbours._cheapest(quickly_narrower, 1.0, min_curves=3) == (8, 1250)
+    assert neighbours._cheapest(quickly_narrower, 0.001, min_curves=3) == (3, 23_703)
+    assert neighbours._cheapest({1: 50, 2: 40}, 1.0, min_curves=3) == (2, 40)
+
+
 def test_uneven_lengths_and_a_dominant_vector_in_small_blocks(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(600, 6)) * random.lognormal(0, 0.4, (600, 1))
