@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.rows import document_key, join_documents, row_key, unpack, with_position
+from starloom.llm.rows import document_key, join_repeated_documents, row_key, unpack, with_position
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
 
@@ -192,5 +192,6 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as ``plan_mix`` says."""
     plan = _plan(docs, row_key(), weights, size, share, max_copies, seed)
-    joined = join_documents(plan.where("copies > 0").select("key", "copies"), docs, row_key())
+    taken = plan.where("copies > 0").select("key", "copies")
+    joined = join_repeated_documents(taken, docs, row_key())
     return unpack(joined.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))

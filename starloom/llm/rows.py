@@ -11,6 +11,9 @@ from starloom.operators.dedup import keep_first
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
 
+# A document that is planned more often is handed to several tasks. It changes cost only.
+REPEATS_PER_TASK = 20_000
+
 # Left to itself, JSON gives times only to the millisecond.
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -57,6 +60,28 @@ def join_documents(plan: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
     return joined.withColumn("row", F.coalesce(row, changed))
 
 
+def join_repeated_documents(plan: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
+    """``join_documents`` for a plan in which one key may hold any share of the rows.
+
+    Adaptive execution wouldn't split such a key, since its rows are tiny until they get their text.
+    So they are cut into runs, and each run meets its own copy of the document.
+    """
+    plan = materialize(plan)
+    runs = F.ceil(F.count("*") / REPEATS_PER_TASK).alias("_runs")
+    hot = materialize(plan.groupBy("key").agg(runs).where("_runs > 1"))
+    tasks = hot.agg(F.sum("_runs")).first()[0]
+    if not tasks:
+        return join_documents(plan, docs, key)
+    each_run = F.explode(F.sequence(F.lit(0), F.col("_runs") - 1)).alias("_run")
+    copies = join_documents(hot, docs, key).select("key", "row", each_run)
+    repeats = with_position(lookup(plan, hot, ["key"], "left_semi"), ["key"], [], "_run")
+    repeats = repeats.withColumn("_run", F.floor(F.col("_run") / REPEATS_PER_TASK))
+    # Broadcasting the narrow rows would bring all runs back to the task that holds the document.
+    repeats = repeats.repartition(tasks, "key", "_run").hint("merge")
+    spread = repeats.join(copies, ["key", "_run"]).drop("_run")
+    return join_documents(lookup(plan, hot, ["key"], "left_anti"), docs, key).unionByName(spread)
+
+
 def with_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:

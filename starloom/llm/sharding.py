@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.rows import join_documents, pack, row_key, unpack, with_position
+from starloom.llm.rows import join_repeated_documents, pack, row_key, unpack, with_position
 from starloom.llm.texts import utf8
 from starloom.operators.frames import constant_rows, one_row_each, record
 from starloom.operators.joins import lookup
@@ -229,6 +229,6 @@ def write_shards(docs: DataFrame, path: str, shards: int, links: DataFrame | Non
     rows = materialize(docs.select(*narrow))
     links = group_links(rows, "digest") if links is None else links
     plan = assign_shards(rows.drop("digest"), links, shards).select("key", "shard", "slot")
-    placed = unpack(join_documents(plan, docs, row_key()), "shard", "slot")
+    placed = unpack(join_repeated_documents(plan, docs, row_key()), "shard", "slot")
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)

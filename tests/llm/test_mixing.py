@@ -73,6 +73,15 @@ def test_equal_sizes_and_repeated_rows_are_rounded_one_by_one(spark):
     assert Counter(mixed.values()) == {1: 50, 2: 50}
 
 
+def test_the_copies_of_a_dominant_row_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("starloom.llm.rows.REPEATS_PER_TASK", 20)
+    rows = [(-1, "same text", None, "a")] * 600 + [(n, prose(n, 2), None, "a") for n in range(300)]
+    mixed = mix_sources(documents(spark, rows), weights_of(spark, {"a": 1}), share=2)
+    assert kept_rows(mixed) == Counter(rows * 2)
+    per_task = Counter(tuples(mixed.select("doc_id", F.spark_partition_id().alias("task"))))
+    assert max(per_task.values()) <= 1200 / 4
+
+
 def test_odd_rows_are_mixed_as_planned(spark):
     docs = documents(spark, odd_rows())
     mixed = kept_rows(mix_sources(docs, cycling_weights(docs, [1]), share=5, max_copies=2))
