@@ -25,6 +25,16 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
+def release_memory() -> None:
+    """Hand what Arrow and the C allocator hold unused back to the operating system.
+
+    Python workers outlive their tasks. Without this, each would keep the high-water mark of every
+    operator that it has run, and their sum counts against the executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_batches(
     columns: Iterable[pa.Array], batch_bytes: int = BATCH_BYTES
 ) -> Iterator[list[bytes]]:
@@ -50,7 +60,9 @@ def map_texts(
     """The column that ``compute`` makes of batches of UTF-8 texts. Null arrives as empty."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(batch) for batch in text_batches([texts])])
+        results = pa.concat_arrays([compute(batch) for batch in text_batches([texts])])
+        release_memory()
+        return results
 
     return F.arrow_udf(apply, return_type)(utf8(text))
 

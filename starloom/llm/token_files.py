@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of
 from starloom.llm.grammar import Grammar, compress
-from starloom.llm.texts import text_batches, utf8
+from starloom.llm.texts import release_memory, text_batches, utf8
 from starloom.llm.tokenizing import Encoder
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_running_totals
@@ -77,9 +77,9 @@ def _grammar(shard: dict) -> Grammar:
 
 
 def _encode_part(
-    batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, shard_bytes: int
+    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    waiting_ids, offset = [], 0
+    encoder, waiting_ids, offset = Encoder(definition), [], 0
 
     def text_columns() -> Iterator[pa.Array]:
         for batch in batches:
@@ -99,6 +99,9 @@ def _encode_part(
         )
         del waiting_ids[: len(texts)]
         offset += len(ids)
+        release_memory()
+    del encoder
+    release_memory()
 
 
 def write_token_files(
@@ -130,7 +133,7 @@ def write_token_files(
         .sortWithinPartitions(*order)
         .select("doc_id", "text")
         .mapInArrow(
-            lambda batches: _encode_part(batches, Encoder(definition.value), end_id, shard_bytes),
+            lambda batches: _encode_part(batches, definition.value, end_id, shard_bytes),
             _SHARD_COLUMNS,
         )
     )
@@ -170,6 +173,7 @@ def _read(
                     description.split()[0]: describe(_grammar(shard), starts, stops),
                 }
                 yield pa.record_batch(columns)
+            release_memory()
 
     shards = spark.read.parquet(f"{path}/shards")
     if doc_id is not None:
