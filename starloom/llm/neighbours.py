@@ -8,6 +8,9 @@ table where they fill all dimensions evenly. So it is measured. A bounded sample
 answered by brute force, and the window is the smallest that would have found the wanted share of
 their true neighbours. A further curve narrows the windows but shuffles every vector once more, so
 the same measurement decides how many of the curves are worth searching.
+
+A miss for a repeated query vector would be a miss for all its copies, so the most repeated ones are
+answered by brute force too. Of equal stored vectors, only those that can rank enter the curves.
 """
 
 from __future__ import annotations
@@ -23,9 +26,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.hilbert import curve_keys
 from starloom.operators.dedup import keep_first
-from starloom.operators.joins import lookup
+from starloom.operators.joins import having_key, lacking_key, lookup
 from starloom.operators.ordering import with_running_totals
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +55,8 @@ class Search:
     block_rows: int = 4096
     seed: int = 0
     min_curves: int = 3
+    # So many of the query vectors that repeat, the most frequent first, are answered exactly.
+    exact_queries: int = 256
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -65,6 +70,15 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     return keep_first(usable, ["vec_id"], ["vector"])
 
 
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """The ``count`` smallest ids of each vector. Its other copies lose every tie to them."""
+    every_copy = materialize(vectors)
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    kept = materialize(every_copy.withColumn("copy", copy).where(f"copy <= {count}").drop("copy"))
+    discard(every_copy)
+    return kept
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """The vectors in double precision, the shorter ones filled with zeros."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
@@ -142,12 +156,12 @@ def _positions(vectors: DataFrame, asked: DataFrame, dimensions: int, search: Se
 
 def _measured_windows(truth: DataFrame, positions: DataFrame, search: Search) -> dict[int, int]:
     """Per number of curves, the window that finds the wanted share of the true pairs on them."""
-    asked = positions.where("stored = 0").selectExpr("vec_id query_id", "curve", "position centre")
+    asked = positions.where("stored = 0").selectExpr("vec_id asked_as", "curve", "position centre")
     order = ["query_id", "vec_id", "curve"]
     pairs = (
         truth.where("query_id != vec_id")
         .join(positions.where("stored = 1"), "vec_id")
-        .join(asked, ["query_id", "curve"])
+        .join(asked, ["asked_as", "curve"])
         .selectExpr(*order, "abs(position - centre) AS gap")
         .toArrow()
         .sort_by([(name, "ascending") for name in order])
@@ -202,6 +216,12 @@ def _window_matches(
     return by_block(visits).cogroup(by_block(blocks)).applyInArrow(compare, _MATCH)
 
 
+def _handed_out(matches: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """For every query, the matches of the equal one that it was ``asked_as``."""
+    found = matches.selectExpr("query_id AS asked_as", "vec_id", "score")
+    return lookup(stand_ins, found, ["asked_as"], "inner")
+
+
 def nearest_neighbours(
     rows: DataFrame,
     queries: DataFrame,
@@ -218,22 +238,37 @@ def nearest_neighbours(
 
     Rows without id and vectors that are null, empty, zero, or hold a null or non-finite number take
     no part. Of rows that share an id, the first usable vector in array order counts. Vectors are
-    filled with zeros to the length of the longest. Equal query vectors are searched once. Other
-    columns are ignored, and if either table is empty nothing is found.
+    filled with zeros to the length of the longest. Equal query vectors are searched once, the most
+    repeated ones exactly. Other columns are ignored, and if either table is empty nothing is found.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    vectors = materialize(usable_vectors(rows, id_column, vector_column))
-    askers = materialize(usable_vectors(queries, id_column, vector_column))
-    asked = materialize(askers.groupBy("vector").agg(F.min("vec_id").alias("vec_id")))
-    dimensions = vectors.unionByName(asked).agg(F.max(F.size("vector"))).first()[0] or 1
-    positions = _positions(vectors, asked, dimensions, search)
     # One more than k, since the query's own row may be among them.
     count, window = k + 1, search.window
+    vectors = _first_copies(usable_vectors(rows, id_column, vector_column), count)
+    askers = materialize(usable_vectors(queries, id_column, vector_column))
+    distinct = materialize(
+        askers.groupBy("vector").agg(F.min("vec_id").alias("asked_as"), F.count("*").alias("uses"))
+    )
+    stand_ins = lookup(askers, distinct, ["vector"]).selectExpr("vec_id AS query_id", "asked_as")
+    repeated = distinct.where("uses > 1").orderBy(F.desc("uses"), "asked_as")
+    repeated = materialize(repeated.limit(search.exact_queries))
+    as_query = "asked_as AS vec_id", "vector"
+    asked = lacking_key(distinct, repeated, ["asked_as"]).selectExpr(*as_query)
+    sizes = vectors.select("vector").union(distinct.select("vector")).agg(F.max(F.size("vector")))
+    dimensions = sizes.first()[0] or 1
+
+    def exact_matches(chosen: DataFrame) -> DataFrame:
+        probes = chosen.selectExpr(*as_query).toArrow()
+        return _brute_force(vectors, probes, count, dimensions, search.block_rows)
+
+    positions = _positions(vectors, asked, dimensions, search)
     if window is None:
-        probes = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(search.probes).toArrow()
-        truth = _brute_force(vectors, probes, count, dimensions, search.block_rows)
-        windows = _measured_windows(materialize(truth), positions, search)
+        # Drawn among queries, not vectors, so that a vector weighs as much as its copies.
+        drawn = lacking_key(stand_ins, repeated, ["asked_as"])
+        drawn = materialize(drawn.orderBy(F.xxhash64("query_id"), "query_id").limit(search.probes))
+        truth = materialize(exact_matches(having_key(distinct, drawn, ["asked_as"])))
+        windows = _measured_windows(_handed_out(truth, drawn), positions, search)
         queries_per_row = asked.count() / max(vectors.count(), 1)
         curves, window = _cheapest(windows, queries_per_row, search.min_curves)
         log.info("searching %d rows on either side along %d curves", window, curves)
@@ -241,12 +276,8 @@ def nearest_neighbours(
     matches = _window_matches(
         vectors, asked, positions, max(window, count), count, dimensions, search.block_rows
     )
-    stand_ins = lookup(askers, asked.withColumnRenamed("vec_id", "asked_as"), ["vector"])
-    answers = lookup(
-        stand_ins.selectExpr("vec_id AS query_id", "asked_as"),
-        _ranked(matches, count).selectExpr("query_id AS asked_as", "vec_id", "score"),
-        ["asked_as"],
-        "inner",
-    )
-    others = answers.where("query_id != vec_id").drop("asked_as")
+    best = _ranked(matches, count)
+    if not repeated.isEmpty():
+        best = best.unionByName(exact_matches(repeated))
+    others = _handed_out(best, stand_ins).where("query_id != vec_id").drop("asked_as")
     return _ranked(others, k).select("query_id", "rank", "vec_id", "score")

@@ -73,6 +73,29 @@ def test_uneven_lengths_and_a_dominant_vector_in_small_blocks(spark):
     assert recall(search_among(spark, vectors, Search(3, block_rows=8)), vectors, 10) >= 0.9
 
 
+def with_a_short_dominant_vector():
+    """A third of the rows are copies of one vector, whose true neighbours are all longer."""
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(150, 32)).repeat(40, axis=0) + random.normal(0, 0.05, (6000, 32))
+    vectors[::3] = 0.1 * random.normal(size=32)
+    return vectors
+
+
+def test_a_dominant_query_finds_its_longer_neighbours(spark):
+    vectors = with_a_short_dominant_vector()
+    found = search_among(spark, vectors, Search())
+    assert recall(found, vectors, 10) >= 0.9
+    best = np.argsort(-vectors @ vectors[0])[:10].tolist()
+    of_copies = tuples(found.where("query_id % 3 = 0"), "rank", "vec_id")
+    assert set(of_copies) == set(enumerate(best, 1))
+
+
+def test_stored_copies_do_not_fill_a_window(spark):
+    rows = embeddings(spark, enumerate([[1.0, 2.0]] * 300 + [[2.0, 4.0]] * 2))
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), 5, search=Search(window=8))
+    assert [vec_id for _, vec_id in tuples(found, "rank", "vec_id")] == [300, 301, 1, 2, 3]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     usable = [(0, [1.0, 1.0]), (9, [2.0]), (8, [0.0, 2.0]), (8, [0.0, 2.0]), (8, [5.0, 5.0])]
