@@ -5,12 +5,14 @@ a linear softmax, and both are trained together. A misspelling that was never se
 its n-grams, and so their vectors, with the word it disguises.
 
 An insult is a few words among hundreds. Only the n-grams that occur markedly more often in toxic
-texts therefore get a vector; the others would drown them in the average.
+texts therefore get a vector; the others would drown them in the average. One toxic use is enough.
+But most rare n-grams lean that way by chance, so they are pooled apart from the sure ones and
+trained after them. Weight decay leaves them near zero, unless nothing else explains a toxic label.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,12 +28,15 @@ from starloom.operators.frames import union_all
 from starloom.sources.scratch import materialize
 
 NGRAM_SIZES = range(3, 7)
-# An n-gram gets a vector if its rate in toxic texts is this many times that in the others, even
-# after so many standard errors are taken off. Where a sample is too small for that, the likeliest
-# candidates make up a minimum.
+# An n-gram gets a vector if its rate in toxic texts is this many times that in the others. It is
+# sure if that holds even after so many standard errors are taken off, and else rare. Where a sample
+# is too small for that, the likeliest candidates make up a minimum of sure ones.
 MIN_RATE_RATIO = 2.0
 STANDARD_ERRORS = 3.5
 MIN_SUBWORDS = 32
+# The Euclidean length of the shares of a text's rare n-grams. Averaged, the chance ones of a long
+# text would drown an insult; summed, they would add up to one.
+RARE_WEIGHT = 0.5
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,8 @@ class Training:
 
     # The sample: of each label, the documents whose ids hash lowest. Their whole texts are used.
     max_rows_per_label: int = 10_000
-    max_subwords: int = 50_000
+    # If given, only so many n-grams get a vector, the surest first.
+    max_subwords: int | None = None
     # The sample is thinned if its bags hold more (text, subword) entries than this, of 12 bytes.
     max_entries: int = 4_000_000
     dimensions: int = 16
@@ -54,16 +60,19 @@ class Training:
 class ToxicityModel:
     """Row i of ``embeddings`` belongs to the n-gram with hash ``subwords[i]``.
 
-    One more row stands for the end of a text. Every bag holds it, so none is empty.
+    One more row stands for the end of a text. Every bag holds it, so none is empty. ``sure`` tells
+    for each n-gram whether it was seen often enough to be surely more common in toxic texts.
     """
 
     subwords: np.ndarray
+    sure: np.ndarray
     embeddings: np.ndarray
     classifier: np.ndarray
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _Bags.of(texts, self.subwords).softmax(self.embeddings @ self.classifier)[:, 1]
+        bags = _Bags.of(texts, self.subwords, self.sure)
+        return bags.softmax(self.embeddings @ self.classifier)[:, 1]
 
 
 def _words(texts: list[bytes]) -> Words:
@@ -93,7 +102,7 @@ class _Bags:
     shares: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes], known: np.ndarray) -> _Bags:
+    def of(cls, texts: list[bytes], known: np.ndarray, sure: np.ndarray) -> _Bags:
         words, known_set = _words(texts), HashSet(known)
         found = []
         for word, hashes in _ngrams(words.vocabulary):
@@ -106,13 +115,25 @@ class _Bags:
         ends = np.arange(len(texts)) * width + len(known)
         cells, counts = np.unique(np.append(text * width + subwords, ends), return_counts=True)
         text, subwords = np.divmod(cells, width)
-        shares = counts / np.bincount(text, counts)[text]
+        is_rare = ~np.append(sure, True)[subwords]
+        shares = counts / np.bincount(text, counts * ~is_rare)[text]
+        shares[is_rare] = RARE_WEIGHT / np.sqrt(np.bincount(text, is_rare)[text[is_rare]])
         return cls(bounds_of(np.bincount(text)), subwords, shares)
 
-    def softmax(self, subword_logits: np.ndarray) -> np.ndarray:
-        """Class probabilities. Averaging commutes with the linear layer, so it is done last."""
+    def only(self, kept: np.ndarray) -> _Bags:
+        """The entries of the subwords that ``kept`` marks, numbered anew."""
+        stays = kept[self.subwords]
+        subwords = (np.cumsum(kept) - 1)[self.subwords[stays]]
+        return _Bags(bounds_of(stays)[self.bounds], subwords, self.shares[stays])
+
+    def logits(self, subword_logits: np.ndarray) -> np.ndarray:
+        """Averaging commutes with the linear layer, so it is done last."""
         weighted = subword_logits[self.subwords] * self.shares[:, None]
-        logits = np.add.reduceat(weighted, self.bounds[:-1])
+        return np.add.reduceat(weighted, self.bounds[:-1])
+
+    def softmax(self, subword_logits: np.ndarray) -> np.ndarray:
+        """Class probabilities."""
+        logits = self.logits(subword_logits)
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -150,8 +171,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.record_batch(columns)
 
 
-def _telling_subwords(sample: DataFrame, max_subwords: int) -> np.ndarray:
-    """The sorted hashes of the n-grams that are most surely more common in toxic texts."""
+def _telling_subwords(sample: DataFrame, max_subwords: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the n-grams that are more common in toxic texts, and which are sure."""
     counts = materialize(
         sample.mapInArrow(_count_ngrams, "hash long, toxic long, uses long")
         .groupBy("hash")
@@ -159,31 +180,30 @@ def _telling_subwords(sample: DataFrame, max_subwords: int) -> np.ndarray:
     )
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, bool)
     # The lower end of the Wilson interval for the share of an n-gram's uses that are toxic.
     toxic, clean, z = F.col("toxic"), F.col("clean"), STANDARD_ERRORS
     spread = z * F.sqrt(toxic * clean / (toxic + clean) + z**2 / 4)
     sure_share = (toxic + z**2 / 2 - spread) / (toxic + clean + z**2)
     least_share = MIN_RATE_RATIO * all_toxic / (MIN_RATE_RATIO * all_toxic + all_clean)
-    candidates = (
-        counts.where(toxic / (toxic + clean) > least_share)
-        .select("hash", sure_share.alias("sure_share"))
-        .orderBy(F.desc("sure_share"), "hash")
-        .limit(max_subwords)
-        .toArrow()
-    )
+    leaning = counts.where(toxic / (toxic + clean) > least_share)
+    leaning = leaning.select("hash", sure_share.alias("sure_share"))
+    if max_subwords is not None:
+        leaning = leaning.orderBy(F.desc("sure_share"), "hash").limit(max_subwords)
+    candidates = leaning.toArrow().sort_by([("sure_share", "descending"), ("hash", "ascending")])
     certain = np.count_nonzero(candidates["sure_share"].to_numpy() > least_share)
-    hashes = candidates["hash"].to_numpy()[: max(certain, MIN_SUBWORDS)]
-    return np.sort(hashes.view(np.uint64))
+    hashes = candidates["hash"].to_numpy().view(np.uint64)
+    ranks = np.argsort(hashes)
+    return hashes[ranks], ranks < max(certain, MIN_SUBWORDS)
 
 
 def _collect_bags(
-    sample: DataFrame, subwords: np.ndarray, max_entries: int
+    sample: DataFrame, subwords: np.ndarray, sure: np.ndarray, max_entries: int
 ) -> tuple[_Bags, np.ndarray]:
     """The sample's bags and labels, in an order that doesn't depend on its partitioning."""
 
     def as_lists(texts: list[bytes]) -> pa.Array:
-        bags = _Bags.of(texts, subwords)
+        bags = _Bags.of(texts, subwords, sure)
         fields = [bags.subwords.astype(np.int32), bags.shares]
         entries = pa.StructArray.from_arrays(fields, ["subword", "share"])
         return pa.ListArray.from_arrays(bags.bounds, entries)
@@ -201,28 +221,77 @@ def _collect_bags(
     return bags, table["label"].to_numpy()
 
 
-def _descend(model: ToxicityModel, bags: _Bags, labels: np.ndarray, training: Training) -> None:
-    """Minimise the cross-entropy over embeddings and classifier together, in place, with Adam."""
-    weights = model.embeddings, model.classifier
+def _adam(weights: tuple, gradients: Callable[[], tuple], training: Training) -> None:
+    """Move ``weights`` down their gradients, in place and with weight decay."""
     means, squares = ([np.zeros_like(matrix) for matrix in weights] for _ in range(2))
-    text, wanted = owners_of(bags.bounds), np.eye(2)[labels]
     for step in range(1, training.steps + 1):
-        errors = bags.softmax(model.embeddings @ model.classifier) - wanted
-        by_subword = np.column_stack(
-            [
-                np.bincount(bags.subwords, bags.shares * error[text], len(model.embeddings))
-                for error in errors.T
-            ]
-        )
-        gradients = by_subword @ model.classifier.T, model.embeddings.T @ by_subword
         rate = training.learning_rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for matrix, gradient, mean, square in zip(weights, gradients, means, squares, strict=True):
+        states = zip(weights, gradients(), means, squares, strict=True)
+        for matrix, gradient, mean, square in states:
             gradient += training.weight_decay * matrix
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             matrix -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def _fit_sure(
+    bags: _Bags, count: int, labels: np.ndarray, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise the cross-entropy over ``count`` embeddings and the classifier together."""
+    random = np.random.default_rng(training.seed)
+    embeddings = random.normal(0, 0.1, (count, training.dimensions))
+    classifier = random.normal(0, 0.1, (training.dimensions, 2))
+    text, wanted = owners_of(bags.bounds), np.eye(2)[labels]
+
+    def gradients() -> tuple:
+        errors = bags.softmax(embeddings @ classifier) - wanted
+        by_subword = np.column_stack(
+            [np.bincount(bags.subwords, bags.shares * error[text], count) for error in errors.T]
+        )
+        return by_subword @ classifier.T, embeddings.T @ by_subword
+
+    _adam((embeddings, classifier), gradients, training)
+    return embeddings, classifier
+
+
+def _fit_rare(
+    bags: _Bags,
+    count: int,
+    labels: np.ndarray,
+    logits: np.ndarray,
+    classifier: np.ndarray,
+    training: Training,
+) -> np.ndarray:
+    """The ``count`` further embeddings that best correct the texts' ``logits``.
+
+    The classifier sees one direction only and weight decay removes the others, so it is enough to
+    fit each vector's length. None may point the other way and excuse an insult in the same text.
+    """
+    direction, log_odds = classifier[:, 1] - classifier[:, 0], logits[:, 1] - logits[:, 0]
+    gain, lengths, text = np.linalg.norm(direction), np.zeros(count), owners_of(bags.bounds)
+    effects = gain * bags.shares
+
+    def gradients() -> tuple:
+        added = np.bincount(text, effects * lengths.clip(0)[bags.subwords], len(labels))
+        errors = (1 + np.tanh((log_odds + added) / 2)) / 2 - labels
+        return (np.bincount(bags.subwords, effects * errors[text], count).astype(float),)
+
+    _adam((lengths,), gradients, training)
+    return np.outer(lengths.clip(0), direction / gain)
+
+
+def _fit(
+    subwords: np.ndarray, sure: np.ndarray, bags: _Bags, labels: np.ndarray, training: Training
+) -> ToxicityModel:
+    """Sure n-grams go first. Beside them, the rare ones would learn the sample by heart."""
+    first = np.append(sure, True)
+    sure_bags, embeddings = bags.only(first), np.empty((len(first), training.dimensions))
+    embeddings[first], classifier = _fit_sure(sure_bags, first.sum(), labels, training)
+    logits, rare = sure_bags.logits(embeddings[first] @ classifier), ~first
+    embeddings[rare] = _fit_rare(bags.only(rare), rare.sum(), labels, logits, classifier, training)
+    return ToxicityModel(subwords, sure, embeddings, classifier)
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", training: Training = Training()
 ) -> ToxicityModel:
@@ -232,18 +301,11 @@ def fit_toxicity(
     count once. Given one label only, the model predicts it for every text; given none, 0.
     """
     sample = _sample(docs, binary_labels(labels, label), training.max_rows_per_label)
-    subwords = _telling_subwords(sample, training.max_subwords)
-    bags, targets = _collect_bags(sample, subwords, training.max_entries)
+    subwords, sure = _telling_subwords(sample, training.max_subwords)
+    bags, targets = _collect_bags(sample, subwords, sure, training.max_entries)
     if not len(targets):
-        bags, targets = _Bags.of([b""], subwords), np.zeros(1, int)
-    random = np.random.default_rng(training.seed)
-    model = ToxicityModel(
-        subwords,
-        embeddings=random.normal(0, 0.1, (len(subwords) + 1, training.dimensions)),
-        classifier=random.normal(0, 0.1, (training.dimensions, 2)),
-    )
-    _descend(model, bags, targets, training)
-    return model
+        bags, targets = _Bags.of([b""], subwords, sure), np.zeros(1, int)
+    return _fit(subwords, sure, bags, targets, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -108,6 +108,18 @@ def test_unseen_misspellings_share_the_vectors_of_their_subwords(spark, insultin
     assert [predicted for _, predicted in tuples(scored, "doc_id", "predicted")] == [1, 1, 1, 1, 0]
 
 
+def test_insults_of_only_one_or_two_labelled_documents_are_learned(spark):
+    # The insults and the texts around them are made up for the test.
+    insults = {n: INSULTS[n % 3] for n in range(0, 240, 4)}
+    insults |= {1: "mumpsimus", 2: "fopdoodle", 3: "fopdoodle"}
+    rows = [(n, f"{prose(n, 60)} {insults.get(n, '')}") for n in range(240)]
+    labels = labelled(spark, "toxic", [(n, int(n in insults)) for n in range(240)])
+    words = enumerate(["mumpsimus", "fopdoodle", "the anly"], 500)
+    asked = documents(spark, rows[1:4] + [(n, f"{prose(n, 60)} {word}") for n, word in words])
+    scored = score_toxicity(asked, fit_toxicity(documents(spark, rows), labels))
+    assert [predicted for _, predicted in tuples(scored, "doc_id", "predicted")] == [1] * 5 + [0]
+
+
 def test_every_odd_row_gets_a_toxicity_score_from_a_small_sample(spark, insulting):
     model = fit_toxicity(*insulting, training=Training(40, max_subwords=30, max_entries=300))
     assert len(model.subwords) == 30
