@@ -3,6 +3,9 @@
 Frequent pairs of neighbouring symbols are replaced by new symbols, again and again. Each pass
 replaces many pairs, and where two occurrences overlap the more frequent pair wins, as it would if
 pairs were replaced one at a time in order of frequency.
+
+Passes go on until no pair is used often enough for a rule. Replacing symbols never makes the pair
+across a rare one more frequent, so a symbol between two rare pairs is final and leaves the passes.
 """
 
 from __future__ import annotations
@@ -15,8 +18,6 @@ from starloom.llm.arrays import bounds_of, take_lists
 
 # A rule is stored as two symbols and a length, so it pays from its fourth use.
 MIN_USES = 4
-# Passes end after one that shortens the sequence by less than this share.
-MIN_SAVING = 0.05
 
 _SLOT_BITS = 20
 _SLOT_MIXER = np.uint32(0x9E3779B1)
@@ -75,44 +76,56 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
     return slots
 
 
-def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Each pair's place in ``frequent``, from 1, or else 0.
+def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's place in ``frequent``, from 1, or else 0, and whether it may be frequent.
 
     Of two pairs that share a slot of the hash table, the rarer one waits for a later pass.
     """
     table = np.zeros(1 << _SLOT_BITS, np.min_scalar_type(len(frequent)))
     np.maximum.at(table, _slots(frequent), np.arange(1, len(frequent) + 1, dtype=table.dtype))
     ranks = table.take(_slots(pairs))
-    ranks *= np.insert(frequent, 0, 0).take(ranks) == pairs
-    return ranks
+    return ranks * (np.insert(frequent, 0, 0).take(ranks) == pairs), ranks > 0
 
 
-def _winners(ranks: np.ndarray) -> np.ndarray:
-    """The positions of the pairs that outrank both pairs they overlap. Changes ``ranks``."""
-    # A run of one symbol overlaps itself, so every other pair of the run stands back.
-    repeats = np.flatnonzero((ranks[1:] == ranks[:-1]) & (ranks[1:] > 0)) + 1
+def _uses(pairs: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+    """The open pairs that count. A run of one symbol overlaps itself, so every other one does."""
+    repeats = np.flatnonzero((pairs[1:] == pairs[:-1]) & is_open[1:] & is_open[:-1]) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
-    ranks[repeats[(repeats - run_starts) % 2 == 0]] = 0
+    is_use = is_open.copy()
+    is_use[repeats[(repeats - run_starts) % 2 == 0]] = False
+    return is_use
+
+
+def _winners(ranks: np.ndarray) -> np.ndarray:
+    """The positions of the pairs that outrank both pairs they overlap."""
     padded = np.pad(ranks, 1)
     return np.flatnonzero((ranks > padded[:-2]) & (ranks > padded[2:]))
 
 
-def _replace_pairs(symbols: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass over a sequence of symbols below ``count``: the shorter sequence and its rules."""
+def _replace_pairs(
+    symbols: np.ndarray, is_open: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One pass, in place, over symbols below ``count``: which of them stay, and the new rules.
+
+    ``is_open`` marks the symbols that may still be joined with the next one.
+    """
     pairs = symbols[:-1].astype(np.uint32 if count <= 1 << 16 else np.uint64)
     pairs *= count
     pairs += symbols[1:]
-    frequent = _frequent_pairs(pairs)
-    ranks = _ranks(pairs, frequent)
-    positions = _winners(ranks)
+    is_use = _uses(pairs, is_open[:-1])
+    frequent = _frequent_pairs(pairs.compress(is_use))
+    ranks, may_be_frequent = _ranks(pairs, frequent)
+    positions = _winners(ranks * is_use)
     chosen = ranks[positions].astype(np.int64) - 1
     pays = np.bincount(chosen, minlength=len(frequent)) >= MIN_USES
     replaced = pays[chosen]
     positions = positions[replaced]
     symbols[positions] = (count - 1 + np.cumsum(pays)).astype(symbols.dtype)[chosen[replaced]]
+    is_open[:-1] &= may_be_frequent
+    is_open[positions] = is_open[positions + 1]
     stays = np.ones(len(symbols), bool)
     stays[1:][positions] = False
-    return symbols.compress(stays), np.column_stack(np.divmod(frequent[pays], count))
+    return stays, np.column_stack(np.divmod(frequent[pays], count))
 
 
 def compress(ids: np.ndarray) -> Grammar:
@@ -121,11 +134,15 @@ def compress(ids: np.ndarray) -> Grammar:
     terminals = np.flatnonzero(occurs).astype(np.uint32)
     symbols = (np.cumsum(occurs) - 1).astype(np.uint32).take(ids)
     rules, lengths = np.empty((0, 2), np.uint32), np.ones(len(terminals), np.uint32)
-    while len(symbols) >= 2 * MIN_USES:
-        before = len(symbols)
-        symbols, new_rules = _replace_pairs(symbols, len(lengths))
+    # A symbol's place is that of its first id.
+    places, final = np.arange(len(ids)), np.full(len(ids), -1)
+    is_open = places < len(ids) - 1
+    while len(symbols):
+        stays, new_rules = _replace_pairs(symbols, is_open, len(lengths))
         rules = np.concatenate([rules, new_rules.astype(np.uint32)])
         lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1, dtype=np.uint32)])
-        if len(symbols) > (1 - MIN_SAVING) * before:
-            break
-    return Grammar(terminals, rules, lengths[len(terminals) :], symbols)
+        may_join = is_open | np.roll(is_open, 1)
+        done, going_on = np.flatnonzero(stays & ~may_join), np.flatnonzero(stays & may_join)
+        final[places[done]] = symbols[done]
+        symbols, places, is_open = symbols[going_on], places[going_on], is_open[going_on]
+    return Grammar(terminals, rules, lengths[len(terminals) :], final[final >= 0].astype(np.uint32))

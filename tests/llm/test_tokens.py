@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starloom.llm import queries, tokenizing
-from starloom.llm.grammar import compress
+from starloom.llm.grammar import MIN_USES, compress
 from starloom.llm.token_files import read_document, read_token_files, write_token_files
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import read_tables, tuples
@@ -58,6 +59,16 @@ def test_repeated_passages_shrink_to_a_few_symbols():
     assert len(compress(np.zeros(100_000, np.uint32)).symbols) < 30
 
 
+def test_a_passage_is_folded_whole_however_small_its_share():
+    chance = np.random.default_rng(2)
+    passage, others = chance.integers(0, 50_000, 500), chance.integers(0, 50_000, (8, 12_000))
+    ids = np.concatenate([part for own in others for part in (own, passage)]).astype(np.uint32)
+    grammar = compress(ids)
+    assert len(grammar.symbols) == others.size + 8
+    assert max(Counter(pairwise(grammar.symbols.tolist())).values()) < MIN_USES
+    assert np.array_equal(grammar.decode(), ids)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_library(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 100_000)
