@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,11 +26,16 @@ class CleanTables:
     """Cleaned rows by source name. A source is opened only when a job asks for it."""
 
     def __init__(
-        self, spark: SparkSession, read: Callable[[str], DataFrame], has_repeats: bool = True
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        has_repeats: bool = True,
+        remembered: dict[Hashable, DataFrame] | None = None,
     ):
         self.spark = spark
         self._read = cache(read)
         self._has_repeats = has_repeats
+        self._remembered = remembered
 
     @classmethod
     def from_staging(cls, spark: SparkSession, read: Callable[[str], DataFrame]) -> CleanTables:
@@ -76,13 +81,28 @@ class CleanTables:
         written = run_concurrently(self.spark, materialize, map(self.rows, source_names))
         return self.with_rows(dict(zip(source_names, written, strict=True)))
 
+    def remembering(self) -> CleanTables:
+        """The same tables for a series of loads, which then share what is ``derived`` from them."""
+        return CleanTables(self.spark, self.rows, self._has_repeats, remembered={})
+
+    def derived(
+        self, name: Hashable, source_names: Sequence[str], derive: Callable[[], DataFrame]
+    ) -> DataFrame:
+        """What ``derive`` makes of some sources; if ``remembering``, only once per set of rows."""
+        if self._remembered is None:
+            return derive()
+        key = (name, *map(self.rows, source_names))
+        if key not in self._remembered:
+            self._remembered[key] = materialize(derive())
+        return self._remembered[key]
+
     def with_rows(self, replaced: Mapping[str, DataFrame]) -> CleanTables:
         """The same tables, with other cleaned rows for some sources."""
 
         def read(source_name: str) -> DataFrame:
             return replaced[source_name] if source_name in replaced else self.rows(source_name)
 
-        return CleanTables(self.spark, read, self._has_repeats)
+        return CleanTables(self.spark, read, self._has_repeats, self._remembered)
 
     def about_orders(self, orders: DataFrame) -> CleanTables:
         """Only the rows of some ``order_id``s and of their buyers. Catalogues stay whole.

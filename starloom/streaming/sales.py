@@ -73,7 +73,8 @@ def enrich_sales(store: Store, staged_items: DataFrame, star: Star) -> None:
         ):
             named = items.withColumnRenamed(f"{role}_id", NATURAL_KEY)
             sales = facts.link(sales, having_key(members, named, [NATURAL_KEY]), role, attribute)
-        sales = facts.first_items(sales, having_key(headers, items, ["order_id"]))
+        own_headers = having_key(headers, items, ["order_id"])
+        sales = facts.first_items(sales, own_headers, facts.awkward_items(items))
         sales = facts.with_computed_keys(sales).select(
             *ENRICHED_COLUMNS, *keys, ROW_NO, facts.quarantine_reason()
         )

@@ -18,7 +18,7 @@ from starloom.functions.keys import date_key, surrogate_key
 from starloom.functions.payments import NOT_DEFINED
 from starloom.functions.text import is_filled, trim
 from starloom.operators.dedup import ROW_NO, keep_first
-from starloom.operators.joins import lookup
+from starloom.operators.joins import CROWD, lookup
 from starloom.warehouse.dimensions import NATURAL_KEY, PAYMENT_PAIR, order_days
 
 QUARANTINE_REASON = "quarantine_reason"
@@ -33,6 +33,10 @@ LOOKUPS = {
     **dict.fromkeys(DATE_ROLES, "dim_date"),
 }
 MANDATORY_LOOKUPS = ("product", "customer", "seller", "purchase_date")
+MEMBER_ROLES = ("product", "customer", "seller")
+
+# Stands for a surrogate key that is the hash of its natural key, until ``with_computed_keys``.
+USUAL_KEY = ""
 
 # What a sale says, in business terms.
 SALE_COLUMNS = (
@@ -159,24 +163,30 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def link_payment(headers: DataFrame, payments: DataFrame, dim_payment: DataFrame) -> DataFrame:
-    """Attach each order's first primary payment, or nulls if the dimension lacks its pair."""
+def with_primary_payment(headers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Attach the pair of each order's first primary payment, or else the default pair."""
     primary = keep_first(with_order_id(payments).where(is_primary_payment()), ["order_id"])
-    wanted = headers.join(primary.select("order_id", *PAYMENT_PAIR), "order_id", "left").fillna(
+    return headers.join(primary.select("order_id", *PAYMENT_PAIR), "order_id", "left").fillna(
         {"payment_type": NOT_DEFINED, "payment_installments": 0}
     )
+
+
+def link_payment(rows: DataFrame, dim_payment: DataFrame) -> DataFrame:
+    """Attach the key of each row's payment pair. A pair that the dimension lacks becomes null."""
     keys = dim_payment.withColumnRenamed("surrogate_key", "payment_key")
     found = F.col("payment_key").isNotNull()
-    return lookup(wanted, keys, PAYMENT_PAIR).withColumns(
+    return lookup(rows, keys, PAYMENT_PAIR).withColumns(
         {name: F.when(found, F.col(name)) for name in PAYMENT_PAIR}
     )
 
 
+def _current(dimension: DataFrame) -> DataFrame:
+    return dimension.where("is_current") if "is_current" in dimension.columns else dimension
+
+
 def link(rows: DataFrame, dimension: DataFrame, role: str, *attributes: str) -> DataFrame:
     """Attach ``<role>_key`` and attributes of the current row for ``<role>_natural_key``."""
-    if "is_current" in dimension.columns:
-        dimension = dimension.where("is_current")
-    members = dimension.select(
+    members = _current(dimension).select(
         F.col(NATURAL_KEY).alias(f"{role}_natural_key"),
         F.col("surrogate_key").alias(f"{role}_key"),
         *attributes,
@@ -184,6 +194,31 @@ def link(rows: DataFrame, dimension: DataFrame, role: str, *attributes: str) ->
     return lookup(rows, members, [f"{role}_natural_key"])
 
 
+def abridged(dimension: DataFrame) -> DataFrame:
+    """The dimension with ``USUAL_KEY`` for each key that can be computed after the shuffles."""
+    key = F.col("surrogate_key")
+    short_key = F.when(key == surrogate_key(NATURAL_KEY), USUAL_KEY).otherwise(key)
+    return dimension.withColumn("surrogate_key", short_key)
+
+
+def unusual_members(ids: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Of a column of ids, those that the dimension lacks or holds under a later version's key."""
+    members = abridged(_current(dimension)).select(NATURAL_KEY, "surrogate_key")
+    found = ids.toDF(NATURAL_KEY).distinct().join(members, NATURAL_KEY, "left")
+    return found.where(~F.col("surrogate_key").eqNullSafe(USUAL_KEY))
+
+
+def link_by_exception(rows: DataFrame, unusual: DataFrame, role: str) -> DataFrame:
+    """Like ``link`` to an ``abridged`` dimension, but joining only its ``unusual_members``.
+
+    These can mostly be broadcast long after the dimension itself has grown too large for that.
+    """
+    linked = link(rows, unusual.withColumn("_unusual", F.lit(True)), role, "_unusual")
+    is_usual = F.isnull("_unusual") & F.isnotnull(f"{role}_natural_key")
+    key = F.when(is_usual, USUAL_KEY).otherwise(F.col(f"{role}_key"))
+    return linked.withColumn(f"{role}_key", key).drop("_unusual")
+
+
 def usable_items(items: DataFrame) -> DataFrame:
     """The item rows that can stand for a sale, reduced to what the fact needs."""
     return items.where(is_usable_item()).select(
@@ -197,18 +232,49 @@ def usable_items(items: DataFrame) -> DataFrame:
     )
 
 
-def first_items(usable: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per sale, the first of its ``usable_items`` joined to its order's header."""
-    joined = lookup(usable, headers, ["order_id"], "inner").withColumn(NATURAL_KEY, sale_key())
-    return keep_first(joined, [NATURAL_KEY])
+def awkward_items(items: DataFrame) -> Column | None:
+    """A test for the items that one task per order can't settle; ``None`` if there are none.
+
+    They belong to a crowded order, or may share their ``sale_key`` with another order's item, as
+    item 1 of order ``a-`` does with item -1 of order ``a``.
+    """
+    hyphenated, order_hash = F.col("order_id").endswith("-"), F.hash("order_id")
+    counts = with_order_id(items).groupBy(F.when(~hyphenated, order_hash).alias("hash")).count()
+    found = counts.where(F.isnull("hash") | (F.col("count") > CROWD)).collect()
+    if not found:
+        return None
+    crowded = [row.hash for row in found if row.hash is not None]
+    return hyphenated | (F.col("order_item_id") < 0) | order_hash.isin(crowded)
+
+
+def first_items(usable: DataFrame, headers: DataFrame, awkward: Column | None) -> DataFrame:
+    """Per sale, the first of its ``usable_items`` joined to its order's header.
+
+    One shuffle by order serves both steps. Only the ``awkward_items`` take one for each.
+    """
+    usable = with_order_id(usable)
+    by_order = (usable if awkward is None else usable.where(~awkward)).repartition("order_id")
+    sales = keep_first(by_order, ["order_id", "order_item_id"]).join(headers, "order_id")
+    sales = sales.withColumn(NATURAL_KEY, sale_key())
+    if awkward is None:
+        return sales
+    joined = lookup(usable.where(awkward), headers, ["order_id"], "inner")
+    return sales.unionByName(keep_first(joined.withColumn(NATURAL_KEY, sale_key()), [NATURAL_KEY]))
+
+
+def _full_key(role: str) -> Column:
+    key = F.col(f"{role}_key")
+    return F.when(key == USUAL_KEY, surrogate_key(f"{role}_natural_key")).otherwise(key)
 
 
 def with_computed_keys(sales: DataFrame) -> DataFrame:
     """Add the columns that need no lookup. Coming last, they pass through no shuffle."""
+    linked = [role for role in MEMBER_ROLES if f"{role}_key" in sales.columns]
     return sales.withColumns(
         {
             "surrogate_key": surrogate_key(NATURAL_KEY),
             "item_count": F.lit(1),
+            **{f"{role}_key": _full_key(role) for role in linked},
             **{f"{role}_key": date_key(role) for role in DATE_ROLES},
         }
     )

@@ -14,7 +14,7 @@ from starloom.sources.scratch import materialize
 from starloom.sources.store import Snapshot
 from starloom.warehouse.dimensions import NATURAL_KEY
 from starloom.warehouse.facts import LOOKUPS
-from starloom.warehouse.star import DIMENSIONS
+from starloom.warehouse.star import DIMENSIONS, SALES, STAR_TABLES
 
 _MEMBER = ["dimension", "surrogate_key"]
 
@@ -37,10 +37,10 @@ def count_orphaned(
         for name in stored
     )
     # Only distinct keys are shuffled, unless some are missing and their sales have to be counted.
-    missing = pointers.select(*_MEMBER).distinct().join(members, _MEMBER, "left_anti")
+    missing = materialize(pointers.select(*_MEMBER).distinct().join(members, _MEMBER, "left_anti"))
     if missing.isEmpty():
         return 0
-    return having_key(pointers, materialize(missing), _MEMBER)[[NATURAL_KEY]].distinct().count()
+    return having_key(pointers, missing, _MEMBER)[[NATURAL_KEY]].distinct().count()
 
 
 def verify_links(
@@ -49,3 +49,23 @@ def verify_links(
     """Raise ``OrphanedSalesError`` if ``count_orphaned`` finds any."""
     if orphaned := count_orphaned(sales, snapshot, dimensions):
         raise OrphanedSalesError(orphaned)
+
+
+class LinkAudit:
+    """Counts the orphaned sales of one version after another.
+
+    Stored files never change, so a foreign key that held needs another look only once one of its
+    two tables lies in other folders.
+    """
+
+    def __init__(self):
+        self._sound: dict[str, list[str]] = {}
+
+    def count_orphaned(self, snapshot: Snapshot) -> int:
+        """The version's sales with a key that is missing from any of its dimensions."""
+        folders = {name: snapshot.folders(name) for name in STAR_TABLES if name in snapshot}
+        changed = [name for name in folders if folders[name] != self._sound.get(name)]
+        due = DIMENSIONS if SALES in changed else changed
+        orphaned = count_orphaned(snapshot.read(SALES), snapshot, due)
+        self._sound = {} if orphaned else folders
+        return orphaned

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 from enum import Enum, auto
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.payments import NOT_DEFINED
+from starloom.operators.frames import no_rows
 from starloom.operators.joins import lookup
 from starloom.reconcile.tables import CleanTables
+from starloom.session import run_concurrently
 from starloom.sources.monthly import MonthlyTable
 from starloom.sources.scratch import materialize
 from starloom.sources.store import Snapshot, Store
@@ -44,6 +46,7 @@ INPUTS = {
     ORDERS: ("orders",),
 }
 INPUTS[SALES] = (*[source for name in DIMENSIONS for source in INPUTS[name]], "order_reviews")
+_HEADER_SOURCES = ("orders", "customers", "order_payments", "order_reviews")
 
 
 class Detail(Enum):
@@ -84,13 +87,25 @@ class Star:
         return materialize(dimensions.referenced_days(rows("orders"), rows("order_items")))
 
     def candidates(self, *details: Detail) -> DataFrame:
-        """One row per sale, with a ``quarantine_reason`` where a mandatory lookup fails."""
-        return self._linked_items(Detail.CUSTOMER, *details).select("*", facts.quarantine_reason())
+        """One row per sale, with a ``quarantine_reason`` where a mandatory lookup fails.
+
+        It has the keys of product, customer and seller, but none of their attributes.
+        """
+        found = run_concurrently(self.tables.spark, self._unusual_members, facts.MEMBER_ROLES)
+        unusual = dict(zip(facts.MEMBER_ROLES, found, strict=True))
+        derive = partial(self._headers, *details)
+        headers = self.tables.derived(("sale_headers", details), _HEADER_SOURCES, derive)
+        headers = facts.link_by_exception(headers, unusual["customer"], "customer")
+        items = facts.usable_items(self.tables.rows("order_items"))
+        for role in ("product", "seller"):
+            items = facts.link_by_exception(items, unusual[role], role)
+        sales = facts.with_computed_keys(self._joined(items, headers, *details))
+        return sales.select("*", facts.quarantine_reason())
 
     def about_orders(self, orders: DataFrame) -> Star:
         """A star whose facts hold only the rows of some ``order_id``s."""
         # Whether a payment pair exists depends on all payments, not only on these orders'.
-        stored = {**self._stored, "dim_payment": self.dimension("dim_payment")}
+        stored = {**self._stored, "dim_payment": self._payment_pairs}
         return Star(self.tables.about_orders(orders), self.load_date, stored)
 
     def stored_candidates(self) -> DataFrame:
@@ -103,7 +118,8 @@ class Star:
         """The rows of the sales fact, with the dimension attributes that ``details`` ask for."""
         # Every person that a customer row names is in the dimension, so the name suffices.
         mandatory = ("product_key", "seller_key", "customer_natural_key", "purchase_date")
-        return self._linked_items(*details).where(reduce(and_, map(F.isnotnull, mandatory)))
+        sound = self._linked_items(*details).where(reduce(and_, map(F.isnotnull, mandatory)))
+        return facts.with_computed_keys(sound)
 
     def orders(self, *details: Detail) -> DataFrame:
         """The rows of the order fact. Orders without customer, payments or reviews stay."""
@@ -121,14 +137,45 @@ class Star:
         """Attach the key and current address of each row's ``customer_natural_key``."""
         return facts.link(rows, self.dimension("dim_customer"), "customer", *CUSTOMER.address)
 
-    def _linked_items(self, *details: Detail) -> DataFrame:
+    @cached_property
+    def _payment_pairs(self) -> DataFrame:
+        """The payment dimension, written down so that Spark knows how small it is."""
+        pairs = self.dimension("dim_payment")
+        return pairs if "dim_payment" in self._stored else materialize(pairs)
+
+    def _unusual_members(self, role: str) -> DataFrame:
+        rows, name = self.tables.rows, facts.LOOKUPS[role]
+        if role != "customer":
+            ids = rows("order_items").select(f"{role}_id")
+        elif name in self._stored:
+            ids = facts.buyers(rows("customers")).select("customer_natural_key")
+        else:
+            # The dimension is derived from the very rows that name the buyers.
+            return no_rows(self.tables.spark, "natural_key string, surrogate_key string")
+        if role == "product" and name not in self._stored:
+            members = dimensions.listed_products(rows("products"))
+        else:
+            members = self.dimension(name)
+        return materialize(facts.unusual_members(ids, members))
+
+    def _headers(self, *details: Detail) -> DataFrame:
         rows = self.tables.rows
         headers = facts.sale_headers(rows("orders"), rows("customers"))
         if Detail.REVIEW in details:
             headers = self._with_review_score(headers)
         if Detail.PAYMENT in details:
-            dim_payment = self.dimension("dim_payment")
-            headers = facts.link_payment(headers, rows("order_payments"), dim_payment)
+            headers = facts.with_primary_payment(headers, rows("order_payments"))
+        return headers
+
+    def _joined(self, items: DataFrame, headers: DataFrame, *details: Detail) -> DataFrame:
+        awkward = facts.awkward_items(self.tables.rows("order_items"))
+        sales = facts.first_items(items, headers, awkward)
+        if Detail.PAYMENT in details:
+            sales = facts.link_payment(sales, self._payment_pairs)
+        return sales
+
+    def _linked_items(self, *details: Detail) -> DataFrame:
+        rows, headers = self.tables.rows, self._headers(*details)
         if Detail.CUSTOMER in details:
             headers = self.with_customer(headers)
         # The wide header comes last, so that it doesn't ride through the lookups' shuffles.
@@ -139,7 +186,7 @@ class Star:
             listed = dimensions.listed_products(rows("products"))
             items = facts.link(items, listed, "product", *PRODUCT_MEASURES)
         items = facts.link(items, self.dimension("dim_seller"), "seller", *SELLER.address)
-        return facts.with_computed_keys(facts.first_items(items, headers))
+        return self._joined(items, headers, *details)
 
     def _with_review_score(self, orders: DataFrame) -> DataFrame:
         reviews = self.tables.reconciled_columns("order_reviews", "order_id", "review_score")

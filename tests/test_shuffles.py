@@ -43,3 +43,18 @@ def test_a_few_orders_are_picked_out_without_shuffling_the_others(spark, staged)
     orders = materialize(spark.range(1).select(F.lit("o1").alias("order_id")))
     items = staged(tidy_tables()).about_orders(orders).rows("order_items")
     assert items.count() == 2 and not any("price" in names for names, _ in shuffles(items))
+
+
+def test_the_items_are_shuffled_once_and_before_their_orders_widen_them(staged):
+    sales = Star(staged(tidy_tables())).stored_candidates()
+    (items,) = [names for names, _ in shuffles(sales) if "price" in names]
+    assert not items & {"order_status", "customer_natural_key", "payment_key"}
+
+
+def test_a_series_of_loads_joins_the_same_orders_only_once(staged):
+    tables = staged(tidy_tables()).remembering()
+    sales = Star(tables).stored_candidates()
+    assert not any("customer_id" in names for names, _ in shuffles(sales))
+    assert sales.count() == 3
+    fewer = tables.with_rows({"orders": tables.rows("orders").where("order_id = 'o2'")})
+    assert Star(fewer).stored_candidates().count() == 1

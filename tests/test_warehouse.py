@@ -19,10 +19,11 @@ from starloom.jobs import JOBS
 from starloom.quality.suites import report_name
 from starloom.reconcile.phase import run_reconcile
 from starloom.reconcile.tables import CleanTables
-from starloom.sources.store import STORE_SETTING, Store
+from starloom.sources.store import STORE_SETTING, Draft, Store
 from starloom.warehouse.dimensions import SELLER
 from starloom.warehouse.exports import export_dimensions, export_name
 from starloom.warehouse.facts import SALE_COLUMNS
+from starloom.warehouse.integrity import LinkAudit
 from starloom.warehouse.load import load_sales, star_for
 from starloom.warehouse.phase import Reload, load_warehouse, reload_table
 from starloom.warehouse.star import QUARANTINE, SALES, STAR_TABLES, Detail, PublishedStar, Star
@@ -192,3 +193,24 @@ def test_a_report_reads_only_the_columns_it_needs(staged, configure):
     assert "order_purchase_timestamp" in plan
     for unused in ("freight_value", "order_approved_at", "seller_city", "product_weight_g"):
         assert unused not in plan
+
+
+def test_crowded_orders_and_keys_that_two_orders_share_give_one_sale_each(staged, monkeypatch):
+    monkeypatch.setattr("starloom.warehouse.facts.CROWD", 3)
+    sold = [("a", "-1"), ("a-", "1"), ("a", "2"), ("a", "2"), ("b-", "1"), ("b", "-1")]
+    sold += [("big", str(number % 3)) for number in range(7)]
+    tables = tidy_tables(
+        orders=[(order, "c1", "created", "2024-03-01") for order in ("a", "a-", "b", "big")],
+        order_items=[(*item, "p1", "s1", None, str(price)) for price, item in enumerate(sold)],
+    )
+    expected = plain_result(SALES, tables)
+    assert len(expected) == 6
+    assert_same_rows(Star(staged(tables)).stored_candidates().select(*SALE_COLUMNS), expected)
+
+
+def test_an_audit_of_several_versions_finds_orphans_as_long_as_they_last(published):
+    audit, sound = LinkAudit(), published.snapshot()
+    broken, sales = Draft(published, sound), sound.read(SALES).count()
+    broken.replace("dim_seller", sound.read("dim_seller").limit(0))
+    versions = (sound, sound, broken, broken, sound)
+    assert sales and [*map(audit.count_orphaned, versions)] == [0, 0, sales, sales, 0]
