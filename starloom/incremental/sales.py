@@ -13,7 +13,7 @@ from starloom.functions.arithmetic import money_sum
 from starloom.functions.dates import month_of
 from starloom.functions.payments import NOT_DEFINED
 from starloom.operators.frames import differs, no_rows, union_all
-from starloom.operators.joins import displaced_rows, having_key, lookup, with_stored
+from starloom.operators.joins import KeySieve, displaced_rows, having_key, lookup, with_stored
 from starloom.reconcile.tables import ORDER_SOURCES, CleanTables
 from starloom.sources.monthly import months_of
 from starloom.sources.scratch import materialize
@@ -24,6 +24,7 @@ from starloom.warehouse.facts import (
     QUARANTINE_REASON,
     SALE_COLUMNS,
     order_states,
+    order_stem,
     with_order_id,
 )
 from starloom.warehouse.load import DEFAULT_PAYMENT_LINKED
@@ -60,22 +61,29 @@ def _affected_orders(draft: Draft, known: CleanTables, changed: CleanTables) ->
     return with_order_id(union_all(rows.select("order_id") for rows in causes)).distinct()
 
 
+def _differences(sales: DataFrame, stored: DataFrame) -> DataFrame:
+    # A fact that a full load has written has no load numbers yet.
+    stored = union_all([stored, no_rows(sales.sparkSession, "inserted_load int, changed_load int")])
+    compared = with_stored(sales, stored, [NATURAL_KEY], "full")
+    return materialize(compared.where(differs((*_CONTENT, BUYER_PREFIX), "stored")))
+
+
 def _revisions(draft: Draft, known: Star, changed: CleanTables | None) -> DataFrame:
     """The sales that are new, altered or gone, each with its former row as ``stored``."""
     if changed is None:
         draft.marks.pop(DEFAULT_PAYMENT_LINKED, None)
         stored = union_all(map(draft.read, STORED_SALES.names))
-    else:
-        orders = materialize(_affected_orders(draft, known.tables, changed))
-        known = known.about_orders(orders)
-        # A stored sale has the day of one of its order's rows, present or withdrawn.
-        states = union_all(order_states(side.rows("orders")) for side in (known.tables, changed))
-        in_their_months = STORED_SALES.read(draft, months_of(states, "purchase_date"))
-        stored = having_key(in_their_months, orders, ["order_id"])
-    # A fact that a full load has written has no load numbers yet.
-    stored = union_all([stored, no_rows(draft.spark, "inserted_load int, changed_load int")])
-    compared = with_stored(known.stored_candidates(), stored, [NATURAL_KEY], "full")
-    return compared.where(differs((*_CONTENT, BUYER_PREFIX), "stored"))
+        return _differences(known.stored_candidates(), stored)
+    orders = materialize(_affected_orders(draft, known.tables, changed))
+    known = known.about_orders(orders)
+    sales = materialize(known.stored_candidates())
+    # A stored sale has the day of one of its order's rows, present or withdrawn.
+    states = union_all(order_states(side.rows("orders")) for side in (known.tables, changed))
+    in_their_months = STORED_SALES.read(draft, months_of(states, "purchase_date"))
+    # Most orders of a load are new, and their sales have nothing to be compared with.
+    seen = KeySieve([order_stem()], in_their_months, orders)
+    stored = having_key(seen.inside(in_their_months), seen.inside(orders), ["order_id"])
+    return union_all([_differences(seen.inside(sales), stored), seen.outside(sales)])
 
 
 def _version_at_first_load(role: str) -> Column:
@@ -88,7 +96,7 @@ def _version_at_first_load(role: str) -> Column:
 def _apply(draft: Draft, revisions: DataFrame) -> DataFrame:
     """Rewrite the months that revisions fall into, and return the revisions."""
     links = {f"{party.name}_key": _version_at_first_load(party.name) for party in PARTIES}
-    revisions = materialize(revisions.withColumns(links))
+    revisions = revisions.withColumns(links)
     remaining = revisions.where(F.isnotnull("order_id")).drop("stored")
     STORED_SALES.revise(draft, remaining, displaced_rows(revisions))
     return revisions

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of
 from starloom.operators.frames import no_rows, union_all
-from starloom.operators.joins import having_key, lacking_key
+from starloom.operators.joins import KeySieve, having_key, lacking_key
 from starloom.sources.store import Draft, Snapshot
 
 UNDATED = "undated"
 
+# Up to so many rows are gathered into one file per month when they are rewritten.
+_FEW_ROWS = 10_000
+
 
 def month_name(day: Column | str) -> Column:
     """The partition of a day: the first day of its month, or ``UNDATED``."""
@@ -72,19 +75,26 @@ class MonthlyTable:
         """Put ``new`` rows in place of the stored rows with their keys, and rewrite those months.
 
         ``old`` must hold any stored row that goes away, or moves to another month or table. Both
-        are read several times, so they should be written down.
+        are read several times, so they should be written down. Large months are copied without a
+        shuffle of the rows that stay.
         """
-        rows = [new]
+        changes, held = new if old is None else union_all([new, old]), []
         if self.name in draft:
-            changes = new if old is None else union_all([new, old])
             touched = changes.select(self._route(), month_name(self.day)).distinct().collect()
             if not touched:
                 return
             for name in self.names:
                 if months := [month for table, month in touched if table == name]:
-                    rows.append(lacking_key(draft.read_partitions(name, months), changes, self.key))
+                    held.append(draft.read_partitions(name, months))
                     draft.drop_partitions(name, months)
-        self.append(draft, union_all(rows))
+        are_few = union_all([new, *held]).count() <= _FEW_ROWS
+        rows = new
+        if held:
+            stored = union_all(held)
+            lacking = lacking_key if are_few else KeySieve(self.key, stored, changes).lacking_key
+            rows = union_all([new, lacking(stored, changes, self.key)])
+        write = self.append if are_few else self._write
+        write(draft, rows)
 
     def _write(self, draft: Draft, rows: DataFrame) -> DataFrame:
         columns = dict.fromkeys(self.names, rows.columns)

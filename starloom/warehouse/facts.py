@@ -100,6 +100,11 @@ def sale_key() -> Column:
     return F.concat_ws("-", "order_id", "order_item_id")
 
 
+def order_stem() -> Column:
+    """An order's id without hyphens at its end. Items with the same ``sale_key`` agree in it."""
+    return F.rtrim("order_id", F.lit("-"))
+
+
 def with_order_id(rows: DataFrame) -> DataFrame:
     """The cleaned rows that name an order."""
     return rows.where(F.col("order_id") != "")

@@ -6,6 +6,7 @@ from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
+from threading import get_ident
 
 import duckdb
 import pyarrow as pa
@@ -207,3 +208,16 @@ def shuffles(rows):
         if node.nodeName() == "Exchange":
             found.append((set(node.schema().fieldNames()), node.outputPartitioning().toString()))
     return found
+
+
+def recorded_calls(monkeypatch, owner, name):
+    """A list that gathers the positional arguments of this thread's calls to a function."""
+    calls, function, thread = [], getattr(owner, name), get_ident()
+
+    def recording(*arguments, **options):
+        if get_ident() == thread:
+            calls.append(arguments)
+        return function(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls

@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.models.demand import recommend_products
+from starloom.operators.joins import KeySieve
 from starloom.reports.payments import allocate_payments
+from starloom.sources.monthly import MonthlyTable
 from starloom.sources.scratch import materialize
+from starloom.sources.store import Draft
 from starloom.warehouse.star import Star
 from tests.marketplace import tidy_tables
-from tests.support import shuffles
+from tests.support import recorded_calls, shuffles, tuples
 
 
 @pytest.fixture
@@ -58,3 +61,29 @@ def test_a_series_of_loads_joins_the_same_orders_only_once(staged):
     assert sales.count() == 3
     fewer = tables.with_rows({"orders": tables.rows("orders").where("order_id = 'o2'")})
     assert Star(fewer).stored_candidates().count() == 1
+
+
+def test_a_large_month_is_revised_without_shuffling_its_rows(spark, store, monkeypatch):
+    def rows(start, end, note):
+        ids = spark.range(start, end)
+        return materialize(ids.selectExpr("id", "DATE'2024-03-01' AS day", f"'{note}' AS note"))
+
+    table = MonthlyTable("notes", ["id"], "day")
+    with store.publish() as draft:
+        table.replace(draft, rows(0, 20_000, "old"))
+        writes = recorded_calls(monkeypatch, Draft, "distribute")
+        table.revise(draft, rows(19_998, 20_003, "new"), rows(0, 1, "old"))
+    assert not any("note" in names for names, _ in shuffles(writes[0][2]))
+    spans = store.read("notes").groupBy("note").agg(F.min("id"), F.max("id"), F.count("id"))
+    assert tuples(spans) == [("new", 19_998, 20_002, 5), ("old", 1, 19_997, 19_997)]
+
+
+def test_a_sieve_loses_no_key_for_sharing_its_hash(spark):
+    keys = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("key"))
+    ends = keys.groupBy(F.hash("key")).agg(F.min("key").alias("a"), F.max("key").alias("b"))
+    _, twin, other_twin = ends.where("a != b").first()
+    rows = spark.createDataFrame([(twin,), ("both",), ("own",), (None,)], "key string")
+    others = spark.createDataFrame([(other_twin,), ("both",), (None,)], "key string")
+    sieve = KeySieve(["key"], rows, others)
+    assert tuples(sieve.outside(rows)) == [("own",)]
+    assert tuples(sieve.lacking_key(rows, others, ["key"])) == [(twin,), ("own",)]
