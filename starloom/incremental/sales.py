@@ -16,7 +16,7 @@ from starloom.operators.frames import differs, no_rows, union_all
 from starloom.operators.joins import KeySieve, displaced_rows, having_key, lookup, with_stored
 from starloom.reconcile.tables import ORDER_SOURCES, CleanTables
 from starloom.sources.monthly import months_of
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_densely
 from starloom.sources.store import Draft, Snapshot, Store
 from starloom.warehouse.dimensions import NATURAL_KEY, PARTIES, payment_dimension, with_natural_key
 from starloom.warehouse.facts import (
@@ -65,7 +65,7 @@ def _differences(sales: DataFrame, stored: DataFrame) -> DataFrame:
     # A fact that a full load has written has no load numbers yet.
     stored = union_all([stored, no_rows(sales.sparkSession, "inserted_load int, changed_load int")])
     compared = with_stored(sales, stored, [NATURAL_KEY], "full")
-    return materialize(compared.where(differs((*_CONTENT, BUYER_PREFIX), "stored")))
+    return materialize_densely(compared.where(differs((*_CONTENT, BUYER_PREFIX), "stored")))
 
 
 def _revisions(draft: Draft, known: Star, changed: CleanTables | None) -> DataFrame:
@@ -76,7 +76,7 @@ def _revisions(draft: Draft, known: Star, changed: CleanTables | None) -> DataFr
         return _differences(known.stored_candidates(), stored)
     orders = materialize(_affected_orders(draft, known.tables, changed))
     known = known.about_orders(orders)
-    sales = materialize(known.stored_candidates())
+    sales = materialize_densely(known.stored_candidates())
     # A stored sale has the day of one of its order's rows, present or withdrawn.
     states = union_all(order_states(side.rows("orders")) for side in (known.tables, changed))
     in_their_months = STORED_SALES.read(draft, months_of(states, "purchase_date"))

@@ -14,7 +14,7 @@ from starloom.operators.validation import require_rows
 from starloom.reconcile.recipes import ARRIVED_AT, clean, remove_repeats
 from starloom.session import run_concurrently
 from starloom.sources.registry import SOURCES
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_densely
 from starloom.sources.store import Snapshot
 from starloom.sources.tables import read_table
 
@@ -78,7 +78,7 @@ class CleanTables:
         """The same tables, with the named ones written down if reading them means cleaning."""
         if not self._has_repeats:
             return self
-        written = run_concurrently(self.spark, materialize, map(self.rows, source_names))
+        written = run_concurrently(self.spark, materialize_densely, map(self.rows, source_names))
         return self.with_rows(dict(zip(source_names, written, strict=True)))
 
     def remembering(self) -> CleanTables:
@@ -93,7 +93,7 @@ class CleanTables:
             return derive()
         key = (name, *map(self.rows, source_names))
         if key not in self._remembered:
-            self._remembered[key] = materialize(derive())
+            self._remembered[key] = materialize_densely(derive())
         return self._remembered[key]
 
     def with_rows(self, replaced: Mapping[str, DataFrame]) -> CleanTables:

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.errors import (
     EmptyResultError,
@@ -14,6 +15,7 @@ from starloom.errors import (
     MissingKeysError,
     OrphanedSalesError,
 )
+from starloom.functions.keys import surrogate_key
 from starloom.incremental.history import merge_addresses
 from starloom.jobs import JOBS
 from starloom.quality.suites import report_name
@@ -214,3 +216,14 @@ def test_an_audit_of_several_versions_finds_orphans_as_long_as_they_last(publish
     broken.replace("dim_seller", sound.read("dim_seller").limit(0))
     versions = (sound, sound, broken, broken, sound)
     assert sales and [*map(audit.count_orphaned, versions)] == [0, 0, sales, sales, 0]
+
+
+def test_keys_are_written_in_far_fewer_bytes_than_their_32_characters(spark, store):
+    count = 20_000
+    keys = spark.range(count, numPartitions=1).select(surrogate_key(F.col("id")).alias("key"))
+    with store.publish() as draft:
+        stored = draft.replace("keys", keys)
+    cleaned = CleanTables(spark, lambda _: keys).cleaned_once(["orders"]).rows("orders")
+    for written in (stored, cleaned):
+        ((size,),) = written.select("_metadata.file_size").distinct().collect()
+        assert size < 22 * count
