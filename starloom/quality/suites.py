@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.geography import NO_STATE, STATES
+from starloom.functions.keys import digest
 from starloom.functions.payments import PAYMENT_TYPES
+from starloom.functions.text import is_filled, trim
 from starloom.operators.joins import lookup
 from starloom.quality.report import Suite, build_report
 from starloom.quality.rules import Metric, Range, Rules
@@ -86,37 +88,51 @@ _ALL_SUITES = (
 SUITES = {suite.table: suite for suite in _ALL_SUITES}
 
 
+def _outline(trimmed_id: Column | str) -> Column:
+    """Null for a null id, empty for an empty one, and the same single character for any other."""
+    return F.left(F.lit("*"), F.octet_length(trimmed_id))
+
+
 def weighted_sale_matches(tables: CleanTables) -> DataFrame:
     """Items joined to all their orders, buyers and primary payments, without multiplying rows.
 
-    The checks only ask whether a buyer's key is null, blank or filled, and whether the purchase
-    date is known. Matches that agree on that are folded into one row that counts them as
-    ``matches``, so an item yields at most six rows however often its ids repeat.
+    The checks only ask whether a key is null, blank or filled, and whether the purchase date is
+    known, so no more than that is kept of them, and ids are joined by their digests. Matches that
+    agree in what is kept are folded into one row that counts them as ``matches``, so an item yields
+    at most six rows however often its ids repeat.
     """
-    person = F.col("customer_natural_key")
-    person_kind = (person == "").alias("person_kind")
-    any_person = F.max(person).alias("customer_natural_key")
+    order_id, customer_id = digest("order_id"), digest("customer_id")
+    person = _outline(trim("customer_unique_id"))
+    of_orders = tables.where(F.col("order_id") != "")
     buyers = (
-        facts.buyers(tables.reconciled("customers"))
-        .groupBy("customer_id", person_kind)
-        .agg(any_person, F.count("*").alias("matches"))
+        tables.where(is_filled("customer_id"))
+        .reconciled_columns("customers", customer_id=customer_id, customer_natural_key=person)
+        .groupBy("customer_id", "customer_natural_key")
+        .agg(F.count("*").alias("matches"))
+    )
+    is_dated = F.when(F.isnotnull("order_purchase_timestamp"), True)
+    orders = of_orders.reconciled_columns(
+        "orders", order_id=order_id, customer_id=customer_id, purchase_date=is_dated
+    )
+    primary_payments = (
+        of_orders.where(facts.is_primary_payment())
+        .reconciled_columns("order_payments", order_id=order_id)
+        .groupBy("order_id")
+        .count()
     )
-    orders = facts.with_order_id(facts.order_states(tables.reconciled("orders")))
-    payments = facts.with_order_id(tables.reconciled("order_payments"))
-    primary_payments = payments.where(facts.is_primary_payment()).groupBy("order_id").count()
     headers = (
         lookup(orders, buyers, ["customer_id"], "inner")
-        .groupBy("order_id", "person_kind", F.isnull("purchase_date").alias("undated"))
-        .agg(
-            any_person,
-            F.max("purchase_date").alias("purchase_date"),
-            F.sum("matches").alias("matches"),
-        )
+        .groupBy("order_id", "customer_natural_key", "purchase_date")
+        .agg(F.sum("matches").alias("matches"))
         .join(primary_payments, "order_id", "left")
         .withColumn("matches", F.col("matches") * F.coalesce("count", F.lit(1)))
     )
-    items = tables.reconciled("order_items").withColumnsRenamed(
-        {"product_id": "product_natural_key", "seller_id": "seller_natural_key"}
+    items = of_orders.reconciled_columns(
+        "order_items",
+        "order_item_id",
+        order_id=order_id,
+        product_natural_key=_outline("product_id"),
+        seller_natural_key=_outline("seller_id"),
     )
     return lookup(items, headers, ["order_id"], "inner").select(*_SALE_REQUIRED, "matches")
 

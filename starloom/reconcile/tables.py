@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import digest
 from starloom.operators.dedup import ROW_NO
 from starloom.operators.joins import having_key
 from starloom.operators.validation import require_rows
@@ -65,14 +66,14 @@ class CleanTables:
         rows = self.rows(source_name)
         return remove_repeats(source_name, rows) if self._has_repeats else rows
 
-    def reconciled_columns(self, source_name: str, *columns: str) -> DataFrame:
-        """Some columns of the distinct rows. The others are shuffled only as a digest."""
+    def reconciled_columns(self, source_name: str, *columns: str, **computed: Column) -> DataFrame:
+        """Some own and ``computed`` columns of the distinct rows. Others travel as a digest."""
         rows = self.rows(source_name)
+        shown = [*columns, *[value.alias(name) for name, value in computed.items()]]
         if not self._has_repeats:
-            return rows.select(*columns)
-        others = F.struct(*rows.drop(ROW_NO, ARRIVED_AT, *columns).columns)
-        digest = F.unhex(F.sha2(F.to_json(others), 256)).alias("digest")
-        return rows.select(*columns, digest).distinct().drop("digest")
+            return rows.select(*shown)
+        others = F.to_json(F.struct(*rows.drop(ROW_NO, ARRIVED_AT, *columns).columns))
+        return rows.select(*shown, digest(others).alias("digest")).distinct().drop("digest")
 
     def cleaned_once(self, source_names: Sequence[str]) -> CleanTables:
         """The same tables, with the named ones written down if reading them means cleaning."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.models.demand import recommend_products
 from starloom.operators.joins import KeySieve
+from starloom.quality.suites import weighted_sale_matches
 from starloom.reports.payments import allocate_payments
 from starloom.sources.monthly import MonthlyTable
 from starloom.sources.scratch import materialize
@@ -87,3 +88,10 @@ def test_a_sieve_loses_no_key_for_sharing_its_hash(spark):
     sieve = KeySieve(["key"], rows, others)
     assert tuples(sieve.outside(rows)) == [("own",)]
     assert tuples(sieve.lacking_key(rows, others, ["key"])) == [(twin,), ("own",)]
+
+
+def test_the_report_on_the_sales_shuffles_no_values_that_it_does_not_check(star):
+    matches = weighted_sale_matches(star.tables)
+    unchecked = {"price", "customer_city", "order_approved_at", "payment_value", "product_id"}
+    assert not any(names & unchecked for names, _ in shuffles(matches))
+    assert tuples(matches, "order_item_id", "matches") == [(1, 1), (1, 1), (2, 1)]
