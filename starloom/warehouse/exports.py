@@ -12,7 +12,7 @@ from starloom.functions.dates import is_weekend
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.session import run_concurrently
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_densely
 from starloom.sources.store import Draft, Store
 from starloom.warehouse.star import DIMENSIONS, Detail, Star
 
@@ -69,7 +69,7 @@ def _with_record_no(exported: DataFrame) -> DataFrame:
     """Number the records of a CSV export from 1, through its files in name order."""
     # One task reads a whole file, so its records get consecutive ids.
     place = "_metadata.file_name AS _file", "monotonically_increasing_id() AS _id"
-    records = materialize(exported.selectExpr("*", *place))
+    records = materialize_densely(exported.selectExpr("*", *place))
     through = F.sum(F.count("*")).over(Window.orderBy("_file"))
     shifts = records.groupBy("_file").agg((through - F.max("_id")).alias("_shift"))
     record_no = (F.col("_id") + F.col("_shift")).alias("record_no")
@@ -83,7 +83,7 @@ def export_sales(store: Store, star: Star) -> DataFrame:
     ``record_no``. Empty text reads back as null.
     """
     # Sorting samples its input first, which would otherwise build the fact twice.
-    sales = materialize(flat_sales(star))
+    sales = materialize_densely(flat_sales(star))
     with store.publish() as draft:
         _export_dimension(draft, star, "dim_date")
         extract = draft.replace(export_name(SALES_EXTRACT), sales.orderBy(*EXTRACT_ORDER), "csv")

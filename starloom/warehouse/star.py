@@ -177,15 +177,17 @@ class Star:
     def _linked_items(self, *details: Detail) -> DataFrame:
         rows, headers = self.tables.rows, self._headers(*details)
         if Detail.CUSTOMER in details:
-            headers = self.with_customer(headers)
-        # The wide header comes last, so that it doesn't ride through the lookups' shuffles.
-        items = facts.usable_items(rows("order_items"))
+            customers = facts.abridged(self.dimension("dim_customer"))
+            headers = facts.link(headers, customers, "customer", *CUSTOMER.address)
         if Detail.CATEGORY in details or "dim_product" in self._stored:
-            items = facts.link(items, self.dimension("dim_product"), "product", *PRODUCT_ATTRIBUTES)
+            products, attributes = self.dimension("dim_product"), PRODUCT_ATTRIBUTES
         else:
-            listed = dimensions.listed_products(rows("products"))
-            items = facts.link(items, listed, "product", *PRODUCT_MEASURES)
-        items = facts.link(items, self.dimension("dim_seller"), "seller", *SELLER.address)
+            products, attributes = dimensions.listed_products(rows("products")), PRODUCT_MEASURES
+        sellers = facts.abridged(self.dimension("dim_seller"))
+        # The wide header comes last, so that it doesn't ride through the lookups' shuffles.
+        items = facts.usable_items(rows("order_items"))
+        items = facts.link(items, facts.abridged(products), "product", *attributes)
+        items = facts.link(items, sellers, "seller", *SELLER.address)
         return self._joined(items, headers, *details)
 
     def _with_review_score(self, orders: DataFrame) -> DataFrame:

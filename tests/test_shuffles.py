@@ -10,7 +10,8 @@ from starloom.reports.payments import allocate_payments
 from starloom.sources.monthly import MonthlyTable
 from starloom.sources.scratch import materialize
 from starloom.sources.store import Draft
-from starloom.warehouse.star import Star
+from starloom.warehouse import facts
+from starloom.warehouse.star import Detail, Star
 from tests.marketplace import tidy_tables
 from tests.support import recorded_calls, shuffles, tuples
 
@@ -95,3 +96,14 @@ def test_the_report_on_the_sales_shuffles_no_values_that_it_does_not_check(star)
     unchecked = {"price", "customer_city", "order_approved_at", "payment_value", "product_id"}
     assert not any(names & unchecked for names, _ in shuffles(matches))
     assert tuples(matches, "order_item_id", "matches") == [(1, 1), (1, 1), (2, 1)]
+
+
+def test_sales_with_attributes_get_their_keys_after_the_shuffles(star, monkeypatch):
+    joins = recorded_calls(monkeypatch, facts, "first_items")
+    sales = star.sales(*Detail)
+    items, headers, *_ = joins[0]
+    assert set(tuples(items, "product_key", "seller_key")) == {("", "")}
+    assert set(tuples(headers, "customer_key")) == {("",)}
+    roles = ("product", "customer", "seller")
+    keys = tuple(star.dimension(f"dim_{role}").first().surrogate_key for role in roles)
+    assert tuples(sales, *[f"{role}_key" for role in roles]) == [keys] * 3
