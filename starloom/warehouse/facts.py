@@ -18,7 +18,7 @@ from starloom.functions.keys import date_key, surrogate_key
 from starloom.functions.payments import NOT_DEFINED
 from starloom.functions.text import is_filled, trim
 from starloom.operators.dedup import ROW_NO, keep_first
-from starloom.operators.joins import CROWD, lookup
+from starloom.operators.joins import CROWD, has_crowded_key, lookup
 from starloom.warehouse.dimensions import NATURAL_KEY, PAYMENT_PAIR, order_days
 
 QUARANTINE_REASON = "quarantine_reason"
@@ -120,10 +120,13 @@ def buyers(customers: DataFrame) -> DataFrame:
     )
 
 
+def _first_buyers(buyer_rows: DataFrame) -> DataFrame:
+    return keep_first(buyer_rows, ["customer_id"]).drop(ROW_NO)
+
+
 def with_first_buyer(orders: DataFrame, buyer_rows: DataFrame, how: str = "left") -> DataFrame:
     """Attach to each order row the first of ``buyer_rows`` with its ``customer_id``."""
-    first_buyers = keep_first(buyer_rows, ["customer_id"]).drop(ROW_NO)
-    return lookup(orders, first_buyers, ["customer_id"], how)
+    return lookup(orders, _first_buyers(buyer_rows), ["customer_id"], how)
 
 
 def order_states(orders: DataFrame) -> DataFrame:
@@ -145,7 +148,12 @@ def first_order_states(orders: DataFrame) -> DataFrame:
 def sale_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per order, its first row that has a usable buyer, with the first such buyer."""
     usable_buyers = buyers(customers).where(not_blank("customer_natural_key"))
-    matched = with_first_buyer(with_order_id(order_states(orders)), usable_buyers, "inner")
+    states = with_order_id(order_states(orders)).where(F.col("customer_id") != "")
+    if has_crowded_key(states, "customer_id"):
+        matched = with_first_buyer(states, usable_buyers, "inner")
+    else:
+        # A plain join shares the shuffle that finds the first buyers, but can't split a key.
+        matched = states.join(_first_buyers(usable_buyers), "customer_id")
     return keep_first(matched, ["order_id"]).drop(ROW_NO, "customer_id")
 
 

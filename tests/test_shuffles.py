@@ -107,3 +107,15 @@ def test_sales_with_attributes_get_their_keys_after_the_shuffles(star, monkeypat
     roles = ("product", "customer", "seller")
     keys = tuple(star.dimension(f"dim_{role}").first().surrogate_key for role in roles)
     assert tuples(sales, *[f"{role}_key" for role in roles]) == [keys] * 3
+
+
+@pytest.mark.parametrize(("crowd", "buyer_shuffles"), [(3, 1), (2, 2)])
+def test_buyers_are_shuffled_again_only_to_split_a_crowded_key(
+    staged, configure, monkeypatch, crowd, buyer_shuffles
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("starloom.operators.joins.CROWD", crowd)
+    rows = staged(tidy_tables(orders=[(order, "c1") for order in "abc"])).rows
+    headers = facts.sale_headers(rows("orders"), rows("customers"))
+    assert sum("order_id" not in names for names, _ in shuffles(headers)) == buyer_shuffles
+    assert tuples(headers, "order_id", "customer_natural_key") == [(order, "u1") for order in "abc"]
