@@ -14,7 +14,7 @@ from starloom.operators.joins import having_key
 from starloom.reconcile.recipes import ARRIVED_AT, clean
 from starloom.session import run_concurrently
 from starloom.sources.monthly import MonthlyTable
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_densely
 from starloom.sources.store import Draft, Snapshot, Store
 from starloom.streaming.runner import (
     HOME,
@@ -25,7 +25,7 @@ from starloom.streaming.runner import (
     store_improvements,
 )
 from starloom.warehouse import facts
-from starloom.warehouse.dimensions import NATURAL_KEY
+from starloom.warehouse.dimensions import CUSTOMER, NATURAL_KEY
 from starloom.warehouse.star import STORED_SALES, Star
 
 LIVE_SALES = "live_sales"
@@ -57,12 +57,12 @@ def enrich_sales(store: Store, staged_items: DataFrame, star: Star) -> None:
     order's month, so an order must keep its month of purchase from one start to the next.
     """
     rows = star.tables.rows
-    lookups = [
-        star.with_customer(facts.sale_headers(rows("orders"), rows("customers"))),
-        star.dimension("dim_product"),
-        star.dimension("dim_seller"),
-    ]
-    headers, products, sellers = run_concurrently(store.spark, materialize, lookups)
+    products, customers, sellers = (
+        facts.abridged(star.dimension(f"dim_{role}")) for role in ("product", "customer", "seller")
+    )
+    headers = facts.sale_headers(rows("orders"), rows("customers"))
+    lookups = [facts.link(headers, customers, "customer", *CUSTOMER.address), products, sellers]
+    headers, products, sellers = run_concurrently(store.spark, materialize_densely, lookups)
     keys = [f"{name}_key" for name in facts.MANDATORY_LOOKUPS]
 
     def load(draft: Draft, items: DataFrame) -> None:

@@ -10,15 +10,18 @@ from pyspark.errors import StreamingQueryException
 from starloom.sources.tables import stream_table
 from starloom.staging.phase import staged_records
 from starloom.streaming import deliveries, monitors, orders, payments, reviews, sales
+from starloom.warehouse import facts
 from starloom.warehouse.star import open_star
-from tests.marketplace import odd_tables
+from tests.marketplace import odd_tables, tidy_tables
 from tests.support import (
     CrashingStore,
     assert_same_rows,
     plain_result,
+    recorded_calls,
     staging_table,
     tuples,
     unreadable,
+    write_tables,
 )
 
 WAVES = 3
@@ -129,3 +132,13 @@ def test_late_entries_extend_and_bridge_sessions(store, feed):
     feed(monitors.track_load_sessions, "checkpoint_log")
     sessions = monitors.load_sessions(store.snapshot())
     assert_same_rows(sessions, expected("stream_checkpoint_sessions"))
+
+
+def test_streamed_sales_get_their_keys_after_the_shuffles(spark, store, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path / "data", tidy_tables())
+    star, links = open_star(spark, data_dir), recorded_calls(monkeypatch, facts, "link")
+    sales.enrich_sales(store, stream_table(spark, data_dir, "stg_order_items"), star)
+    assert tuples(links[0][1], "natural_key", "surrogate_key") == [("u1", "")]
+    roles = ("product", "customer", "seller")
+    keys = tuple(star.dimension(f"dim_{role}").first().surrogate_key for role in roles)
+    assert tuples(store.read(sales.LIVE_SALES), *[f"{role}_key" for role in roles]) == [keys] * 3
