@@ -16,7 +16,6 @@ _WHITE_SPACE_CODES = (
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 _WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
-_ASCII_WHITE_SPACE = "".join(filter(str.isascii, _WHITE_SPACE))
 
 # Latin letters that Unicode doesn't decompose into a base letter and an accent.
 STROKED_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "ð": "d", "ħ": "h", "ı": "i"}
@@ -46,8 +45,14 @@ def is_ascii(text: Column | str) -> Column:
 
 
 def trim(text: Column | str) -> Column:
-    """Remove Unicode white space at both ends."""
-    return F.btrim(text, F.when(is_ascii(text), _ASCII_WHITE_SPACE).otherwise(_WHITE_SPACE))
+    """Remove Unicode white space at both ends.
+
+    Most text starts and ends with visible ASCII, which is much quicker to see than to trim.
+    """
+    text = (F.col(text) if isinstance(text, str) else text).cast("string")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "\x7f") & last_byte.between(F.lit(b"!"), F.lit(b"\x7f"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
 
 
 def is_blank(text: Column | str) -> Column:

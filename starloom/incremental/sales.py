@@ -144,25 +144,33 @@ def sale_changes(before: Snapshot, after: Snapshot) -> DataFrame:
 
     ``customer_valid_from`` and ``seller_valid_from`` tell which address versions it is linked to.
     """
-
-    def linked_sales(snapshot: Snapshot) -> DataFrame:
-        sales = snapshot.read(SALES)
-        for party in PARTIES:
-            key, since = f"{party.name}_key", f"{party.name}_valid_from"
-            versions = snapshot.read(party.dimension).select("surrogate_key", "valid_from")
-            sales = lookup(sales, versions.toDF(key, since), [key])
-        return sales.select(*SALE_COLUMNS, *[f"{party.name}_valid_from" for party in PARTIES])
-
-    now, is_gone = linked_sales(after), F.isnull("order_id")
+    columns = [*SALE_COLUMNS, *[f"{party.name}_key" for party in PARTIES]]
+    now, then = (snapshot.read(SALES).select(*columns) for snapshot in (after, before))
+    is_gone = F.isnull("order_id")
     change_type = (
         F.when(F.isnull("stored"), "inserted")
         .when(is_gone, "removed")
         .when(differs(SALE_COLUMNS, "stored"), "updated")
         .otherwise("unchanged")
     )
-    last_seen = F.when(is_gone, F.col("stored")).otherwise(F.struct(*now.columns))
-    compared = with_stored(now, linked_sales(before), [NATURAL_KEY], "full")
-    return compared.select(change_type.alias("change_type"), F.inline(F.array(last_seen)))
+    last_seen = [
+        F.when(is_gone, F.col(f"stored.{name}")).otherwise(F.col(name)).alias(name)
+        for name in columns
+    ]
+    sales = with_stored(now, then, [NATURAL_KEY], "full").select(
+        change_type.alias("change_type"), is_gone.alias("_gone"), *last_seen
+    )
+    # The versions come last, so that only the side that is shown passes through their shuffles.
+    for party in PARTIES:
+        key, since = f"{party.name}_key", f"{party.name}_valid_from"
+        versions = union_all(
+            snapshot.read(party.dimension)
+            .select("surrogate_key", F.lit(gone), "valid_from")
+            .toDF(key, "_gone", since)
+            for snapshot, gone in ((after, False), (before, True))
+        )
+        sales = lookup(sales, versions, [key, "_gone"]).drop(key)
+    return sales.drop("_gone")
 
 
 def compare_months(before: DataFrame, after: DataFrame, rewritten: list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from starloom.incremental.history import merge_addresses
 from starloom.incremental.sales import MERGED_LOAD, merge_sales
 from starloom.operators.dedup import ROW_NO
 from starloom.operators.frames import union_all
-from starloom.operators.joins import having_key, lacking_key
+from starloom.operators.joins import KeySieve
 from starloom.quality.rules import check_tables
 from starloom.quality.suites import SUITES
 from starloom.reconcile.recipes import RECIPES
@@ -76,7 +76,8 @@ def _reconcile_unseen(draft: Draft, after_version: int, source: Source) -> None:
         return
     rows, unique_by = materialize(rows), RECIPES[source.name].unique_by
     identity = [unique_by] if unique_by else rows.drop(ROW_NO).columns
-    draft.append(table, lacking_key(rows, having_key(draft.read(table), rows, identity), identity))
+    stored = draft.read(table)
+    draft.append(table, KeySieve(identity, stored, rows).lacking_key(rows, stored, identity))
 
 
 def merge_reconciled(store: Store) -> None:
@@ -143,10 +144,13 @@ def merge_warehouse(store: Store, load_date: date) -> None:
             # Another kind of load has replaced tables since, from rows that aren't known here.
             caught_up = 0
         load_no = draft.marks.get(MERGED_LOAD, 0) + 1
-        _merge_dimensions(draft, caught_up, load_date, load_no)
+        steps = [
+            partial(_merge_dimensions, draft, caught_up, load_date, load_no),
+            lambda: _reconciled_changes(store.snapshot(caught_up), draft) if caught_up else None,
+        ]
+        _, changed = run_concurrently(store.spark, lambda step: step(), steps)
         dimensions = {name: draft.read(name) for name in DIMENSIONS}
         known = Star(CleanTables.from_reconciled(draft), load_date, dimensions)
-        changed = _reconciled_changes(store.snapshot(caught_up), draft) if caught_up else None
         merge_sales(draft, known, changed, load_no)
         verify_links(draft.read_added(SALES, draft.base.version), draft)
         draft.marks.update({MERGED_IN: draft.version, MERGED_DATE: load_date.isoformat()})

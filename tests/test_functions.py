@@ -192,3 +192,12 @@ def test_records_are_counted_rather_than_lines(spark):
 def test_null_words_match_exactly(spark):
     kept = {word: word for word in (" NA ", "none", "na", " ")}
     assert_maps(spark, null_if_null_word, dict.fromkeys(NULL_WORDS) | kept)
+
+
+def test_trimming_looks_at_each_end_on_its_own(spark):
+    spaces = [chr(code) for code in (9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x2003, 0x2028, 0x3000)]
+    ends = ["", *spaces, "\x00", "\x1f", "!", "~", "\x7f", "\x80", "à", "\u200b", "😀"]
+    texts = {start + middle + end for start in ends for middle in ("", "a b") for end in ends}
+    rows = spark.createDataFrame([(value,) for value in (*texts, None)], "raw string")
+    expected = {value: value.strip("".join(spaces)) for value in texts} | {None: None}
+    assert dict(rows.select("raw", text.trim("raw")).collect()) == expected

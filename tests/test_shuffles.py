@@ -1,8 +1,11 @@
 """What the heaviest jobs shuffle when no table is small enough to broadcast."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.incremental.sales import sale_changes
 from starloom.models.demand import recommend_products
 from starloom.operators.joins import KeySieve
 from starloom.quality.suites import weighted_sale_matches
@@ -11,7 +14,8 @@ from starloom.sources.monthly import MonthlyTable
 from starloom.sources.scratch import materialize
 from starloom.sources.store import Draft
 from starloom.warehouse import facts
-from starloom.warehouse.star import Detail, Star
+from starloom.warehouse.load import load_table
+from starloom.warehouse.star import SALES, Detail, Star
 from tests.marketplace import tidy_tables
 from tests.support import recorded_calls, shuffles, tuples
 
@@ -119,3 +123,24 @@ def test_buyers_are_shuffled_again_only_to_split_a_crowded_key(
     headers = facts.sale_headers(rows("orders"), rows("customers"))
     assert sum("order_id" not in names for names, _ in shuffles(headers)) == buyer_shuffles
     assert tuples(headers, "order_id", "customer_natural_key") == [(order, "u1") for order in "abc"]
+
+
+def test_two_versions_are_compared_with_one_shuffle_of_each(store, staged, configure):
+    def publish(load_date, *sold):
+        tables = staged(tidy_tables(order_items=[(*item, "p1", "s1") for item in sold]))
+        with store.publish() as draft:
+            for table in ("dim_customer", "dim_seller", SALES):
+                load_table(draft, Star(tables, load_date), table)
+        return store.snapshot()
+
+    may, june = date(2024, 5, 1), date(2024, 6, 1)
+    before, after = publish(may, ("o1", "1"), ("o1", "2")), publish(june, ("o1", "2"), ("o2", "1"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shown = ("natural_key", "change_type", "customer_valid_from", "seller_valid_from")
+    changes = sale_changes(before, after).select(*shown)
+    assert sum(bool(names & {"freight_value", "stored"}) for names, _ in shuffles(changes)) == 2
+    assert tuples(changes) == [
+        ("o1-1", "removed", may, may),
+        ("o1-2", "unchanged", june, june),
+        ("o2-1", "inserted", june, june),
+    ]
