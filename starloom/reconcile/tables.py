@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import digest
 from starloom.operators.dedup import ROW_NO
-from starloom.operators.joins import having_key
+from starloom.operators.joins import KeySieve, having_key
 from starloom.operators.validation import require_rows
 from starloom.reconcile.recipes import ARRIVED_AT, clean, remove_repeats
 from starloom.session import run_concurrently
 from starloom.sources.registry import SOURCES
-from starloom.sources.scratch import materialize, materialize_densely
+from starloom.sources.scratch import materialize_densely
 from starloom.sources.store import Snapshot
 from starloom.sources.tables import read_table
 
 # The sources whose rows belong to an order.
 ORDER_SOURCES = ("order_items", "orders", "order_payments", "order_reviews")
 
+# The hashes of so many orders still fit under Spark's default broadcast threshold.
+_MOST_SIEVED_ORDERS = 2_000_000
+
 
 class CleanTables:
     """Cleaned rows by source name. A source is opened only when a job asks for it."""
@@ -106,14 +109,19 @@ class CleanTables:
         return CleanTables(self.spark, read, self._has_repeats, self._remembered)
 
     def about_orders(self, orders: DataFrame) -> CleanTables:
-        """Only the rows of some ``order_id``s and of their buyers. Catalogues stay whole.
+        """The same tables with only the orders of some ``order_id``s, which should be written down.
 
-        ``orders`` should be written down. Spark then knows its size, and while that is small it
-        drops the other rows as it reads them.
+        While these are few enough, nearly all items, payments, reviews and buyers of other orders
+        are dropped as they are read. Any that remain match no order, and picking them out would
+        cost a shuffle of its own. Catalogues stay whole.
         """
-        own = {name: having_key(self.rows(name), orders, ["order_id"]) for name in ORDER_SOURCES}
-        own["orders"] = materialize(own["orders"])
-        own["customers"] = having_key(self.rows("customers"), own["orders"], ["customer_id"])
+        if orders.count() > _MOST_SIEVED_ORDERS:
+            picked = having_key(self.rows("orders"), orders, ["order_id"])
+            return self.with_rows({"orders": materialize_densely(picked)})
+        sieve = KeySieve(["order_id"], orders)
+        own = {name: sieve.inside(self.rows(name)) for name in ORDER_SOURCES}
+        own["orders"] = materialize_densely(having_key(own["orders"], orders, ["order_id"]))
+        own["customers"] = KeySieve(["customer_id"], own["orders"]).inside(self.rows("customers"))
         return self.with_rows(own)
 
     def where(self, condition: Column) -> CleanTables:

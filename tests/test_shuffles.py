@@ -144,3 +144,16 @@ def test_two_versions_are_compared_with_one_shuffle_of_each(store, staged, confi
         ("o1-2", "unchanged", june, june),
         ("o2-1", "inserted", june, june),
     ]
+
+
+@pytest.mark.parametrize("most_sieved", [1, 20_000])
+def test_orders_too_many_to_broadcast_cost_no_shuffle_of_the_other_items(
+    spark, staged, configure, monkeypatch, most_sieved
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    monkeypatch.setattr("starloom.reconcile.tables._MOST_SIEVED_ORDERS", most_sieved)
+    ids = spark.range(10_000).selectExpr("if(id = 0, 'o1', md5(string(id))) AS order_id")
+    star = Star(staged(tidy_tables())).about_orders(materialize(ids))
+    sales = star.stored_candidates()
+    assert sum("price" in names for names, _ in shuffles(sales)) == 1
+    assert tuples(sales, "natural_key") == [("o1-1",), ("o1-2",)]
